@@ -5,7 +5,28 @@ change it: those that write do so in a new store in the shared folder. Where pla
 job's result, that statement stands beside the job, in DuckDB's dialect, and the tests compare the two.
 """
 
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import date
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
 
 # The day as of which the jobs measure ages unless told otherwise, so that their results are repeatable.
 REPORTING_DATE = date(2026, 1, 1)
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job of this package by its name."""
+    modules = (import_module(f"{__name__}.{module.name}") for module in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and "data_dir" in inspect.signature(function).parameters
+    }

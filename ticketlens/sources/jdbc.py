@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from itertools import pairwise
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SETTING_PREFIX = "spark.ticketlens.jdbc"
 
-# The database that ships with Spark. It lives in the session's own process and opens no port.
-_IN_PROCESS_URL = "jdbc:derby:memory:ticketlens;create=true"
 _ROWS_PER_CALL = "5000"
 _ATTEMPTS = 3
 
@@ -31,17 +30,14 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
-        """Use the session's ``spark.ticketlens.jdbc.url``, ``.user``, ``.password`` and ``.connections``.
-
-        Without a URL, a local session gets an in-memory database.
-        """
+        """Use the session's ``spark.ticketlens.jdbc.url``, ``.user``, ``.password`` and ``.connections``."""
         given = {name: spark.conf.get(f"{SETTING_PREFIX}.{name}", None) for name in ("url", "user", "password")}
         url = given.pop("url")
-        if not url and not spark.sparkContext._jsc.isLocal():
+        if not url:
             raise RuntimeError(f"set {SETTING_PREFIX}.url to a database that every executor can reach")
         credentials = {name: value for name, value in given.items() if value is not None}
         connections = int(spark.conf.get(f"{SETTING_PREFIX}.connections", str(cls.connections)))
-        return cls(spark, url or _IN_PROCESS_URL, credentials, connections)
+        return cls(spark, url, credentials, connections)
 
     def publish(self, rows: DataFrame, table: str) -> None:
         """Replace a table's rows in one transaction, first creating it with the rows' types if it is absent.
@@ -104,3 +100,24 @@ class Database:
         finally:
             connection.rollback()
             connection.close()
+
+
+@contextmanager
+def configured_or_private_database(spark: SparkSession) -> Iterator[Database]:
+    """The configured database or, for a local session without one, a new one that lasts as long as the block.
+
+    That is the Derby which ships with Spark: it lives in the session's own memory and opens no port.
+    """
+    context = spark.sparkContext
+    if spark.conf.get(f"{SETTING_PREFIX}.url", None) or not context._jsc.isLocal():
+        yield Database.from_settings(spark)
+        return
+    # Derby would otherwise leave a log file in the working directory.
+    context._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    url = f"jdbc:derby:memory:{uuid4().hex}"
+    try:
+        yield Database(spark, f"{url};create=true")
+    finally:
+        # Derby reports a successful drop by raising.
+        with suppress(Py4JJavaError):
+            context._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
