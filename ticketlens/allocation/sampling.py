@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ticketlens.model import TEAM_SIZE
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.ranking import with_random_position
-from ticketlens.scratch import materialize
+from ticketlens.scratch import sized
 
 
 def draw_teams(tickets: DataFrame, pools: DataFrame, seed: int = 0, size: int = TEAM_SIZE) -> DataFrame:
@@ -17,10 +17,10 @@ def draw_teams(tickets: DataFrame, pools: DataFrame, seed: int = 0, size: int =
     The members of a pool are numbered, and a ticket derives its numbers from a hash of its own id.
     So no ticket is paired with a whole pool, and no ticket's draw depends on another ticket.
     """
-    numbered = materialize(with_random_position(pools, ["topic_id"], "engineer_id", seed))
-    numbered = numbered.select("topic_id", "position", "engineer_id")
-    sizes = numbered.groupBy("topic_id").agg(F.count("*").alias("pool_size")).where(F.col("pool_size") >= size)
-    draws = lookup(tickets.select("ticket_id", "topic_id"), sizes, "topic_id")
+    numbered = with_random_position(pools, ["topic_id"], "engineer_id", seed)
+    numbered = sized(numbered.select("topic_id", "position", "engineer_id"))
+    sizes = sized(numbered.groupBy("topic_id").agg(F.count("*").alias("pool_size")))
+    draws = lookup(tickets.select("ticket_id", "topic_id"), sizes.where(F.col("pool_size") >= size), "topic_id")
 
     for turn in range(size):
         # Count among the members who are left, then step over those drawn before, lowest first.

@@ -11,7 +11,7 @@ from ticketlens.functions.tickets import is_open
 from ticketlens.model import AUTHOR_QUOTA, BUG, ENGINEER_LIMIT, FEATURE, TEAM_SIZE, Tracker
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.ranking import CHUNK, range_chunks, with_position
-from ticketlens.scratch import materialize
+from ticketlens.scratch import sized
 
 
 def engineer_load(tracker: Tracker, limit: int = ENGINEER_LIMIT) -> DataFrame:
@@ -38,7 +38,7 @@ def user_quota_usage(tracker: Tracker, quota: int = AUTHOR_QUOTA) -> DataFrame:
 
 def unstaffed_tickets(tracker: Tracker, size: int = TEAM_SIZE, limit: int = ENGINEER_LIMIT) -> DataFrame:
     """The tickets without an engineer, each with the state of its pool and the reason that follows from it."""
-    supply = (
+    supply = sized(
         with_load(topic_pools(tracker), tracker.ticket_engineers, limit)
         .groupBy("topic_id")
         .agg(F.count("*").alias("pool_size"), F.expr("count_if(spare > 0)").alias("available"))
@@ -61,7 +61,7 @@ def ticket_candidates(tracker: Tracker, limit: int = ENGINEER_LIMIT) -> DataFram
     """
     tickets = tracker.tickets.select("ticket_id", "topic_id")
     free = with_load(topic_pools(tracker), tracker.ticket_engineers, limit).where("spare > 0")
-    ranked = materialize(with_position(free, ["topic_id"], ["load", "engineer_id"], "rank"))
+    ranked = sized(with_position(free, ["topic_id"], ["load", "engineer_id"], "rank"))
     seated = lookup(tracker.ticket_engineers.join(tickets, "ticket_id"), ranked, ["engineer_id", "topic_id"])
 
     # The lowest unoccupied rank is either 0 or directly follows an occupied one.
@@ -72,7 +72,7 @@ def ticket_candidates(tracker: Tracker, limit: int = ENGINEER_LIMIT) -> DataFram
         .groupBy("ticket_id")
         .agg(F.count_if("occupied").alias("seated"), F.expr("min(rank) FILTER (WHERE NOT occupied)").alias("rank"))
     )
-    supply = ranked.groupBy("topic_id").agg(F.count("*").alias("free"))
+    supply = sized(ranked.groupBy("topic_id").agg(F.count("*").alias("free")))
     counted = lookup(tickets.join(teams, "ticket_id", "left"), supply, "topic_id", "left").fillna(0)
     return lookup(counted, ranked, ["topic_id", "rank"], "left").selectExpr(
         "ticket_id", "topic_id", "free - seated AS candidates", "engineer_id AS best_engineer_id", "load AS best_load"

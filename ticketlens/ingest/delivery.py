@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from ticketlens.allocation.assignments import add_authors, add_teams
 from ticketlens.ingest import loading
-from ticketlens.model import BUG, ENGINEER_FEED, FEEDS, LINE_NO, TICKET_FEEDS, Feed, FeedRows
+from ticketlens.model import BUG, ENGINEER_FEED, FEEDS, LINE_NO, PROVENANCE, TICKET_FEEDS, Feed, FeedRows
 from ticketlens.operators.rows import union_all
 from ticketlens.session import run_together
 from ticketlens.sources.csv_feeds import fingerprint, read_csv_feed, write_csv_feed
+from ticketlens.sources.files import literal
 from ticketlens.sources.store import Store
 
 
@@ -29,7 +30,7 @@ class Delivery:
     def __init__(self, store: Store, folder: str, name: str | None = None) -> None:
         self.store = store
         self.folder = folder
-        self.name = name or fingerprint(store.spark, folder)
+        self.name = name or fingerprint(store.spark, literal(folder))
 
     def load(self, feeds: Iterable[Feed] = FEEDS) -> None:
         """Load feeds into their tables. Tables load side by side, and the feeds of one table in the order given."""
@@ -52,8 +53,8 @@ class Delivery:
 
     def assign_authors(self) -> None:
         """Give the delivered tickets to users, taking both in the order of loading."""
-        users = self.store.read("users", [LINE_NO])
-        add_authors(self.store, self._tickets(), ["line_no"], users, ["line_no", "user_id"], self._label("authors"))
+        users, user_order = self.store.read("users", PROVENANCE), ["loaded_at", "line_no", "user_id"]
+        add_authors(self.store, self._tickets(), ["line_no"], users, user_order, self._label("authors"))
 
     def link(self, seed: int = 0) -> None:
         """Derive the three link tables from the loaded ones."""
@@ -68,7 +69,7 @@ class Delivery:
         return f"{self.name}-{step}"
 
     def _rows(self, feed: Feed) -> DataFrame:
-        return read_csv_feed(self.store.spark, f"{self.folder}/{{{feed.name},{feed.name}.csv}}", feed)
+        return read_csv_feed(self.store.spark, f"{literal(self.folder)}/{{{feed.name},{feed.name}.csv}}", feed)
 
     def _tickets(self) -> DataFrame:
         return union_all(self.store.read("tickets", [LINE_NO], only=self._label(feed.name)) for feed in TICKET_FEEDS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import is_missing, parse_id, strip
-from ticketlens.ingest.validation import REFUSED_ROWS, refusals, valid_records, validate
+from ticketlens.ingest.validation import REFUSED_ROWS, refusals, storable_records, validate
 from ticketlens.model import ENGINEER_FEED, Feed
 from ticketlens.operators.constraints import check, check_foreign_key, check_primary_key, is_sound
 from ticketlens.operators.rows import drop_repeats
@@ -89,4 +89,4 @@ def load_skills(store: Store, engineer_rows: DataFrame, label: str) -> None:
 
 
 def _write(store: Store, feed: Feed, judged: DataFrame, label: str) -> None:
-    store.append({feed.table: valid_records(judged), REFUSED_ROWS: refusals(judged, feed)}, label)
+    store.append({feed.table: storable_records(judged), REFUSED_ROWS: refusals(judged, feed)}, label)

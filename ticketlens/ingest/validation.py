@@ -40,6 +40,11 @@ def valid_records(judged: DataFrame, *columns: str) -> DataFrame:
     return judged.where(is_sound()).select("record.*", "line_no", *columns)
 
 
+def storable_records(judged: DataFrame) -> DataFrame:
+    """The records of the sound rows with their provenance."""
+    return valid_records(judged).withColumn("loaded_at", F.current_timestamp())
+
+
 def refusals(judged: DataFrame, feed: Feed) -> DataFrame:
     """The other rows, in the layout that all feeds share: feed, line_no, reasons and the cells as delivered."""
     kept = [name for name in judged.columns if name in (*feed.cells, RAGGED_RECORD)]

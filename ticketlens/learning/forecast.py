@@ -1,8 +1,8 @@
 """Forecast each topic's monthly bug reports.
 
 One topic's months are too noisy to show a trend or a season, so those are estimated from all topics
-together, and each topic gets its recent share of the total. Days of an incident are capped first:
-an outage does not come back on its anniversary.
+together, and each topic gets its recent share of the total. The day of an incident counts as a usual
+one, since an outage does not come back on its anniversary.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def forecast_topic_bugs(tracker: Tracker, year: int) -> DataFrame:
     usual = F.median("bugs").over(Window.partitionBy("topic_id", "age"))
     history = materialize(
         daily.where(F.col("age").between(1, _YEARS_OF_HISTORY))
-        .withColumn("bugs", F.least("bugs", _INCIDENT_FACTOR * usual))
+        .withColumn("bugs", F.when(F.col("bugs") > _INCIDENT_FACTOR * usual, usual).otherwise(F.col("bugs")))
         .groupBy("topic_id", "age", "month")
         .agg(F.sum("bugs").alias("bugs"))
     )

@@ -1,8 +1,8 @@
 """Recommend specialists for waiting tickets by the tickets that they have handled.
 
 A specialist scores the strongest *phrase* that their tickets share with the waiting one: a word, a
-run of words or the whole text. A phrase is stronger the longer it is, the fewer of the topic's
-specialists have met it, and the more often this one has. Because the score is a maximum, a ticket's
+run of words or the whole text. A phrase is stronger the longer it is, the less often the topic's
+pool has met it, and the more often this specialist has. Because the score is a maximum, a ticket's
 best specialists are among the best of one of its phrases. Ranking every phrase once therefore gives
 the exact result without ever pairing a ticket with its whole pool.
 """
@@ -18,10 +18,11 @@ from ticketlens.model import TEAM_SIZE, Tracker
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.ranking import top_per_group
 from ticketlens.operators.rows import spread, union_all
-from ticketlens.scratch import materialize
+from ticketlens.scratch import sized
 
 _PHRASE_LENGTHS = (1, 3)
 _PHRASE = ["topic_id", "phrase"]
+_TIES = ["load", "engineer_id"]
 
 
 def recommend_engineers(tracker: Tracker, count: int = TEAM_SIZE, only_with_room: bool = False) -> DataFrame:
@@ -30,11 +31,10 @@ def recommend_engineers(tracker: Tracker, count: int = TEAM_SIZE, only_with_room
     Members who share nothing with the ticket score 0, and ties go to the lower load, then the lower id.
     """
     members = with_load(topic_pools(tracker), tracker.ticket_engineers)
-    members = materialize(members.where("spare > 0") if only_with_room else members)
-    best_first = [F.desc("score"), "load", "engineer_id"]
+    members = sized(members.where("spare > 0") if only_with_room else members)
     # Every ticket and every member has the empty phrase, so those without a match are ranked too.
-    strangers = members.selectExpr("topic_id", "engineer_id", "load", "'' AS phrase", "0D AS score")
-    experts = top_per_group(union_all([_experience(tracker, members), strangers]), _PHRASE, best_first, count)
+    strangers = top_per_group(members, ["topic_id"], _TIES, count).selectExpr("*", "'' AS phrase", "0D AS score")
+    experts = union_all([_experts(tracker, members, count), strangers])
 
     waiting = _with_phrases(spread(pending_tickets(tracker)))
     asked = waiting.select("ticket_id", "topic_id", F.explode(F.array_append("phrases", "")).alias("phrase"))
@@ -44,7 +44,7 @@ def recommend_engineers(tracker: Tracker, count: int = TEAM_SIZE, only_with_room
         .agg(F.max(F.struct("score", "phrase")).alias("best"))
         .select("*", "best.*")
     )
-    return top_per_group(matches, ["ticket_id"], best_first, count).selectExpr(
+    return top_per_group(matches, ["ticket_id"], [F.desc("score"), *_TIES], count).selectExpr(
         "ticket_id", "topic_id", "place", "engineer_id", "score", "nullif(phrase, '') AS shared_phrase", "load"
     )
 
@@ -59,14 +59,15 @@ def _with_phrases(tickets: DataFrame) -> DataFrame:
     return worded.withColumn("phrases", F.expr(phrases))
 
 
-def _experience(tracker: Tracker, members: DataFrame) -> DataFrame:
-    """The score of every member of a pool for every phrase of their tickets, whatever those tickets' topic."""
-    handled = distinct_links(tracker, "ticket_engineers").join(spread(tracker.tickets), "ticket_id")
-    met = _with_phrases(handled).select("engineer_id", F.explode("phrases").alias("phrase"))
+def _experts(tracker: Tracker, members: DataFrame, count: int) -> DataFrame:
+    """For each phrase, the members of each pool who met it most often, on tickets of any topic, and their scores."""
+    handled = distinct_links(tracker, "ticket_engineers")
+    tickets = _with_phrases(spread(tracker.tickets.join(handled.select("ticket_id").distinct(), "ticket_id")))
+    met = lookup(handled, sized(tickets.select("ticket_id", "phrases")), "ticket_id")
+    met = spread(met).select("engineer_id", F.explode("phrases").alias("phrase"))
     met = lookup(met.groupBy("engineer_id", "phrase").count(), members, "engineer_id")
-    knowing = met.groupBy(*_PHRASE).agg(F.count("*").alias("knowing"))
-    pools = members.groupBy("topic_id").agg(F.count("*").alias("pool_size"))
-    score = "size(split(phrase, ' ')) * ln(1 + pool_size / knowing) * count / (count + 0.5D)"
-    return lookup(met, lookup(knowing, pools, "topic_id"), _PHRASE).selectExpr(
-        "topic_id", "engineer_id", "load", "phrase", f"{score} AS score"
-    )
+    mentions = met.groupBy(*_PHRASE).agg(F.sum("count").alias("mentions"))
+    pools = sized(members.groupBy("topic_id").agg(F.count("*").alias("pool_size")))
+    best = top_per_group(met, _PHRASE, [F.desc("count"), *_TIES], count).join(mentions, _PHRASE)
+    score = "size(split(phrase, ' ')) * ln(1 + pool_size / mentions) * count / (count + 0.5D)"
+    return lookup(best, pools, "topic_id").withColumn("score", F.expr(score))

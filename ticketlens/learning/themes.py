@@ -14,7 +14,7 @@ from ticketlens.functions.tickets import is_bug
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.ranking import top_per_group
 from ticketlens.operators.rows import spread
-from ticketlens.scratch import materialize, materialize_step
+from ticketlens.scratch import materialize, sized
 
 # A word recurs if it is in this share of a topic's bugs. That also bounds a topic's vocabulary.
 _RECURRING_SHARE = 0.01
@@ -33,8 +33,8 @@ def cluster_bug_themes(
     bugs = spread(tickets.where(is_bug()))
     bugs = materialize(bugs.select("ticket_id", "topic_id", F.array_distinct(content_words("title", "description"))))
     bugs = bugs.toDF("ticket_id", "topic_id", "words")
-    sizes = bugs.groupBy("topic_id").agg(F.count("*").alias("bugs"))
-    vocabulary = materialize(
+    sizes = sized(bugs.groupBy("topic_id").agg(F.count("*").alias("bugs")))
+    vocabulary = sized(
         lookup(_mentions(bugs).groupBy("topic_id", "word").count(), sizes, "topic_id")
         .where(f"count >= greatest(2, {_RECURRING_SHARE} * bugs)")
         .selectExpr("topic_id", "word", "ln((bugs + 1) / count) AS rarity")
@@ -43,13 +43,13 @@ def cluster_bug_themes(
     # Random bugs found the themes from 1 on; theme 0 gathers the bugs that resemble none of them.
     founders = top_per_group(bugs, ["topic_id"], [F.xxhash64(F.lit(seed), "ticket_id")], max_themes - 1, "theme")
     members = lookup(founders, sizes, "topic_id").where("theme * theme <= bugs")
-    for step in range(steps):
-        themes = materialize_step(_themes_of(members, vocabulary), step)
+    for _ in range(steps):
+        themes = sized(_themes_of(members, vocabulary))
         members = bugs.join(_nearest(bugs, themes, max_themes), "ticket_id", "left").fillna(0, "theme")
     members = materialize(members.drop("words").withColumn("theme", F.expr("if(similarity > 0, theme, NULL)")))
 
     largest_first = Window.partitionBy("topic_id").orderBy(F.desc("theme_size"), "theme")
-    summaries = (
+    summaries = sized(
         members.groupBy(*_THEME)
         .agg(F.count("*").alias("theme_size"))
         .join(_labels(themes, label_words), _THEME)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ticketlens.allocation.pools import distinct_links
 from ticketlens.functions.text import strip
 from ticketlens.ingest.loading import skill_tokens
-from ticketlens.ingest.validation import REFUSED_ROWS, refusals, valid_records, validate
-from ticketlens.model import LINE_NO, TICKET_FEEDS, Feed, FeedRows, Tracker
+from ticketlens.ingest.validation import REFUSED_ROWS, refusals, storable_records, validate
+from ticketlens.model import PROVENANCE, TICKET_FEEDS, Feed, FeedRows, Tracker
 from ticketlens.operators.changes import ACTION, upsert
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.rows import latest_per_key, union_all
@@ -23,9 +23,9 @@ def upsert_records(store: Store, feed: Feed, rows: DataFrame, label: str) -> Dat
     Invalid rows change nothing and are recorded in ``refused_rows``, once under the label.
     """
     judged = validate(rows, feed)
-    latest = latest_per_key(valid_records(judged), [feed.key], ["line_no"])
+    latest = latest_per_key(storable_records(judged), [feed.key], ["line_no"])
     store.append({REFUSED_ROWS: refusals(judged, feed)}, label)
-    store.replace({feed.table: upsert(store.read(feed.table, [LINE_NO]), latest, feed.key, _resolve_record)})
+    store.replace({feed.table: upsert(store.read(feed.table, PROVENANCE), latest, feed.key, _resolve_record)})
     return store.read(feed.table, [ACTION])
 
 
@@ -36,14 +36,14 @@ def upsert_tickets(store: Store, feeds: FeedRows, label: str) -> DataFrame:
     the other feed are refused as ``wrong_kind``; a new id that both feeds deliver becomes a bug.
     """
     judged = {feed: validate(rows, feed) for feed, rows in feeds.items()}
-    records = union_all(valid_records(rows) for rows in judged.values())
+    records = union_all(storable_records(rows) for rows in judged.values())
     latest = records.groupBy("ticket_id").agg(
         *(
             F.max_by(F.struct(*records.columns), F.when(F.col("kind") == feed.kind, F.col("line_no"))).alias(feed.name)
             for feed in TICKET_FEEDS
         )
     )
-    store.replace({"tickets": upsert(store.read("tickets", [LINE_NO]), latest, "ticket_id", _resolve_ticket)})
+    store.replace({"tickets": upsert(store.read("tickets", PROVENANCE), latest, "ticket_id", _resolve_ticket)})
 
     merged = store.read("tickets", [ACTION])
     kinds = merged.selectExpr("ticket_id AS id", "kind AS stored_kind")
@@ -84,7 +84,8 @@ def sync_engineer_skills(store: Store, engineer_rows: DataFrame) -> DataFrame:
 
 def _resolve_record(column: str, old: Column, new: Column) -> Column:
     """The delivered value, except that a stored row keeps its place in the order of loading."""
-    return F.when(old.isNotNull(), old[column]).otherwise(new[column]) if column == LINE_NO.name else new[column]
+    is_provenance = column in (field.name for field in PROVENANCE)
+    return F.when(old.isNotNull(), old[column]).otherwise(new[column]) if is_provenance else new[column]
 
 
 def _resolve_ticket(column: str, old: Column, new: Column) -> Column:

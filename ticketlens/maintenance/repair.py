@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import strip
-from ticketlens.model import LINE_NO, LINK_TABLES, PARENT_TABLE, STATUSES, TABLES, Tracker
+from ticketlens.model import LINK_TABLES, PARENT_TABLE, PROVENANCE, STATUSES, TABLES
 from ticketlens.operators.changes import update_where
 from ticketlens.operators.constraints import check, check_foreign_key, is_sound
 from ticketlens.operators.rows import union_all
@@ -23,28 +23,16 @@ _FAULTS = ("null_keys", "orphans", "repeats")
 def repair_link_tables(store: Store) -> DataFrame:
     """Rewrite the three link tables with each sound pair once, and account for every row that they had.
 
-    What goes is logged in ``removed_links``: the pair, its ``fault`` and the number of ``copies`` removed.
+    What goes is logged in ``removed_links``: the ``link``, its ``fault`` and the number of ``copies`` removed.
     """
-    tracker = store.tracker()
-    verdicts = run_together(store.spark, (partial(_judge_pairs, tracker, table) for table in LINK_TABLES))
+    verdicts = run_together(store.spark, (partial(_judge_and_log, store, table) for table in LINK_TABLES))
     pairs = dict(zip(LINK_TABLES, verdicts, strict=True))
-    removed = union_all(
-        rows.selectExpr(
-            f"'{table}' AS link_table",
-            *TABLES[table].names,
-            "coalesce(reasons, 'repeats') AS fault",
-            "count - int(reasons IS NULL) AS copies",
-        )
-        for table, rows in pairs.items()
-    ).where("copies > 0")
-
-    # The label names the state that is being repaired, so a second attempt does not log it again.
-    store.append({REMOVED_LINKS: removed}, store.state(*LINK_TABLES))
     store.replace({table: rows.where(is_sound()).drop("count", "reasons") for table, rows in pairs.items()})
 
+    removed = (_removed(table, rows) for table, rows in pairs.items())
     kept = (store.read(table).selectExpr(f"'{table}' AS link_table", "count(*) AS copies") for table in LINK_TABLES)
     return (
-        union_all([removed, *kept])
+        union_all([*removed, *kept])
         .groupBy("link_table")
         .agg(
             F.expr("sum(copies) AS rows_before"),
@@ -58,12 +46,26 @@ def repair_statuses(store: Store) -> None:
     """Respell the statuses that differ from a listed one only in case or padding, which reports overlook."""
     listed = F.map_from_arrays(F.lit([status.lower() for status in STATUSES]), F.lit(list(STATUSES)))
     meant = F.try_element_at(listed, F.lower(strip("status")))
-    store.replace({"tickets": update_where(store.read("tickets", [LINE_NO]), meant.isNotNull(), {"status": meant})})
+    store.replace({"tickets": update_where(store.read("tickets", PROVENANCE), meant.isNotNull(), {"status": meant})})
 
 
-def _judge_pairs(tracker: Tracker, table: str) -> DataFrame:
+def _judge_and_log(store: Store, table: str) -> DataFrame:
+    """The distinct pairs of a link table with their ``count`` and verdict."""
     one, other = keys = TABLES[table].names
-    pairs = check(tracker.table(table).groupBy(*keys).count(), {"null_keys": F.isnull(one) | F.isnull(other)})
+    pairs = check(store.read(table).groupBy(*keys).count(), {"null_keys": F.isnull(one) | F.isnull(other)})
     for key in keys:
-        pairs = check_foreign_key(pairs, tracker.table(PARENT_TABLE[key]), key, "orphans")
-    return materialize(pairs)
+        pairs = check_foreign_key(pairs, store.read(PARENT_TABLE[key]), key, "orphans")
+    pairs = materialize(pairs)
+    # The label names the content that is being repaired, so a second attempt does not log it again.
+    store.append({REMOVED_LINKS: _removed(table, pairs)}, f"{table}-{store.state(table)}")
+    return pairs
+
+
+def _removed(table: str, pairs: DataFrame) -> DataFrame:
+    link = ", ".join(f"'{key}', string({key})" for key in TABLES[table].names)
+    return pairs.selectExpr(
+        f"'{table}' AS link_table",
+        f"map({link}) AS link",
+        "coalesce(reasons, 'repeats') AS fault",
+        "count - int(reasons IS NULL) AS copies",
+    ).where("copies > 0")

@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from ticketlens.functions.tickets import is_old_feature, is_stale_bug
-from ticketlens.model import ARCHIVE_FEATURES_AFTER_YEARS, ARCHIVED, BUGS_STALE_AFTER_YEARS, LINE_NO, TABLES
+from ticketlens.model import ARCHIVE_FEATURES_AFTER_YEARS, ARCHIVED, BUGS_STALE_AFTER_YEARS, PROVENANCE, TABLES
 from ticketlens.operators.changes import update_where
 from ticketlens.session import run_together
 from ticketlens.sources.store import Store
@@ -21,9 +21,9 @@ def archive_old_features(
     store: Store, today: date | None = None, years: int = ARCHIVE_FEATURES_AFTER_YEARS
 ) -> DataFrame:
     """Mark every feature published more than some years ago as archived. Returns them as they were before."""
-    tickets, is_old = store.read("tickets", [LINE_NO]), is_old_feature(today, years)
+    tickets, is_old = store.read("tickets", PROVENANCE), is_old_feature(today, years)
     store.replace({"tickets": update_where(tickets, is_old, {"status": ARCHIVED})})
-    return tickets.where(is_old).drop(LINE_NO.name)
+    return tickets.where(is_old).select(*TABLES["tickets"].names)
 
 
 def purge_stale_bugs(store: Store, today: date | None = None, years: int = BUGS_STALE_AFTER_YEARS) -> None:
@@ -32,8 +32,8 @@ def purge_stale_bugs(store: Store, today: date | None = None, years: int = BUGS_
     Rows reach the archive before they leave a live table, and the tickets leave last, so a run that
     stopped in between finds the same stale bugs again and finishes their move.
     """
-    tickets, is_stale = store.read("tickets", [LINE_NO]), is_stale_bug(today, years)
-    stale = tickets.where(is_stale).drop(LINE_NO.name)
+    tickets, is_stale = store.read("tickets", PROVENANCE), is_stale_bug(today, years)
+    stale = tickets.where(is_stale).select(*TABLES["tickets"].names)
     if stale.isEmpty():
         return
     links = {table: store.read(table) for table in _TICKET_LINKS}

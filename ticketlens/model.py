@@ -74,6 +74,9 @@ PARENT_TABLE = {"user_id": "users", "engineer_id": "engineers", "topic_id": "top
 LINE_NO = StructField("line_no", LongType())
 SENT_AT = StructField("sent_at", TimestampType())
 
+# When and from which line a stored row was loaded. The files keep these beside the declared columns.
+PROVENANCE = (StructField("loaded_at", TimestampType()), LINE_NO)
+
 
 @dataclass(frozen=True, eq=False)
 class Feed:

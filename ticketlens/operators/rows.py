@@ -40,12 +40,11 @@ def repeat(rows: DataFrame, times: Column, name: str, block: int = 10_000) -> Da
     """Each row ``times`` times (at least once), numbered from 0; a large count is spread over many tasks."""
     starts = rows.withColumn("_start", F.explode(F.sequence(F.lit(0), times - 1, F.lit(block))))
     numbers = F.sequence("_start", F.least(F.col("_start") + block, times) - 1)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return starts.repartition(tasks, *starts.columns).withColumn(name, F.explode(numbers)).drop("_start")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return starts.repartition(cores, *starts.columns).withColumn(name, F.explode(numbers)).drop("_start")
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few files for that, ahead of costly work per row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows

@@ -15,6 +15,7 @@ from ticketlens.model import ARCHIVE_FEATURES_AFTER_YEARS, BUGS_STALE_AFTER_YEAR
 from ticketlens.operators.joins import lookup
 from ticketlens.plans import REPORTING_DATE
 from ticketlens.plans.shared_sql import POOLS
+from ticketlens.scratch import sized
 from ticketlens.sources.tables import read_table, read_tracker
 
 TICKET_INDEX_SQL = "SELECT ticket_id, topic_id, kind FROM tickets"
@@ -175,7 +176,7 @@ SELECT topic_id, ticket_id, count(engineer_id) AS pool_size FROM tickets LEFT JO
 def ticket_pool_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many specialists each ticket's topic has, whatever their load."""
     tracker = read_tracker(spark, data_dir)
-    sizes = topic_pools(tracker).groupBy("topic_id").agg(F.count("*").alias("pool_size"))
+    sizes = sized(topic_pools(tracker).groupBy("topic_id").agg(F.count("*").alias("pool_size")))
     return lookup(tracker.tickets.select("topic_id", "ticket_id"), sizes, "topic_id", "left").fillna(0)
 
 

@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-_STEPS_PER_WRITE = 4
+_STEPS_PER_MEASUREMENT = 4
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,15 +32,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """``materialize`` through Parquet, so that Spark plans with the measured size instead of an estimate.
+
+    Spark takes a summary of a large table to be large, and would shuffle the other side of a join
+    before it finds out otherwise. A sized summary is broadcast at once if it is under the session's
+    threshold, and shuffled if not.
+    """
+    path = new_folder(rows.sparkSession, "sized")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_step(rows: DataFrame, step: int) -> DataFrame:
     """``materialize`` for the state that a loop carries from one step to the next.
 
     A checkpoint inherits the optimizer's size estimate, and every join multiplies estimates, so in a
-    long loop the number alone grows too large to plan with. Every few steps the state goes through
-    Parquet instead, which replaces the estimate with the size of the files.
+    long loop the number alone grows too large to plan with. Every few steps the state is measured anew.
     """
-    if step % _STEPS_PER_WRITE < _STEPS_PER_WRITE - 1:
-        return materialize(rows)
-    path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return sized(rows) if (step + 1) % _STEPS_PER_MEASUREMENT == 0 else materialize(rows)

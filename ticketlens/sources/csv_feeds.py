@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import re
 from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -17,11 +16,17 @@ from ticketlens.model import Feed
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.rows import union_all
 from ticketlens.scratch import materialize
+from ticketlens.sources.files import literal
 
 RAGGED_RECORD = "ragged_record"
 
 # Quotes are doubled, a backslash is an ordinary character and white space belongs to its cell.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 # A file whose cells may hold line breaks cannot be split, so files are kept small enough for one task.
 _RECORDS_PER_FILE = 250_000
@@ -57,7 +62,6 @@ def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     if len(numbered) > 1:
         raise FeedLayoutError(f"either all files in {path} have the column line_no or none does")
     rows = union_all(_read_layout(spark, feed, header, files) for header, files in layouts.items())
-    rows = rows.where(F.col(RAGGED_RECORD).isNull() | (strip(RAGGED_RECORD) != ""))
     return (rows if True in numbered else _number_records(rows)).select("line_no", *feed.cells, RAGGED_RECORD)
 
 
@@ -94,7 +98,8 @@ def _read_layout(spark: SparkSession, feed: Feed, header: Sequence[str], files:
     records = (
         spark.read.schema(StructType([StructField(name, StringType()) for name in (*names, RAGGED_RECORD)]))
         .options(header=True, multiLine=True, columnNameOfCorruptRecord=RAGGED_RECORD, **_DIALECT)
-        .csv([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files])
+        .csv([literal(file) for file in files])
+        .where(F.isnull(RAGGED_RECORD) | (strip(RAGGED_RECORD) != ""))
     )
     if "line_no" in header:
         origin = [F.col("line_no").try_cast("bigint")]

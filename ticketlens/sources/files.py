@@ -10,6 +10,11 @@ from pyspark.sql import SparkSession
 _VERSION = re.compile(r"v\d{8}")
 
 
+def literal(path: str) -> str:
+    """A path in the form that Spark's readers, which expand glob patterns, take to mean just that path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class FileSystem:
     """The few directory operations that Spark has no Python API for."""
 
@@ -22,9 +27,10 @@ class FileSystem:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def names(self, pattern: str) -> list[str]:
-        """The last component of every path that matches a glob pattern, sorted."""
-        return sorted(status.getPath().getName() for status in self._fs.globStatus(self._path(pattern)) or [])
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The last component of every path under a folder that matches a glob pattern, sorted."""
+        matches = self._fs.globStatus(self._path(f"{literal(folder)}/{pattern}"))
+        return sorted(status.getPath().getName() for status in matches or [])
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
@@ -50,7 +56,7 @@ class VersionedFolder:
         self.path = path
 
     def versions(self) -> list[str]:
-        return [name for name in self._files.names(f"{self.path}/v*") if _VERSION.fullmatch(name)]
+        return [name for name in self._files.names(self.path, "v*") if _VERSION.fullmatch(name)]
 
     def current(self) -> str:
         """The path of the current version, or where the first one will be."""

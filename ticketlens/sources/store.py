@@ -11,6 +11,7 @@ import hashlib
 import re
 from collections.abc import Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructField, StructType
 from ticketlens.model import TABLES, Tracker
 from ticketlens.operators.rows import conform
 from ticketlens.session import run_together
-from ticketlens.sources.files import FileSystem, VersionedFolder
+from ticketlens.sources.files import FileSystem, VersionedFolder, literal
 
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 
@@ -35,13 +36,15 @@ class Store:
         self.namespace = namespace and _checked(namespace)
         self._files = FileSystem(spark, root)
         self.root = self._files.qualified(root)
+        if namespace and literal(self.root) != self.root:
+            raise ValueError(f"the catalog would read {root} as a glob pattern")
 
     def create(self) -> None:
         """Create the namespace and its seven typed tables where they are absent. No row is touched."""
         if not self.namespace:
             return
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {_quoted(self.root)}")
-        location = self.spark.catalog.getDatabase(self.namespace).locationUri
+        location = unquote(self.spark.catalog.getDatabase(self.namespace).locationUri)
         if self._files.qualified(location) != self.root:
             raise ValueError(f"namespace {self.namespace} belongs to {location}, not to {self.root}")
         run_together(self.spark, (partial(self._register, table) for table in TABLES))
@@ -58,7 +61,7 @@ class Store:
 
     def labels(self, table: str, pattern: str = "*") -> list[str]:
         """The labels that make up the current version."""
-        return self._files.names(f"{self._folder(table).current()}/{pattern}")
+        return self._files.names(self._folder(table).current(), pattern)
 
     def state(self, *tables: str) -> str:
         """A name for the tables' present content, fit for a label, that changes with every write to them."""
@@ -67,7 +70,7 @@ class Store:
 
     def has(self, label: str, *tables: str) -> bool:
         """Whether the label was ever appended to each of the tables."""
-        return all(self._files.names(f"{self._folder(table).path}/v*/{label}") for table in tables)
+        return all(self._files.names(self._folder(table).path, f"v*/{label}") for table in tables)
 
     def read(
         self, table: str, extra: Sequence[StructField] = (), *, only: str = "*", without: str | None = None
@@ -80,7 +83,7 @@ class Store:
         """
         schema = StructType([*TABLES.get(table, []), *extra])
         current = self._folder(table).current()
-        paths = [f"{current}/{label}" for label in self._files.names(f"{current}/{only}") if label != without]
+        paths = [literal(f"{current}/{label}") for label in self._files.names(current, only) if label != without]
         if paths:
             return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
         if not schema:
@@ -134,7 +137,10 @@ class Store:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
         else:
             self._files.make_folder(path)
-            self.spark.catalog.createTable(name, path, "parquet", TABLES[table], recursiveFileLookup="true")
+            self.spark.sql(
+                f"CREATE TABLE {name} ({TABLES[table].toDDL()}) USING parquet "
+                f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(path)}"
+            )
 
 
 def _checked(name: str) -> str:

@@ -31,7 +31,7 @@ def replay(spark: SparkSession, feeds: FeedRows, job: Callable[..., DataStreamWr
         files.make_folder(inbox)
     for number in range(batches):
         for feed in feeds:
-            for waiting in files.names(f"{outboxes[feed]}/batch={number}"):
+            for waiting in files.names(outboxes[feed], f"batch={number}"):
                 files.move(f"{outboxes[feed]}/{waiting}", f"{inboxes[feed]}/{number}")
         catch_up(job(*(read_feed_stream(spark, inboxes[feed], feed) for feed in feeds)), f"{folder}/checkpoint")
 
