@@ -57,6 +57,15 @@ def test_columns_bind_by_heading_and_records_are_numbered_in_file_order(spark, t
     ]
 
 
+def test_a_large_file_without_line_breaks_in_cells_is_read_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    cells = [cell for cell in HARD_CELLS if not set(cell) & set("\r\n")] + ['"' * 20_000]
+    folder = folder_with(tmp_path, a="\n".join(["nomTopico,idTopico", *(f"{quoted(cell)},1" for cell in cells)]))
+    assert read_csv_feed(spark, folder, TOPIC_FEED, line_numbers=False).rdd.getNumPartitions() > 3
+    numbered = sorted(rows_of(read_csv_feed(spark, folder, TOPIC_FEED)))
+    assert numbered == [(line, "1", cell or None, None) for line, cell in enumerate(cells, start=1)]
+
+
 def test_a_record_with_the_wrong_number_of_cells_keeps_its_text(spark, tmp_path):
     folder = folder_with(tmp_path, a="line_no,idTopico,nomTopico\n10,1,Uno,sobra\n20,2\n30,3,Tres\n")
     ragged = {line: record and record.strip() for line, *_, record in rows_of(read_csv_feed(spark, folder, TOPIC_FEED))}

@@ -14,6 +14,7 @@ from ticketlens.allocation.rebalancing import rebalance
 from ticketlens.allocation.sharing import plan_offers
 from ticketlens.allocation.teams import form_teams
 from ticketlens.model import ENGINEER_LIMIT
+from ticketlens.operators.joins import lookup
 from ticketlens.scratch import materialize
 from ticketlens.sources.store import Store
 
@@ -51,7 +52,7 @@ def relieve_overloaded_engineers(store: Store, seed: int = 0) -> DataFrame:
     moves = materialize(rebalance(tracker, seed))
     released = moves.selectExpr("old_engineer_id AS engineer_id", "ticket_id")
     taken = moves.selectExpr("new_engineer_id AS engineer_id", "ticket_id").dropna()
-    staying = tracker.ticket_engineers.join(released, ["engineer_id", "ticket_id"], "left_anti")
+    staying = lookup(tracker.ticket_engineers, released, ["engineer_id", "ticket_id"], "left_anti")
     store.replace({"ticket_engineers": staying.unionByName(taken)})
     return moves
 

@@ -12,18 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.model import AUTHOR_QUOTA, KINDS, Tracker
+from ticketlens.operators.joins import lookup
 from ticketlens.operators.ranking import range_chunks, totals_before, with_position
 
 
 def quota_used(tickets: DataFrame, ticket_authors: DataFrame) -> DataFrame:
     """Per author, the number of distinct tickets of each kind, in a column named after the kind."""
-    authored = ticket_authors.dropna().distinct().join(tickets.where(F.col("kind").isin(*KINDS)), "ticket_id")
+    authored = lookup(ticket_authors.dropna().distinct(), tickets.where(F.col("kind").isin(*KINDS)), "ticket_id")
     return authored.groupBy("user_id").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in KINDS))
 
 
 def unauthored_tickets(tracker: Tracker) -> DataFrame:
     """The bugs and features that no known user filed."""
-    authored = tracker.ticket_authors.join(tracker.users, "user_id", "left_semi").select("ticket_id").distinct()
+    authored = lookup(tracker.ticket_authors, tracker.users, "user_id", "left_semi").select("ticket_id").distinct()
     return tracker.tickets.where(F.col("kind").isin(*KINDS)).join(authored, "ticket_id", "left_anti")
 
 

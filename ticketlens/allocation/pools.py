@@ -13,7 +13,7 @@ def distinct_links(tracker: Tracker, table: str, *known: str) -> DataFrame:
     """Each pair of a link table once, without null keys; the keys named in ``known`` must have a parent."""
     links = tracker.table(table).dropna()
     for key in known:
-        links = links.join(tracker.table(PARENT_TABLE[key]), key, "left_semi")
+        links = lookup(links, tracker.table(PARENT_TABLE[key]), key, "left_semi")
     return links.distinct()
 
 
@@ -31,7 +31,7 @@ def with_load(engineers: DataFrame, assignments: DataFrame, limit: int = ENGINEE
 
 def pending_tickets(tracker: Tracker) -> DataFrame:
     """The tickets on which no known engineer works."""
-    staffed = tracker.ticket_engineers.join(tracker.engineers, "engineer_id", "left_semi")
+    staffed = lookup(tracker.ticket_engineers, tracker.engineers, "engineer_id", "left_semi")
     return tracker.tickets.join(staffed.select("ticket_id").distinct(), "ticket_id", "left_anti")
 
 

@@ -24,7 +24,7 @@ def rebalance(tracker: Tracker, seed: int = 0, limit: int = ENGINEER_LIMIT) -> D
     has room and is not on that ticket. Only links between known tickets and known engineers count.
     """
     topic_of = tracker.tickets.select("ticket_id", "topic_id")
-    links = materialize(distinct_links(tracker, "ticket_engineers", "engineer_id").join(topic_of, "ticket_id"))
+    links = materialize(lookup(distinct_links(tracker, "ticket_engineers", "engineer_id"), topic_of, "ticket_id"))
     kept = top_per_group(links, ["engineer_id"], ["ticket_id"], limit).groupBy("engineer_id")
     kept = kept.agg(F.count("*").alias("kept"), F.max("ticket_id").alias("last_kept"))
     surplus = lookup(links, kept.where(F.col("kept") == limit), "engineer_id").where("ticket_id > last_kept")
@@ -50,8 +50,8 @@ def _fill_seats(released: DataFrame, links: DataFrame, free: DataFrame, seed: in
     Every step fills at least one seat and usually nearly all that can be filled.
     """
     vacancies = released.groupBy("ticket_id", "topic_id").agg(F.count("*").alias("open"))
-    seated = links.join(free, ["topic_id", "engineer_id"], "left_semi")
-    seated = materialize(lookup(seated, vacancies, "ticket_id", "left_semi").select("ticket_id", "engineer_id"))
+    seated = lookup(lookup(links, vacancies, "ticket_id", "left_semi"), free, ["topic_id", "engineer_id"], "left_semi")
+    seated = materialize(seated.select("ticket_id", "engineer_id"))
     steps = [released.select("ticket_id", "engineer_id", "seat").limit(0)]
     while True:
         step = len(steps) - 1

@@ -10,7 +10,7 @@ from ticketlens.allocation.pools import distinct_links
 from ticketlens.functions.text import fold, is_missing, is_shorter_than
 from ticketlens.functions.tickets import is_bug, is_dated, is_feature
 from ticketlens.model import LINK_TABLES, PARENT_TABLE, TABLES, Tracker
-from ticketlens.operators.constraints import broken_rules
+from ticketlens.operators.constraints import check, is_sound
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.rows import union_all
 
@@ -54,7 +54,7 @@ def value_breaches(tracker: Tracker) -> DataFrame:
     repeated = _shared_titles(tracker.tickets.where(is_feature()).select("ticket_id", "title"))
     unlisted = tracker.topics.where(~F.col("topic_name").isin(*model.LISTED_TOPICS))
     breaches = [
-        tracker.tickets.select(F.explode(broken_rules(rules)), "ticket_id"),
+        check(tracker.tickets, rules).where(~is_sound()).select(F.explode(F.split("reasons", ",")), "ticket_id"),
         repeated.select(F.lit("feature_title_repeated"), "ticket_id"),
         unlisted.select(F.lit("topic_name_unlisted"), "topic_id"),
     ]
@@ -64,7 +64,7 @@ def value_breaches(tracker: Tracker) -> DataFrame:
 def cardinality_breaches(tracker: Tracker) -> DataFrame:
     """One row per rule of ``CARDINALITIES`` and record whose number ``n`` of known partners is out of range."""
     pairs = {table: distinct_links(tracker, table, *TABLES[table].names) for table in LINK_TABLES}
-    pairs["tickets"] = tracker.tickets.join(tracker.topics, "topic_id", "left_semi")
+    pairs["tickets"] = lookup(tracker.tickets, tracker.topics, "topic_id", "left_semi")
 
     def breaches(rule: str, table: str, key: str, fewest: int, most: int | None) -> DataFrame:
         counts = tracker.table(PARENT_TABLE[key]).join(pairs[table].groupBy(key).count(), key, "left")
@@ -76,7 +76,7 @@ def cardinality_breaches(tracker: Tracker) -> DataFrame:
 
 def off_skill_staffing(tracker: Tracker) -> DataFrame:
     """The assignments outside the engineer's specialties, with how many teammates do have the topic."""
-    links = distinct_links(tracker, "ticket_engineers", "engineer_id").join(tracker.tickets, "ticket_id")
+    links = lookup(distinct_links(tracker, "ticket_engineers", "engineer_id"), tracker.tickets, "ticket_id")
     skills = distinct_links(tracker, "engineer_topics").withColumn("skilled", F.lit(True))
     seats = lookup(links.select("ticket_id", "engineer_id", "topic_id"), skills, ["engineer_id", "topic_id"], "left")
     teams = seats.groupBy("ticket_id").agg(F.count("skilled").alias("skilled_teammates"), F.count("*").alias("size"))

@@ -21,12 +21,13 @@ _SHORTLIST = 1000
 
 def with_authors(tracker: Tracker, tickets: DataFrame) -> DataFrame:
     """One row per link between one of the tickets and a known user, with the user's name."""
-    return tickets.join(tracker.ticket_authors, "ticket_id").join(tracker.users.drop("email"), "user_id")
+    return lookup(lookup(tracker.ticket_authors, tickets, "ticket_id"), tracker.users.drop("email"), "user_id")
 
 
 def specialties(tracker: Tracker) -> DataFrame:
     """One row per link between a known engineer and a known topic, with both names."""
-    return tracker.engineer_topics.join(tracker.topics, "topic_id").join(tracker.engineers.drop("email"), "engineer_id")
+    links = lookup(tracker.engineer_topics, tracker.topics, "topic_id")
+    return lookup(links, tracker.engineers.drop("email"), "engineer_id")
 
 
 def count_by_name(rows: DataFrame, named: DataFrame, key: str, name: str, total: str) -> DataFrame:
@@ -77,15 +78,15 @@ def requests_after_own_bug(tracker: Tracker) -> DataFrame:
     Some bug is earlier exactly if the first one is, so a feature meets one date and not every bug.
     """
     dated = tracker.tickets.where(is_dated())
-    bugs = dated.where(is_bug()).join(tracker.ticket_authors, "ticket_id")
+    bugs = lookup(tracker.ticket_authors, dated.where(is_bug()), "ticket_id")
     first_bugs = bugs.groupBy("user_id", "topic_id").agg(F.min("published_on").alias("first_bug_on"))
-    requests = dated.where(is_feature()).join(tracker.ticket_authors, "ticket_id")
+    requests = lookup(tracker.ticket_authors, dated.where(is_feature()), "ticket_id")
     return lookup(requests, first_bugs, ["user_id", "topic_id"]).where("first_bug_on < published_on")
 
 
 def features_after_bug(tracker: Tracker) -> DataFrame:
     """The distinct title, requester and topic of the features that follow a bug by the same user on that topic."""
-    named = requests_after_own_bug(tracker).join(tracker.users, "user_id").join(tracker.topics, "topic_id")
+    named = lookup(lookup(requests_after_own_bug(tracker), tracker.users, "user_id"), tracker.topics, "topic_id")
     return named.selectExpr("title", "user_name AS requester", "topic_name").distinct()
 
 
@@ -96,14 +97,14 @@ def topic_specialists(tracker: Tracker, topic: str = SECURITY_TOPIC) -> DataFram
 
 def tickets_per_user(tracker: Tracker) -> DataFrame:
     """The number of stored tickets filed under each user name, highest first."""
-    filed = tracker.ticket_authors.join(tracker.tickets, "ticket_id", "left_semi")
+    filed = lookup(tracker.ticket_authors, tracker.tickets, "ticket_id", "left_semi")
     totals = count_by_name(filed, tracker.users, "user_id", "user_name", "total_tickets")
     return totals.orderBy(F.desc("total_tickets"), "user_name")
 
 
 def specialists_summary(tracker: Tracker) -> DataFrame:
     """One line of ``topic: specialists`` items in order of name, one item per topic; null if there is none."""
-    links = tracker.engineer_topics.join(tracker.engineers, "engineer_id", "left_semi")
+    links = lookup(tracker.engineer_topics, tracker.engineers, "engineer_id", "left_semi")
     totals = count_by_name(links, tracker.topics, "topic_id", "topic_name", "specialists")
     return totals.selectExpr(
         "listagg(concat(topic_name, ': ', specialists), ', ') WITHIN GROUP (ORDER BY topic_name) AS summary"

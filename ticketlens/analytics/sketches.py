@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.dates import years_before
 from ticketlens.functions.tickets import is_dated, is_open
 from ticketlens.model import Tracker
+from ticketlens.operators.joins import lookup
 
 
 def topic_reporters(tracker: Tracker, log2_entries: int = 14) -> DataFrame:
@@ -22,8 +23,7 @@ def topic_reporters(tracker: Tracker, log2_entries: int = 14) -> DataFrame:
     period = F.coalesce(F.year("published_on").cast("string"), F.lit("undated"))
     sketch = F.theta_sketch_agg(F.xxhash64("user_id"), log2_entries)
     yearly = (
-        tracker.ticket_authors.dropna()
-        .join(tracker.tickets, "ticket_id")
+        lookup(tracker.ticket_authors.dropna(), tracker.tickets, "ticket_id")
         .groupBy("topic_id", period.alias("period"))
         .agg(F.count("*").alias("links"), sketch.alias("sketch"))
     )

@@ -25,7 +25,7 @@ def status_cube(tracker: Tracker) -> DataFrame:
     """
     axes = ["topic_id", "kind", "status"]
     counts = tracker.tickets.groupBy(*axes).count()
-    authors = tracker.ticket_authors.dropna().join(tracker.tickets, "ticket_id").select(*axes, "user_id").distinct()
+    authors = lookup(tracker.ticket_authors.dropna(), tracker.tickets, "ticket_id").select(*axes, "user_id").distinct()
     cube = union_all([counts, authors]).cube(*axes)
     return cube.agg(
         F.grouping_id().cast("int").alias("rolled_up"),
@@ -111,7 +111,7 @@ def bug_to_feature_lag(tracker: Tracker) -> DataFrame:
     """
     day = ["user_id", "topic_id", "published_on"]
     dated = tracker.tickets.where(is_dated() & (is_bug() | is_feature()))
-    filed = distinct_links(tracker, "ticket_authors").join(dated, "ticket_id").select("ticket_id", "kind", *day)
+    filed = lookup(distinct_links(tracker, "ticket_authors"), dated, "ticket_id").select("ticket_id", "kind", *day)
     earlier = Window.partitionBy(*day[:2]).orderBy("published_on").rowsBetween(Window.unboundedPreceding, -1)
     history = (
         filed.groupBy(*day)

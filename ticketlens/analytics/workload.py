@@ -18,8 +18,7 @@ def engineer_load(tracker: Tracker, limit: int = ENGINEER_LIMIT) -> DataFrame:
     """Every engineer's assigned and open tickets and their room; closed tickets take up room too."""
     open_tickets = tracker.tickets.where(is_open()).select("ticket_id", F.lit(True).alias("is_open"))
     loads = (
-        distinct_links(tracker, "ticket_engineers")
-        .join(open_tickets, "ticket_id", "left")
+        lookup(distinct_links(tracker, "ticket_engineers"), open_tickets, "ticket_id", "left")
         .groupBy("engineer_id")
         .agg(F.count("*").alias("assigned"), F.count("is_open").alias("open_tickets"))
     )
@@ -62,7 +61,7 @@ def ticket_candidates(tracker: Tracker, limit: int = ENGINEER_LIMIT) -> DataFram
     tickets = tracker.tickets.select("ticket_id", "topic_id")
     free = with_load(topic_pools(tracker), tracker.ticket_engineers, limit).where("spare > 0")
     ranked = sized(with_position(free, ["topic_id"], ["load", "engineer_id"], "rank"))
-    seated = lookup(tracker.ticket_engineers.join(tickets, "ticket_id"), ranked, ["engineer_id", "topic_id"])
+    seated = lookup(lookup(tracker.ticket_engineers, tickets, "ticket_id"), ranked, ["engineer_id", "topic_id"])
 
     # The lowest unoccupied rank is either 0 or directly follows an occupied one.
     ranks = seated.selectExpr("ticket_id", "stack(3, rank, true, rank + 1, false, 0L, false) AS (rank, occupied)")
@@ -129,20 +128,15 @@ def ticket_detail(tracker: Tracker) -> DataFrame:
     """One wide row per ticket with its topic's name and the names of its known authors and engineers."""
 
     def people(links: str, table: str, role: str, count: str, names: str) -> DataFrame:
-        named = distinct_links(tracker, links).join(tracker.table(table), f"{role}_id")
+        named = lookup(distinct_links(tracker, links), tracker.table(table), f"{role}_id")
         listed = F.expr(_listed(f"{role}_name", f"{role}_id", ", "))
         return named.groupBy("ticket_id").agg(F.count("*").alias(count), listed.alias(names))
 
-    return (
-        tracker.tickets.join(people("ticket_authors", "users", "user", "author_count", "authors"), "ticket_id", "left")
-        .join(people("ticket_engineers", "engineers", "engineer", "engineer_count", "team"), "ticket_id", "left")
-        .join(tracker.topics, "topic_id", "left")
-        .select(
-            *("ticket_id", "kind", "status", "title", "published_on", "topic_name"),
-            *("author_count", "authors", "engineer_count", "team"),
-        )
-        .fillna(0)
-    )
+    authors = people("ticket_authors", "users", "user", "author_count", "authors")
+    teams = people("ticket_engineers", "engineers", "engineer", "engineer_count", "team")
+    tickets = lookup(tracker.tickets, tracker.topics, "topic_id", "left")
+    tickets = tickets.select("ticket_id", "kind", "status", "title", "published_on", "topic_name")
+    return tickets.join(authors, "ticket_id", "left").join(teams, "ticket_id", "left").fillna(0)
 
 
 def _listed(value: str, order: str, separator: str = ";") -> str:

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlens.operators.rows import spread
 from ticketlens.scratch import materialize
 from ticketlens.sources.files import FileSystem, VersionedFolder
 
@@ -19,13 +20,14 @@ _VOCABULARY_SIZE = 1 << 16
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A model kept in versions under ``folder``. Training and scoring share nothing but that folder."""
+    """A model of the ``tokens`` of a row, kept in versions under ``folder``. Scoring reads it from there."""
 
     folder: str
+    tokens: Column
 
     def train(self, examples: DataFrame, learner: Estimator) -> None:
-        """Learn the text column ``target`` from the array ``tokens``. Without examples nothing is saved."""
-        examples = materialize(_with_terms(examples).select("terms", "target"))
+        """Learn the text column ``target``. Without examples nothing is saved."""
+        examples = materialize(self._with_terms(examples).select("terms", "target"))
         if examples.isEmpty():
             return
         stages = [
@@ -39,21 +41,20 @@ class TextClassifier:
         versions.publish(draft)
 
     def score(self, rows: DataFrame, of_interest: str | None = None) -> DataFrame:
-        """Replace ``tokens`` with what the saved model makes of them, or with nulls if there is no model.
+        """Add what the saved model makes of each row, or nulls if there is no model.
 
         ``predicted`` is the likeliest class and ``confidence`` its probability, while ``chance`` is
         the probability of the class ``of_interest``.
         """
-        kept = [name for name in rows.columns if name != "tokens"]
         versions = self._versions(rows)
         if not versions.versions():
-            return rows.selectExpr(*kept, "string(NULL) predicted", "double(NULL) confidence", "double(NULL) chance")
+            return rows.selectExpr("*", "string(NULL) predicted", "double(NULL) confidence", "double(NULL) chance")
         indexer, vectorizer, model = PipelineModel.load(versions.current()).stages
         classes = indexer.labels
-        scored = model.transform(vectorizer.transform(_with_terms(rows)))
+        scored = model.transform(vectorizer.transform(self._with_terms(rows)))
         chances, highest = F.col("chances"), F.array_max("chances")
         return scored.withColumn("chances", vector_to_array(F.col("probability"))).select(
-            *kept,
+            *rows.columns,
             F.element_at(F.lit(classes), F.array_position(chances, highest).cast("int")).alias("predicted"),
             highest.alias("confidence"),
             (chances[classes.index(of_interest)] if of_interest in classes else F.lit(0.0)).alias("chance"),
@@ -62,7 +63,6 @@ class TextClassifier:
     def _versions(self, rows: DataFrame) -> VersionedFolder:
         return VersionedFolder(FileSystem(rows.sparkSession, self.folder), self.folder)
 
-
-def _with_terms(rows: DataFrame) -> DataFrame:
-    """One term that every row has keeps the vocabulary from being empty when no ticket has text."""
-    return rows.withColumn("terms", F.array_append("tokens", "*"))
+    def _with_terms(self, rows: DataFrame) -> DataFrame:
+        """One term that every row has keeps the vocabulary from being empty when no ticket has text."""
+        return spread(rows).withColumn("terms", F.array_append(self.tokens, "*"))

@@ -19,11 +19,12 @@ from ticketlens.functions.text import words
 from ticketlens.functions.tickets import is_dated, is_feature
 from ticketlens.learning.classifier import TextClassifier
 from ticketlens.model import CLOSED_STATUSES, ENVIRONMENTS, MOBILE, OPEN_STATUSES, WEB
-from ticketlens.operators.rows import spread
+from ticketlens.operators.joins import lookup
 from ticketlens.scratch import materialize
 from ticketlens.sources.store import Store
 
 MODEL_QUALITY = "model_quality"
+_TEXTS = ("title", "summary", "description")
 
 log = logging.getLogger(__name__)
 
@@ -31,28 +32,19 @@ log = logging.getLogger(__name__)
 def predict_topic(store: Store, cutoff: date) -> DataFrame:
     """Route the recent tickets, and those whose topic is not in the catalogue, by their text."""
     known = store.read("topics").select("topic_id", F.lit(True).alias("known"))
-    tickets = spread(store.read("tickets")).join(known, "topic_id", "left")
-    examples = tickets.select(
-        "ticket_id",
-        "topic_id",
-        _role(F.col("known"), cutoff, otherwise="unknown_topic"),
-        F.col("topic_id").cast("string").alias("target"),
-        words("title", "summary", "description").alias("tokens"),
+    examples = lookup(store.read("tickets"), known, "topic_id", "left").withColumns(
+        {"scored_as": _role(F.col("known"), cutoff, "unknown_topic"), "target": F.col("topic_id").cast("string")}
     )
-    scores = _train_and_score(store, "ticket_topic", examples, NaiveBayes(smoothing=0.3))
+    scores = _train_and_score(store, "ticket_topic", examples, words(*_TEXTS), NaiveBayes(smoothing=0.3))
     _report_accuracy(store, "ticket_topic", scores)
     return scores.selectExpr("ticket_id", "topic_id", "scored_as", "bigint(predicted) predicted_topic_id", "confidence")
 
 
 def predict_environment(store: Store, cutoff: date) -> DataFrame:
     """Tell web from mobile for the recent features and for those with a missing or misspelt environment."""
-    examples = spread(store.read("tickets").where(is_feature())).select(
-        "ticket_id",
-        _role(F.col("environment").isin(*ENVIRONMENTS), cutoff, otherwise="unlabelled"),
-        F.col("environment").alias("target"),
-        words("title", "summary").alias("tokens"),
-    )
-    scores = _train_and_score(store, "feature_environment", examples, _logistic(), MOBILE)
+    role = _role(F.col("environment").isin(*ENVIRONMENTS), cutoff, "unlabelled")
+    examples = store.read("tickets").where(is_feature()).withColumns({"scored_as": role, "target": F.col("environment")})
+    scores = _train_and_score(store, "feature_environment", examples, words("title", "summary"), _logistic(), MOBILE)
     _report_accuracy(store, "feature_environment", scores)
     environment = F.when(F.col("chance") > 0.5, MOBILE).when(F.isnotnull("chance"), WEB)
     return scores.select("ticket_id", "scored_as", environment, "chance").toDF(
@@ -70,13 +62,9 @@ def predict_closure(store: Store, cutoff: date) -> DataFrame:
     facts = {"topic": F.col("topic_id"), "kind": F.col("kind"), "age": age}
     tags = F.array(*(F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in facts.items()))
     tickets = store.read("tickets").where(is_dated() & F.col("status").isin(*OPEN_STATUSES, *CLOSED_STATUSES))
-    examples = spread(tickets).select(
-        "ticket_id",
-        _role(F.lit(True), cutoff),
-        F.when(F.col("status").isin(*CLOSED_STATUSES), "closed").otherwise("open").alias("target"),
-        F.concat(words("title", "summary", "description"), tags).alias("tokens"),
-    )
-    scores = _train_and_score(store, "ticket_closure", examples, _logistic(), "closed")
+    state = F.when(F.col("status").isin(*CLOSED_STATUSES), "closed").otherwise("open")
+    examples = tickets.withColumns({"scored_as": _role(F.lit(True), cutoff), "target": state})
+    scores = _train_and_score(store, "ticket_closure", examples, F.concat(words(*_TEXTS), tags), _logistic(), "closed")
     scores = scores.selectExpr("ticket_id", "target = 'closed' AS is_closed", "chance AS close_probability")
 
     measured = scores.dropna().selectExpr("double(is_closed) AS label", "close_probability AS rawPrediction")
@@ -90,17 +78,17 @@ def _logistic() -> Estimator:
     return LogisticRegression(maxIter=15, regParam=0.002, standardization=False, tol=1e-4)
 
 
-def _role(labelled: Column, cutoff: date, otherwise: str | None = None) -> Column:
+def _role(labelled: Column, cutoff: date, without_label: str | None = None) -> Column:
     recent = F.col("published_on") >= cutoff
-    return F.when(labelled & recent, "held_out").when(labelled, "training").otherwise(otherwise).alias("scored_as")
+    return F.when(labelled & recent, "held_out").when(labelled, "training").otherwise(without_label)
 
 
 def _train_and_score(
-    store: Store, name: str, examples: DataFrame, learner: Estimator, of_interest: str | None = None
+    store: Store, name: str, tickets: DataFrame, tokens: Column, learner: Estimator, of_interest: str | None = None
 ) -> DataFrame:
-    classifier = TextClassifier(f"{store.root}/models/{name}")
-    classifier.train(examples.where("scored_as = 'training'"), learner)
-    return materialize(classifier.score(examples.where("scored_as <> 'training'"), of_interest))
+    classifier = TextClassifier(f"{store.root}/models/{name}", tokens)
+    classifier.train(tickets.where("scored_as = 'training'"), learner)
+    return materialize(classifier.score(tickets.where("scored_as <> 'training'"), of_interest).drop(*_TEXTS))
 
 
 def _report_accuracy(store: Store, name: str, scores: DataFrame) -> None:

@@ -16,58 +16,69 @@ from ticketlens.allocation.pools import distinct_links, pending_tickets, topic_p
 from ticketlens.functions.text import content_words
 from ticketlens.model import TEAM_SIZE, Tracker
 from ticketlens.operators.joins import lookup
-from ticketlens.operators.ranking import top_per_group
-from ticketlens.operators.rows import spread, union_all
-from ticketlens.scratch import sized
+from ticketlens.operators.ranking import top_per_group, with_position
+from ticketlens.operators.rows import spread
+from ticketlens.scratch import materialize, sized
 
-_PHRASE_LENGTHS = (1, 3)
+_RUN = 3
 _PHRASE = ["topic_id", "phrase"]
-_TIES = ["load", "engineer_id"]
 
 
 def recommend_engineers(tracker: Tracker, count: int = TEAM_SIZE, only_with_room: bool = False) -> DataFrame:
-    """The best ``count`` members of each unstaffed ticket's pool, with the phrase that speaks for each.
+    """The best ``count`` members of each unstaffed ticket's pool, with their score and their present load.
 
     Members who share nothing with the ticket score 0, and ties go to the lower load, then the lower id.
     """
     members = with_load(topic_pools(tracker), tracker.ticket_engineers)
-    members = sized(members.where("spare > 0") if only_with_room else members)
-    # Every ticket and every member has the empty phrase, so those without a match are ranked too.
-    strangers = top_per_group(members, ["topic_id"], _TIES, count).selectExpr("*", "'' AS phrase", "0D AS score")
-    experts = union_all([_experts(tracker, members, count), strangers])
+    members = members.where("spare > 0") if only_with_room else members
+    # From here on a member is their number in the order that breaks ties, and a phrase is its hash.
+    members = sized(with_position(members, ["topic_id"], ["load", "engineer_id"], "member"))
+    texts = materialize(_phrases(spread(tracker.tickets)))
 
-    waiting = _with_phrases(spread(pending_tickets(tracker)))
-    asked = waiting.select("ticket_id", "topic_id", F.explode(F.array_append("phrases", "")).alias("phrase"))
-    matches = (
-        lookup(asked, experts, _PHRASE)
-        .groupBy("ticket_id", "topic_id", "engineer_id", "load")
-        .agg(F.max(F.struct("score", "phrase")).alias("best"))
-        .select("*", "best.*")
-    )
-    return top_per_group(matches, ["ticket_id"], [F.desc("score"), *_TIES], count).selectExpr(
-        "ticket_id", "topic_id", "place", "engineer_id", "score", "nullif(phrase, '') AS shared_phrase", "load"
+    waiting = pending_tickets(tracker).select("ticket_id", "topic_id")
+    asked = texts.join(waiting, "ticket_id").select("ticket_id", "topic_id", F.explode("phrases").alias("phrase"))
+    matches = lookup(asked, _experts(tracker, texts, members, count), _PHRASE).drop("phrase")
+    least_loaded = members.where(F.col("member") < count).selectExpr("topic_id", "member", "0D AS score")
+    # A ticket has only a few matches per word, so one shuffle by ticket serves both steps.
+    scores = (
+        matches.unionByName(lookup(waiting, least_loaded, "topic_id"))
+        .repartition("ticket_id")
+        .groupBy("ticket_id", "topic_id", "member")
+        .agg(F.max("score").alias("score"))
     )
+    best = top_per_group(scores, ["ticket_id"], [F.desc("score"), "member"], count)
+    named = lookup(best, members, ["topic_id", "member"])
+    return named.select("ticket_id", "topic_id", "place", "engineer_id", "score", "load")
 
 
-def _with_phrases(tickets: DataFrame) -> DataFrame:
-    runs = (
-        f"transform(words, (word, i) -> if(i + {n} > size(words), '', array_join(slice(words, i + 1, {n}), ' ')))"
-        for n in _PHRASE_LENGTHS
+def _phrases(tickets: DataFrame) -> DataFrame:
+    """Each ticket's distinct ``phrases``, namely its words, its runs of words and its whole text, and their ``lengths``."""
+    starts = f"slice(words, 1, greatest(size(words) - {_RUN - 1}, 0))"
+    return (
+        tickets.select("ticket_id", content_words("title", "summary", "description").alias("words"))
+        .selectExpr(
+            "ticket_id",
+            "size(words) AS total",
+            "array_distinct(transform(words, word -> xxhash64(word))) AS singles",
+            f"array_distinct(transform({starts}, (word, i) -> xxhash64(slice(words, i + 1, {_RUN})))) AS runs",
+            f"if(size(words) IN (0, 1, {_RUN}), array(), array(xxhash64(words))) AS whole",
+        )
+        .selectExpr(
+            "ticket_id",
+            "singles || runs || whole AS phrases",
+            f"array_repeat(1, size(singles)) || array_repeat({_RUN}, size(runs)) || array_repeat(total, size(whole))"
+            " AS lengths",
+        )
     )
-    phrases = f"array_remove(array_distinct(concat({', '.join(runs)}, array(array_join(words, ' ')))), '')"
-    worded = tickets.withColumn("words", content_words("title", "summary", "description"))
-    return worded.withColumn("phrases", F.expr(phrases))
 
 
-def _experts(tracker: Tracker, members: DataFrame, count: int) -> DataFrame:
+def _experts(tracker: Tracker, texts: DataFrame, members: DataFrame, count: int) -> DataFrame:
     """For each phrase, the members of each pool who met it most often, on tickets of any topic, and their scores."""
-    handled = distinct_links(tracker, "ticket_engineers")
-    tickets = _with_phrases(spread(tracker.tickets.join(handled.select("ticket_id").distinct(), "ticket_id")))
-    met = lookup(handled, sized(tickets.select("ticket_id", "phrases")), "ticket_id")
-    met = spread(met).select("engineer_id", F.explode("phrases").alias("phrase"))
-    met = lookup(met.groupBy("engineer_id", "phrase").count(), members, "engineer_id")
+    handled = lookup(lookup(distinct_links(tracker, "ticket_engineers"), members, "engineer_id"), texts, "ticket_id")
+    met = handled.selectExpr("topic_id", "member", "inline(arrays_zip(phrases, lengths)) AS (phrase, length)")
+    met = met.groupBy(*_PHRASE, "length", "member").count()
     mentions = met.groupBy(*_PHRASE).agg(F.sum("count").alias("mentions"))
+    best = top_per_group(met, _PHRASE, [F.desc("count"), "member"], count).join(mentions, _PHRASE)
     pools = sized(members.groupBy("topic_id").agg(F.count("*").alias("pool_size")))
-    best = top_per_group(met, _PHRASE, [F.desc("count"), *_TIES], count).join(mentions, _PHRASE)
-    score = "size(split(phrase, ' ')) * ln(1 + pool_size / mentions) * count / (count + 0.5D)"
-    return lookup(best, pools, "topic_id").withColumn("score", F.expr(score))
+    score = "length * ln(1 + pool_size / mentions) * count / (count + 0.5D)"
+    return lookup(best, pools, "topic_id").selectExpr(*_PHRASE, "member", f"{score} AS score")

@@ -67,7 +67,7 @@ def skill_changes(tracker: Tracker, engineer_rows: DataFrame) -> DataFrame:
     lists = engineer_rows.groupBy(strip("engineer_id").alias("engineer_id")).agg(F.max_by("skills", "line_no"))
     lists = lists.toDF("engineer_id", "skills").join(tracker.engineers, "engineer_id", "left_semi")
     pair = ["engineer_id", "topic_id"]
-    wanted = skill_tokens(lists).join(tracker.topics, "topic_id", "left_semi").select(*pair).distinct()
+    wanted = lookup(skill_tokens(lists), tracker.topics, "topic_id", "left_semi").select(*pair).distinct()
     relisted = wanted.select("engineer_id").distinct().withColumn("relisted", F.lit(True))
     stored = distinct_links(tracker, "engineer_topics").withColumn("stored", F.lit(True))
     pairs = stored.join(wanted.withColumn("wanted", F.lit(True)), pair, "full")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from ticketlens.functions.tickets import is_old_feature, is_stale_bug
 from ticketlens.model import ARCHIVE_FEATURES_AFTER_YEARS, ARCHIVED, BUGS_STALE_AFTER_YEARS, PROVENANCE, TABLES
 from ticketlens.operators.changes import update_where
+from ticketlens.operators.joins import lookup
 from ticketlens.session import run_together
 from ticketlens.sources.store import Store
 
@@ -36,11 +37,13 @@ def purge_stale_bugs(store: Store, today: date | None = None, years: int = BUGS_
     stale = tickets.where(is_stale).select(*TABLES["tickets"].names)
     if stale.isEmpty():
         return
-    links = {table: store.read(table) for table in _TICKET_LINKS}
-    moving = {"tickets": stale} | {table: rows.join(stale, "ticket_id", "left_semi") for table, rows in links.items()}
+    moving, staying = (
+        {table: lookup(store.read(table), stale, "ticket_id", how) for table in _TICKET_LINKS}
+        for how in ("left_semi", "left_anti")
+    )
+    moving["tickets"], staying["tickets"] = stale, tickets.where(~is_stale)
     run_together(store.spark, (partial(_copy_to_archive, store, table, rows) for table, rows in moving.items()))
-    staying = {table: rows.join(stale, "ticket_id", "left_anti") for table, rows in links.items()}
-    store.replace(staying | {"tickets": tickets.where(~is_stale)})
+    store.replace(staying)
 
 
 def read_archive(store: Store, table: str, only: str = "*") -> DataFrame:

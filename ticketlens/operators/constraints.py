@@ -18,13 +18,8 @@ KEY_TAKEN = "key_taken"
 Rules = Mapping[str, Column]
 
 
-def broken_rules(rules: Rules) -> Column:
-    """An array with the name of each rule whose condition holds, in the order given."""
-    return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
-
-
 def check(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Add the verdict of rules that judge each row alone."""
+    """Add the verdict of rules that judge each row alone: the broken ones, comma-separated, in the order given."""
     names = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))
     return rows.withColumn("reasons", F.nullif(names, F.lit("")))
 
@@ -46,7 +41,8 @@ def check_primary_key(rows: DataFrame, key: Column, order: str, stored_keys: Dat
         taken = stored_keys.toDF("_key").join(claims, "_key", "left_semi").withColumn("_taken", F.lit(True))
         claims = claims.join(taken, "_key", "left")
         clash = clash.when(F.col("_taken"), KEY_TAKEN)
-    return rows.join(claims, order, "left").withColumn("reasons", F.coalesce("reasons", clash)).select(*rows.columns)
+    matched = lookup(rows, claims, order, "left")
+    return matched.withColumn("reasons", F.coalesce("reasons", clash)).select(*rows.columns)
 
 
 def check_foreign_key(rows: DataFrame, parent: DataFrame, key: str, reason: str) -> DataFrame:

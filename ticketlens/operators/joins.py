@@ -1,4 +1,4 @@
-"""Joins on keys that may be hot."""
+"""Joins on keys that may be hot. A plain ``join`` in this library means that both sides have few rows per key."""
 
 from __future__ import annotations
 

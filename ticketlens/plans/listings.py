@@ -86,7 +86,7 @@ TICKETS_WITH_TOPIC_SQL = "SELECT topic_id, ticket_id, kind, topic_name FROM tick
 
 def tickets_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets whose topic is in the catalogue, with its name."""
-    return ticket_index(spark, data_dir).join(read_table(spark, data_dir, "topics"), "topic_id")
+    return lookup(ticket_index(spark, data_dir), read_table(spark, data_dir, "topics"), "topic_id")
 
 
 AUTHORED_TICKETS_SQL = """
@@ -97,7 +97,7 @@ FROM tickets JOIN topics USING (topic_id) JOIN ticket_authors USING (ticket_id)
 def authored_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every author link whose ticket, topic and user are all known."""
     tracker = read_tracker(spark, data_dir)
-    authored = reports.with_authors(tracker, tracker.tickets).join(tracker.topics, "topic_id")
+    authored = lookup(reports.with_authors(tracker, tracker.tickets), tracker.topics, "topic_id")
     return authored.select("ticket_id", "kind", "title", "topic_name", "user_id", "user_name")
 
 
@@ -121,7 +121,8 @@ SELECT DISTINCT user_id, topic_id FROM ticket_authors JOIN tickets USING (ticket
 def user_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which user has filed tickets on which topic, each pair once."""
     tracker = read_tracker(spark, data_dir)
-    return tracker.ticket_authors.dropna().join(tracker.tickets, "ticket_id").select("user_id", "topic_id").distinct()
+    filed = lookup(tracker.ticket_authors.dropna(), tracker.tickets, "ticket_id")
+    return filed.select("user_id", "topic_id").distinct()
 
 
 SPECIALTIES_SQL = """

@@ -5,17 +5,18 @@ from __future__ import annotations
 import csv
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from ticketlens.functions.text import is_missing, null_if_empty, strip
+from ticketlens.functions.text import null_if_empty, strip
 from ticketlens.model import Feed
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.rows import union_all
-from ticketlens.scratch import materialize
+from ticketlens.scratch import materialize, sized
 from ticketlens.sources.files import literal
 
 RAGGED_RECORD = "ragged_record"
@@ -31,6 +32,17 @@ _DIALECT = {
 # A file whose cells may hold line breaks cannot be split, so files are kept small enough for one task.
 _RECORDS_PER_FILE = 250_000
 
+_CELL = '(?>"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_BLOCK = ["file_path", "file_block_start"]
+
+
+class _Layout(NamedTuple):
+    """What the files of one reader share. A file can be split over tasks if each of its lines is a whole record."""
+
+    header: tuple[str, ...]
+    splittable: bool
+
 
 class FeedLayoutError(ValueError):
     """A file's header does not say where each cell of the feed is."""
@@ -47,22 +59,24 @@ def csv_record(cells: Sequence[str]) -> Column:
     return F.to_csv(F.struct(*(null_if_empty(cell).alias(cell) for cell in cells)), _DIALECT)
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+def read_csv_feed(spark: SparkSession, path: str, feed: Feed, *, line_numbers: bool = True) -> DataFrame:
     """Read a CSV file or a folder of them as ``line_no``, the feed's cells and ``ragged_record``.
 
     Columns bind by heading, so files may order them differently or have more. Cells arrive exactly
     as typed, an empty one as null. A record with too few or too many cells keeps its whole text in
     ``ragged_record``. Files may bring a unique ``line_no``; without one, records are numbered from 1
-    by file name and position in the file.
+    by file name and position in the file, a pass that ``line_numbers=False`` saves.
     """
-    layouts = _files_by_header(spark, path)
+    layouts = _files_by_layout(spark, path)
     if not layouts:
         raise FeedLayoutError(f"{path} holds no file with a header for {feed.name}")
-    numbered = {"line_no" in header for header in layouts}
-    if len(numbered) > 1:
+    rows = union_all(_read_layout(spark, feed, layout, files) for layout, files in layouts.items())
+    if not line_numbers:
+        return rows.select(*feed.cells, RAGGED_RECORD)
+    numbered = ["line_no" in layout.header for layout in layouts]
+    if any(numbered) != all(numbered):
         raise FeedLayoutError(f"either all files in {path} have the column line_no or none does")
-    rows = union_all(_read_layout(spark, feed, header, files) for header, files in layouts.items())
-    return (rows if True in numbered else _number_records(rows)).select("line_no", *feed.cells, RAGGED_RECORD)
+    return (rows if all(numbered) else _number_records(rows)).select("line_no", *feed.cells, RAGGED_RECORD)
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
@@ -71,48 +85,52 @@ def fingerprint(spark: SparkSession, folder: str) -> str:
     return files.select(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Group files by their first line. Collects one row per file, as Spark's own listing does."""
-    first_lines = (
+def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    """Scan the files as plain lines to group them. Collects one row per file, as Spark's own listing does."""
+    line = F.col("value")
+    files = (
         spark.read.text(path)
-        .where((F.col("_metadata.file_block_start") == 0) & ~is_missing("value"))
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("row"))
+        .where(strip(line) != "")
+        .select("_metadata.*", line, F.monotonically_increasing_id().alias("row"))
         .groupBy("file_path")
-        .agg(F.min_by("value", "row"))
+        .agg(
+            F.min_by(line, F.struct("file_block_start", "row")),
+            F.bool_and(~line.contains('"') | line.rlike(_WHOLE_RECORD)),
+        )
     )
     layouts = defaultdict(list)
-    for file, line in sorted(first_lines.collect()):
-        layouts[tuple(next(csv.reader([line])))].append(unquote(file))
+    for file, first_line, splittable in sorted(files.collect()):
+        layouts[_Layout(tuple(next(csv.reader([first_line]))), splittable)].append(unquote(file))
     return layouts
 
 
-def _read_layout(spark: SparkSession, feed: Feed, header: Sequence[str], files: Sequence[str]) -> DataFrame:
-    """Read the files that share one header."""
+def _read_layout(spark: SparkSession, feed: Feed, layout: _Layout, files: Sequence[str]) -> DataFrame:
     for cell, heading in feed.headers.items():
-        found = header.count(heading)
+        found = layout.header.count(heading)
         if found != 1:
             problem = "repeats" if found else "lacks"
             raise FeedLayoutError(f"the header of {files[0]} {problem} the column {heading} ({feed.name}.{cell})")
     known = {"line_no", *feed.headers.values()}
-    names = [heading if heading in known else f"_unused_{place}" for place, heading in enumerate(header)]
+    names = [heading if heading in known else f"_unused_{place}" for place, heading in enumerate(layout.header)]
     records = (
         spark.read.schema(StructType([StructField(name, StringType()) for name in (*names, RAGGED_RECORD)]))
-        .options(header=True, multiLine=True, columnNameOfCorruptRecord=RAGGED_RECORD, **_DIALECT)
+        .options(header=True, multiLine=not layout.splittable, **_DIALECT)
+        .options(columnNameOfCorruptRecord=RAGGED_RECORD, columnPruning=False)
         .csv([literal(file) for file in files])
         .where(F.isnull(RAGGED_RECORD) | (strip(RAGGED_RECORD) != ""))
     )
-    if "line_no" in header:
+    if "line_no" in layout.header:
         origin = [F.col("line_no").try_cast("bigint")]
     else:
-        origin = [F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("row")]
+        origin = [*(F.col(f"_metadata.{name}") for name in _BLOCK), F.monotonically_increasing_id().alias("row")]
     cells = (F.col(heading).alias(cell) for cell, heading in feed.headers.items())
     return records.select(*origin, *cells, RAGGED_RECORD)
 
 
 def _number_records(rows: DataFrame) -> DataFrame:
-    """Derive ``line_no`` from each record's file and its position there."""
+    """Derive ``line_no`` from each record's place in its block of a file. The window has one row per block."""
     rows = materialize(rows)
-    files = rows.groupBy("file_path").agg(F.min("row").alias("first"), F.max("row").alias("last"))
-    through_file = F.sum(F.expr("last - first + 1")).over(Window.orderBy("file_path"))
-    shifts = files.select("file_path", (through_file - F.col("last")).alias("shift"))
-    return lookup(rows, shifts, "file_path").withColumn("line_no", F.expr("row + shift"))
+    blocks = rows.groupBy(*_BLOCK).agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    through_block = F.sum(F.expr("last - first + 1")).over(Window.orderBy(*_BLOCK))
+    shifts = sized(blocks.select(*_BLOCK, (through_block - F.col("last")).alias("shift")))
+    return lookup(rows, shifts, _BLOCK).withColumn("line_no", F.expr("row + shift"))
