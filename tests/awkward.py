@@ -14,10 +14,12 @@ ACUTE = "\N{COMBINING ACUTE ACCENT}"
 WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 BEETLE = "\N{LADY BEETLE}"
 
-PERSON_IDS = [*(f"1{n}.222.333-K" for n in range(8)), "10222333-k", "", ".-", " 7", "a:b", BEETLE, "\N{FULLWIDTH TILDE}"]
+PERSON_IDS = [*(f"1{n}.222.333-K" for n in range(8)), "10222333-k", "", ".-", " 7", "a:b"]
+PERSON_IDS += [BEETLE, "\N{FULLWIDTH TILDE}"]
 NAMES = ["Ana Sol", "Ana Sol", "ana sol", "Ana Sol ", "José", f"Jose{ACUTE}", "NA", "Paz, Luz", ""]
 EMAILS = [*(f"p{n}@example.test" for n in range(25)), " P1@EXAMPLE.TEST ", "É@example.test", "é@example.test", " ", ""]
-TOPICS = [(0, "Backend"), (1, "Seguridad"), (2, "Seguridad"), (3, "seguridad"), (-4, "Red, nube"), (2**40, ""), (6, "Fax")]
+TOPICS = [(0, "Backend"), (1, "Seguridad"), (2, "Seguridad"), (3, "seguridad")]
+TOPICS += [(-4, "Red, nube"), (2**40, ""), (6, "Fax")]
 STATUSES = ["Abierto", "Abierto", "Progreso", "Resuelto", "Cerrado", "Archivado", "abierto", "Cerrado ", "NA", "", None]
 TITLES = [
     "Añadir exportación mensual",
@@ -40,10 +42,12 @@ DAYS = [
     date(2027, 2, 28),
     None,
 ]
-TYPED_IDS = ["007", "+7", "-0", " 12\n", f"{WIDE_SPACE}13\xa0", "7.0", "T-7", "1 2", "\N{ARABIC-INDIC DIGIT THREE}", "+"]
+TYPED_IDS = ["007", "+7", "-0", " 12\n", f"{WIDE_SPACE}13\xa0", "7.0", "T-7", "1 2"]
+TYPED_IDS += ["\N{ARABIC-INDIC DIGIT THREE}", "+"]
 TYPED_IDS += [str(-(2**63)), str(2**63), "0" * 30 + "5", "\x1f4", "", " ", None, None]
 TYPED_DATES = ["3-04-2019", "05/06.2019", "04-25-2019", "2019-3-4", "\t29.02.2020\xa0", "1-1-0001", "10-10-1582"]
-BAD_DATES = ["29-02-2019", "1-1-0000", "2019-13-01", "3-4-19", "1 2 00", "7 SEP 21", "7-Sept-2021", "31 june 2020", "ayer"]
+BAD_DATES = ["29-02-2019", "1-1-0000", "2019-13-01", "3-4-19", "1 2 00", "7 SEP 21"]
+BAD_DATES += ["7-Sept-2021", "31 june 2020", "ayer"]
 BAD_DATES += ["9.March.2020 25:61", "01-02-2020 10:00:00", "01-02-2020  10:00", "1-2-2020-3", "001-2-2020", "", None]
 
 
@@ -58,7 +62,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         return pick(usual if rng.random() < 0.85 else odd)
 
     def text(values: list, limit: int):
-        return mostly(values, ["é" * limit, "é" * (limit + 1), "é" * limit + "  ", " " * (limit + 3), "é" * limit + "\t"])
+        full = "é" * limit
+        return mostly(values, [full, full + "é", full + "  ", " " * (limit + 3), full + "\t"])
 
     def links(count: int) -> list[tuple]:
         rows = [(pick(linked_people), mostly(ticket_ids, [5, 5, 777, None])) for _ in range(count)]
@@ -77,6 +82,9 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         typed_id = mostly(PERSON_IDS, [f"\t{PERSON_IDS[1]}\xa0", "1" * 13, "new", "newer", None])
         return typed_id, text([*NAMES, None], name_limit)
 
+    def topic() -> tuple:
+        return mostly(["0", "1", "2", "3"], TYPED_IDS), text(["Backend", "NA", "", None], 20)
+
     def ticket() -> tuple:
         ticket_id = mostly([str(n) for n in (*range(225, 300), *[250] * 15)], TYPED_IDS)
         return ticket_id, mostly([str(n) for n in topic_ids], TYPED_IDS), text(STATUSES, 10), text(TITLES, 64)
@@ -100,7 +108,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "engineer_topics": [(pick([*topic_ids, None]), pick(linked_people)) for _ in range(45)],
         "user_feed": feed(60, lambda: (*person(35), text([*EMAILS, None], 35))),
         "engineer_feed": feed(60, lambda: (*person(60), skills(), text([*EMAILS, None], 35))),
-        "topic_feed": feed(25, lambda: (mostly(["0", "1", "2", "3"], TYPED_IDS), text(["Backend", "NA", "", None], 20))),
+        "topic_feed": feed(25, topic),
         "bug_feed": feed(330, lambda: (*ticket(), pick(TYPED_DATES * 7 + BAD_DATES), text(TEXTS, 200))),
         "feature_feed": feed(260, lambda: (*ticket(), text(environments, 5), text(TEXTS, 150))),
     }

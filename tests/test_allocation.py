@@ -76,22 +76,34 @@ def test_staffing_the_sample_from_scratch(spark):
     assert staffed_count(most) > staffed_count(plain)
 
 
-@pytest.mark.parametrize(("copies", "program_rows", "shortfall"), [(1, 100_000, 3), (40, 5, None)])
-def test_sharing_finds_the_tickets_that_need_a_chain_of_moves(spark, many_partitions, copies, program_rows, shortfall):
+@pytest.mark.parametrize("copies", [1, 40])
+def test_sharing_finds_the_tickets_that_need_a_chain_of_moves(spark, many_partitions, copies):
     # Topic 0 can only be served by those who also know topic 1, and so on down the chain.
     skills = [(topic + n, f"{topic}-{m}") for topic in range(3) for m in range(3 * copies) for n in (0, 1)]
     queue = frame(spark, enumerate([0, 1, 2] * 20 * copies), "ticket_id bigint, topic_id bigint")
     pools = frame(spark, skills, "engineer_topics").withColumn("spare", F.lit(20))
-    plan = plan_offers(queue, pools, program_rows=program_rows)
+    plan = plan_offers(queue, pools)
     teams = queue_of(with_team(queue, form_teams(queue, pools, plan=plan)))
     assert_lawful_teams(teams, members_by_key(skills))
-    assert shortfall is None or staffed_count(teams) >= len(teams) - shortfall
+    assert staffed_count(teams) >= 0.999 * len(teams) - 3
+
+
+def test_a_group_too_large_for_one_program_loses_little_by_being_sliced(spark):
+    rng = random.Random(4)
+    skills = [(topic, str(member)) for member in range(1500) for topic in rng.sample(range(10), 3)]
+    queue = spark.range(10_000).selectExpr("id AS ticket_id", "id % 10 AS topic_id")
+    pools = frame(spark, skills, "engineer_topics").withColumn("spare", F.lit(20))
+    plan = plan_offers(queue, pools, program_rows=350)
+    teams = queue_of(with_team(queue, form_teams(queue, pools, plan=plan)))
+    assert_lawful_teams(teams, members_by_key(skills))
+    assert staffed_count(teams) >= 0.995 * len(teams) - 10
 
 
 def test_the_backlog_is_staffed_around_the_existing_links_and_only_once(spark):
     data_dir = sample_dir("sf0.001")
     store = WorkingCopy(spark, data_dir, copy=["ticket_engineers"])
-    before, waiting = bag(store.read("ticket_engineers")), pending_tickets(store.tracker()).select("ticket_id", "topic_id")
+    before = bag(store.read("ticket_engineers"))
+    waiting = pending_tickets(store.tracker()).select("ticket_id", "topic_id")
     for label in ("first", "second"):
         assignments.add_teams(store, pending_tickets(store.tracker()), ["ticket_id"], label)
     added = store.read("ticket_engineers", only="first")
@@ -106,14 +118,18 @@ def test_the_backlog_is_staffed_around_the_existing_links_and_only_once(spark):
 def test_rebalancing_is_lawful_in_crowded_offices(spark, many_partitions, tmp_path):
     tickets, skills = random_offices(120, 4, seed=5)
     rng, offices = random.Random(5), members_by_key((topic // 10, member) for topic, member in skills)
-    links = [(member, ticket) for ticket, topic in tickets for member in sorted(offices[topic // 10]) if rng.random() < 0.45]
+    possible = [(member, ticket) for ticket, topic in tickets for member in sorted(offices[topic // 10])]
+    links = [link for link in possible if rng.random() < 0.45]
     # One ticket that nearly everybody is on, and that half of them have to leave.
     crowd = [f"crowd-{n}" for n in range(100)]
     tickets += [(10_000 + n, -1) for n in range(3)]
     skills += [(-1, member) for member in crowd]
-    links += [(member, 10_002) for member in crowd[:80]] + [(member, 10_000 + n) for member in crowd[:40] for n in (0, 1)]
+    links += [(member, 10_002) for member in crowd[:80]]
+    links += [(member, 10_000 + n) for member in crowd[:40] for n in (0, 1)]
     engineers = sorted({(member,) for _, member in skills})
-    data_dir = write_data_dir(tmp_path, tickets=tickets, engineers=engineers, engineer_topics=skills, ticket_engineers=links)
+    data_dir = write_data_dir(
+        tmp_path, tickets=tickets, engineers=engineers, engineer_topics=skills, ticket_engineers=links
+    )
     moves = rows_of(rebalance(read_tracker(spark, data_dir), limit=2))
     assert_lawful_moves(moves, data_dir, limit=2)
     assert sum(ticket == 10_002 and new is not None for ticket, _, new in moves) == 20
@@ -147,8 +163,8 @@ def test_authors_fill_up_in_order_and_each_kind_has_its_own_quota(spark, store):
     store.append({"tickets": frame(spark, tickets, "tickets"), "users": frame(spark, [("a",), ("B",)], "users")})
 
     def assign(label: str) -> int:
-        tracker = store.tracker()
-        return assignments.add_authors(store, unauthored_tickets(tracker), ["ticket_id"], tracker.users, ["user_id"], label)
+        waiting = unauthored_tickets(store.tracker())
+        return assignments.add_authors(store, waiting, ["ticket_id"], store.read("users"), ["user_id"], label)
 
     assert (assign("first"), assign("second")) == (51, 0)
     assert members_by_key(rows_of(store.read("ticket_authors"))) == {"B": {*range(25), 51}, "a": set(range(25, 50))}

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from tests.support import rows_of, run_duckdb, sample_dir, tracker_of
+from tests.support import bag, rows_of, run_duckdb, sample_dir, tracker_of
 from ticketlens import Tracker
 from ticketlens.analytics import reports, sketches
 from ticketlens.analytics.adhoc import run_sql
@@ -45,22 +45,33 @@ def test_hand_typed_sql_takes_parameters(spark):
     assert rows_of(run_sql(tracker, statement, {"name": "O'Neil {x}"})) == [(1,)]
 
 
+def test_hand_typed_sql_may_use_the_spanish_names(spark):
+    tickets = [{"ticket_id": n, "kind": BUG, "published_on": date(year, 1, 1)} for n, year in enumerate((2001, 2999))]
+    tracker = tracker_of(spark, tickets=tickets, ticket_authors=[("u", 0), ("v", 1)])
+    statement = """
+        SELECT rutUsuario FROM DETALLE_SOLICITUD JOIN SOLICITUD USING (idSolicitud)
+        WHERE fechaPublicacion + INTERVAL '2 years' < CURRENT_DATE;"""
+    assert rows_of(run_sql(tracker, statement)) == [("u",)]
+
+
 def test_few_reporters_are_counted_exactly(spark, awkward_dir):
     exact = """
         SELECT topic_id, period, count(*), count(DISTINCT user_id)
         FROM (SELECT topic_id, user_id, unnest([coalesce(year(published_on)::VARCHAR, 'undated'), 'all']) AS period
               FROM tickets JOIN ticket_authors USING (ticket_id) WHERE user_id IS NOT NULL) GROUP BY ALL"""
-    assert sorted(rows_of(JOBS["approx_topic_reporters"](spark, awkward_dir))) == sorted(rows_of(run_duckdb(awkward_dir, exact)))
+    assert bag(JOBS["approx_topic_reporters"](spark, awkward_dir)) == bag(run_duckdb(awkward_dir, exact))
 
 
 def test_many_reporters_are_estimated_closely_whatever_is_repeated(spark):
     ids = spark.range(200_000).toDF("ticket_id")
     tickets = ids.selectExpr("ticket_id", "0L AS topic_id", "make_date(2020 + ticket_id % 2, 1, 1) AS published_on")
     links = ids.selectExpr("string(ticket_id) AS user_id", "ticket_id")
-    plain, repeated = (
-        dict(rows_of(sketches.topic_reporters(Tracker.of(tickets=tickets, ticket_authors=rows)).select("period", "reporters")))
-        for rows in (links, links.union(links.where("ticket_id % 3 = 0")))
-    )
+
+    def estimates(authors) -> dict[str, int]:
+        reporters = sketches.topic_reporters(Tracker.of(tickets=tickets, ticket_authors=authors))
+        return dict(rows_of(reporters.select("period", "reporters")))
+
+    plain, repeated = estimates(links), estimates(links.union(links.where("ticket_id % 3 = 0")))
     assert plain == repeated == pytest.approx({"2020": 100_000, "2021": 100_000, "all": 200_000}, rel=0.03)
 
 
@@ -75,7 +86,8 @@ def test_age_quantiles_are_within_half_a_percent_of_their_rank(spark):
     for topic, kind, count, *quantiles in estimates:
         ages, slack = ages_of[topic, kind], 0.005 * count + 1
         for share, age in zip((0.5, 0.9, 0.99), quantiles):
-            assert age in ages and bisect_left(ages, age) + 1 - slack <= share * count <= bisect_right(ages, age) + slack
+            assert age in ages
+            assert bisect_left(ages, age) + 1 - slack <= share * count <= bisect_right(ages, age) + slack
 
 
 def test_filters_and_columns_reach_the_scan(spark, capsys):

@@ -1,10 +1,13 @@
 import pytest
 
 from tests.support import assert_matches_sql, bag, sample_dir, tracker_of
+from ticketlens import read_tracker
 from ticketlens.cli import main
 from ticketlens.maintenance.publishing import import_tracker
-from ticketlens.model import BUG
+from ticketlens.model import BUG, TABLES
 from ticketlens.plans.reports import STALE_BUGS_SQL
+from ticketlens.sources.jdbc import SETTING_PREFIX, configured_or_private_database
+from ticketlens.sources.spanish import to_spanish
 
 
 def test_a_job_runs_by_its_listed_name(spark, tmp_path, capsys):
@@ -17,12 +20,19 @@ def test_a_job_runs_by_its_listed_name(spark, tmp_path, capsys):
 
 
 def test_a_store_is_assigned_and_queried(spark, store, capsys):
-    engineers = list(zip("abc"))
-    skills = [(0, member) for member in "abc"]
-    import_tracker(
-        store, tracker_of(spark, tickets=[(1, 0, None, BUG)], users=[("u", "Ana")], engineers=engineers, engineer_topics=skills)
-    )
+    pool = {"engineers": list(zip("abc")), "engineer_topics": [(0, member) for member in "abc"]}
+    import_tracker(store, tracker_of(spark, tickets=[(1, 0, None, BUG)], users=[("u", "Ana")], **pool))
     main(["assign", store.root])
     assert bag(store.read("ticket_engineers")) == bag((member, 1) for member in "abc")
     main(["sql", store.root, "SELECT user_name FROM users JOIN ticket_authors USING (user_id)"])
     assert "Ana" in capsys.readouterr().out
+
+
+def test_a_database_with_spanish_names_migrates_unchanged(spark, store, awkward_dir, configure):
+    source = read_tracker(spark, awkward_dir)
+    with configured_or_private_database(spark) as database:
+        for name, rows in to_spanish(source).items():
+            database.publish(rows.toDF(*(column.lower() for column in rows.columns)), name)
+        configure({f"{SETTING_PREFIX}.url": database.url})
+        main(["migrate", store.root])
+    assert all(bag(store.read(table)) == bag(source.table(table)) for table in TABLES)

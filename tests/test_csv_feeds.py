@@ -26,7 +26,8 @@ def quoted(cell: str) -> str:
 def test_every_short_cell_of_hard_characters_survives_in_any_column(spark, tmp_path):
     cells = [*HARD_CELLS, "NA", "null", "007", "idTopico", "x\n" * 40_000]
     rows = [(cell, line, cell) for line, cell in enumerate(cells)]
-    write_csv_feed(frame(spark, rows, "topic_id string, line_no bigint, topic_name string"), TOPIC_FEED, f"{tmp_path}/feed")
+    schema = "topic_id string, line_no bigint, topic_name string"
+    write_csv_feed(frame(spark, rows, schema), TOPIC_FEED, f"{tmp_path}/feed")
     expected = [(line, cell or None, cell or None, None) for line, cell in enumerate(cells)]
     assert bag(read_csv_feed(spark, f"{tmp_path}/feed", TOPIC_FEED)) == bag(expected)
 

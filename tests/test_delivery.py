@@ -109,7 +109,9 @@ def test_a_second_delivery_adds_to_the_first_within_the_limits(store, tmp_path):
     first = write_feeds(
         tmp_path / "first", user_feed=users[:2], engineer_feed=engineers, topic_feed=["0,Red"], bug_feed=bugs(range(15))
     )
-    second = write_feeds(tmp_path / "second", user_feed=users[2:], engineer_feed=engineers, bug_feed=bugs(range(14, 30)))
+    second = write_feeds(
+        tmp_path / "second", user_feed=users[2:], engineer_feed=engineers, bug_feed=bugs(range(14, 30))
+    )
     for folder in (first, second):
         build_tracker(store, folder)
     tables = contents(store)
@@ -140,7 +142,8 @@ def test_awkward_feeds_give_lawful_teams_and_first_fit_authors(spark, awkward_di
 
     drill = loads.build_tracker_restart(spark, awkward_dir).first()
     staffed = sum(row[1] is not None for row in result.values())
-    assert staffed and (drill.user_rows, drill.ticket_rows, drill.skill_links) == (len(users), len(tickets), len(skills))
+    assert staffed
+    assert (drill.user_rows, drill.ticket_rows, drill.skill_links) == (len(users), len(tickets), len(skills))
     assert drill[-4:] == (len(tickets), 3 * staffed, 0, 0)
 
 

@@ -67,7 +67,8 @@ def test_lenient_dates_name_their_reading(spark):
         "7 SEP 21": (date(2021, 9, 7), "month_name", False),
         "31-December-2025": (date(2025, 12, 31), "month_name", False),
     }
-    cases |= dict.fromkeys(["7 Sept 2021", "31 june 2020", "1  2 2020", "May 3 2020", None], (None, "unreadable", False))
+    unreadable = ["7 Sept 2021", "31 june 2020", "1  2 2020", "May 3 2020", None]
+    cases |= dict.fromkeys(unreadable, (None, "unreadable", False))
     rows = frame(spark, enumerate(cases), "line_no bigint, published_on string")
     assert [row[1:] for row in sorted(rows_of(date_readings(rows)))] == list(cases.values())
 

@@ -34,7 +34,8 @@ def test_topics_of_held_out_tickets_are_mostly_right_and_reported_so(spark):
 
 def test_environments_of_held_out_features_are_mostly_right(spark):
     store = WorkingCopy(spark, sample_dir("sf0.01"))
-    scores = predictions.predict_environment(store, CUTOFF).join(store.read("tickets"), "ticket_id").toArrow().to_pandas()
+    scores = predictions.predict_environment(store, CUTOFF).join(store.read("tickets"), "ticket_id")
+    scores = scores.toArrow().to_pandas()
     held_out = scores[scores.scored_as == "held_out"]
     assert (held_out.predicted_environment == held_out.environment).mean() > 0.8
     assert ((scores.mobile_probability > 0.5) == (scores.predicted_environment == "Movil")).all()
@@ -73,7 +74,8 @@ def test_the_forecast_beats_repeating_last_year(spark):
 
 
 def test_the_forecast_follows_growth_but_neither_an_incident_nor_the_future(spark):
-    days = [date(year, month, 1 + n) for year, count in ((2023, 8), (2024, 12)) for month in range(1, 13) for n in range(count)]
+    per_month = {2023: 8, 2024: 12}
+    days = [date(year, month, 1 + n) for year in per_month for month in range(1, 13) for n in range(per_month[year])]
     bugs = [(0, day) for day in days + [date(2024, 6, 1)] * 500] + [(1, date(2025, 6, 1))] * 7
     tickets = [{"topic_id": topic, "kind": BUG, "published_on": day} for topic, day in bugs]
     months = rows_of(forecast_topic_bugs(tracker_of(spark, tickets=tickets, topics=[(0,), (1,)]), 2025))
@@ -129,4 +131,5 @@ def test_recommendations_equal_scoring_every_ticket_against_its_whole_pool(spark
         for number in sorted(texts.keys() - {number for _, number in links})
         for place, member in enumerate(sorted(pools[number % 3], key=lambda m: (-score(number, m), load[m], m))[:3], 1)
     ]
-    assert sorted(rows_of(recommend_engineers(tracker).select("ticket_id", "place", "engineer_id", "score"))) == expected
+    recommended = recommend_engineers(tracker).select("ticket_id", "place", "engineer_id", "score")
+    assert sorted(rows_of(recommended)) == expected

@@ -112,7 +112,9 @@ def test_an_export_is_plain_csv_and_supersedes_the_one_before(spark, tmp_path):
     assert folder == max((tmp_path / "bug_feed").glob("v*"))
     (file,) = folder.glob("part-*")
     with file.open(newline="", encoding="utf-8") as text:
-        assert list(csv.reader(text)) == [list(BUG_FEED.headers.values()), [str(2**40), "1", "", title, "05-03-2021", " a\\ "]]
+        header, record = csv.reader(text)
+    assert header == list(BUG_FEED.headers.values())
+    assert record == [str(2**40), "1", "", title, "05-03-2021", " a\\ "]
 
 
 def test_publishing_replaces_the_rows_even_if_a_task_writes_twice(spark, monkeypatch):

@@ -28,7 +28,8 @@ def skewed() -> list[tuple[int, int]]:
 
 def test_positions_follow_the_order_across_chunks(spark, skewed):
     rows = frame(spark, skewed, "key int, member bigint")
-    expected = [(key, member, n) for key, members in members_by_key(skewed).items() for n, member in enumerate(sorted(members))]
+    groups = members_by_key(skewed).items()
+    expected = [(key, member, n) for key, members in groups for n, member in enumerate(sorted(members))]
     assert bag(with_position(rows, ["key"], ["member"])) == bag(expected)
     assert range_chunks(rows, ["key", "member"]).where("key = 0").select(CHUNK).distinct().count() > 2
 
@@ -63,7 +64,8 @@ def test_lookup_splits_a_hot_key_that_a_plain_join_leaves_in_one_task(spark, con
 
 
 def test_lookup_matches_keys_of_different_widths_and_never_null(spark):
-    rows, table = frame(spark, [(1,), (None,)], "key int"), frame(spark, [(1, "a"), (None, "b")], "key bigint, name string")
+    rows = frame(spark, [(1,), (None,)], "key int")
+    table = frame(spark, [(1, "a"), (None, "b")], "key bigint, name string")
     assert bag(lookup(rows, table, "key", "left")) == bag([(1, "a"), (None, None)])
 
 
@@ -107,7 +109,8 @@ def test_components_span_a_long_chain_and_a_hub(spark):
 
 
 def test_an_invalid_row_does_not_block_its_key(spark):
-    rows = frame(spark, [(1, 7, "long"), (2, 7, "a"), (3, 7, "b"), (4, 8, "c"), (5, 8, "d")], "line int, key int, text string")
+    delivered = [(1, 7, "long"), (2, 7, "a"), (3, 7, "b"), (4, 8, "c"), (5, 8, "d")]
+    rows = frame(spark, delivered, "line int, key int, text string")
     judged = check(rows, {"long": F.length("text") > 1, "first": F.col("line") == 1})
     verdicts = check_primary_key(judged, F.col("key"), "line", frame(spark, [(8,), (9,)], "key int"))
     assert dict(rows_of(verdicts.select("line", "reasons"))) == {

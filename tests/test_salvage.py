@@ -23,7 +23,10 @@ def test_swallowed_records_come_back_with_the_cells_that_survived(spark):
             (*HOST, "inicio"),
             (None, "1", "Abierto", "Chat en vivo", "Movil", "resto, con coma"),
         ],
-        'a, b,15,Pendiente,Ordenar la cola,"resto': [(*HOST, "a, b"), (None, "15", "Pendiente", "Ordenar la cola", None, "resto")],
+        'a, b,15,Pendiente,Ordenar la cola,"resto': [
+            (*HOST, "a, b"),
+            (None, "15", "Pendiente", "Ordenar la cola", None, "resto"),
+        ],
         'fin\r\n13,2,Progreso,Uno,Web,sin comillas\n14,3,,Dos,Web,"con\nsalto': [
             (*HOST, "fin"),
             ("13", "2", "Progreso", "Uno", "Web", "sin comillas"),

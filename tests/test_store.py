@@ -2,7 +2,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import bag, frame
 from ticketlens import Store
@@ -30,9 +29,9 @@ def test_appends_bind_by_name_and_happen_once_per_label(spark, store):
     for _ in range(2):
         store.append({"tickets": rows}, "first")
     assert bag(store.read("tickets", [LINE_NO])) == bag([(1, None, None, "bug", None, None, None, None, None, 9)])
-    store.replace({"tickets": store.read("tickets")})
+    store.compact("tickets")
     store.append({"tickets": rows}, "first")
-    assert store.read("tickets").count() == 1
+    assert bag(store.read("tickets", [LINE_NO]).select("line_no")) == bag([(9,)])
 
 
 def test_a_reader_keeps_its_snapshot_and_no_version_is_deleted(spark, store):
@@ -46,7 +45,7 @@ def test_a_reader_keeps_its_snapshot_and_no_version_is_deleted(spark, store):
 
 def test_a_failed_write_changes_no_table(spark, store):
     store.append(topics(spark, 1))
-    failing = spark.range(2).select(F.when(F.col("id") == 0, "x").otherwise(F.raise_error("on purpose")).alias("user_id"))
+    failing = spark.range(2).selectExpr("if(id = 0, 'x', raise_error('on purpose')) AS user_id")
     with pytest.raises(Exception, match="on purpose"):
         store.replace(topics(spark, 2) | {"users": failing})
     with pytest.raises(Exception, match="on purpose"):

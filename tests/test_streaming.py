@@ -52,7 +52,11 @@ def in_any_order(*feeds) -> list[list]:
 
 def test_loading_and_counting_survive_a_batch_that_was_half_written(spark, awkward_dir, tmp_path, stopping_at):
     store = WorkingCopy(spark, awkward_dir, copy=["tickets"])
-    sender = Sender(spark, tmp_path, lambda rows: intake.load_bugs(rows, store, intake.heavy_topic_publisher(store)), BUG_FEED)
+
+    def job(rows):
+        return intake.load_bugs(rows, store, intake.heavy_topic_publisher(store))
+
+    sender = Sender(spark, tmp_path, job, BUG_FEED)
     sender.play([[BUGS_IN_ORDER[:1]], [BUGS_IN_ORDER[1:]]], stopping_at("refused_rows"))
     added = store.read("tickets", [LINE_NO], only="stream-*").select("ticket_id", "line_no")
     assert_matches_sql(added, awkward_dir, f"SELECT ticket_id, line_no FROM ({streams.STREAM_LOAD_BUGS_SQL})")

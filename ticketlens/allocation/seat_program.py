@@ -20,8 +20,9 @@ _NOISE = 1e-6
 
 def solve(rows: pd.DataFrame, size: int, limit: int) -> pd.DataFrame:
     """Give each row whole seats, as a stretch from ``start`` to ``end`` of its profile's line of seats."""
+    rows = rows.sort_values(["profile", "topic_id"], ignore_index=True)
     program = _Program(rows, size, limit)
-    seats = _whole_numbers(program.seats_for_whole_tickets(program.optimise()), program.profile, program.topic)
+    seats = _whole_numbers(program.seats_for_whole_tickets(program.optimise()), program)
     end = pd.Series(seats).groupby(program.profile).cumsum().to_numpy()
     room = limit * rows["members"].to_numpy()
     return rows.drop(columns=["waiting", "pool_size"]).assign(
@@ -31,18 +32,23 @@ def solve(rows: pd.DataFrame, size: int, limit: int) -> pd.DataFrame:
 
 class _Program:
     def __init__(self, rows: pd.DataFrame, size: int, limit: int) -> None:
-        rows.sort_values(["profile", "topic_id"], inplace=True, ignore_index=True)
         self.size, self.limit = size, limit
         self.profile, self.topic = pd.factorize(rows["profile"])[0], pd.factorize(rows["topic_id"])[0]
         self.members = rows["members"].to_numpy(float)
         self.pool = self.per_topic(1.0)
+        self.room = limit * np.bincount(self.profile, self.members) / np.bincount(self.profile)
         self.demand = np.minimum(self.per_topic(rows["waiting"] / rows["pool_size"]), limit * self.pool / size)
 
     def per_topic(self, per_member: np.ndarray | float) -> np.ndarray:
         return np.bincount(self.topic, self.members * per_member)
 
     def optimise(self) -> np.ndarray:
-        """Primal-dual gradient steps (Pock and Chambolle, 2011) until the prices prove the seats near the best."""
+        """Primal-dual gradient steps (Pock and Chambolle, 2011) until the prices prove the seats near the best.
+
+        A topic's ``ceiling`` is the most seats that one member may take there. Four multipliers rise
+        while their rule is broken: ``price`` for a profile over the limit, ``glut`` for a topic over its
+        demand, ``crowding`` for a row over its ceiling and ``shortage`` for a ceiling over the tickets staffed.
+        """
         topic, profile, pool, size = self.topic, self.profile, self.pool, self.size
         pace, skills = self.limit / 2, np.bincount(profile)
         seats, crowding = np.zeros((2, len(topic)))
@@ -83,8 +89,7 @@ class _Program:
         cheaper = pd.Series(members).groupby(topic).cumsum().to_numpy() - members
         team_price = np.bincount(topic, np.clip(self.size - cheaper, 0, members) * price[self.profile[cheapest_first]])
         profit = np.maximum(self.size - team_price, 0) * (self.pool >= self.size)
-        members_per_profile = np.bincount(self.profile, self.members) / np.bincount(self.profile)
-        return (self.limit * members_per_profile @ price + self.demand @ profit) / self.size
+        return (self.room @ price + self.demand @ profit) / self.size
 
     def seats_for_whole_tickets(self, seats: np.ndarray) -> np.ndarray:
         """Each row's seats over all its members, trimmed so that every topic fills whole teams."""
@@ -93,15 +98,16 @@ class _Program:
         return self.members * seats * (self.size * tickets / np.maximum(self.per_topic(seats), _NOISE))[self.topic]
 
 
-def _whole_numbers(seats: np.ndarray, profile: np.ndarray, topic: np.ndarray) -> np.ndarray:
-    """Move each value to a neighbouring integer, keeping topic sums and rounding profile sums up at most.
+def _whole_numbers(seats: np.ndarray, program: _Program) -> np.ndarray:
+    """Move each value to a neighbouring integer, keeping every topic's sum and every profile within its room.
 
-    With each profile's remainder as one more edge, every profile and topic has a whole sum, so the
-    fractional edges form cycles. Shifting seats along a cycle makes one of its edges whole.
+    Rows are edges between profiles (nodes from 0 up) and topics (from -2 down). With each profile's
+    idle room as an edge to node -1, every node has a whole sum, so the fractional edges form cycles.
+    Shifting seats along a cycle makes one of its edges whole.
     """
-    remainders = -np.bincount(profile, seats) % 1
-    values = [*seats, *remainders]
-    ends = [(p, -2 - t) for p, t in zip(profile.tolist(), topic.tolist())] + [(p, -1) for p in range(len(remainders))]
+    idle = np.maximum(program.room - np.bincount(program.profile, seats), 0)
+    values = [*seats, *idle]
+    ends = [*zip(program.profile.tolist(), (-2 - program.topic).tolist()), *((p, -1) for p in range(len(idle)))]
     fractional = defaultdict(dict)
 
     def settle(edge: int, value: float) -> None:

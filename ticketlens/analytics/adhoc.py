@@ -8,17 +8,20 @@ from threading import Lock
 from pyspark.sql import DataFrame
 
 from ticketlens.model import TABLES, Tracker
+from ticketlens.sources.spanish import to_spanish
 
 # Views are shared by a session's threads, so a statement binds its tables before another tracker's take the names.
 _BINDING = Lock()
 
 
 def run_sql(tracker: Tracker, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-    """Run Spark SQL in which the seven tables go by their names; ``:name`` markers take the parameters.
+    """Run Spark SQL in which the seven tables go by their English or their Spanish names.
 
-    The tables stay registered as temporary views of the session, for the statements that follow.
+    ``:name`` markers take the parameters. The tables stay registered as temporary views of the
+    session, for the statements that follow.
     """
+    views = {table: tracker.table(table) for table in TABLES} | to_spanish(tracker)
     with _BINDING:
-        for table in TABLES:
-            tracker.table(table).createOrReplaceTempView(table)
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
         return tracker.tickets.sparkSession.sql(statement, args=dict(parameters or {}))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.dates import years_before
@@ -59,5 +59,5 @@ def heavy_authors(ticket_authors: DataFrame, share: float = 0.005) -> DataFrame:
     links = ticket_authors.dropna()
     suspects = links.freqItems(["user_id"], share / 2).first()[0]
     counts = links.groupBy(F.when(F.col("user_id").isin(suspects), F.col("user_id")).alias("user_id")).count()
-    totals = counts.select("user_id", F.col("count").alias("links"), F.sum("count").over(Window.partitionBy()))
-    return totals.toDF("user_id", "links", "total_links").where(f"user_id IS NOT NULL AND links > {share} * total_links")
+    totals = counts.selectExpr("user_id", "count AS links", "sum(count) OVER () AS total_links")
+    return totals.where(f"user_id IS NOT NULL AND links > {share} * total_links")

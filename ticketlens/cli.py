@@ -20,6 +20,7 @@ from ticketlens.model import TABLES
 from ticketlens.plans import all_jobs
 from ticketlens.session import build_session
 from ticketlens.sources.jdbc import Database
+from ticketlens.sources.spanish import from_spanish
 from ticketlens.sources.store import Store
 
 _ARGUMENTS = {
@@ -85,6 +86,13 @@ def export(args: Namespace) -> None:
     print(*publishing.export_ticket_feeds(_store(args).read("tickets"), args.folder).values(), sep="\n")
 
 
+def migrate(args: Namespace) -> DataFrame:
+    """Fill a new store from the Spanish-named tables of the database named in spark.ticketlens.jdbc.url."""
+    store = _store(args)
+    publishing.import_tracker(store, from_spanish(Database.from_settings(store.spark).read))
+    return publishing.inventory(store.tracker())
+
+
 def publish(args: Namespace) -> None:
     """Copy the seven tables to the database named in spark.ticketlens.jdbc.url."""
     store = _store(args)
@@ -125,6 +133,7 @@ def _parser() -> ArgumentParser:
     add(repair, *on_store, "--output")
     add(purge, *on_store, "--today")
     add(export, *on_store, "folder")
+    add(migrate, *on_store, "--output")
     add(publish, *on_store)
     add(jobs)
     add(run, "name", "data_dir", "--output")

@@ -38,13 +38,16 @@ class Delivery:
 
         def load_table(table: str) -> None:
             for feed in feeds:
-                if feed.table == table:
-                    loading.load_feed(self.store, feed, self._rows(feed), self._label(feed.name))
+                label = self._label(feed.name)
+                if feed.table == table and not loading.is_loaded(self.store, table, label):
+                    loading.load_feed(self.store, feed, self._rows(feed), label)
 
         run_together(self.store.spark, (partial(load_table, table) for table in {feed.table for feed in feeds}))
 
     def load_skills(self) -> None:
-        loading.load_skills(self.store, self._rows(ENGINEER_FEED), self._label("skills"))
+        label = self._label("skills")
+        if not loading.is_loaded(self.store, "engineer_topics", label):
+            loading.load_skills(self.store, self._rows(ENGINEER_FEED), label)
 
     def assign_engineers(self, seed: int = 0) -> None:
         """Staff the delivered tickets in the order of loading, which puts bugs before features."""

@@ -35,9 +35,13 @@ def judge(rows: DataFrame, feed: Feed, stored: DataFrame | None = None) -> DataF
     return check_primary_key(materialize(screen(rows, feed)), F.col(f"record.{feed.key}"), "line_no", stored_keys)
 
 
+def is_loaded(store: Store, table: str, label: str) -> bool:
+    return store.has(label, table, REFUSED_ROWS)
+
+
 def load_feed(store: Store, feed: Feed, rows: DataFrame, label: str) -> None:
     """Append a feed's new records to its table, set the rest aside with reasons, and drop repeats silently."""
-    if not store.has(label, feed.table, REFUSED_ROWS):
+    if not is_loaded(store, feed.table, label):
         _write(store, feed, judge(rows, feed, store.read(feed.table, without=label)), label)
 
 
@@ -69,8 +73,6 @@ def load_skills(store: Store, engineer_rows: DataFrame, label: str) -> None:
 
     Each token is judged alone. A refusal holds the offending token in its ``skills`` cell.
     """
-    if store.has(label, "engineer_topics", REFUSED_ROWS):
-        return
     lists = engineer_rows.select("line_no", "skills", F.col("engineer_id").alias("delivered_id"))
     tokens = skill_tokens(lists).drop("skills").withColumn("engineer_id", strip("delivered_id"))
     rules = {

@@ -43,7 +43,8 @@ def predict_topic(store: Store, cutoff: date) -> DataFrame:
 def predict_environment(store: Store, cutoff: date) -> DataFrame:
     """Tell web from mobile for the recent features and for those with a missing or misspelt environment."""
     role = _role(F.col("environment").isin(*ENVIRONMENTS), cutoff, "unlabelled")
-    examples = store.read("tickets").where(is_feature()).withColumns({"scored_as": role, "target": F.col("environment")})
+    features = store.read("tickets").where(is_feature())
+    examples = features.withColumns({"scored_as": role, "target": F.col("environment")})
     scores = _train_and_score(store, "feature_environment", examples, words("title", "summary"), _logistic(), MOBILE)
     _report_accuracy(store, "feature_environment", scores)
     environment = F.when(F.col("chance") > 0.5, MOBILE).when(F.isnotnull("chance"), WEB)

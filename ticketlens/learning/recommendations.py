@@ -52,7 +52,7 @@ def recommend_engineers(tracker: Tracker, count: int = TEAM_SIZE, only_with_room
 
 
 def _phrases(tickets: DataFrame) -> DataFrame:
-    """Each ticket's distinct ``phrases``, namely its words, its runs of words and its whole text, and their ``lengths``."""
+    """Each ticket's distinct ``phrases`` (its words, its runs of words and its whole text) and their ``lengths``."""
     starts = f"slice(words, 1, greatest(size(words) - {_RUN - 1}, 0))"
     return (
         tickets.select("ticket_id", content_words("title", "summary", "description").alias("words"))

@@ -31,17 +31,18 @@ def is_sound() -> Column:
 def check_primary_key(rows: DataFrame, key: Column, order: str, stored_keys: DataFrame | None = None) -> DataFrame:
     """Extend a verdict so that only the first sound row per key stays sound, unless its key is stored.
 
-    ``order`` must be unique. The winners are found by aggregation and joined back on ``order``, so
-    the rows of a much repeated key never meet in one task.
+    The winners are found by aggregation and joined back on key and ``order``, which must tell a key's
+    rows apart, so the rows of a much repeated key never meet in one task.
     """
-    claims = rows.where(is_sound()).groupBy(key.alias("_key")).agg(F.min(order).alias(order))
-    clash = F.when(F.col("_key").isNull(), DUPLICATE_KEY)
+    keyed = rows.withColumn("_key", key)
+    claims = keyed.where(is_sound()).groupBy("_key").agg(F.min(order).alias(order), F.lit(True).alias("_first"))
+    clash = F.when(F.isnull("_first"), DUPLICATE_KEY)
     if stored_keys is not None:
         # The semi join comes first so that a small delivery filters a large table without shuffling it.
         taken = stored_keys.toDF("_key").join(claims, "_key", "left_semi").withColumn("_taken", F.lit(True))
         claims = claims.join(taken, "_key", "left")
         clash = clash.when(F.col("_taken"), KEY_TAKEN)
-    matched = lookup(rows, claims, order, "left")
+    matched = lookup(keyed, claims, [order, "_key"], "left")
     return matched.withColumn("reasons", F.coalesce("reasons", clash)).select(*rows.columns)
 
 

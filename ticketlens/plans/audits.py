@@ -35,7 +35,8 @@ UNION ALL SELECT 'feature_summary_missing', ticket_id FROM features WHERE coales
 UNION ALL SELECT 'bug_title_missing', ticket_id FROM bugs WHERE coalesce(title, '') = ''
 UNION ALL SELECT 'bug_date_missing', ticket_id FROM bugs WHERE published_on IS NULL
 UNION ALL SELECT 'bug_description_missing', ticket_id FROM bugs WHERE coalesce(description, '') = ''
-UNION ALL SELECT 'topic_name_unlisted', topic_id FROM topics WHERE topic_name NOT IN ('Backend', 'Seguridad', 'UX/UI')"""
+UNION ALL SELECT 'topic_name_unlisted', topic_id FROM topics
+          WHERE topic_name NOT IN ('Backend', 'Seguridad', 'UX/UI')"""
 
 
 def audit_values(spark: SparkSession, data_dir: str) -> DataFrame:

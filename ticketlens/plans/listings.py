@@ -62,7 +62,8 @@ FROM tickets WHERE published_on < cutoff"""
 
 def tickets_past_retention(spark: SparkSession, data_dir: str, today: date = REPORTING_DATE) -> DataFrame:
     """The tickets that archiving and purging would touch, with the cutoff of their kind."""
-    bug_cutoff, feature_cutoff = (years_before(today, n) for n in (BUGS_STALE_AFTER_YEARS, ARCHIVE_FEATURES_AFTER_YEARS))
+    bug_cutoff = years_before(today, BUGS_STALE_AFTER_YEARS)
+    feature_cutoff = years_before(today, ARCHIVE_FEATURES_AFTER_YEARS)
     return (
         read_table(spark, data_dir, "tickets")
         .where(is_stale_bug(today) | is_old_feature(today))

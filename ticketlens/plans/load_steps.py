@@ -91,7 +91,8 @@ def strict_bug_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("line_no", "delivered", parse_date("delivered").alias("published_on"))
 
 
-FEATURE_TITLE_LENGTHS_SQL = "SELECT length(title)::INT AS title_length, count(*) AS row_count FROM feature_feed GROUP BY 1"
+FEATURE_TITLE_LENGTHS_SQL = """
+SELECT length(title)::INT AS title_length, count(*) AS row_count FROM feature_feed GROUP BY 1"""
 
 
 def feature_title_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

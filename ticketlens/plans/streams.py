@@ -14,6 +14,7 @@ from ticketlens.sources.store import Store
 from ticketlens.sources.tables import read_feeds
 from ticketlens.sources.working_copy import WorkingCopy, new_store
 from ticketlens.streaming import intake, monitors
+from ticketlens.streaming.batches import with_small_state
 from ticketlens.streaming.replay import replay
 
 
@@ -87,14 +88,16 @@ STREAM_HOURLY_INTAKE_SQL = f"""
 WITH {JUDGED_FEEDS}
 SELECT feed, date_trunc('hour', sent_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start, count(*) AS delivered,
        count(*) - count(id) AS bad_ids
-FROM (SELECT 'bug_feed' AS feed, id, sent_at FROM bug_rows UNION ALL SELECT 'feature_feed', id, sent_at FROM feature_rows)
+FROM (SELECT 'bug_feed' AS feed, id, sent_at FROM bug_rows
+      UNION ALL SELECT 'feature_feed', id, sent_at FROM feature_rows)
 WHERE sent_at IS NOT NULL GROUP BY ALL"""
 
 
 def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and the unusable ids that each ticket feed sent per hour."""
     store = new_store(spark)
-    replay(spark, read_feeds(spark, data_dir, TICKET_FEEDS), partial(monitors.count_hourly_intake, store=store))
+    session = with_small_state(spark)
+    replay(session, read_feeds(session, data_dir, TICKET_FEEDS), partial(monitors.count_hourly_intake, store=store))
     return monitors.HOURLY_INTAKE.read(store)
 
 

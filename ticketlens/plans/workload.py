@@ -62,7 +62,8 @@ def ticket_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOPIC_CAPACITY_SQL = f"""
 WITH {POOLS},
-demand AS (SELECT topic_id, topic_name, count(ticket_id) AS n FROM topics FULL JOIN tickets USING (topic_id) GROUP BY ALL),
+demand AS (
+    SELECT topic_id, topic_name, count(ticket_id) AS n FROM topics FULL JOIN tickets USING (topic_id) GROUP BY ALL),
 shares AS (SELECT topic_id, 20 / count(*) OVER (PARTITION BY engineer_id) AS seats FROM pool)
 SELECT topic_id, topic_name, n AS ticket_count, count(seats) AS pool_size,
        if(pool_size < 3, 0, least(n, 20 * pool_size // 3)) AS staffable, coalesce(sum(seats), 0) AS fair_seats,

@@ -5,18 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
-from itertools import pairwise
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 SETTING_PREFIX = "spark.ticketlens.jdbc"
 
 _ROWS_PER_CALL = "5000"
 _ATTEMPTS = 3
+_PRIME = 1009
 
 
 @dataclass(frozen=True)
@@ -64,22 +63,21 @@ class Database:
         raise RuntimeError(f"{table} was left unchanged: {_ATTEMPTS} attempts failed to stage exactly {expected} rows")
 
     def read(self, table: str, key: str | None = None) -> DataFrame:
-        """Read a table, in parallel if it has a numeric, non-null ``key``.
+        """Read a whole table, over all connections at once if it has a numeric ``key``.
 
-        The ranges are cut at quantiles of the key, since ids come in clusters far apart.
+        Ids come in clusters far apart, which equal ranges would leave to one or two connections. So
+        the rows are dealt out by a simple hash of the key instead, each to exactly one connection.
         """
         properties = {**self.credentials, "fetchsize": _ROWS_PER_CALL}
         whole = self.spark.read.jdbc(self.url, table, properties=properties)
-        if key is None or self.connections == 1:
+        if key is None:
             return whole
-        shares = [part / self.connections for part in range(1, self.connections)]
-        cuts = sorted(set(whole.select(F.percentile_approx(key, shares)).first()[0] or [0]))
         with self._transaction() as statement:
             quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
-        column = f"{quote}{key}{quote}"
-        inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
-        ranges = [f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}"]
-        return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=properties)
+        column = {name.lower(): name for name in whole.columns}[key.lower()]
+        hashed = f"MOD(ABS(MOD(COALESCE({quote}{column}{quote}, 0), {_PRIME})), {self.connections})"
+        shares = [f"{hashed} = {number}" for number in range(self.connections)]
+        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
 
     def _write(self, rows: DataFrame, table: str) -> None:
         options = {**self.credentials, "batchsize": _ROWS_PER_CALL, "numPartitions": str(self.connections)}

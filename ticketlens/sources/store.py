@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from ticketlens.model import TABLES, Tracker
+from ticketlens.model import PROVENANCE, TABLES, Tracker
 from ticketlens.operators.rows import conform
 from ticketlens.session import run_together
 from ticketlens.sources.files import FileSystem, VersionedFolder, literal
@@ -116,6 +116,10 @@ class Store:
             self._folder(table).publish(draft)
             self._register(table)
 
+    def compact(self, table: str) -> None:
+        """Rewrite the many small appends to a table of the model as a few large files, between two loads."""
+        self.replace({table: self.read(table, PROVENANCE)})
+
     def superseded(self, table: str) -> list[str]:
         """The paths of earlier versions, for a retention policy to remove once nobody reads them."""
         folder = self._folder(table)

@@ -20,6 +20,13 @@ def read_feed_stream(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     return spark.readStream.schema(feed.schema).options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
 
 
+def with_small_state(spark: SparkSession, partitions: int = 2) -> SparkSession:
+    """A session for a stream whose state is tiny; Spark keeps and commits one state store per shuffle partition."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``handle(batch, label)``, with a label for the store that stays the same when a batch is replayed."""
 

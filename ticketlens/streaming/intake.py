@@ -76,8 +76,8 @@ def heavy_topic_publisher(store: Store, more_than: int = 10) -> Follower:
         store.replace({BUG_HEAVY_TOPICS: totals.where(F.col("total_bugs") > more_than)})
 
     def add_counts(bugs: DataFrame, label: str, new: bool = True) -> None:
-        counts = bugs.groupBy("topic_id").agg(F.count("*").alias("total_bugs"), F.count_if(F.lit(new)).alias("new_bugs"))
-        store.append({"topic_bug_counts": counts}, label)
+        counts = bugs.groupBy("topic_id").agg(F.count("*"), F.count_if(F.lit(new)))
+        store.append({"topic_bug_counts": counts.toDF("topic_id", "total_bugs", "new_bugs")}, label)
         publish()
 
     if not store.exists(BUG_HEAVY_TOPICS):

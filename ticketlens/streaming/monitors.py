@@ -52,7 +52,8 @@ def keep_latest_features(feature_rows: DataFrame, store: Store) -> DataStreamWri
 def count_hourly_intake(bug_rows: DataFrame, feature_rows: DataFrame, store: Store) -> DataStreamWriter:
     """Keep ``HOURLY_INTAKE`` at the rows, and the unusable ids, that each feed sent in each UTC hour.
 
-    Spark's state holds two counters per feed and hour, so a late row can always correct its hour.
+    Spark's state holds two counters per feed and hour, so a late row can always correct its hour. Rows
+    are counted before the shuffle, and streams read through ``with_small_state`` suffice at any volume.
     """
     counts = (
         _sightings(bug_rows, feature_rows)
