@@ -22,6 +22,8 @@ SETTINGS = {
     # Loops and micro-batches run the same stages again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution renders the plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression costs several JVM calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
