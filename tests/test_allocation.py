@@ -67,6 +67,14 @@ def test_work_is_spread_evenly_and_depends_on_the_seed_alone(spark):
     assert pairs != bag(form_teams(tickets, pools, seed=2))
 
 
+def test_engineers_who_know_every_topic_serve_many_topics_in_one_step(spark, caplog):
+    caplog.set_level("DEBUG", "ticketlens.allocation.teams")
+    tickets = spark.range(300).selectExpr("id AS ticket_id", "id % 40 AS topic_id")
+    pools = spark.range(40 * 90).selectExpr("id % 40 AS topic_id", "string(id DIV 40) AS engineer_id", "20 AS spare")
+    assert form_teams(tickets, pools).count() == 900
+    assert "granted in 2 steps" in caplog.text
+
+
 def test_staffing_the_sample_from_scratch(spark):
     data_dir = sample_dir("sf0.001")
     plain, most = (queue_of(job(spark, data_dir)) for job in (staffing.assign_engineers, staffing.maximize_staffing))

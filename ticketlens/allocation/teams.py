@@ -8,9 +8,10 @@ seats than there are tickets, so nobody meets a ticket twice. One equi-join then
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.model import ENGINEER_LIMIT, TEAM_SIZE
@@ -20,6 +21,11 @@ from ticketlens.operators.rows import union_all
 from ticketlens.scratch import materialize, materialize_step
 from ticketlens.session import run_together
 
+# A member of a pool: the engineer's room, and how many of the topic's tickets still wait and are staffed.
+_MEMBER = ["topic_id", "engineer_id", "spare", "waiting", "staffed"]
+
+log = logging.getLogger(__name__)
+
 
 def form_teams(
     tickets: DataFrame,
@@ -57,34 +63,48 @@ def form_teams(
 def _grant_until_done(members: DataFrame, plan: DataFrame | None, seed: int, size: int, limit: int) -> DataFrame:
     """Grant seats in all topics at once, step by step, until no topic can form another team.
 
-    In a step every engineer offers all their room to their most overbooked topic. The most overbooked
-    topic of all gets every member and is finished, so the loop ends. In practice most room is used in
-    the first step, and a few small steps share out what is left.
+    The most overbooked topic of all gets an offer from each of its members, so every step staffs some
+    ticket. In practice the first step does nearly all of the work, and a few small ones finish it.
     """
+    members = _in_open_topics(materialize(members), size)
+    if plan is None:
+        offers = materialize(_with_offers(members))
+    else:
+        offers = materialize(members.join(plan, ["topic_id", "engineer_id"], "left").fillna(0, "offer"))
     steps = []
-    members = materialize(_in_open_topics(members, size))
-    while not steps or not members.isEmpty():
-        planned = plan is not None and not steps
-        offers = members.join(plan, ["topic_id", "engineer_id"]) if planned else _offers(members)
-        grants = materialize(_grant(offers, seed + len(steps), size, limit))
-        members = materialize_step(_in_open_topics(_after(members, grants), size), len(steps))
-        steps.append(grants)
+    while not steps or not offers.isEmpty():
+        grants = materialize(_with_seats(offers, seed + len(steps), size, limit))
+        offers = materialize_step(_with_offers(_in_open_topics(_after(grants), size)), len(steps))
+        steps.append(grants.where("seats > 0"))
+    log.debug("seats were granted in %d steps", len(steps))
     return union_all(steps)
 
 
 def _in_open_topics(members: DataFrame, size: int) -> DataFrame:
-    """Keep the members with room in topics that can still form a team, with the topic's ``pressure``."""
-    free = members.where("spare > 0 AND waiting > 0").select("topic_id", "engineer_id", "spare", "waiting", "staffed")
-    topics = free.groupBy("topic_id").agg(F.expr("count(*) AS free"), F.expr("max(waiting) / sum(spare) AS pressure"))
+    """Keep the members with room in topics that can still form a team; ``pressure`` is seats needed over room."""
+    free = members.where("spare > 0 AND waiting > 0").select(*_MEMBER)
+    pressure = size * F.max("waiting") / F.sum("spare")
+    topics = free.groupBy("topic_id").agg(F.count("*").alias("free"), pressure.alias("pressure"))
     return lookup(free, topics.where(F.col("free") >= size).drop("free"), "topic_id")
 
 
-def _offers(members: DataFrame) -> DataFrame:
-    choice = F.max(F.struct("pressure", "topic_id", "waiting", "staffed", F.col("spare").alias("offer")))
-    return members.groupBy("engineer_id").agg(choice.alias("choice")).select("engineer_id", "choice.*")
+def _with_offers(members: DataFrame) -> DataFrame:
+    """Split each engineer's room among their open topics. The windows hold one row per specialty.
 
+    A topic asks every member for the share of their room that it needs of its whole pool. Members meet
+    the asks of their most overbooked topics first, and stretch all of them if room is left over.
+    """
+    own = Window.partitionBy("engineer_id")
+    totals = {"asked": own, "so_far": own.orderBy(F.desc("pressure"), "topic_id")}
+    offer = "if(asked <= spare, ask * spare DIV asked, greatest(least(ask, spare - so_far + ask), 0))"
+    return (
+        members.withColumn("ask", F.expr("ceil(spare * least(pressure, 1))"))
+        .withColumns({name: F.sum("ask").over(window) for name, window in totals.items()})
+        .selectExpr(*_MEMBER, f"{offer} AS offer")
+    )
 
-def _grant(offers: DataFrame, seed: int, size: int, limit: int) -> DataFrame:
+
+def _with_seats(offers: DataFrame, seed: int, size: int, limit: int) -> DataFrame:
     """Staff as many tickets in each topic as its offers allow, and give every engineer their stretch of seats.
 
     ``supply[i]`` is the number of seats on offer if nobody takes more than ``i + 1``. Staffing ``n``
@@ -108,24 +128,16 @@ def _grant(offers: DataFrame, seed: int, size: int, limit: int) -> DataFrame:
         ["engineer_id"],
         {"level_seats_before": F.expr("least(offer, level)"), "willing_before": F.expr("int(offer > level)")},
     )
-    return lined_up.selectExpr(
-        "topic_id",
-        "engineer_id",
-        "staffed",
+    seated = lined_up.selectExpr(
+        *_MEMBER,
         "tickets",
         "level_seats_before + least(willing_before, extra) AS first_seat",
         "least(offer, level) + int(offer > level AND willing_before < extra) AS seats",
-    ).where("seats > 0")
+    )
+    return seated.withColumn("used", F.sum("seats").over(Window.partitionBy("engineer_id")))
 
 
-def _after(members: DataFrame, grants: DataFrame) -> DataFrame:
+def _after(grants: DataFrame) -> DataFrame:
     """Take a step's grants off the engineers' room and off the topics' queues."""
-    used = grants.groupBy("engineer_id").agg(F.sum("seats").alias("used"))
-    served = grants.where("first_seat = 0").select("topic_id", F.col("tickets").alias("served"))
-    return lookup(lookup(members, used, "engineer_id", "left"), served, "topic_id", "left").selectExpr(
-        "topic_id",
-        "engineer_id",
-        "spare - coalesce(used, 0) AS spare",
-        "waiting - coalesce(served, 0) AS waiting",
-        "staffed + coalesce(served, 0) AS staffed",
-    )
+    changed = {"spare": "spare - used", "waiting": "waiting - tickets", "staffed": "staffed + tickets"}
+    return grants.withColumns({name: F.expr(value) for name, value in changed.items()})
