@@ -15,7 +15,7 @@ from ticketlens.allocation.sharing import plan_offers
 from ticketlens.allocation.teams import form_teams
 from ticketlens.model import ENGINEER_LIMIT
 from ticketlens.operators.joins import lookup
-from ticketlens.scratch import materialize
+from ticketlens.scratch import sized
 from ticketlens.sources.store import Store
 
 SKIPPED_TICKETS = "skipped_tickets"
@@ -41,15 +41,15 @@ def add_teams(store: Store, tickets: DataFrame, order: Sequence[str], label: str
 def restaff_for_most_tickets(store: Store, seed: int = 0) -> None:
     """Replace all assignments with a staffing that gives nearly as many tickets as possible a team."""
     tracker = store.tracker()
-    pools = materialize(topic_pools(tracker).withColumn("spare", F.lit(ENGINEER_LIMIT)))
-    plan = materialize(plan_offers(tracker.tickets, pools, seed))
+    pools = sized(topic_pools(tracker).withColumn("spare", F.lit(ENGINEER_LIMIT)))
+    plan = plan_offers(tracker.tickets, pools, seed)
     store.replace({"ticket_engineers": form_teams(tracker.tickets, pools, seed=seed, plan=plan)})
 
 
 def relieve_overloaded_engineers(store: Store, seed: int = 0) -> DataFrame:
     """Rewrite ``ticket_engineers`` with the moves that ``rebalance`` finds, and return those moves."""
     tracker = store.tracker()
-    moves = materialize(rebalance(tracker, seed))
+    moves = sized(rebalance(tracker, seed))
     released = moves.selectExpr("old_engineer_id AS engineer_id", "ticket_id")
     taken = moves.selectExpr("new_engineer_id AS engineer_id", "ticket_id").dropna()
     staying = lookup(tracker.ticket_engineers, released, ["engineer_id", "ticket_id"], "left_anti")

@@ -10,7 +10,7 @@ from ticketlens.model import ENGINEER_LIMIT, Tracker
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.ranking import top_per_group, with_random_position
 from ticketlens.operators.rows import repeat, union_all
-from ticketlens.scratch import materialize, materialize_step
+from ticketlens.scratch import materialize, sized
 from ticketlens.session import run_together
 
 # A ticket asks this many more members than it needs, so that one refusal does not cost another step.
@@ -24,9 +24,9 @@ def rebalance(tracker: Tracker, seed: int = 0, limit: int = ENGINEER_LIMIT) -> D
     has room and is not on that ticket. Only links between known tickets and known engineers count.
     """
     topic_of = tracker.tickets.select("ticket_id", "topic_id")
-    links = materialize(lookup(distinct_links(tracker, "ticket_engineers", "engineer_id"), topic_of, "ticket_id"))
+    links = sized(lookup(distinct_links(tracker, "ticket_engineers", "engineer_id"), topic_of, "ticket_id"))
     kept = top_per_group(links, ["engineer_id"], ["ticket_id"], limit).groupBy("engineer_id")
-    kept = kept.agg(F.count("*").alias("kept"), F.max("ticket_id").alias("last_kept"))
+    kept = materialize(kept.agg(F.count("*").alias("kept"), F.max("ticket_id").alias("last_kept")))
     surplus = lookup(links, kept.where(F.col("kept") == limit), "engineer_id").where("ticket_id > last_kept")
     members = lookup(topic_pools(tracker), kept, "engineer_id", "left").selectExpr(
         "topic_id", "engineer_id", f"{limit} - coalesce(kept, 0) AS spare"
@@ -34,8 +34,8 @@ def rebalance(tracker: Tracker, seed: int = 0, limit: int = ENGINEER_LIMIT) -> D
     released, free = run_together(
         links.sparkSession,
         [
-            lambda: materialize(with_random_position(surplus, ["ticket_id"], "engineer_id", seed, "seat")),
-            lambda: materialize(members.where("spare > 0")),
+            lambda: sized(with_random_position(surplus, ["ticket_id"], "engineer_id", seed, "seat")),
+            lambda: sized(members.where("spare > 0")),
         ],
     )
     takers = _fill_seats(released, links, free, seed, limit).withColumnRenamed("engineer_id", "new_engineer_id")
@@ -51,17 +51,16 @@ def _fill_seats(released: DataFrame, links: DataFrame, free: DataFrame, seed: in
     """
     vacancies = released.groupBy("ticket_id", "topic_id").agg(F.count("*").alias("open"))
     seated = lookup(lookup(links, vacancies, "ticket_id", "left_semi"), free, ["topic_id", "engineer_id"], "left_semi")
-    seated = materialize(seated.select("ticket_id", "engineer_id"))
+    seated = sized(seated.select("ticket_id", "engineer_id"))
     steps = [released.select("ticket_id", "engineer_id", "seat").limit(0)]
     while True:
-        step = len(steps) - 1
         on_ticket = union_all([seated, *steps]).drop("seat")
-        vacancies = materialize_step(_with_candidates(vacancies, free, on_ticket), step)
+        vacancies = sized(_with_candidates(vacancies, free, on_ticket))
         if vacancies.isEmpty():
             return union_all(steps)
-        taken = materialize(_match(vacancies, free, on_ticket, seed + step, limit))
+        taken = sized(_match(vacancies, free, on_ticket, seed + len(steps), limit))
         steps.append(taken)
-        free = materialize_step(_deduct(free, "spare", taken, "engineer_id"), step)
+        free = sized(_deduct(free, "spare", taken, "engineer_id"))
         vacancies = _deduct(vacancies.select("ticket_id", "topic_id", "open"), "open", taken, "ticket_id")
 
 

@@ -17,7 +17,7 @@ from ticketlens.model import ENGINEER_LIMIT, TEAM_SIZE
 from ticketlens.operators.components import with_component
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.ranking import with_random_position
-from ticketlens.scratch import materialize
+from ticketlens.scratch import materialize, sized
 
 # The solver travels inside its tasks, so executors need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(seat_program)
@@ -43,10 +43,10 @@ def plan_offers(
     """
     demand = tickets.groupBy("topic_id").agg(F.count("*").alias("waiting"))
     supply = pools.groupBy("topic_id").agg(F.count("*").alias("pool_size")).where(F.col("pool_size") >= size)
-    topics = materialize(demand.join(supply, "topic_id"))
+    topics = sized(demand.join(supply, "topic_id"))
     skills = materialize(lookup(pools.select("topic_id", "engineer_id"), topics, "topic_id", "left_semi"))
     groups = with_component(topics.select("topic_id"), skills, "topic_id", "engineer_id")
-    engineers = materialize(_in_slices(_profiles(skills, groups), seed, program_rows))
+    engineers = sized(_in_slices(_profiles(skills, groups), seed, program_rows))
 
     members = lookup(skills, engineers, "engineer_id")
     rows = members.groupBy(*_PROFILE, "topic_id").agg(F.count("*").alias("members"))

@@ -18,7 +18,7 @@ from ticketlens.model import ENGINEER_LIMIT, TEAM_SIZE
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.ranking import random_chunks, totals_before, with_position
 from ticketlens.operators.rows import union_all
-from ticketlens.scratch import materialize, materialize_step
+from ticketlens.scratch import materialize, sized
 from ticketlens.session import run_together
 
 # A member of a pool: the engineer's room, and how many of the topic's tickets still wait and are staffed.
@@ -68,13 +68,13 @@ def _grant_until_done(members: DataFrame, plan: DataFrame | None, seed: int, siz
     """
     members = _in_open_topics(materialize(members), size)
     if plan is None:
-        offers = materialize(_with_offers(members))
+        offers = sized(_with_offers(members))
     else:
-        offers = materialize(members.join(plan, ["topic_id", "engineer_id"], "left").fillna(0, "offer"))
+        offers = sized(members.join(plan, ["topic_id", "engineer_id"], "left").fillna(0, "offer"))
     steps = []
     while not steps or not offers.isEmpty():
         grants = materialize(_with_seats(offers, seed + len(steps), size, limit))
-        offers = materialize_step(_with_offers(_in_open_topics(_after(grants), size)), len(steps))
+        offers = sized(_with_offers(_in_open_topics(_after(grants), size)))
         steps.append(grants.where("seats > 0"))
     log.debug("seats were granted in %d steps", len(steps))
     return union_all(steps)

@@ -10,7 +10,17 @@ from pyspark.sql import functions as F
 
 from ticketlens.allocation.assignments import add_authors, add_teams
 from ticketlens.ingest import loading
-from ticketlens.model import BUG, ENGINEER_FEED, FEEDS, LINE_NO, PROVENANCE, TICKET_FEEDS, Feed, FeedRows
+from ticketlens.model import (
+    BUG,
+    DIRECTORY_FEEDS,
+    ENGINEER_FEED,
+    FEEDS,
+    LINE_NO,
+    PROVENANCE,
+    TICKET_FEEDS,
+    Feed,
+    FeedRows,
+)
 from ticketlens.operators.rows import union_all
 from ticketlens.session import run_together
 from ticketlens.sources.csv_feeds import fingerprint, read_csv_feed, write_csv_feed
@@ -59,15 +69,6 @@ class Delivery:
         users, user_order = self.store.read("users", PROVENANCE), ["loaded_at", "line_no", "user_id"]
         add_authors(self.store, self._tickets(), ["line_no"], users, user_order, self._label("authors"))
 
-    def link(self, seed: int = 0) -> None:
-        """Derive the three link tables from the loaded ones."""
-
-        def staff() -> None:
-            self.load_skills()
-            self.assign_engineers(seed)
-
-        run_together(self.store.spark, [staff, self.assign_authors])
-
     def _label(self, step: str) -> str:
         return f"{self.name}-{step}"
 
@@ -82,8 +83,13 @@ def build_tracker(store: Store, feed_folder: str, seed: int = 0) -> None:
     """Create the store if it is absent, load the five feeds, and derive skills, teams and authors."""
     store.create()
     delivery = Delivery(store, feed_folder)
-    delivery.load()
-    delivery.link(seed)
+
+    def load_directory() -> None:
+        delivery.load(DIRECTORY_FEEDS)
+        delivery.load_skills()
+
+    run_together(store.spark, [load_directory, partial(delivery.load, TICKET_FEEDS)])
+    run_together(store.spark, [partial(delivery.assign_engineers, seed), delivery.assign_authors])
 
 
 def write_delivery(spark: SparkSession, feeds: FeedRows, folder: str) -> str:

@@ -14,8 +14,10 @@ from ticketlens.operators.rows import spread
 from ticketlens.scratch import materialize
 from ticketlens.sources.files import FileSystem, VersionedFolder
 
-# The model holds one weight per class and word of the vocabulary, whatever the number of tickets.
-_VOCABULARY_SIZE = 1 << 16
+# Every task gets a copy of the model, which has a weight per class and word. The vocabulary is the
+# most frequent words that fit this budget, so the model does not grow with the tickets.
+_MAX_WEIGHTS = 1 << 22
+_MAX_WORDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -30,14 +32,12 @@ class TextClassifier:
         examples = materialize(self._with_terms(examples).select("terms", "target"))
         if examples.isEmpty():
             return
-        stages = [
-            StringIndexer(inputCol="target", outputCol="label", stringOrderType="alphabetAsc"),
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True),
-            learner,
-        ]
+        indexer = StringIndexer(inputCol="target", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
+        vocabulary = min(_MAX_WORDS, _MAX_WEIGHTS // len(indexer.labels) + 1)
+        vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, binary=True)
         versions = self._versions(examples)
         draft = versions.draft()
-        Pipeline(stages=stages).fit(examples).save(draft)
+        Pipeline(stages=[indexer, vectorizer, learner]).fit(examples).save(draft)
         versions.publish(draft)
 
     def score(self, rows: DataFrame, of_interest: str | None = None) -> DataFrame:

@@ -18,17 +18,18 @@ from ticketlens.scratch import materialize, sized
 
 # A word recurs if it is in this share of a topic's bugs. That also bounds a topic's vocabulary.
 _RECURRING_SHARE = 0.01
+_ALIKE = 0.6
 _THEME = ["topic_id", "theme"]
 
 
 def cluster_bug_themes(
-    tickets: DataFrame, max_themes: int = 12, steps: int = 4, label_words: int = 4, seed: int = 0
+    tickets: DataFrame, max_themes: int = 24, steps: int = 4, label_words: int = 4, seed: int = 0
 ) -> DataFrame:
     """Every bug with its theme in its topic, and the cosine ``similarity`` between the two.
 
-    A topic with n bugs gets about the square root of n themes, up to ``max_themes``, numbered by falling
-    size. A theme is labelled with the words that weigh most in it. A bug that shares no word with any
-    theme has none.
+    A topic with n bugs starts with the square root of n themes, up to ``max_themes``, and themes that
+    turn out alike are merged. They are numbered by falling size and labelled with the words that weigh
+    most in them. A bug that shares no word with any theme has none.
     """
     bugs = spread(tickets.where(is_bug()))
     bugs = materialize(bugs.select("ticket_id", "topic_id", F.array_distinct(content_words("title", "description"))))
@@ -43,8 +44,10 @@ def cluster_bug_themes(
     # Random bugs found the themes from 1 on; theme 0 gathers the bugs that resemble none of them.
     founders = top_per_group(bugs, ["topic_id"], [F.xxhash64(F.lit(seed), "ticket_id")], max_themes - 1, "theme")
     members = lookup(founders, sizes, "topic_id").where("theme * theme <= bugs")
-    for _ in range(steps):
+    for step in range(steps):
         themes = sized(_themes_of(members, vocabulary))
+        if step:
+            themes = sized(_without_lookalikes(themes))
         members = bugs.join(_nearest(bugs, themes, max_themes), "ticket_id", "left").fillna(0, "theme")
     members = materialize(members.drop("words").withColumn("theme", F.expr("if(similarity > 0, theme, NULL)")))
 
@@ -71,6 +74,19 @@ def _themes_of(members: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return counts.select(*_THEME, "word", "rarity", (mass / length).alias("weight"))
 
 
+def _without_lookalikes(themes: DataFrame) -> DataFrame:
+    """Dissolve each theme that resembles a lower-numbered one. Only a topic's few themes are compared."""
+    others = themes.selectExpr("topic_id", "word", "theme AS other", "weight AS other_weight")
+    lookalikes = (
+        themes.join(others, ["topic_id", "word"])
+        .where("other < theme")
+        .groupBy(*_THEME, "other")
+        .agg(F.expr("sum(weight * other_weight) AS cosine"))
+        .where(F.col("cosine") > _ALIKE)
+    )
+    return themes.join(lookalikes, _THEME, "left_anti")
+
+
 def _nearest(bugs: DataFrame, themes: DataFrame, max_themes: int) -> DataFrame:
     """The closest theme of each bug that shares a word with one."""
     numbers = range(max_themes)

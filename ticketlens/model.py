@@ -125,8 +125,9 @@ BUG_FEED = Feed(
 FEATURE_FEED = Feed(
     "feature_feed", "tickets", {**_TICKET_HEADERS, "environment": "ambiente", "summary": "resumen"}, FEATURE
 )
+DIRECTORY_FEEDS = (USER_FEED, ENGINEER_FEED, TOPIC_FEED)
 TICKET_FEEDS = (BUG_FEED, FEATURE_FEED)
-FEEDS = (USER_FEED, ENGINEER_FEED, TOPIC_FEED, *TICKET_FEEDS)
+FEEDS = (*DIRECTORY_FEEDS, *TICKET_FEEDS)
 
 FeedRows = Mapping[Feed, DataFrame]
 

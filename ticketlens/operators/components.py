@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.operators.joins import lookup
-from ticketlens.scratch import materialize, materialize_step
+from ticketlens.scratch import materialize, sized
 
 
 def with_component(nodes: DataFrame, memberships: DataFrame, node: str, shared: str) -> DataFrame:
@@ -24,14 +24,13 @@ def with_component(nodes: DataFrame, memberships: DataFrame, node: str, shared:
     of an arbitrary member.
     """
     hubs = memberships.groupBy(shared).agg(F.min(node).alias("hub"))
-    edges = materialize(_simple_edges(lookup(memberships, hubs, shared), node, "hub"))
+    edges = sized(_simple_edges(lookup(memberships, hubs, shared), node, "hub"))
     merges = []
     while not edges.isEmpty():
-        step = len(merges)
-        leaders = materialize(_leaders(edges, step))
+        leaders = materialize(_leaders(edges, step=len(merges)))
         merges.append(leaders)
         redrawn = lookup(lookup(edges, leaders.toDF("a", "new_a"), "a"), leaders.toDF("b", "new_b"), "b")
-        edges = materialize_step(_simple_edges(redrawn, "new_a", "new_b"), step)
+        edges = sized(_simple_edges(redrawn, "new_a", "new_b"))
     if not merges:
         return nodes.withColumn("component", F.col(node))
     labels = reduce(_follow, reversed(merges)).toDF(node, "component")

@@ -11,11 +11,11 @@ from ticketlens.ingest import loading, validation
 from ticketlens.ingest.delivery import write_delivery
 from ticketlens.model import (
     BUG_FEED,
+    DIRECTORY_FEEDS,
     ENGINEER_FEED,
     FEATURE_FEED,
     MIN_FEATURE_TITLE,
     TICKET_FEEDS,
-    TOPIC_FEED,
     USER_FEED,
     Feed,
 )
@@ -210,7 +210,7 @@ UNION ALL SELECT 'topic_feed', line_no FROM topic_rows WHERE NOT valid"""
 def quarantine_directory_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feeds of users, engineers and topics into valid and invalid rows; the lines set aside."""
     store = new_store(spark)
-    validation.quarantine(store, read_feeds(spark, data_dir, [USER_FEED, ENGINEER_FEED, TOPIC_FEED]))
+    validation.quarantine(store, read_feeds(spark, data_dir, DIRECTORY_FEEDS))
     return store.read(validation.QUARANTINED_ROWS).select("feed", "line_no")
 
 

@@ -7,8 +7,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-_STEPS_PER_MEASUREMENT = 4
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder under ``spark.checkpoint.dir``; only a local session may leave that unset."""
@@ -37,17 +35,9 @@ def sized(rows: DataFrame) -> DataFrame:
 
     Spark takes a summary of a large table to be large, and would shuffle the other side of a join
     before it finds out otherwise. A sized summary is broadcast at once if it is under the session's
-    threshold, and shuffled if not.
+    threshold, and shuffled if not. Loops carry their state this way too: a checkpoint inherits the
+    estimate, every join multiplies it, and after some steps the number is too long to plan with.
     """
     path = new_folder(rows.sparkSession, "sized")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def materialize_step(rows: DataFrame, step: int) -> DataFrame:
-    """``materialize`` for the state that a loop carries from one step to the next.
-
-    A checkpoint inherits the optimizer's size estimate, and every join multiplies estimates, so in a
-    long loop the number alone grows too large to plan with. Every few steps the state is measured anew.
-    """
-    return sized(rows) if (step + 1) % _STEPS_PER_MEASUREMENT == 0 else materialize(rows)

@@ -91,7 +91,7 @@ class Store:
         return conform(self.spark.range(1).select(), schema).limit(0)
 
     def append(self, tables: Mapping[str, DataFrame], label: str | None = None) -> None:
-        """Add rows to each table, all of them or none, skipping tables that have the label already.
+        """Add rows to each table that does not have the label yet. A table gets all of its rows or none.
 
         Columns bind by name, and declared columns that the rows lack become null.
         """
