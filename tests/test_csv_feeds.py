@@ -8,6 +8,7 @@ from tests.awkward import BEETLE
 from tests.support import bag, frame, rows_of
 from ticketlens.model import TOPIC_FEED
 from ticketlens.sources.csv_feeds import FeedLayoutError, csv_record, fingerprint, read_csv_feed, write_csv_feed
+from ticketlens.sources.csv_lines import stitch_records
 
 HARD_CHARACTERS = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "\x00", "\x85", "\N{BYTE ORDER MARK}", BEETLE]
 HARD_CELLS = ["".join(letters) for length in range(4) for letters in product(HARD_CHARACTERS, repeat=length)]
@@ -67,6 +68,24 @@ def test_a_large_file_without_line_breaks_in_cells_is_read_by_many_tasks(spark,
     assert numbered == [(line, "1", cell or None, None) for line, cell in enumerate(cells, start=1)]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_large_file_with_line_breaks_in_cells_is_stitched_from_its_blocks(spark, tmp_path, configure, ending):
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    cells = [*HARD_CELLS, "idTopico", "a,b\n\n" * 3000]
+    records = ["", "nomTopico,idTopico", *(f"{quoted(cell)},{quoted(cell)}" for cell in cells), "", "ragged", ""]
+    folder = folder_with(tmp_path, a=ending.join(records))
+    assert stitch_records(spark, [folder]) is not None
+    read = [row[1:] for row in sorted(rows_of(read_csv_feed(spark, folder, TOPIC_FEED, task_bytes=4096)))]
+    assert read == [*((cell or None, cell or None, None) for cell in cells), (None, "ragged", "ragged")]
+
+
+def test_a_large_file_with_stray_quotes_is_read_from_its_start(spark, tmp_path):
+    folder = folder_with(tmp_path, a='idTopico,nomTopico\n1,5" disco\n2,Dos\n3,7" tableta\n')
+    assert stitch_records(spark, [folder]) is None
+    names = read_csv_feed(spark, folder, TOPIC_FEED, task_bytes=1).select("line_no", "topic_name")
+    assert sorted(rows_of(names)) == [(1, '5" disco'), (2, "Dos"), (3, '7" tableta')]
+
+
 def test_a_record_with_the_wrong_number_of_cells_keeps_its_text(spark, tmp_path):
     folder = folder_with(tmp_path, a="line_no,idTopico,nomTopico\n10,1,Uno,sobra\n20,2\n30,3,Tres\n")
     ragged = {line: record and record.strip() for line, *_, record in rows_of(read_csv_feed(spark, folder, TOPIC_FEED))}

@@ -17,6 +17,7 @@ from ticketlens.model import Feed
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.rows import union_all
 from ticketlens.scratch import materialize, sized
+from ticketlens.sources.csv_lines import BLOCK, has_odd_quotes, is_whole_record, origin, stitch_records
 from ticketlens.sources.files import literal
 
 RAGGED_RECORD = "ragged_record"
@@ -29,19 +30,16 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A file whose cells may hold line breaks cannot be split, so files are kept small enough for one task.
+# Written files are kept small enough for one task each, which is the cheapest way to read them back.
 _RECORDS_PER_FILE = 250_000
 
-_CELL = '(?>"(?:[^"]++|"")*+"|[^",]*+)'
-_WHOLE_RECORD = rf"\A{_CELL}(?:,{_CELL})*+\z"
-_BLOCK = ["file_path", "file_block_start"]
-
 
 class _Layout(NamedTuple):
-    """What the files of one reader share. A file can be split over tasks if each of its lines is a whole record."""
+    """What the files of one reader share: their header, whether cells hold line breaks, and whether to stitch."""
 
     header: tuple[str, ...]
-    splittable: bool
+    multi_line: bool
+    stitch: bool
 
 
 class FeedLayoutError(ValueError):
@@ -59,15 +57,20 @@ def csv_record(cells: Sequence[str]) -> Column:
     return F.to_csv(F.struct(*(null_if_empty(cell).alias(cell) for cell in cells)), _DIALECT)
 
 
-def read_csv_feed(spark: SparkSession, path: str, feed: Feed, *, line_numbers: bool = True) -> DataFrame:
+def read_csv_feed(
+    spark: SparkSession, path: str, feed: Feed, *, line_numbers: bool = True, task_bytes: int = 1 << 30
+) -> DataFrame:
     """Read a CSV file or a folder of them as ``line_no``, the feed's cells and ``ragged_record``.
 
     Columns bind by heading, so files may order them differently or have more. Cells arrive exactly
     as typed, an empty one as null. A record with too few or too many cells keeps its whole text in
-    ``ragged_record``. Files may bring a unique ``line_no``; without one, records are numbered from 1
-    by file name and position in the file, a pass that ``line_numbers=False`` saves.
+    ``ragged_record``. Files may bring a unique ``line_no``; without one, records are numbered in the
+    order of file name and position in the file, a pass that ``line_numbers=False`` saves.
+
+    Spark splits a file over tasks if each line is a record. A file whose cells hold line breaks goes
+    to one task up to ``task_bytes``, and beyond that is read as lines that are stitched together again.
     """
-    layouts = _files_by_layout(spark, path)
+    layouts = _files_by_layout(spark, path, task_bytes)
     if not layouts:
         raise FeedLayoutError(f"{path} holds no file with a header for {feed.name}")
     rows = union_all(_read_layout(spark, feed, layout, files) for layout, files in layouts.items())
@@ -85,52 +88,61 @@ def fingerprint(spark: SparkSession, folder: str) -> str:
     return files.select(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+def _files_by_layout(spark: SparkSession, path: str, task_bytes: int) -> dict[_Layout, list[str]]:
     """Scan the files as plain lines to group them. Collects one row per file, as Spark's own listing does."""
     line = F.col("value")
+    multi_line = ~F.bool_and(is_whole_record(line))
+    stitch = multi_line & (F.col("file_size") > task_bytes) & (F.count_if(has_odd_quotes(line)) % 2 == 0)
     files = (
         spark.read.text(path)
         .where(strip(line) != "")
-        .select("_metadata.*", line, F.monotonically_increasing_id().alias("row"))
-        .groupBy("file_path")
-        .agg(
-            F.min_by(line, F.struct("file_block_start", "row")),
-            F.bool_and(~line.contains('"') | line.rlike(_WHOLE_RECORD)),
-        )
+        .select(*origin(), "_metadata.file_size", line)
+        .groupBy("file_path", "file_size")
+        .agg(F.min_by(line, F.struct("file_block_start", "row")), multi_line, stitch)
     )
     layouts = defaultdict(list)
-    for file, first_line, splittable in sorted(files.collect()):
-        layouts[_Layout(tuple(next(csv.reader([first_line]))), splittable)].append(unquote(file))
+    for file, _, first_line, *manner in sorted(files.collect()):
+        layouts[_Layout(tuple(next(csv.reader([first_line]))), *manner)].append(unquote(file))
     return layouts
 
 
 def _read_layout(spark: SparkSession, feed: Feed, layout: _Layout, files: Sequence[str]) -> DataFrame:
+    schema, paths = _declared_schema(feed, layout.header, files[0]), [literal(file) for file in files]
+    options = {**_DIALECT, "columnNameOfCorruptRecord": RAGGED_RECORD, "columnPruning": "false"}
+    stitched = stitch_records(spark, paths) if layout.stitch else None
+    if stitched is None:
+        records = spark.read.options(header=True, multiLine=layout.multi_line, **options).csv(paths, schema)
+        records = records.where(F.isnull(RAGGED_RECORD) | (strip(RAGGED_RECORD) != "")).select(*origin(), "*")
+    else:
+        cells = F.from_csv("record", schema.toDDL(), options)
+        records = _below_header(stitched).withColumn("cells", cells).select(*BLOCK, "row", "cells.*")
+    place = [F.col("line_no").try_cast("bigint")] if "line_no" in layout.header else [*BLOCK, "row"]
+    renamed = (F.col(heading).alias(cell) for cell, heading in feed.headers.items())
+    return records.select(*place, *renamed, RAGGED_RECORD)
+
+
+def _declared_schema(feed: Feed, header: Sequence[str], file: str) -> StructType:
+    """Text columns in the order of a header, which must name each cell of the feed once."""
     for cell, heading in feed.headers.items():
-        found = layout.header.count(heading)
-        if found != 1:
-            problem = "repeats" if found else "lacks"
-            raise FeedLayoutError(f"the header of {files[0]} {problem} the column {heading} ({feed.name}.{cell})")
+        if header.count(heading) != 1:
+            problem = "repeats" if heading in header else "lacks"
+            raise FeedLayoutError(f"the header of {file} {problem} the column {heading} ({feed.name}.{cell})")
     known = {"line_no", *feed.headers.values()}
-    names = [heading if heading in known else f"_unused_{place}" for place, heading in enumerate(layout.header)]
-    records = (
-        spark.read.schema(StructType([StructField(name, StringType()) for name in (*names, RAGGED_RECORD)]))
-        .options(header=True, multiLine=not layout.splittable, **_DIALECT)
-        .options(columnNameOfCorruptRecord=RAGGED_RECORD, columnPruning=False)
-        .csv([literal(file) for file in files])
-        .where(F.isnull(RAGGED_RECORD) | (strip(RAGGED_RECORD) != ""))
-    )
-    if "line_no" in layout.header:
-        origin = [F.col("line_no").try_cast("bigint")]
-    else:
-        origin = [*(F.col(f"_metadata.{name}") for name in _BLOCK), F.monotonically_increasing_id().alias("row")]
-    cells = (F.col(heading).alias(cell) for cell, heading in feed.headers.items())
-    return records.select(*origin, *cells, RAGGED_RECORD)
+    names = (heading if heading in known else f"_unused_{place}" for place, heading in enumerate(header))
+    return StructType([StructField(name, StringType()) for name in (*names, RAGGED_RECORD)])
+
+
+def _below_header(records: DataFrame) -> DataFrame:
+    """Drop the blank records and each file's first one."""
+    filled, place = records.where(strip("record") != ""), F.struct("file_block_start", "row")
+    headers = sized(filled.groupBy("file_path").agg(F.min(place).alias("header")))
+    return lookup(filled, headers, "file_path").where(place > F.col("header"))
 
 
 def _number_records(rows: DataFrame) -> DataFrame:
     """Derive ``line_no`` from each record's place in its block of a file. The window has one row per block."""
     rows = materialize(rows)
-    blocks = rows.groupBy(*_BLOCK).agg(F.min("row").alias("first"), F.max("row").alias("last"))
-    through_block = F.sum(F.expr("last - first + 1")).over(Window.orderBy(*_BLOCK))
-    shifts = sized(blocks.select(*_BLOCK, (through_block - F.col("last")).alias("shift")))
-    return lookup(rows, shifts, _BLOCK).withColumn("line_no", F.expr("row + shift"))
+    blocks = rows.groupBy(*BLOCK).agg(F.min("row").alias("first"), F.max("row").alias("last"))
+    through_block = F.sum(F.expr("last - first + 1")).over(Window.orderBy(*BLOCK))
+    shifts = sized(blocks.select(*BLOCK, (through_block - F.col("last")).alias("shift")))
+    return lookup(rows, shifts, BLOCK).withColumn("line_no", F.expr("row + shift"))
