@@ -79,6 +79,13 @@ def test_a_large_file_with_line_breaks_in_cells_is_stitched_from_its_blocks(spar
     assert read == [*((cell or None, cell or None, None) for cell in cells), (None, "ragged", "ragged")]
 
 
+@pytest.mark.parametrize(("ending", "cell"), [("\r\n", "a\r\nb"), ("\r\n", "a\rb"), ("\n", "a\rb"), ("\r", "a,b")])
+def test_the_line_ending_of_a_file_leaves_its_cells_alone(spark, tmp_path, ending, cell):
+    folder = folder_with(tmp_path, a=ending.join(["idTopico,nomTopico", f"1,{quoted(cell)}", "2,Dos", ""]))
+    read = read_csv_feed(spark, folder, TOPIC_FEED, line_numbers=False)
+    assert bag(read) == bag([("1", cell, None), ("2", "Dos", None)])
+
+
 def test_a_large_file_with_stray_quotes_is_read_from_its_start(spark, tmp_path):
     folder = folder_with(tmp_path, a='idTopico,nomTopico\n1,5" disco\n2,Dos\n3,7" tableta\n')
     assert stitch_records(spark, [folder]) is None

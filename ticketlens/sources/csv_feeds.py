@@ -17,7 +17,7 @@ from ticketlens.model import Feed
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.rows import union_all
 from ticketlens.scratch import materialize, sized
-from ticketlens.sources.csv_lines import BLOCK, has_odd_quotes, is_whole_record, origin, stitch_records
+from ticketlens.sources.csv_lines import BLOCK, has_odd_quotes, is_whole_record, origin, stitch_records, without_return
 from ticketlens.sources.files import literal
 
 RAGGED_RECORD = "ragged_record"
@@ -90,19 +90,24 @@ def fingerprint(spark: SparkSession, folder: str) -> str:
 
 def _files_by_layout(spark: SparkSession, path: str, task_bytes: int) -> dict[_Layout, list[str]]:
     """Scan the files as plain lines to group them. Collects one row per file, as Spark's own listing does."""
-    line = F.col("value")
-    multi_line = ~F.bool_and(is_whole_record(line))
-    stitch = multi_line & (F.col("file_size") > task_bytes) & (F.count_if(has_odd_quotes(line)) % 2 == 0)
+    line = without_return(F.col("value"))
     files = (
-        spark.read.text(path)
-        .where(strip(line) != "")
-        .select(*origin(), "_metadata.file_size", line)
+        spark.read.text(path, lineSep="\n")
+        .where(strip("value") != "")
+        .select(*origin(), "_metadata.file_size", "value")
         .groupBy("file_path", "file_size")
-        .agg(F.min_by(line, F.struct("file_block_start", "row")), multi_line, stitch)
+        .agg(
+            F.min_by("value", F.struct("file_block_start", "row")),
+            F.bool_or(line.contains("\r") | ~is_whole_record(line)),
+            F.count_if(has_odd_quotes(line)) % 2 == 0,
+        )
     )
     layouts = defaultdict(list)
-    for file, _, first_line, *manner in sorted(files.collect()):
-        layouts[_Layout(tuple(next(csv.reader([first_line]))), *manner)].append(unquote(file))
+    for file, size, first_line, multi_line, quotes_pair_up in sorted(files.collect()):
+        header, carriage_return, rest = first_line.partition("\r")
+        # In a file with Windows line endings, Spark's own reader would alter those inside cells too.
+        stitch = multi_line and quotes_pair_up and not rest and (size > task_bytes or bool(carriage_return))
+        layouts[_Layout(tuple(next(csv.reader([header]))), multi_line, stitch)].append(unquote(file))
     return layouts
 
 

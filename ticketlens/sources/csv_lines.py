@@ -28,6 +28,11 @@ def has_odd_quotes(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
+def without_return(line: Column) -> Column:
+    """A line without the carriage return of a Windows line ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def origin() -> list[Column]:
     """Where a row of a file scan comes from: its ``BLOCK`` and a ``row`` number that rises within the block."""
     return [*(F.col(f"_metadata.{name}") for name in BLOCK), F.monotonically_increasing_id().alias("row")]
@@ -40,11 +45,10 @@ def stitch_records(spark: SparkSession, files: Sequence[str]) -> DataFrame | Non
     """
     lines = spark.read.text(list(files), lineSep="\n").select(*origin(), "value", has_odd_quotes(F.col("value")))
     lines = lines.toDF(*BLOCK, "row", "line", "odd").withColumn(CHUNK, F.col("file_block_start"))
-    without_return = F.regexp_replace("line", r"\r\z", "")
     lines = materialize(
         totals_before(lines, ["file_path"], ["row"], {"odd_before": F.col("odd").cast("int")})
         .selectExpr("*", "odd_before % 2 = 1 AS continues", "(odd_before % 2 = 1) <> odd AS unfinished")
-        .withColumn("record", F.when(F.col("unfinished"), F.col("line")).otherwise(without_return))
+        .withColumn("record", F.when(F.col("unfinished"), F.col("line")).otherwise(without_return(F.col("line"))))
         .drop("line")
     )
     closed = F.expr("""concat(if(continues, '"', ''), record, if(unfinished, '"', ''))""")
