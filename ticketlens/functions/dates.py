@@ -11,11 +11,14 @@ from ticketlens.functions.text import strip
 
 MONTH_NAMES = "january february march april may june july august september october november december".split()
 
-_YEAR = r"((?!0000)[0-9]{4})"
-_DAY_OR_MONTH = r"([0-9]{1,2})"
-_YEAR_LAST = rf"\A{_DAY_OR_MONTH}[-/.]{_DAY_OR_MONTH}[-/.]{_YEAR}\z"
-_YEAR_FIRST = rf"\A{_YEAR}[-/.]{_DAY_OR_MONTH}[-/.]{_DAY_OR_MONTH}\z"
-_NAMED_MONTH = rf"\A{_DAY_OR_MONTH}[-/.]([A-Za-z]+)[-/.]{_YEAR}\z"
+# The layouts rule out impossible fields themselves, because a cast that fails is very slow.
+_DAY = "(0?[1-9]|[12][0-9]|3[01])"
+_MONTH = "(0?[1-9]|1[0-2])"
+_YEAR = "((?!0000)[0-9]{4})"
+_DAY_FIRST = rf"\A{_DAY}[-/.]{_MONTH}[-/.]{_YEAR}\z"
+_MONTH_FIRST = rf"\A{_MONTH}[-/.]{_DAY}[-/.]{_YEAR}\z"
+_YEAR_FIRST = rf"\A{_YEAR}[-/.]{_MONTH}[-/.]{_DAY}\z"
+_NAMED_MONTH = rf"\A{_DAY}[-/.]([A-Za-z]+)[-/.]{_YEAR}\z"
 
 
 def _read(text: Column, layout: str, iso_order: Column | str) -> Column:
@@ -24,11 +27,11 @@ def _read(text: Column, layout: str, iso_order: Column | str) -> Column:
 
 
 def day_first(text: Column) -> Column:
-    return _read(text, _YEAR_LAST, "$3-$2-$1")
+    return _read(text, _DAY_FIRST, "$3-$2-$1")
 
 
 def month_first(text: Column) -> Column:
-    return _read(text, _YEAR_LAST, "$3-$1-$2")
+    return _read(text, _MONTH_FIRST, "$3-$1-$2")
 
 
 def year_first(text: Column) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.operators.joins import lookup
+from ticketlens.scratch import sized
 
 DUPLICATE_KEY = "duplicate_key"
 KEY_TAKEN = "key_taken"
@@ -42,7 +43,7 @@ def check_primary_key(rows: DataFrame, key: Column, order: str, stored_keys: Dat
         taken = stored_keys.toDF("_key").join(claims, "_key", "left_semi").withColumn("_taken", F.lit(True))
         claims = claims.join(taken, "_key", "left")
         clash = clash.when(F.col("_taken"), KEY_TAKEN)
-    matched = lookup(keyed, claims, [order, "_key"], "left")
+    matched = lookup(keyed, sized(claims), [order, "_key"], "left")
     return matched.withColumn("reasons", F.coalesce("reasons", clash)).select(*rows.columns)
 
 
