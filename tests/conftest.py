@@ -17,6 +17,8 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.leafNodeDefaultParallelism": "2",
+        # A join that lacks its condition fails in whichever step of a job it occurs.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "3g",
         # The optimising compiler costs more than it saves on jobs as short as these.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

@@ -59,8 +59,8 @@ def test_teams_are_lawful_whatever_room_is_left(spark, many_partitions, size, li
 
 
 def test_work_is_spread_evenly_and_depends_on_the_seed_alone(spark):
-    tickets = spark.range(25).selectExpr("id AS ticket_id", "0L AS topic_id")
-    pools = spark.range(10).selectExpr("0L AS topic_id", "string(id) AS engineer_id", "20 AS spare")
+    tickets = frame(spark, [(ticket, 0) for ticket in range(25)], "ticket_id bigint, topic_id bigint")
+    pools = frame(spark, [(0, str(member)) for member in range(10)], "engineer_topics").withColumn("spare", F.lit(20))
     pairs = bag(form_teams(tickets, pools, seed=1))
     assert sorted(Counter(member for member, _ in pairs).values()) == [7] * 5 + [8] * 5
     assert pairs == bag(form_teams(tickets.orderBy(F.rand(1)), pools.repartition(3), seed=1))

@@ -3,10 +3,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import bag, frame
-from ticketlens import Store
+from tests.support import bag, frame, write_data_dir
+from ticketlens import Store, read_tracker
 from ticketlens.model import LINE_NO, TABLES
 from ticketlens.scratch import shared_folder
+from ticketlens.sources.working_copy import WorkingCopy
 
 
 def topics(spark, *ids):
@@ -85,6 +86,13 @@ def test_names_cannot_leave_the_store(spark, store, name):
         store.read(name)
 
 
+def test_a_working_copy_keeps_the_rows_of_a_table_that_it_had_not_copied_yet(spark, tmp_path):
+    copy = WorkingCopy(spark, write_data_dir(tmp_path, topics=[(1, "name")]))
+    copy.append(topics(spark, 2))
+    assert ids_in(copy.read("topics")) == [1, 2]
+    assert ids_in(read_tracker(spark, str(tmp_path)).topics) == [1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

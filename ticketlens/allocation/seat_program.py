@@ -31,6 +31,8 @@ def solve(rows: pd.DataFrame, size: int, limit: int) -> pd.DataFrame:
 
 
 class _Program:
+    """The program as arrays, with profiles and topics numbered from 0."""
+
     def __init__(self, rows: pd.DataFrame, size: int, limit: int) -> None:
         self.size, self.limit = size, limit
         self.profile, self.topic = pd.factorize(rows["profile"])[0], pd.factorize(rows["topic_id"])[0]
@@ -40,6 +42,7 @@ class _Program:
         self.demand = np.minimum(self.per_topic(rows["waiting"] / rows["pool_size"]), limit * self.pool / size)
 
     def per_topic(self, per_member: np.ndarray | float) -> np.ndarray:
+        """Sum a value that each member of a row has over each topic's pool."""
         return np.bincount(self.topic, self.members * per_member)
 
     def optimise(self) -> np.ndarray:
@@ -106,35 +109,45 @@ def _whole_numbers(seats: np.ndarray, program: _Program) -> np.ndarray:
     Shifting seats along a cycle makes one of its edges whole.
     """
     idle = np.maximum(program.room - np.bincount(program.profile, seats), 0)
-    values = [*seats, *idle]
-    ends = [*zip(program.profile.tolist(), (-2 - program.topic).tolist()), *((p, -1) for p in range(len(idle)))]
-    fractional = defaultdict(dict)
-
-    def settle(edge: int, value: float) -> None:
-        values[edge] = value
-        for node in ends[edge]:
+    rows = zip(program.profile.tolist(), (-2 - program.topic).tolist(), strict=True)
+    graph = _FractionalGraph([*rows, *((profile, -1) for profile in range(len(idle)))], [*seats, *idle])
+    for node, edges in graph.fractional.items():
+        while edges:
+            graph.make_an_edge_whole(node)
+    return np.rint(graph.values[: len(seats)]).astype(np.int64)
+
+
+class _FractionalGraph:
+    """Edges with values, and for each node those of its edges whose value is not whole yet."""
+
+    def __init__(self, ends: list[tuple[int, int]], values: list[float]) -> None:
+        self.ends, self.values = ends, values
+        self.fractional: dict[int, dict[int, None]] = defaultdict(dict)
+        for edge, value in enumerate(values):
+            self._set(edge, value)
+
+    def make_an_edge_whole(self, node: int) -> None:
+        """Walk fractional edges from a node until the walk closes a cycle, and shift value around that."""
+        walk, reached = [], {}
+        while node not in reached:
+            reached[node] = len(walk)
+            onward = next((edge for edge in reversed(self.fractional[node]) if not walk or edge != walk[-1]), None)
+            if onward is None:
+                # Only floating-point noise leaves a node with a single fractional edge.
+                self._set(walk[-1], round(self.values[walk[-1]]))
+                return
+            walk.append(onward)
+            one, other = self.ends[onward]
+            node = other if node == one else one
+        cycle = [(edge, 1 if place % 2 else -1) for place, edge in enumerate(walk[reached[node] :])]
+        shift = min((-sign * self.values[edge]) % 1 for edge, sign in cycle)
+        for edge, sign in cycle:
+            self._set(edge, self.values[edge] + sign * shift)
+
+    def _set(self, edge: int, value: float) -> None:
+        self.values[edge] = value
+        for node in self.ends[edge]:
             if _NOISE < value % 1 < 1 - _NOISE:
-                fractional[node][edge] = None
-            else:
-                fractional[node].pop(edge, None)
-
-    for edge, value in enumerate(values):
-        settle(edge, value)
-    for start in list(fractional):
-        while fractional[start]:
-            node, walk, reached = start, [], {}
-            while node not in reached:
-                reached[node] = len(walk)
-                edge = next((edge for edge in reversed(fractional[node]) if [edge] != walk[-1:]), None)
-                if edge is None:
-                    # Only floating-point noise leaves a node with a single fractional edge.
-                    settle(walk[-1], round(values[walk[-1]]))
-                    break
-                walk.append(edge)
-                node = sum(ends[edge]) - node
+                self.fractional[node][edge] = None
             else:
-                cycle = [(edge, 1 if place % 2 else -1) for place, edge in enumerate(walk[reached[node] :])]
-                shift = min(-sign * values[edge] % 1 for edge, sign in cycle)
-                for edge, sign in cycle:
-                    settle(edge, values[edge] + sign * shift)
-    return np.rint(values[: len(seats)]).astype(np.int64)
+                self.fractional[node].pop(edge, None)

@@ -125,7 +125,11 @@ def topic_roster_pages(tracker: Tracker, page_size: int = 100) -> DataFrame:
 
 
 def ticket_detail(tracker: Tracker) -> DataFrame:
-    """One wide row per ticket with its topic's name and the names of its known authors and engineers."""
+    """One wide row per ticket with its topic's name and the names of its known authors and engineers.
+
+    Repeated links are dropped and names are looked up across the cluster first, so the task that
+    builds a ticket's row receives only the names that go into it.
+    """
 
     def people(links: str, table: str, role: str, count: str, names: str) -> DataFrame:
         named = lookup(distinct_links(tracker, links), tracker.table(table), f"{role}_id")

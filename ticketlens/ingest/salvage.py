@@ -10,15 +10,20 @@ from ticketlens.model import FEEDS, STATUSES, Feed, FeedRows
 from ticketlens.operators.ranking import with_position
 from ticketlens.operators.rows import drop_repeats, union_all
 
-# The start of a ticket record inside a text: its id, if that survived, its topic and its status. The
-# status is a listed one, or else anything short, provided that the record goes on to open a quote.
-_ID_AND_TOPIC = r"(?:[\r\n]++([+-]?[0-9]++))?,\h*+([+-]?[0-9]++)\h*+,"
+# A seam is the start of a ticket record inside a text: its id, if that survived, its topic and its status.
+_ID = r"(?:[\r\n]++([+-]?[0-9]++))?"
+_TOPIC = r"\h*+([+-]?[0-9]++)\h*+"
 _LISTED_STATUS = rf"\h*+(?i:(?:en )?(?:{'|'.join(STATUSES)}))\h*+"
+
+# Any other status needs more evidence: a title with a letter, and a quote that opens the record's text.
 _SHORT_CELL = r'[^,"\r\n]{0,100}+'
-_OTHER_STATUS = rf'(?![0-9]){_SHORT_CELL}(?=,(?=[^,]*\p{{L}}){_SHORT_CELL},(?:{_SHORT_CELL},)?")'
-_RECORD_START = rf"{_ID_AND_TOPIC}({_LISTED_STATUS}|{_OTHER_STATUS}),"
-_SWALLOWED_RECORD = rf"(?s){_RECORD_START}.*?(?={_RECORD_START}|\z)"
-_SIX_CELLS = rf'(?s)\A{_RECORD_START}([^,"]*)(?:,([^,"]*)(?=,|\z))?,?"?(.*?)"?\z'
+_TITLE_THEN_QUOTE = rf',(?=[^,]*\p{{L}}){_SHORT_CELL},(?:{_SHORT_CELL},)?"'
+_OTHER_STATUS = rf"(?![0-9]){_SHORT_CELL}(?={_TITLE_THEN_QUOTE})"
+_SEAM = rf"{_ID},{_TOPIC},({_LISTED_STATUS}|{_OTHER_STATUS}),"
+
+# A swallowed record runs to the next seam: its title, perhaps its date or environment, and its text.
+_SWALLOWED_RECORD = rf"(?s){_SEAM}.*?(?={_SEAM}|\z)"
+_SIX_CELLS = rf'(?s)\A{_SEAM}([^,"]*)(?:,([^,"]*)(?=,|\z))?,?"?(.*?)"?\z'
 
 
 def assign_serial_ids(tickets: DataFrame, feeds: FeedRows) -> DataFrame:
@@ -53,11 +58,11 @@ def split_fused_records(rows: DataFrame, feed: Feed) -> DataFrame:
         found = (null_if_empty(F.regexp_extract(record, _SIX_CELLS, group)) for group in range(1, 7))
         return F.struct(*(value.alias(cell) for value, cell in zip(found, feed.cells, strict=True)))
 
-    own_text = null_if_empty(F.split(last, _RECORD_START, 2)[0])
+    own_text = null_if_empty(F.split(last, _SEAM, 2)[0])
     host = F.struct(*feed.cells[:-1], own_text.alias(feed.cells[-1]))
     swallowed = F.transform(F.regexp_extract_all(last, F.lit(_SWALLOWED_RECORD), 0), as_cells)
     return (
-        rows.where(last.rlike(_RECORD_START))
+        rows.where(last.rlike(_SEAM))
         .select("line_no", F.posexplode(F.concat(F.array(host), swallowed)).alias("index", "cells"))
         .select(F.lit(feed.name).alias("feed"), "line_no", F.expr("index + 1").alias("part"), "cells.*")
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,21 +61,21 @@ def forecast_topic_bugs(tracker: Tracker, year: int) -> DataFrame:
 
 
 def _project(pooled: Mapping[tuple[int, int], float]) -> list[float]:
-    """The twelve monthly totals to expect, from totals keyed by age in years and month."""
+    """The twelve monthly totals to expect, from totals keyed by age in years and month.
+
+    A month gets the weighted mean of its earlier totals, each grown up to the year ahead. One that
+    the history has not seen yet gets the mean of the others.
+    """
     if not pooled:
         return [0.0] * 12
-    oldest = max(age for age, _ in pooled)
-    first_month = min(month for age, month in pooled if age == oldest)
-    ages = {month: range(1, oldest + (month >= first_month)) for month in range(1, 13)}
-
-    def weighted(month: int, of_ages: range, shift: int = 0) -> float:
-        return sum(pooled.get((age + shift, month), 0) * _WEIGHT_PER_YEAR_OF_AGE**age for age in of_ages)
+    totals = np.zeros((_YEARS_OF_HISTORY, 12))
+    for (age, month), bugs in pooled.items():
+        totals[-age, month - 1] = bugs
+    ages = np.arange(_YEARS_OF_HISTORY, 0, -1)[:, None]
+    since_first_bug = totals.cumsum().reshape(totals.shape) > 0
+    weights = _WEIGHT_PER_YEAR_OF_AGE**ages * since_first_bug
 
-    later, earlier = (sum(weighted(month, ages[month][:-1], shift) for month in ages) for shift in (0, 1))
-    growth = min(max(later / earlier, _SLOWEST_GROWTH), _FASTEST_GROWTH) if earlier else 1.0
-    seen = {
-        month: weighted(month, span) / sum((_WEIGHT_PER_YEAR_OF_AGE / growth) ** age for age in span)
-        for month, span in ages.items()
-        if span
-    }
-    return [seen.get(month, sum(seen.values()) / len(seen)) for month in ages]
+    earlier, a_year_later = (weights[:-1] * totals[:-1]).sum(), (weights[:-1] * totals[1:]).sum()
+    growth = np.clip(a_year_later / earlier, _SLOWEST_GROWTH, _FASTEST_GROWTH) if earlier else 1.0
+    expected = np.ma.divide((weights * totals).sum(axis=0), (weights / growth**ages).sum(axis=0))
+    return expected.filled(expected.mean()).tolist()

@@ -7,6 +7,7 @@ from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ticketlens.functions.tickets import is_old_feature, is_stale_bug
 from ticketlens.model import ARCHIVE_FEATURES_AFTER_YEARS, ARCHIVED, BUGS_STALE_AFTER_YEARS, PROVENANCE, TABLES
@@ -21,9 +22,13 @@ _TICKET_LINKS = ("ticket_authors", "ticket_engineers")
 def archive_old_features(
     store: Store, today: date | None = None, years: int = ARCHIVE_FEATURES_AFTER_YEARS
 ) -> DataFrame:
-    """Mark every feature published more than some years ago as archived. Returns them as they were before."""
+    """Mark every feature published more than some years ago as archived. Returns them as they were before.
+
+    The table is rewritten only if one of them is not archived yet.
+    """
     tickets, is_old = store.read("tickets", PROVENANCE), is_old_feature(today, years)
-    store.replace({"tickets": update_where(tickets, is_old, {"status": ARCHIVED})})
+    if not tickets.where(is_old & ~F.col("status").eqNullSafe(ARCHIVED)).isEmpty():
+        store.replace({"tickets": update_where(tickets, is_old, {"status": ARCHIVED})})
     return tickets.where(is_old).select(*TABLES["tickets"].names)
 
 

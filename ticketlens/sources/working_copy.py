@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +30,8 @@ def published(table: str, rows: DataFrame) -> DataFrame:
 class WorkingCopy(Store):
     """A new store in the shared folder that starts with the content of a data folder.
 
-    The tables in ``copy`` are copied, and those in ``empty`` start without rows; a job may append
-    only to these. The others are read in place until a job replaces them.
+    The tables in ``copy`` are copied at once, and those in ``empty`` start without rows. The others
+    are read in place until a job writes to them.
     """
 
     def __init__(
@@ -39,12 +39,22 @@ class WorkingCopy(Store):
     ) -> None:
         super().__init__(spark, new_folder(spark, "store"))
         self._data_dir = data_dir
-        self._in_place = TABLES.keys() - {*copy, *empty}
-        self.replace({table: read_table(spark, data_dir, table) for table in copy})
+        self._uncopied = TABLES.keys() - {*copy, *empty}
+        self._copy(copy)
 
     def read(
         self, table: str, extra: Sequence[StructField] = (), *, only: str = "*", without: str | None = None
     ) -> DataFrame:
-        if table in self._in_place and not self.exists(table):
+        if self._is_in_place(table):
             return conform(read_table(self.spark, self._data_dir, table), StructType([*TABLES[table], *extra]))
         return super().read(table, extra, only=only, without=without)
+
+    def append(self, tables: Mapping[str, DataFrame], label: str | None = None) -> None:
+        self._copy([table for table in tables if self._is_in_place(table)])
+        super().append(tables, label)
+
+    def _is_in_place(self, table: str) -> bool:
+        return table in self._uncopied and not self.exists(table)
+
+    def _copy(self, tables: Sequence[str]) -> None:
+        self.replace({table: read_table(self.spark, self._data_dir, table) for table in tables})
