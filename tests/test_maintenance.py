@@ -129,7 +129,7 @@ def test_publishing_replaces_the_rows_even_if_a_task_writes_twice(spark, monkeyp
                 doubled.append(write(self, written, table))
 
         monkeypatch.setattr(Database, "_write", write_twice_once)
-        database.publish(frame(spark, rows, "topics"), "topics")
+        database.publish(frame(spark, rows, "topics").select("topic_name", "topic_id"), "topics")
         assert doubled and bag(database.read("topics", key="topic_id")) == bag(rows)
 
 

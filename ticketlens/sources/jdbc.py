@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SETTING_PREFIX = "spark.ticketlens.jdbc"
 
+_TABLE_NAME = re.compile(r"\w+(\.\w+)?")
 _ROWS_PER_CALL = "5000"
 _ATTEMPTS = 3
 _PRIME = 1009
@@ -44,8 +46,10 @@ class Database:
         Executors fill a staging table. One that is lost just after committing has its rows written
         again, so the staging table is counted, and filled afresh unless it is exact.
         """
+        if not _TABLE_NAME.fullmatch(table):
+            raise ValueError(f"{table!r} is not a plain table name")
         self._write(rows.limit(0), table)
-        expected = rows.count()
+        expected, columns = rows.count(), self._quoted(*rows.columns)
         for _ in range(_ATTEMPTS):
             staging = f"{table}_{uuid4().hex[:12]}"
             self._write(rows.limit(0), staging)
@@ -55,7 +59,7 @@ class Database:
                     counted = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
                     if counted.next() and counted.getLong(1) == expected:
                         statement.executeUpdate(f"DELETE FROM {table}")
-                        statement.executeUpdate(f"INSERT INTO {table} SELECT * FROM {staging}")
+                        statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
                         return
             finally:
                 with self._transaction() as statement:
@@ -72,10 +76,8 @@ class Database:
         whole = self.spark.read.jdbc(self.url, table, properties=properties)
         if key is None:
             return whole
-        with self._transaction() as statement:
-            quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
-        column = {name.lower(): name for name in whole.columns}[key.lower()]
-        hashed = f"MOD(ABS(MOD(COALESCE({quote}{column}{quote}, 0), {_PRIME})), {self.connections})"
+        column = self._quoted({name.lower(): name for name in whole.columns}[key.lower()])
+        hashed = f"MOD(ABS(MOD(COALESCE({column}, 0), {_PRIME})), {self.connections})"
         shares = [f"{hashed} = {number}" for number in range(self.connections)]
         return self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
 
@@ -83,6 +85,12 @@ class Database:
         options = {**self.credentials, "batchsize": _ROWS_PER_CALL, "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, "append", options)
 
+    def _quoted(self, *columns: str) -> str:
+        """A column list quoted in the database's manner, as Spark quotes the columns that it creates."""
+        with self._transaction() as statement:
+            quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
+        return ", ".join(quote + column.replace(quote, 2 * quote) + quote for column in columns)
+
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
         """A statement whose work is committed as a whole, or undone on an error."""
