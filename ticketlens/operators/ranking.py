@@ -12,7 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.scratch import materialize
+from ticketlens.operators.joins import lookup
+from ticketlens.scratch import materialize, sized
 
 CHUNK = "_chunk"
 _RANDOM_CHUNKS = 4096
@@ -47,9 +48,26 @@ def totals_before(
     return chunked.join(carried, piece).withColumns(totals).drop(CHUNK)
 
 
+def positions_across_chunks(
+    rows: DataFrame, groups: Sequence[str], chunk: Sequence[str], counter: str, name: str
+) -> DataFrame:
+    """Turn a ``counter`` that runs within each chunk into one that runs through the whole group from 0.
+
+    Each chunk is shifted as a whole, so the rows stay where they are if the shifts can be broadcast.
+    """
+    piece = [*groups, *chunk]
+    spans = rows.groupBy(*piece).agg(F.min(counter).alias("first"), F.max(counter).alias("last"))
+    earlier_chunks = Window.partitionBy(*groups).orderBy(*chunk).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.zeroifnull(F.sum(F.expr("last - first + 1")).over(earlier_chunks))
+    shifts = sized(spans.select(*piece, (start - F.col("first")).alias(name)))
+    return lookup(rows, shifts, piece).withColumn(name, F.col(name) + F.col(counter)).drop(*chunk, counter)
+
+
 def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
-    """Number each group's rows from 0 in ascending ``order``."""
-    return totals_before(range_chunks(rows, [*groups, *order]), groups, order, {name: F.lit(1)})
+    """Number each group's rows from 0 in ascending ``order``, at the cost of one distributed sort."""
+    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    counted = ordered.withColumns({CHUNK: F.spark_partition_id(), "_counter": F.monotonically_increasing_id()})
+    return positions_across_chunks(materialize(counted), groups, [CHUNK], "_counter", name)
 
 
 def with_random_position(

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ticketlens.functions.text import null_if_empty, strip
 from ticketlens.model import Feed
 from ticketlens.operators.joins import lookup
+from ticketlens.operators.ranking import positions_across_chunks
 from ticketlens.operators.rows import union_all
 from ticketlens.scratch import materialize, sized
 from ticketlens.sources.csv_lines import BLOCK, has_odd_quotes, is_whole_record, origin, stitch_records, without_return
@@ -145,9 +146,6 @@ def _below_header(records: DataFrame) -> DataFrame:
 
 
 def _number_records(rows: DataFrame) -> DataFrame:
-    """Derive ``line_no`` from each record's place in its block of a file. The window has one row per block."""
-    rows = materialize(rows)
-    blocks = rows.groupBy(*BLOCK).agg(F.min("row").alias("first"), F.max("row").alias("last"))
-    through_block = F.sum(F.expr("last - first + 1")).over(Window.orderBy(*BLOCK))
-    shifts = sized(blocks.select(*BLOCK, (through_block - F.col("last")).alias("shift")))
-    return lookup(rows, shifts, BLOCK).withColumn("line_no", F.expr("row + shift"))
+    """Derive ``line_no`` from each record's place in its block of a file."""
+    numbered = positions_across_chunks(materialize(rows), [], BLOCK, "row", "position")
+    return numbered.withColumn("line_no", F.col("position") + 1)
