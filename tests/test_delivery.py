@@ -12,9 +12,9 @@ from ticketlens import Store
 from ticketlens.analytics import reports
 from ticketlens.cli import main
 from ticketlens.ingest import loading
-from ticketlens.ingest.delivery import build_tracker
+from ticketlens.ingest.delivery import Delivery, build_tracker
 from ticketlens.maintenance.publishing import run_report_suite
-from ticketlens.model import BUG, BUG_FEED, TABLES, USER_FEED
+from ticketlens.model import BUG, BUG_FEED, FEATURE_FEED, TABLES, USER_FEED
 from ticketlens.plans import loads
 from ticketlens.plans.shared_sql import JUDGED_FEEDS
 
@@ -162,6 +162,15 @@ def test_refusals_keep_their_cells_and_repeats_vanish(spark, store):
     )
 
 
+def test_a_sender_may_date_its_features(store, tmp_path):
+    records = [f"{n},0,,Un título de largo suficiente,Web,,{day}" for n, day in enumerate(["3-4-2020", "", "ayer"])]
+    header = HEADERS["feature_feed"] + ",fechaPublicacion"
+    (tmp_path / "feature_feed.csv").write_text("\n".join([header, *records]), encoding="utf-8")
+    Delivery(store, str(tmp_path), name="dated").load([FEATURE_FEED])
+    assert dict(rows_of(store.read("tickets").select("ticket_id", "published_on"))) == {0: date(2020, 4, 3), 1: None}
+    assert rows_of(store.read("refused_rows").select("reasons", "cells.published_on")) == [("bad_date", "ayer")]
+
+
 def test_each_skill_token_is_judged_alone(spark, store):
     store.append({"engineers": frame(spark, [("a",)], "engineers"), "topics": frame(spark, [(1,), (2,)], "topics")})
     lists = [(" a\t", "1; 2;1"), ("a", "x;9;1"), ("a", None), ("b", "1"), (None, "1")]

@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 def screen(rows: DataFrame, feed: Feed) -> DataFrame:
     """Collapse the rows that repeat an earlier one in every stored cell, and validate those that remain."""
-    compared = [name for name in rows.columns if name in (*feed.stored_cells, RAGGED_RECORD)]
+    compared = [name for name in rows.columns if name in (*feed.stored_cells, *feed.optional_headers, RAGGED_RECORD)]
     return validate(drop_repeats(rows, compared, "line_no"), feed)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.dates import parse_date
-from ticketlens.functions.text import is_shorter_than, null_if_empty, overflows, parse_id, strip
+from ticketlens.functions.text import is_missing, is_shorter_than, null_if_empty, overflows, parse_id, strip
 from ticketlens.model import FEATURE, MAX_LENGTH, MIN_FEATURE_TITLE, TABLES, Feed, FeedRows
 from ticketlens.operators.constraints import Rules, check, is_sound
 from ticketlens.operators.rows import union_all
@@ -32,7 +32,8 @@ def validate(rows: DataFrame, feed: Feed) -> DataFrame:
     cut instead. Every cell of a person or topic is required, while a ticket's texts are optional,
     except that a feature needs a title of some length. Only ids and dates lose their padding.
     """
-    return check(rows.withColumn("record", _record(feed)), _rules(feed, RAGGED_RECORD in rows.columns))
+    cells = [*feed.stored_cells, *(cell for cell in feed.optional_headers if cell in rows.columns)]
+    return check(rows.withColumn("record", _record(feed, cells)), _rules(feed, cells, RAGGED_RECORD in rows.columns))
 
 
 def valid_records(judged: DataFrame, *columns: str) -> DataFrame:
@@ -47,7 +48,7 @@ def storable_records(judged: DataFrame) -> DataFrame:
 
 def refusals(judged: DataFrame, feed: Feed) -> DataFrame:
     """The other rows, in the layout that all feeds share: feed, line_no, reasons and the cells as delivered."""
-    kept = [name for name in judged.columns if name in (*feed.cells, RAGGED_RECORD)]
+    kept = [name for name in judged.columns if name in (*feed.cells, *feed.optional_headers, RAGGED_RECORD)]
     cells = F.map_from_arrays(F.lit(kept), F.array(*kept))
     return judged.where(~is_sound()).select(F.lit(feed.name).alias("feed"), "line_no", "reasons", cells.alias("cells"))
 
@@ -64,9 +65,9 @@ def _text(feed: Feed, cell: str) -> Column:
     return strip(cell) if cell == feed.key else F.col(cell)
 
 
-def _record(feed: Feed) -> Column:
+def _record(feed: Feed, cells: list[str]) -> Column:
     values = {"kind": F.lit(feed.kind)}
-    for cell in feed.stored_cells:
+    for cell in cells:
         if cell in _CONVERSIONS:
             values[cell] = _CONVERSIONS[cell][0](cell)
         else:
@@ -78,12 +79,13 @@ def _record(feed: Feed) -> Column:
     return F.struct(*columns)
 
 
-def _rules(feed: Feed, from_csv: bool) -> Rules:
+def _rules(feed: Feed, cells: list[str], from_csv: bool) -> Rules:
     rules = {"bad_line_no": F.isnull("line_no"), RAGGED_RECORD: F.isnotnull(RAGGED_RECORD)} if from_csv else {}
-    for cell in feed.stored_cells:
+    for cell in cells:
         no_value = F.isnull(f"record.{cell}")
         if cell in _CONVERSIONS:
-            rules[_CONVERSIONS[cell][1]] = no_value
+            optional = cell in feed.optional_headers
+            rules[_CONVERSIONS[cell][1]] = (no_value & ~is_missing(strip(cell))) if optional else no_value
             continue
         if feed.kind is None:
             rules[f"missing_{cell}"] = no_value

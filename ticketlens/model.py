@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -83,13 +83,14 @@ class Feed:
     """A source of hand-typed records for one table.
 
     ``headers`` maps each cell to its heading in a CSV file, the record's id first. ``kind`` is set
-    for the feeds that deliver tickets.
+    for the feeds that deliver tickets. ``optional_headers`` names stored cells that a sender may add.
     """
 
     name: str
     table: str
     headers: Mapping[str, str]
     kind: str | None = None
+    optional_headers: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def cells(self) -> list[str]:
@@ -123,7 +124,11 @@ BUG_FEED = Feed(
     "bug_feed", "tickets", {**_TICKET_HEADERS, "published_on": "fechaPublicacion", "description": "descripcion"}, BUG
 )
 FEATURE_FEED = Feed(
-    "feature_feed", "tickets", {**_TICKET_HEADERS, "environment": "ambiente", "summary": "resumen"}, FEATURE
+    "feature_feed",
+    "tickets",
+    {**_TICKET_HEADERS, "environment": "ambiente", "summary": "resumen"},
+    FEATURE,
+    optional_headers={"published_on": "fechaPublicacion"},
 )
 DIRECTORY_FEEDS = (USER_FEED, ENGINEER_FEED, TOPIC_FEED)
 TICKET_FEEDS = (BUG_FEED, FEATURE_FEED)

@@ -75,12 +75,13 @@ def read_csv_feed(
     if not layouts:
         raise FeedLayoutError(f"{path} holds no file with a header for {feed.name}")
     rows = union_all(_read_layout(spark, feed, layout, files) for layout, files in layouts.items())
+    cells = [*feed.cells, *(cell for cell in feed.optional_headers if cell in rows.columns), RAGGED_RECORD]
     if not line_numbers:
-        return rows.select(*feed.cells, RAGGED_RECORD)
+        return rows.select(*cells)
     numbered = ["line_no" in layout.header for layout in layouts]
     if any(numbered) != all(numbered):
         raise FeedLayoutError(f"either all files in {path} have the column line_no or none does")
-    return (rows if all(numbered) else _number_records(rows)).select("line_no", *feed.cells, RAGGED_RECORD)
+    return (rows if all(numbered) else _number_records(rows)).select("line_no", *cells)
 
 
 def fingerprint(spark: SparkSession, folder: str) -> str:
@@ -123,7 +124,8 @@ def _read_layout(spark: SparkSession, feed: Feed, layout: _Layout, files: Sequen
         cells = F.from_csv("record", schema.toDDL(), options)
         records = _below_header(stitched).withColumn("cells", cells).select(*BLOCK, "row", "cells.*")
     place = [F.col("line_no").try_cast("bigint")] if "line_no" in layout.header else [*BLOCK, "row"]
-    renamed = (F.col(heading).alias(cell) for cell, heading in feed.headers.items())
+    headings = {**feed.headers, **feed.optional_headers}
+    renamed = (F.col(heading).alias(cell) for cell, heading in headings.items() if heading in layout.header)
     return records.select(*place, *renamed, RAGGED_RECORD)
 
 
@@ -133,7 +135,7 @@ def _declared_schema(feed: Feed, header: Sequence[str], file: str) -> StructType
         if header.count(heading) != 1:
             problem = "repeats" if heading in header else "lacks"
             raise FeedLayoutError(f"the header of {file} {problem} the column {heading} ({feed.name}.{cell})")
-    known = {"line_no", *feed.headers.values()}
+    known = {"line_no", *feed.headers.values(), *feed.optional_headers.values()}
     names = (heading if heading in known else f"_unused_{place}" for place, heading in enumerate(header))
     return StructType([StructField(name, StringType()) for name in (*names, RAGGED_RECORD)])
 
