@@ -24,17 +24,20 @@ def with_component(nodes: DataFrame, memberships: DataFrame, node: str, shared:
     of an arbitrary member.
     """
     hubs = memberships.groupBy(shared).agg(F.min(node).alias("hub"))
-    edges = sized(_simple_edges(lookup(memberships, hubs, shared), node, "hub"))
+    labels = components(lookup(memberships, hubs, shared), node, "hub").toDF(node, "component")
+    return materialize(nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node)))
+
+
+def components(links: DataFrame, one: str, other: str) -> DataFrame:
+    """``(node, component)`` for every node that is linked to another; the label is an arbitrary member."""
+    edges = sized(_simple_edges(links, one, other))
     merges = []
     while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, step=len(merges)))
+        leaders = sized(_leaders(edges, step=len(merges)))
         merges.append(leaders)
         redrawn = lookup(lookup(edges, leaders.toDF("a", "new_a"), "a"), leaders.toDF("b", "new_b"), "b")
         edges = sized(_simple_edges(redrawn, "new_a", "new_b"))
-    if not merges:
-        return nodes.withColumn("component", F.col(node))
-    labels = reduce(_follow, reversed(merges)).toDF(node, "component")
-    return materialize(nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node)))
+    return (reduce(_follow, reversed(merges)) if merges else edges).toDF("node", "component")
 
 
 def _simple_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
