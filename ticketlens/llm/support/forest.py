@@ -1,0 +1,14 @@
+"""Reduce the links found in one task to at most one per row."""
+
+from __future__ import annotations
+
+import numpy as np
+
+
+def connect(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    """Merge the groups of each pair of rows. ``roots`` names the lowest row of every row's group, before and after."""
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots[roots] != roots).any():
+            roots[:] = roots[roots]
