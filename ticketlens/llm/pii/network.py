@@ -68,11 +68,15 @@ class Network(NamedTuple):
         """The score of every tag at every step of some windows."""
         return self._scores(np.stack([step.hidden for step in self._steps(symbols)]))
 
-    def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Network]:
-        """The negative log likelihood of the windows' tags, and its derivative by every parameter."""
+    def gradients(self, symbols: np.ndarray, tags: np.ndarray, margin: float = 0.0) -> tuple[float, Network]:
+        """The negative log likelihood of the windows' tags, and its derivative by every parameter.
+
+        The right tag of each character is handicapped by ``margin``, so it learns to lead by that much more.
+        """
         steps = list(self._steps(symbols))
         hidden = np.stack([step.hidden for step in steps])
-        loss, by_score, by_transition = _crf_gradients(self._scores(hidden), self.transitions, tags)
+        right = np.float64(tags[:, None] == np.arange(len(self.transitions))[:, None])
+        loss, by_score, by_transition = _crf_gradients(self._scores(hidden) - margin * right, self.transitions, right)
         both_ways = _both_ways(by_score.astype(hidden.dtype))
         by_recurrent, by_embedded = self._backpropagate(steps, self.output.swapaxes(1, 2) @ both_ways)
         read, alphabet = _both_ways(symbols).ravel(), self.embeddings.shape[1]
@@ -145,9 +149,11 @@ def _both_ways(steps: np.ndarray) -> np.ndarray:
     return np.stack([steps, steps[::-1]], axis=1)
 
 
-def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+def _crf_gradients(
+    scores: np.ndarray, transitions: np.ndarray, observed: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
     """The loss and its derivatives by the scores and by the transitions: expected counts less observed ones."""
-    shifted = scores.astype(np.float64) - scores.max(axis=1, keepdims=True)
+    shifted = scores - scores.max(axis=1, keepdims=True)
     weights, moves = np.exp(shifted), np.exp(transitions.astype(np.float64))
     forward, backward, scales = weights.copy(), np.ones_like(weights), np.empty_like(weights[:, :1])
     for step in range(len(scores)):
@@ -158,7 +164,6 @@ def _crf_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.ndarray
     weights /= scales
     for step in range(len(scores) - 1, 0, -1):
         backward[step - 1] = moves @ (weights[step] * backward[step])
-    observed = np.float64(tags[:, None] == np.arange(len(moves))[:, None])
     observed_moves = (observed[:-1] @ observed[1:].swapaxes(1, 2)).sum(axis=0)
     expected_moves = moves * (forward[:-1] @ (weights * backward)[1:].swapaxes(1, 2)).sum(axis=0)
     loss = np.log(scales).sum() - (shifted * observed).sum() - (transitions * observed_moves).sum()

@@ -23,8 +23,8 @@ _NUMBER_OR_HANDLE = re.compile(r"[\d@]\S*")
 # Adam's step size and its two rates of decay.
 _STEP_SIZE, _MEAN_DECAY, _SQUARE_DECAY = 0.03, 0.9, 0.99
 _MAX_GRADIENT_NORM = 5.0
-# Small transition scores let the decoder settle most characters without a search.
-_MAX_TRANSITION = 1.5
+# With a margin that transitions cannot make up, the decoder settles most characters without a search.
+_MAX_TRANSITION, _MARGIN = 1.5, 4.0
 
 
 def train_tagger(
@@ -80,7 +80,7 @@ def _fit(network: Network, examples: np.ndarray, steps: int, random: np.random.G
     means, squares = ([np.zeros_like(values) for values in network] for _ in range(2))
     for step in range(1, steps + 1):
         symbols, tags = np.moveaxis(examples[random.integers(len(examples), size=_WINDOWS_PER_STEP)], 0, 2)
-        _, gradients = network.gradients(symbols, tags)
+        _, gradients = network.gradients(symbols, tags, _MARGIN)
         norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
         scale = 1 / max(_WINDOWS_PER_STEP, norm / _MAX_GRADIENT_NORM)
         correction = np.sqrt(1 - _SQUARE_DECAY**step) / (1 - _MEAN_DECAY**step)
