@@ -3,7 +3,7 @@
 Every n-gram is scaled by its naive Bayes log-count ratio before a logistic regression is fitted, so the penalty on
 weights bears least on the n-grams that tell the classes apart (Wang and Manning, "Baselines and bigrams", 2012).
 N-grams lie within a word, may mark its start or end, ignore case and punctuation, and are hashed into a fixed
-number of buckets. Both the ratios and the weights are learnt on the cluster from all labelled rows.
+number of buckets. The ratios are counted over all labelled rows, and the weights fitted on a bounded sample.
 """
 
 from __future__ import annotations
@@ -15,15 +15,13 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from ticketlens.llm.support.arrays import lists_by_row, structs
+from ticketlens.llm.support.arrays import lists_by_row
 from ticketlens.llm.support.counting import settled
+from ticketlens.llm.support.logistic import SparseRows, fit_logistic, logistic
 from ticketlens.llm.support.lookups import Sieve
 from ticketlens.llm.support.texts import Texts, character_ngrams, chunks, letters_and_digits, map_texts, utf8
 from ticketlens.operators.joins import lookup
@@ -31,7 +29,6 @@ from ticketlens.operators.joins import lookup
 _NGRAM_SIZES = range(3, 8)
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
-_ITERATION_GUARD = 10_000
 
 
 @dataclass(frozen=True)
@@ -47,11 +44,10 @@ class Features:
         wanted[self.buckets] = True
         return wanted
 
-    def of(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The rows, columns and values of the texts' sparse feature matrix."""
+    def of(self, texts: Texts) -> SparseRows:
         rows, buckets, counts = _ngram_counts(texts, self._wanted)
         columns = np.searchsorted(self.buckets, buckets)
-        return rows, columns, self.ratios[columns] * (1 + np.log(counts))
+        return SparseRows(rows, columns, self.ratios[columns] * (1 + np.log(counts)), len(texts), len(self.buckets))
 
 
 @dataclass(frozen=True)
@@ -62,32 +58,34 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, smoothing: float = 2.0, shrinkage: float = 3.0, penalty: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    smoothing: float = 2.0,
+    shrinkage: float = 3.0,
+    penalty: float = 1.0,
+    max_values: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
 
     Rows without an id or a label are not used. A text counts once however often it occurs, as toxic if any label
     says so. ``smoothing`` is the number of neutral sightings added to each n-gram, ``shrinkage`` the number of
-    standard errors by which each ratio is pulled towards zero, and ``penalty`` the strength of the L2 penalty. If
-    no n-gram tells the classes apart, every text scores ``toxic / (labelled + 1)``, so 0 without labels.
+    standard errors by which each ratio is pulled towards zero, and ``penalty`` the strength of the L2 penalty.
+    The weights are fitted on as many labelled texts, chosen by their hashes, as hold about ``max_values`` feature
+    values. If no n-gram tells the classes apart, every text scores ``toxic / (labelled + 1)``: 0 without labels.
     """
     examples = settled(_labelled_texts(docs, labels))
     features = _log_count_ratios(examples, smoothing, shrinkage)
     labelled, toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     if not len(features.buckets):
         return ToxicityModel(features, np.zeros(0), math.log(toxic / (labelled - toxic + 1)) if toxic else -math.inf)
-    learner = LogisticRegression(regParam=penalty / labelled, standardization=False, maxIter=_ITERATION_GUARD, tol=1e-4)
-    fitted = learner.fit(settled(_feature_vectors(examples, features)))
-    return ToxicityModel(features, fitted.coefficients.toArray(), fitted.intercept)
+    return ToxicityModel(features, *fit_logistic(*_training_sample(examples, features, max_values), penalty))
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
     """The probability that the whole text is toxic. A null or empty text gets that of the intercept alone."""
 
     def score(texts: Texts) -> pa.Array:
-        rows, columns, values = model.features.of(texts)
-        margins = np.bincount(rows, values * model.weights[columns], len(texts)) + model.intercept
-        return pa.array(np.exp(-np.logaddexp(0, -margins)))
+        return pa.array(logistic(model.features.of(texts).times(model.weights) + model.intercept))
 
     return map_texts(text, score, "double")
 
@@ -143,19 +141,17 @@ def _log_count_ratios(examples: DataFrame, smoothing: float, shrinkage: float) -
     return Features(table["bucket"].to_numpy(), table["ratio"].to_numpy())
 
 
-def _feature_vectors(examples: DataFrame, features: Features) -> DataFrame:
-    schema = StructType().add("label", "double").add("features", VectorUDT())
-    arrow_schema = to_arrow_schema(schema)
-
+def _training_sample(examples: DataFrame, features: Features, max_values: int) -> tuple[SparseRows, np.ndarray]:
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
-            rows, columns, values = features.of(texts)
-            sparse = structs(
-                type=np.zeros(len(texts), np.int8),
-                size=np.full(len(texts), len(features.buckets)),
-                indices=lists_by_row(columns, rows, len(texts)),
-                values=lists_by_row(values, rows, len(texts)),
-            )
-            yield pa.record_batch({"label": batch["toxic"], "features": sparse}).cast(arrow_schema)
-
-    return examples.mapInArrow(vectors, schema)
+            matrix = features.of(texts)
+            columns, values = (lists_by_row(each, matrix.rows, len(texts)) for each in (matrix.columns, matrix.values))
+            yield batch.drop_columns("text").append_column("columns", columns).append_column("values", values)
+
+    ranked = examples.withColumn("rank", F.xxhash64("text"))
+    rows = settled(ranked.mapInArrow(vectors, "toxic boolean, rank long, columns array<long>, values array<double>"))
+    total = rows.agg(F.sum(F.size("columns") + 1)).first()[0]
+    sample = rows.where(F.pmod("rank", total) < max_values).toArrow().sort_by("rank")
+    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
+    owners = pc.list_parent_indices(sample["columns"]).to_numpy()
+    return SparseRows(owners, columns, values, len(sample), len(features.buckets)), sample["toxic"].to_numpy()
