@@ -139,10 +139,10 @@ class _Parser(HTMLParser):
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCKS:
-            self.end_block()
         if self._open_tags[tag]:
             self._close(tag)
+        elif tag in ("p", "br") and not self._stack[-1].hidden:
+            self.end_block()
 
     def handle_data(self, data: str) -> None:
         element = self._stack[-1]
@@ -150,6 +150,10 @@ class _Parser(HTMLParser):
             self._parts.append(data)
             self._linked += len(data.strip()) if element.linked else 0
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, where the base class would raise at an unknown keyword."""
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
@@ -160,7 +164,7 @@ class _Parser(HTMLParser):
         """End the innermost element of a tag, and all that are open inside it."""
         closed = None
         while closed != tag:
-            if self._stack[-1].tag in _BLOCKS:
+            if self._stack[-1].tag in _BLOCKS and not self._stack[-1].hidden:
                 self.end_block()
             closed = self._stack.pop().tag
             self._open_tags[closed] -= 1
