@@ -16,7 +16,7 @@ from ticketlens.llm.pii.network import Network, symbol_of
 from ticketlens.llm.pii.rules import KINDS
 from ticketlens.llm.support.texts import chunks, utf8
 
-_WINDOW = 96
+_WINDOW = 64
 _WINDOWS_PER_STEP = 48
 _PLAIN_WINDOWS_PER_TEXT = 1
 _NUMBER_OR_HANDLE = re.compile(r"[\d@]\S*")
@@ -24,11 +24,11 @@ _NUMBER_OR_HANDLE = re.compile(r"[\d@]\S*")
 _STEP_SIZE, _MEAN_DECAY, _SQUARE_DECAY = 0.03, 0.9, 0.99
 _MAX_GRADIENT_NORM = 5.0
 # With a margin that transitions cannot make up, the decoder settles most characters without a search.
-_MAX_TRANSITION, _MARGIN = 1.5, 4.0
+_MAX_TRANSITION, _MARGIN = 1.0, 2.0
 
 
 def train_tagger(
-    labelled: DataFrame, max_windows: int = 30_000, steps: int = 700, units: int = 12, seed: int = 0
+    labelled: DataFrame, max_windows: int = 30_000, steps: int = 1600, units: int = 14, seed: int = 0
 ) -> Network:
     """Learn from ``(text, spans)``, where the spans have a ``kind``, a ``start`` and an exclusive ``end``.
 
@@ -72,7 +72,7 @@ def _window_starts(text: str, tags: np.ndarray) -> list[int]:
     lookalikes = [match.start() for match in _NUMBER_OR_HANDLE.finditer(text) if not tags[match.start()]]
     marks = np.append(np.flatnonzero(tags % 2), lookalikes[:: 1 + len(lookalikes) // 2]).astype(int)
     plain = random.integers(-_WINDOW // 2, len(text) - _WINDOW // 2, _PLAIN_WINDOWS_PER_TEXT)
-    return [*(marks - random.integers(12, _WINDOW // 2, len(marks))), *plain]
+    return [*(marks - random.integers(6, _WINDOW // 2, len(marks))), *plain]
 
 
 def _fit(network: Network, examples: np.ndarray, steps: int, random: np.random.Generator) -> Network:
