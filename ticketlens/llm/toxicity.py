@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.support.arrays import lists_by_row
+from ticketlens.llm.support.arrays import lists_by_row, offsets_of, ranges
 from ticketlens.llm.support.counting import settled
 from ticketlens.llm.support.logistic import SparseRows, fit_logistic, logistic
 from ticketlens.llm.support.lookups import Sieve
@@ -44,10 +44,11 @@ class Features:
         wanted[self.buckets] = True
         return wanted
 
-    def of(self, texts: Texts) -> SparseRows:
-        rows, buckets, counts = _ngram_counts(texts, self._wanted)
+    def of(self, texts: Texts, starts: np.ndarray) -> SparseRows:
+        """One row for each passage, which reaches from its start to the next."""
+        rows, buckets, counts = _ngram_counts(texts, starts, self._wanted)
         columns = np.searchsorted(self.buckets, buckets)
-        return SparseRows(rows, columns, self.ratios[columns] * (1 + np.log(counts)), len(texts), len(self.buckets))
+        return SparseRows(rows, columns, self.ratios[columns] * (1 + np.log(counts)), len(starts), len(self.buckets))
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def train_toxicity(
     labels: DataFrame,
     smoothing: float = 2.0,
     shrinkage: float = 3.0,
-    penalty: float = 1.0,
+    penalty: float = 0.5,
     max_values: int = 4_000_000,
 ) -> ToxicityModel:
     """Learn from ``docs (doc_id, text)`` and ``labels (doc_id, toxic)``.
@@ -81,11 +82,18 @@ def train_toxicity(
     return ToxicityModel(features, *fit_logistic(*_training_sample(examples, features, max_values), penalty))
 
 
-def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
-    """The probability that the whole text is toxic. A null or empty text gets that of the intercept alone."""
+def toxicity_score(model: ToxicityModel, text: Column | str = "text", passage_chars: int = 6000) -> Column:
+    """The probability that a text is toxic. A null or empty text gets that of the intercept alone.
+
+    A text longer than ``passage_chars`` is read as equal passages and is as toxic as the worst of them. Summed over
+    a whole book, n-grams that hint at little would add up to a verdict.
+    """
 
     def score(texts: Texts) -> pa.Array:
-        return pa.array(logistic(model.features.of(texts).times(model.weights) + model.intercept))
+        counts = texts.lengths // passage_chars + 1
+        starts = np.repeat(texts.starts, counts) + ranges(0, counts) * np.repeat(texts.lengths // counts, counts)
+        margins = model.features.of(texts, starts).times(model.weights) + model.intercept
+        return pa.array(logistic(np.maximum.reduceat(margins, offsets_of(counts)[:-1])))
 
     return map_texts(text, score, "double")
 
@@ -104,11 +112,10 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return once.select("text", "toxic")
 
 
-def _ngram_counts(texts: Texts, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's number, each of its buckets, and how many of its n-grams fall into that; sorted."""
+def _ngram_counts(texts: Texts, starts: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Each passage's number, each of its buckets, and how many of its n-grams fall into that; sorted."""
     symbols = texts.translate(letters_and_digits)
-    spans = np.diff(texts.starts - 1, append=len(symbols))
-    row_bits = np.repeat(np.arange(len(texts)) << _BUCKET_BITS, spans)
+    row_bits = np.repeat(np.arange(len(starts)) << _BUCKET_BITS, np.diff(starts - 1, append=len(symbols)))
     cells = []
     for buckets, in_word in character_ngrams(symbols, _NGRAM_SIZES, _BUCKET_BITS):
         taken = np.flatnonzero(in_word if wanted is None else in_word & wanted.take(buckets))
@@ -121,7 +128,7 @@ def _log_count_ratios(examples: DataFrame, smoothing: float, shrinkage: float) -
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(2 * _BUCKETS, np.int32)
         for batch, texts in chunks(batches):
-            rows, buckets, _ = _ngram_counts(texts)
+            rows, buckets, _ = _ngram_counts(texts, texts.starts)
             np.add.at(counts, 2 * buckets + batch["toxic"].to_numpy(zero_copy_only=False)[rows], np.int32(1))
         seen = np.flatnonzero(counts[::2] | counts[1::2])
         yield pa.record_batch({"bucket": seen, "clean": counts[2 * seen], "toxic": counts[2 * seen + 1]})
@@ -144,7 +151,7 @@ def _log_count_ratios(examples: DataFrame, smoothing: float, shrinkage: float) -
 def _training_sample(examples: DataFrame, features: Features, max_values: int) -> tuple[SparseRows, np.ndarray]:
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
-            matrix = features.of(texts)
+            matrix = features.of(texts, texts.starts)
             columns, values = (lists_by_row(each, matrix.rows, len(texts)) for each in (matrix.columns, matrix.values))
             yield batch.drop_columns("text").append_column("columns", columns).append_column("values", values)
 
