@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from ticketlens.sources.files import FileSystem
+
+# The folders that ``sized`` has made within the innermost ``temporary_results``, by the rows that they hold.
+_temporary: ContextVar[dict[DataFrame, str] | None] = ContextVar("temporary", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,4 +49,32 @@ def sized(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "sized")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if (folders := _temporary.get()) is not None:
+        folders[stored] = path
+    return stored
+
+
+def sized_and_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``sized``, with the number of rows taken from the same pass."""
+    written = Observation()
+    stored = sized(rows.observe(written, F.count(F.lit(1)).alias("rows")))
+    return stored, written.get["rows"]
+
+
+@contextmanager
+def temporary_results() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete the folders that ``sized`` makes within the block when it ends, except for the rows passed to ``keep``."""
+    folders: dict[DataFrame, str] = {}
+
+    def keep(rows: DataFrame) -> DataFrame:
+        folders.pop(rows)
+        return rows
+
+    outer = _temporary.set(folders)
+    try:
+        yield keep
+    finally:
+        _temporary.reset(outer)
+        for rows, path in folders.items():
+            FileSystem(rows.sparkSession, path).discard(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,5 +42,5 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     Returns their results in order. If one fails, the others still finish before its error is raised.
     """
     with ThreadPoolExecutor() as threads:
-        futures = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

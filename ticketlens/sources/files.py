@@ -35,6 +35,10 @@ class FileSystem:
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
+    def discard(self, path: str) -> None:
+        """Delete a folder that this run has made for itself."""
+        self._fs.delete(self._path(path), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a folder to a path that must not exist yet."""
         destination = self._path(target)
