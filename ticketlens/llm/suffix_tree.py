@@ -35,6 +35,7 @@ from ticketlens.llm.support.lookups import HEAD_ROWS, Head, Sieve, split_table
 from ticketlens.llm.support.texts import Texts, map_texts
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.rows import union_all
+from ticketlens.scratch import temporary_results
 
 _END = 0
 _SUMS = ("known", "root_weight", "weight")
@@ -63,17 +64,14 @@ def train_tree(
 
     Each length of n-gram takes one pass, which counts only those whose two shorter parts were frequent.
     """
-    words = settled(count_keys(docs, "text", lambda texts: [_Grams.of(texts).keys[1:]], ["key"]))
-    vocabulary, train_tokens = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    levels, sieves = [words.where(F.col("count") >= min_count).withColumn("depth", F.lit(0))], []
-    for depth in range(1, max_depth + 1):
-        sieves.append(Sieve(levels[-1]))
-        counted = count_keys(docs, "text", partial(_candidates, tuple(sieves)), ["context", "parent"])
-        frequent = counted.where(F.col("count") >= min_count)
-        levels.append(settled(frequent.withColumns({"key": _chained("context", "parent"), "depth": F.lit(depth)})))
-    successors = settled(_successors(levels, discount, train_tokens + vocabulary + 1))
-    states = settled(_kept_states(settled(_contexts(successors)), max_depth, strictness))
-    return SuffixTree(settled(_weights(words, successors, states)), states, max_depth, train_tokens, vocabulary)
+    with temporary_results() as keep:
+        words = settled(count_keys(docs, "text", lambda texts: [_Grams.of(texts).keys[1:]], ["key"]))
+        vocabulary, train_tokens = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+        levels = _frequent_ngrams(docs, words, max_depth, min_count)
+        successors = settled(_successors(levels, discount, train_tokens + vocabulary + 1))
+        states = keep(settled(_kept_states(settled(_contexts(successors)), max_depth, strictness)))
+        weights = keep(settled(_weights(words, successors, states)))
+    return SuffixTree(weights, states, max_depth, train_tokens, vocabulary)
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, head_rows: int = HEAD_ROWS) -> DataFrame:
@@ -143,6 +141,17 @@ def _chained(context: str, parent: str) -> Column:
     return F.arrow_udf(chained, "long")(context, parent)
 
 
+def _frequent_ngrams(docs: DataFrame, words: DataFrame, max_depth: int, min_count: int) -> list[DataFrame]:
+    """By the depth of their context, from single words on."""
+    levels, sieves = [words.where(F.col("count") >= min_count).withColumn("depth", F.lit(0))], []
+    for depth in range(1, max_depth + 1):
+        sieves.append(Sieve(levels[-1]))
+        counted = count_keys(docs, "text", partial(_candidates, tuple(sieves)), ["context", "parent"])
+        frequent = counted.where(F.col("count") >= min_count)
+        levels.append(settled(frequent.withColumns({"key": _chained("context", "parent"), "depth": F.lit(depth)})))
+    return levels
+
+
 def _candidates(sieves: Sequence[Sieve], texts: Texts) -> list[np.ndarray]:
     """The n-grams that may be frequent, each as its hashes without the last and without the first token."""
     grams = _Grams.of(texts)
@@ -181,7 +190,7 @@ def _kept_states(contexts: DataFrame, max_depth: int, strictness: float) -> Data
         parents = kept[-1].select(F.col("parent_context").alias("context"), F.lit(True).alias("needed")).distinct()
         level = contexts.where(F.col("depth") == depth).join(parents, "context", "left")
         kept.append(level.where(diverges | F.col("needed")).drop("needed"))
-    return union_all(kept)
+    return union_all(kept).drop("parent_context", "successors")
 
 
 def _weights(words: DataFrame, successors: DataFrame, states: DataFrame) -> DataFrame:
