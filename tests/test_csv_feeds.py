@@ -1,5 +1,6 @@
 """The CSV reader and writer. The malformed files here are made up for the tests."""
 
+import random
 from itertools import product
 
 import pytest
@@ -7,8 +8,8 @@ import pytest
 from tests.awkward import BEETLE
 from tests.support import bag, frame, rows_of
 from ticketlens.model import TOPIC_FEED
-from ticketlens.sources.csv_feeds import FeedLayoutError, csv_record, fingerprint, read_csv_feed, write_csv_feed
-from ticketlens.sources.csv_lines import stitch_records
+from ticketlens.sources.csv_feeds import CsvFeed, FeedLayoutError, csv_record, read_csv_feed, write_csv_feed
+from ticketlens.sources.csv_lines import CsvFiles
 
 HARD_CHARACTERS = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "\x00", "\x85", "\N{BYTE ORDER MARK}", BEETLE]
 HARD_CELLS = ["".join(letters) for length in range(4) for letters in product(HARD_CHARACTERS, repeat=length)]
@@ -74,8 +75,7 @@ def test_a_large_file_with_line_breaks_in_cells_is_stitched_from_its_blocks(spar
     cells = [*HARD_CELLS, "idTopico", "a,b\n\n" * 3000]
     records = ["", "nomTopico,idTopico", *(f"{quoted(cell)},{quoted(cell)}" for cell in cells), "", "ragged", ""]
     folder = folder_with(tmp_path, a=ending.join(records))
-    assert stitch_records(spark, [folder]) is not None
-    read = [row[1:] for row in sorted(rows_of(read_csv_feed(spark, folder, TOPIC_FEED, task_bytes=4096)))]
+    read = [row[1:] for row in sorted(rows_of(read_csv_feed(spark, folder, TOPIC_FEED)))]
     assert read == [*((cell or None, cell or None, None) for cell in cells), (None, "ragged", "ragged")]
 
 
@@ -86,11 +86,63 @@ def test_the_line_ending_of_a_file_leaves_its_cells_alone(spark, tmp_path, endin
     assert bag(read) == bag([("1", cell, None), ("2", "Dos", None)])
 
 
-def test_a_large_file_with_stray_quotes_is_read_from_its_start(spark, tmp_path):
-    folder = folder_with(tmp_path, a='idTopico,nomTopico\n1,5" disco\n2,Dos\n3,7" tableta\n')
-    assert stitch_records(spark, [folder]) is None
-    names = read_csv_feed(spark, folder, TOPIC_FEED, task_bytes=1).select("line_no", "topic_name")
-    assert sorted(rows_of(names)) == [(1, '5" disco'), (2, "Dos"), (3, '7" tableta')]
+@pytest.mark.parametrize("block_bytes", ["7", "128m"])
+@pytest.mark.parametrize(
+    ("body", "names"),
+    [
+        ('1,5" disco\n2,Dos\n3,7" tableta\n', ['5" disco', "Dos", '7" tableta']),
+        ('1,"a\nb"\r\n2,Dos\r\n3,Tres\n', ["a\nb", "Dos", "Tres"]),
+        ('1,"a\r\nb"\r\n2,5" disco\r\n3,"c\r\nd"\r\n', ["a\r\nb", '5" disco', "c\r\nd"]),
+    ],
+)
+def test_neither_block_size_nor_a_stray_quote_changes_a_cell(spark, tmp_path, configure, block_bytes, body, names):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    read = read_csv_feed(spark, folder_with(tmp_path, a=f"idTopico,nomTopico\n{body}"), TOPIC_FEED)
+    assert sorted(rows_of(read)) == [(line, str(line), name, None) for line, name in enumerate(names, start=1)]
+
+
+@pytest.mark.parametrize("block_bytes", ["7", "128m"])
+def test_a_quote_that_never_closes_spoils_only_its_own_record(spark, tmp_path, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    folder = folder_with(tmp_path, a='idTopico,nomTopico\n1,"Uno\n2,Dos\n3,""\n4,Cuatro\n')
+    first, *others = sorted(rows_of(read_csv_feed(spark, folder, TOPIC_FEED)))
+    assert first[-1] == '1,"Uno' and others == [(2, "2", "Dos", None), (3, "3", None, None), (4, "4", "Cuatro", None)]
+
+
+def records_one_by_one(text: str) -> list[str] | None:
+    """A character at a time; nothing if a quote stays open."""
+    records, state = [""], "cell start"
+    for character in text:
+        if state == "quoted":
+            state = "after quote" if character == '"' else state
+        elif character in ",\r\n":
+            state = "cell start"
+        else:
+            state = "quoted" if character == '"' and state != "plain" else "plain"
+        if character in "\r\n" and state != "quoted":
+            records.append("")
+        else:
+            records[-1] += character
+    return None if state == "quoted" else [record for record in records if record]
+
+
+@pytest.mark.parametrize(("block_bytes", "batch_lines"), [("150", "2"), ("128m", "10000")])
+def test_any_mix_of_quotes_and_line_breaks_is_cut_as_if_read_from_the_start(
+    spark, tmp_path, configure, block_bytes, batch_lines
+):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_lines})
+    rng = random.Random(0)
+    texts = ("header\n" + "".join(rng.choices('"",\n\n\ra', k=2000)) for _ in range(8))
+    files = dict(zip("abcd", filter(records_one_by_one, texts)))
+    records = sorted(rows_of(CsvFiles(spark, folder_with(tmp_path, **files)).records({})))
+    expected = [(record, False) for text in files.values() for record in records_one_by_one(text)[1:]]
+    assert [row[-2:] for row in records] == expected
+
+
+def test_only_the_header_of_a_file_with_bare_carriage_returns_is_collected(spark, tmp_path):
+    files = CsvFiles(spark, folder_with(tmp_path, a="idTopico,nomTopico\r" + "1,Uno\r" * 50_000))
+    assert list(files.headers.values()) == ["idTopico,nomTopico"] and files.records({}).count() == 50_000
 
 
 def test_a_record_with_the_wrong_number_of_cells_keeps_its_text(spark, tmp_path):
@@ -113,7 +165,9 @@ def test_an_unusable_header_is_named(spark, tmp_path, header, message):
         read_csv_feed(spark, folder, TOPIC_FEED)
 
 
-def test_a_fingerprint_changes_with_the_files(spark, tmp_path):
-    first = fingerprint(spark, folder_with(tmp_path, a="one"))
-    assert first == fingerprint(spark, str(tmp_path))
-    assert first != fingerprint(spark, folder_with(tmp_path, a="another"))
+def test_a_fingerprint_changes_with_the_content_alone(spark, tmp_path, configure):
+    text = "idTopico,nomTopico\n1,Uno\n"
+    folder_with(tmp_path, a=text, b=text, c=text.replace("Uno", "Dos"))
+    first = CsvFeed(spark, f"{tmp_path}/a.csv", TOPIC_FEED).fingerprint
+    configure({"spark.sql.files.maxPartitionBytes": "10"})
+    assert [CsvFeed(spark, f"{tmp_path}/{name}.csv", TOPIC_FEED).fingerprint == first for name in "bc"] == [True, False]

@@ -3,23 +3,17 @@
 from __future__ import annotations
 
 import csv
-from collections import defaultdict
 from collections.abc import Sequence
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from ticketlens.functions.text import null_if_empty, strip
+from ticketlens.functions.text import null_if_empty
 from ticketlens.model import Feed
-from ticketlens.operators.joins import lookup
 from ticketlens.operators.ranking import positions_across_chunks
-from ticketlens.operators.rows import union_all
-from ticketlens.scratch import materialize, sized
-from ticketlens.sources.csv_lines import BLOCK, has_odd_quotes, is_whole_record, origin, stitch_records, without_return
-from ticketlens.sources.files import literal
+from ticketlens.scratch import materialize
+from ticketlens.sources.csv_lines import BLOCK, CsvFiles
 
 RAGGED_RECORD = "ragged_record"
 
@@ -31,17 +25,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Written files are kept small enough for one task each, which is the cheapest way to read them back.
-_RECORDS_PER_FILE = 250_000
-
-
-class _Layout(NamedTuple):
-    """What the files of one reader share: their header, whether cells hold line breaks, and whether to stitch."""
-
-    header: tuple[str, ...]
-    multi_line: bool
-    stitch: bool
-
 
 class FeedLayoutError(ValueError):
     """A file's header does not say where each cell of the feed is."""
@@ -50,7 +33,7 @@ class FeedLayoutError(ValueError):
 def write_csv_feed(rows: DataFrame, feed: Feed, path: str) -> None:
     """Write rows to a new folder, in their own column order and under the feed's headings."""
     cells = (null_if_empty(F.col(name).cast("string")).alias(feed.headers.get(name, name)) for name in rows.columns)
-    rows.select(*cells).write.options(header=True, maxRecordsPerFile=_RECORDS_PER_FILE, **_DIALECT).csv(path)
+    rows.select(*cells).write.options(header=True, **_DIALECT).csv(path)
 
 
 def csv_record(cells: Sequence[str]) -> Column:
@@ -58,96 +41,65 @@ def csv_record(cells: Sequence[str]) -> Column:
     return F.to_csv(F.struct(*(null_if_empty(cell).alias(cell) for cell in cells)), _DIALECT)
 
 
-def read_csv_feed(
-    spark: SparkSession, path: str, feed: Feed, *, line_numbers: bool = True, task_bytes: int = 1 << 30
-) -> DataFrame:
-    """Read a CSV file or a folder of them as ``line_no``, the feed's cells and ``ragged_record``.
+class CsvFeed:
+    """A CSV file or a folder of them. Columns bind by heading, so files may order them differently or have more.
 
-    Columns bind by heading, so files may order them differently or have more. Cells arrive exactly
-    as typed, an empty one as null. A record with too few or too many cells keeps its whole text in
-    ``ragged_record``. Files may bring a unique ``line_no``; without one, records are numbered in the
-    order of file name and position in the file, a pass that ``line_numbers=False`` saves.
-
-    Spark splits a file over tasks if each line is a record. A file whose cells hold line breaks goes
-    to one task up to ``task_bytes``, and beyond that is read as lines that are stitched together again.
+    ``fingerprint`` names the content, and stays the same when the files are copied, renamed or touched.
     """
-    layouts = _files_by_layout(spark, path, task_bytes)
-    if not layouts:
-        raise FeedLayoutError(f"{path} holds no file with a header for {feed.name}")
-    rows = union_all(_read_layout(spark, feed, layout, files) for layout, files in layouts.items())
-    cells = [*feed.cells, *(cell for cell in feed.optional_headers if cell in rows.columns), RAGGED_RECORD]
-    if not line_numbers:
-        return rows.select(*cells)
-    numbered = ["line_no" in layout.header for layout in layouts]
-    if any(numbered) != all(numbered):
-        raise FeedLayoutError(f"either all files in {path} have the column line_no or none does")
-    return (rows if all(numbered) else _number_records(rows)).select("line_no", *cells)
-
-
-def fingerprint(spark: SparkSession, folder: str) -> str:
-    """A name for a folder's content that changes when a file is added or rewritten. Reads no content."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))))).first()[0]
-
-
-def _files_by_layout(spark: SparkSession, path: str, task_bytes: int) -> dict[_Layout, list[str]]:
-    """Scan the files as plain lines to group them. Collects one row per file, as Spark's own listing does."""
-    line = without_return(F.col("value"))
-    files = (
-        spark.read.text(path, lineSep="\n")
-        .where(strip("value") != "")
-        .select(*origin(), "_metadata.file_size", "value")
-        .groupBy("file_path", "file_size")
-        .agg(
-            F.min_by("value", F.struct("file_block_start", "row")),
-            F.bool_or(line.contains("\r") | ~is_whole_record(line)),
-            F.count_if(has_odd_quotes(line)) % 2 == 0,
-        )
-    )
-    layouts = defaultdict(list)
-    for file, size, first_line, multi_line, quotes_pair_up in sorted(files.collect()):
-        header, carriage_return, rest = first_line.partition("\r")
-        # In a file with Windows line endings, Spark's own reader would alter those inside cells too.
-        stitch = multi_line and quotes_pair_up and not rest and (size > task_bytes or bool(carriage_return))
-        layouts[_Layout(tuple(next(csv.reader([header]))), multi_line, stitch)].append(unquote(file))
-    return layouts
-
-
-def _read_layout(spark: SparkSession, feed: Feed, layout: _Layout, files: Sequence[str]) -> DataFrame:
-    schema, paths = _declared_schema(feed, layout.header, files[0]), [literal(file) for file in files]
-    options = {**_DIALECT, "columnNameOfCorruptRecord": RAGGED_RECORD, "columnPruning": "false"}
-    stitched = stitch_records(spark, paths) if layout.stitch else None
-    if stitched is None:
-        records = spark.read.options(header=True, multiLine=layout.multi_line, **options).csv(paths, schema)
-        records = records.where(F.isnull(RAGGED_RECORD) | (strip(RAGGED_RECORD) != "")).select(*origin(), "*")
-    else:
-        cells = F.from_csv("record", schema.toDDL(), options)
-        records = _below_header(stitched).withColumn("cells", cells).select(*BLOCK, "row", "cells.*")
-    place = [F.col("line_no").try_cast("bigint")] if "line_no" in layout.header else [*BLOCK, "row"]
-    headings = {**feed.headers, **feed.optional_headers}
-    renamed = (F.col(heading).alias(cell) for cell, heading in headings.items() if heading in layout.header)
-    return records.select(*place, *renamed, RAGGED_RECORD)
-
-
-def _declared_schema(feed: Feed, header: Sequence[str], file: str) -> StructType:
-    """Text columns in the order of a header, which must name each cell of the feed once."""
-    for cell, heading in feed.headers.items():
-        if header.count(heading) != 1:
-            problem = "repeats" if heading in header else "lacks"
-            raise FeedLayoutError(f"the header of {file} {problem} the column {heading} ({feed.name}.{cell})")
-    known = {"line_no", *feed.headers.values(), *feed.optional_headers.values()}
-    names = (heading if heading in known else f"_unused_{place}" for place, heading in enumerate(header))
-    return StructType([StructField(name, StringType()) for name in (*names, RAGGED_RECORD)])
 
-
-def _below_header(records: DataFrame) -> DataFrame:
-    """Drop the blank records and each file's first one."""
-    filled, place = records.where(strip("record") != ""), F.struct("file_block_start", "row")
-    headers = sized(filled.groupBy("file_path").agg(F.min(place).alias("header")))
-    return lookup(filled, headers, "file_path").where(place > F.col("header"))
+    def __init__(self, spark: SparkSession, path: str, feed: Feed) -> None:
+        self._files = CsvFiles(spark, path)
+        self.fingerprint = f"{self._files.checksum:016x}"
+        if not self._files.headers:
+            raise FeedLayoutError(f"{path} holds no file with a header for {feed.name}")
+        self._columns = {file: _columns(feed, header, unquote(file)) for file, header in self._files.headers.items()}
+        self._layouts = list(dict.fromkeys(self._columns.values()))
+        self._cells = [cell for cell in (*feed.cells, *feed.optional_headers) if any(cell in x for x in self._layouts)]
+        if len({"line_no" in layout for layout in self._layouts}) > 1:
+            raise FeedLayoutError(f"either all files in {path} have the column line_no or none does")
+
+    def rows(self, line_numbers: bool = True) -> DataFrame:
+        """The records as ``line_no``, the feed's cells and ``ragged_record``.
+
+        Cells arrive exactly as typed, an empty one as null. A record with too few or too many cells, or with a
+        quote that never closes, keeps its whole text in ``ragged_record``. Files may bring a unique ``line_no``;
+        without one, records are numbered in the order of file name and position in the file, a pass that
+        ``line_numbers=False`` saves.
+        """
+        records = self._files.records({file: self._layouts.index(names) for file, names in self._columns.items()})
+        parsed = records.withColumns({f"cells_{n}": _parsed(n, names) for n, names in enumerate(self._layouts)})
+        ragged = F.when(F.col("unclosed") | self._cell(RAGGED_RECORD).isNotNull(), F.col("record"))
+        cells = [*map(self._cell, self._cells), ragged.alias(RAGGED_RECORD)]
+        if not line_numbers:
+            return parsed.select(*cells)
+        if "line_no" in self._layouts[0]:
+            return parsed.select(self._cell("line_no").try_cast("bigint").alias("line_no"), *cells)
+        numbered = positions_across_chunks(materialize(parsed.select(*BLOCK, "row", *cells)), [], BLOCK, "row", "place")
+        return numbered.select((F.col("place") + 1).alias("line_no"), *self._cells, RAGGED_RECORD)
+
+    def _cell(self, name: str) -> Column:
+        places = (f"cells_{n}.{name}" for n, names in enumerate(self._layouts) if name in (*names, RAGGED_RECORD))
+        return F.coalesce(*places).alias(name)
+
+
+def read_csv_feed(spark: SparkSession, path: str, feed: Feed, *, line_numbers: bool = True) -> DataFrame:
+    """The rows of a ``CsvFeed``."""
+    return CsvFeed(spark, path, feed).rows(line_numbers)
+
+
+def _columns(feed: Feed, header: str, file: str) -> tuple[str, ...]:
+    """The cell in each column of a header, which must name each cell of the feed once."""
+    headings = next(csv.reader([header]))
+    known = {heading: cell for cell, heading in {"line_no": "line_no", **feed.headers, **feed.optional_headers}.items()}
+    for heading, cell in known.items():
+        if headings.count(heading) > 1 or (cell in feed.cells and heading not in headings):
+            problem = "repeats" if heading in headings else "lacks"
+            raise FeedLayoutError(f"the header of {file} {problem} the column {heading} ({feed.name}.{cell})")
+    return tuple(known.get(heading, f"_unused_{place}") for place, heading in enumerate(headings))
 
 
-def _number_records(rows: DataFrame) -> DataFrame:
-    """Derive ``line_no`` from each record's place in its block of a file."""
-    numbered = positions_across_chunks(materialize(rows), [], BLOCK, "row", "position")
-    return numbered.withColumn("line_no", F.col("position") + 1)
+def _parsed(layout: int, columns: Sequence[str]) -> Column:
+    """An empty cell goes first, since the parser would drop a byte order mark at the very start."""
+    schema = ", ".join(f"{name} string" for name in ("_empty", *columns, RAGGED_RECORD))
+    options = {**_DIALECT, "columnNameOfCorruptRecord": RAGGED_RECORD}
+    return F.when(F.col("layout") == layout, F.from_csv(F.concat(F.lit(","), "record"), schema, options))

@@ -1,68 +1,221 @@
-"""Find the records among the lines of CSV files, so that a large file need not be read by one task.
+"""Find the records among the lines of CSV files, so that a file of any size is read by many tasks.
 
-A line starts inside a quoted cell exactly if an odd number of quotes precede it in its file, and that
-is a running total over the file's blocks.
+There is one rule. A quote at the start of a cell opens it, and the next quote that is not doubled closes it; any
+other quote is an ordinary character. A line break outside quotes ends the record. A quote that is still open at the
+end of its file spoils only the record of the line that it is on.
+
+So a line starts either inside a quoted cell or outside, and a task cannot know which for its first line. A survey
+finds where each block of a file ends in either case. Chaining these gives every block its true start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+import sys
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import attrgetter, itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlens.operators.ranking import CHUNK, totals_before
+from ticketlens.functions.text import WHITE_SPACE
 from ticketlens.scratch import materialize
 
-BLOCK = ["file_path", "file_block_start"]
-
-_CELL = '(?>"(?:[^"]++|"")*+"|[^",]*+)'
-
+# The functions that tasks run travel with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def is_whole_record(text: Column) -> Column:
-    """True if every quote in the text opens a cell, closes it or is doubled inside it."""
-    return ~text.contains('"') | text.rlike(rf"\A{_CELL}(?:,{_CELL})*+\z")
+BLOCK = ["file", "block"]
 
+_QUOTED = '(?:[^"]|"")*'
+_PLAIN = r'(?:[^",\r\n][^,\r\n]*)?'
+_CELL = f'(?:"{_QUOTED}")?{_PLAIN}'
+_OPENING = rf'(?:{_CELL}[,\r\n])*"{_QUOTED}'
+# The lines that end inside a quoted cell if they start outside one, and if they start inside.
+_ENDS_INSIDE = rf"\A{_OPENING}\z", rf'\A{_QUOTED}(?:"{_PLAIN}[,\r\n]{_OPENING})?\z'
+_CANNOT_CLOSE = rf"\A{_QUOTED}\z"
+_UP_TO_RETURN = re.compile(rf"((?:{_CELL},)*{_CELL})(?:\r|\Z)|([^\r]+)\r?".encode())
+_BLANK = rb"\A(?:" + b"|".join(space.encode() for space in WHITE_SPACE) + rb")*\z"
+_MAX_HEADER_BYTES = 1 << 16
+_MIN_TASKS = "spark.sql.files.minPartitionNum"
 
-def has_odd_quotes(text: Column) -> Column:
-    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+_SURVEY = "path string, block long, header string, checksum long, last_quote long, ends_inside array<boolean>"
+_PIECES = (
+    "file int, layout int, block long, row long, record binary, unclosed boolean, continues boolean, whole boolean"
+)
 
 
-def without_return(line: Column) -> Column:
-    """A line without the carriage return of a Windows line ending."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+class _Start(NamedTuple):
+    """How to read a block. ``unclosed`` is the line in it whose quote never closes, or -1."""
 
+    file: int
+    layout: int
+    inside: bool
+    unclosed: int
 
-def origin() -> list[Column]:
-    """Where a row of a file scan comes from: its ``BLOCK`` and a ``row`` number that rises within the block."""
-    return [*(F.col(f"_metadata.{name}") for name in BLOCK), F.monotonically_increasing_id().alias("row")]
 
+class CsvFiles:
+    """The surveyed files under a path. ``headers`` has each one's first line that is not blank, in order of name.
 
-def stitch_records(spark: SparkSession, files: Sequence[str]) -> DataFrame | None:
-    """Every ``record`` of files that have an even number of quotes each, with the origin of its first line.
-
-    Returns None if there are stray quotes, which only reading a file from its start can make sense of.
+    ``checksum`` depends on the lines alone: not on the files' names, times or blocks.
     """
-    lines = spark.read.text(list(files), lineSep="\n").select(*origin(), "value", has_odd_quotes(F.col("value")))
-    lines = lines.toDF(*BLOCK, "row", "line", "odd").withColumn(CHUNK, F.col("file_block_start"))
-    lines = materialize(
-        totals_before(lines, ["file_path"], ["row"], {"odd_before": F.col("odd").cast("int")})
-        .selectExpr("*", "odd_before % 2 = 1 AS continues", "(odd_before % 2 = 1) <> odd AS unfinished")
-        .withColumn("record", F.when(F.col("unfinished"), F.col("line")).otherwise(without_return(F.col("line"))))
-        .drop("line")
-    )
-    closed = F.expr("""concat(if(continues, '"', ''), record, if(unfinished, '"', ''))""")
-    if not lines.where(~is_whole_record(closed)).isEmpty():
-        return None
-
-    # A record of several lines has an odd number of quotes in just its first and its last one.
-    stitched = (
-        lines.where("continues OR unfinished")
-        .groupBy("file_path", F.expr("odd_before DIV 2"))
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        # Both passes must cut the files at the same places, even if executors come or go in between.
+        if spark.conf.get(_MIN_TASKS, None) is None:
+            spark.conf.set(_MIN_TASKS, spark.sparkContext.defaultParallelism)
+        self._lines = spark.read.text(path, lineSep="\n").selectExpr(
+            "_metadata.file_path AS path", "_metadata.file_block_start AS block", "binary(value) AS line"
+        )
+        telling = """if(block = 0 OR contains(string(line), '"'), line, binary('')) AS line"""
+        surveyed = self._lines.selectExpr("path", "block", telling, "xxhash64(line) AS hash")
+        self._blocks = sorted(surveyed.mapInArrow(_survey, _SURVEY).collect())
+        self.headers = {block.path: block.header for block in self._blocks if block.header}
+        self.checksum = sum(block.checksum for block in self._blocks) % 2**64
+
+    def records(self, layouts: dict[str, int]) -> DataFrame:
+        """Every ``record`` below the headers that is not blank, with the ``layout`` given for its file.
+
+        ``BLOCK`` and ``row`` order the records, and ``unclosed`` marks those with a quote that never closes.
+        """
+        starts = {}
+        for number, (path, blocks) in enumerate(groupby(self._blocks, attrgetter("path"))):
+            starts |= _starts(list(blocks), number, layouts.get(path, -1))
+        pieces = self._lines.mapInArrow(partial(_pieces, starts), _PIECES)
+        pieces = pieces.withColumn("record", F.col("record").cast("string"))
+        if any(start.inside for start in starts.values()):
+            pieces = _rejoined(materialize(pieces))
+        return pieces.select(*BLOCK, "row", "layout", "record", "unclosed")
+
+
+def _starts(blocks: list[Row], file: int, layout: int) -> Iterator[tuple[tuple[str, int], _Start]]:
+    states = [False]
+    for block in blocks:
+        states.append(block.ends_inside[states[-1]])
+    # A quote that stays open is the file's last undoubled one, and after it no other can open.
+    spoilt = max(n for n, block in enumerate(blocks) if block.last_quote >= 0) if states[-1] else len(blocks)
+    for number, block in enumerate(blocks):
+        unclosed = block.last_quote if number == spoilt else -1
+        yield (block.path, block.block), _Start(file, layout, states[number] and number <= spoilt, unclosed)
+
+
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[pa.RecordBatch]]]:
+    def runs() -> Iterator[tuple[tuple[str, int], pa.RecordBatch]]:
+        for batch in batches:
+            ends = {end for name in ("path", "block") for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+            for start, end in pairwise([0, *sorted(ends)]):
+                yield (batch["path"][start].as_py(), batch["block"][start].as_py()), batch[start:end]
+
+    return ((block, map(itemgetter(1), parts)) for block, parts in groupby(runs(), itemgetter(0)))
+
+
+def _matches(lines: pa.Array, pattern: str | bytes) -> np.ndarray:
+    return pc.match_substring_regex(lines, pattern).to_numpy(zero_copy_only=False)
+
+
+def _states(from_outside: np.ndarray, from_inside: np.ndarray, start: bool) -> np.ndarray:
+    """Whether each line ends inside. A line either settles that whatever its start, keeps it, or turns it round."""
+    settled = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(1, len(from_inside) + 1), 0))
+    turns = np.append(0, np.cumsum(from_outside & ~from_inside))
+    return np.append(start, from_inside)[settled] ^ ((turns[1:] - turns[settled]) % 2 == 1)
+
+
+def _first_record(lines: Iterable[pa.Scalar]) -> str:
+    """The first that is not blank, or empty text."""
+    texts = (bytes(line.as_buffer()[:_MAX_HEADER_BYTES]).decode(errors="replace") for line in lines)
+    return next((part for text in texts for part in text.split("\r") if part.strip(WHITE_SPACE)), "")
+
+
+def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for (path, block), parts in _by_block(batches):
+        header, checksum, last_quote, seen, ends_inside = "", np.zeros(1, np.int64), -1, 0, [False, True]
+        for part in parts:
+            lines = part["line"]
+            if block == 0 and not header:
+                header = _first_record(lines)
+            outcomes = [_matches(lines, pattern) for pattern in _ENDS_INSIDE]
+            ends_inside = [bool(_states(*outcomes, start)[-1]) for start in ends_inside]
+            last_quote = int((seen + np.flatnonzero(~_matches(lines, _CANNOT_CLOSE))).max(initial=last_quote))
+            checksum += part["hash"].to_numpy().sum()
+            seen += len(part)
+        summary = {"path": path, "block": block, "header": header, "checksum": checksum[0], "last_quote": last_quote}
+        yield pa.RecordBatch.from_pylist([{**summary, "ends_inside": ends_inside}])
+
+
+def _pieces(starts: dict[tuple[str, int], _Start], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's records. Its first may be the rest of one, and its last the beginning of one."""
+    for (path, block), parts in _by_block(batches):
+        start, row = starts[path, block], 0
+        for records, unclosed, finished in _stitched((part["line"] for part in parts), start):
+            filled = ~_matches(records, _BLANK) | (not finished)
+            rows = np.arange(row, row := row + filled.sum())
+            continues = start.inside & (rows == 0)
+            shared = {"file": np.int32(start.file), "layout": np.int32(start.layout), "block": block}
+            own = {"row": rows, "record": records.filter(filled), "unclosed": unclosed[filled], "continues": continues}
+            columns = {name: np.full(len(rows), value) for name, value in shared.items()} | own
+            below_header = (rows > 0) | (block > 0)
+            yield pa.record_batch({**columns, "whole": finished & ~continues}).filter(below_header)
+
+
+def _stitched(parts: Iterable[pa.Array], start: _Start) -> Iterator[tuple[pa.Array, np.ndarray, bool]]:
+    """A block's records a batch at a time, which of them are unclosed, and whether they end within the block."""
+    inside, seen, begun, in_first_cell = start.inside, 0, pa.array([], pa.binary()), start.inside
+    for lines in parts:
+        sound = np.arange(seen, seen := seen + len(lines)) != start.unclosed
+        states = _states(*(_matches(lines, pattern) & sound for pattern in _ENDS_INSIDE), inside)
+        offsets = np.append(0, np.flatnonzero(~states) + 1 + len(begun)).astype(np.int32)
+        lines = pa.concat_arrays([begun, lines])
+        records = pc.binary_join(pa.ListArray.from_arrays(offsets, lines), pa.scalar(b"\n"))
+        inside, begun = states[-1], lines[offsets[-1] :]
+        if len(records):
+            yield *_cut_at_returns(records, ~sound[~states], in_first_cell), True
+            in_first_cell = False
+    if len(begun):
+        yield from _unfinished(b"\n".join(begun.to_pylist()), in_first_cell)
+
+
+def _cut_at_returns(records: pa.Array, unclosed: np.ndarray, in_first_cell: bool) -> tuple[pa.Array, np.ndarray]:
+    """Drop the carriage return of a Windows line ending, and end a record at any other one outside quotes."""
+    records = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
+    if not pc.any(pc.match_substring(records, "\r")).as_py():
+        return records, unclosed
+    cut = []
+    for number, (record, spoilt) in enumerate(zip(records.to_pylist(), unclosed)):
+        cut += _parts(record, in_first_cell and number == 0) if b"\r" in record else [(record, spoilt)]
+    return pa.array(map(itemgetter(0), cut), pa.binary()), np.fromiter(map(itemgetter(1), cut), bool)
+
+
+def _parts(text: bytes, inside: bool) -> list[tuple[bytes, bool]]:
+    """The stretches between carriage returns outside quotes, each with whether it is unclosed; the last is empty."""
+    found = _UP_TO_RETURN.findall(b'"' * inside + text)
+    (first, spoilt), *rest = ((sound or unclosed, bool(unclosed)) for sound, unclosed in found)
+    return [(first[inside:], spoilt), *rest]
+
+
+def _unfinished(text: bytes, inside: bool) -> Iterator[tuple[pa.Array, np.ndarray, bool]]:
+    """The end of a block that lies within a quoted cell."""
+    *whole, (begun, _) = _parts(text + b'"', inside)[:-1]
+    yield pa.array([record for record, _ in whole], pa.binary()), np.zeros(len(whole), bool), True
+    yield pa.array([begun[:-1]], pa.binary()), np.zeros(1, bool), False
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """Put the records together that lie across blocks. The window holds at most two rows per block."""
+    begun = F.count_if(~F.col("continues")).over(Window.partitionBy("file").orderBy("block", "row"))
+    joined = (
+        pieces.where("NOT whole")
+        .withColumn("number", begun)
+        .groupBy("file", "layout", "number")
         .agg(
-            F.min(F.struct("file_block_start", "row")).alias("start"),
-            F.expr(r"listagg(record, '\n') WITHIN GROUP (ORDER BY file_block_start, row) AS record"),
+            F.min(F.struct("block", "row")).alias("start"),
+            F.expr(r"listagg(record, '\n') WITHIN GROUP (ORDER BY block) AS record"),
+            F.bool_or("unclosed").alias("unclosed"),
         )
     )
-    single = lines.where("NOT (continues OR unfinished)").select(*BLOCK, "row", "record")
-    return single.union(stitched.select("file_path", "start.*", "record"))
+    return pieces.where("whole").unionByName(joined.select("*", "start.*"), allowMissingColumns=True)
