@@ -1,12 +1,17 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.support import bag, frame, write_data_dir
 from ticketlens import Store, read_tracker
-from ticketlens.model import LINE_NO, TABLES
-from ticketlens.scratch import shared_folder
+from ticketlens.analytics.reports import stale_bugs
+from ticketlens.maintenance.retention import archive_old_features, purge_stale_bugs
+from ticketlens.model import BUG, FEATURE, LINE_NO, TABLES
+from ticketlens.scratch import shared_folder, sized, temporary_results
+from ticketlens.session import run_together
 from ticketlens.sources.working_copy import WorkingCopy
 
 
@@ -70,10 +75,38 @@ def test_the_catalog_follows_the_store(spark, tmp_path):
         Store(spark, f"{tmp_path}/other", "followed").create()
 
 
+def test_tickets_are_read_and_rewritten_by_kind_and_year(spark, tmp_path):
+    store, today = Store(spark, f"{tmp_path}/a store", "parted"), date(2026, 1, 1)
+    kinds_and_days = [(kind, day) for kind in (BUG, FEATURE, "") for day in (date(2016, 5, 1), date(2025, 5, 1), None)]
+    rows = [{"ticket_id": n, "kind": kind, "published_on": day} for n, (kind, day) in enumerate(kinds_and_days)]
+    store.create()
+    store.append({"tickets": frame(spark, rows, "tickets")}, "first")
+    plan = stale_bugs(store.tracker(), today)._jdf.queryExecution().executedPlan().toString()
+    assert f"= {BUG})]" in plan.partition("PartitionFilters: [")[2].partition("PushedFilters")[0]
+
+    archive_old_features(store, today)
+    folder = tmp_path / "a store" / "tickets"
+    assert {file.parts[-3:-1] for file in folder.glob("v*2/**/*.parquet")} == {(f"of_kind={FEATURE}", "of_year=2016")}
+    purge_stale_bugs(store, today)
+    expected = bag((n, "Archivado" if n == 3 else None, kind) for n, (kind, _) in enumerate(kinds_and_days) if n)
+    for tickets in (store.read("tickets"), store.read("tickets", only="first"), spark.table("parted.tickets")):
+        assert bag(tickets.select("ticket_id", "status", "kind")) == expected
+    assert store.read("tickets", without="first").isEmpty()
+    unused = [path.partition("/tickets/")[2] for path in store.superseded("tickets")]
+    assert unused == [f"v00000001/first/of_kind={kind}/of_year=2016" for kind in (FEATURE, BUG)]
+
+
+def test_intermediate_results_go_with_their_block_unless_they_are_kept(spark):
+    with temporary_results() as keep:
+        gone, kept = run_together(spark, [lambda: sized(spark.range(3)), lambda: keep(sized(spark.range(3)))])
+        files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (gone, kept)]
+    assert [file.exists() for file in files] == [False, True]
+
+
 def test_a_root_with_glob_characters_works_except_in_the_catalog(spark, tmp_path):
     store = Store(spark, f"{tmp_path}/a [store]")
-    store.append(topics(spark, 1))
-    assert ids_in(store.read("topics")) == [1]
+    store.append(topics(spark, 1) | {"tickets": frame(spark, [(7, 1)], "tickets")})
+    assert ids_in(store.read("topics")) == ids_in(store.read("tickets")) == [1]
     with pytest.raises(ValueError, match="glob pattern"):
         Store(spark, store.root, "bracketed")
 

@@ -9,11 +9,11 @@ from ticketlens.allocation.pools import distinct_links
 from ticketlens.functions.text import strip
 from ticketlens.ingest.loading import skill_tokens
 from ticketlens.ingest.validation import REFUSED_ROWS, refusals, storable_records, validate
-from ticketlens.model import PROVENANCE, TICKET_FEEDS, Feed, FeedRows, Tracker
+from ticketlens.model import LOAD_LABEL, PROVENANCE, TICKET_FEEDS, Feed, FeedRows, Tracker
 from ticketlens.operators.changes import ACTION, upsert
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.rows import latest_per_key, union_all
-from ticketlens.scratch import materialize
+from ticketlens.scratch import materialize, sized
 from ticketlens.sources.store import Store
 
 
@@ -23,7 +23,7 @@ def upsert_records(store: Store, feed: Feed, rows: DataFrame, label: str) -> Dat
     Invalid rows change nothing and are recorded in ``refused_rows``, once under the label.
     """
     judged = validate(rows, feed)
-    latest = latest_per_key(storable_records(judged), [feed.key], ["line_no"])
+    latest = latest_per_key(_records(judged, label), [feed.key], ["line_no"])
     store.append({REFUSED_ROWS: refusals(judged, feed)}, label)
     store.replace({feed.table: upsert(store.read(feed.table, PROVENANCE), latest, feed.key, _resolve_record)})
     return store.read(feed.table, [ACTION])
@@ -32,21 +32,28 @@ def upsert_records(store: Store, feed: Feed, rows: DataFrame, label: str) -> Dat
 def upsert_tickets(store: Store, feeds: FeedRows, label: str) -> DataFrame:
     """Merge the ticket feeds into the tickets. Returns the table with each row's ``action``.
 
-    A correction overwrites the columns that its feed has. A ticket never changes its kind, so rows of
-    the other feed are refused as ``wrong_kind``; a new id that both feeds deliver becomes a bug.
+    A correction overwrites the columns that its feed has, and the optional ones that it fills in. A ticket
+    never changes its kind, so rows of the other feed are refused as ``wrong_kind``; a new id that both feeds
+    deliver becomes a bug. Only the parts of the table that hold an updated ticket are rewritten.
     """
     judged = {feed: validate(rows, feed) for feed, rows in feeds.items()}
-    records = union_all(storable_records(rows) for rows in judged.values())
+    records = union_all(_records(rows, label) for rows in judged.values())
     latest = records.groupBy("ticket_id").agg(
         *(
             F.max_by(F.struct(*records.columns), F.when(F.col("kind") == feed.kind, F.col("line_no"))).alias(feed.name)
             for feed in TICKET_FEEDS
         )
     )
-    store.replace({"tickets": upsert(store.read("tickets", PROVENANCE), latest, "ticket_id", _resolve_ticket)})
+    latest = sized(latest)
+    resent = store.read("tickets", PROVENANCE).join(latest, "ticket_id", "left_semi")
+    outcomes = sized(upsert(resent, latest, "ticket_id", _resolve_ticket))
+    changes = outcomes.where(F.col(ACTION.name) != "unchanged")
 
-    merged = store.read("tickets", [ACTION])
-    kinds = merged.selectExpr("ticket_id AS id", "kind AS stored_kind")
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.join(changes, "ticket_id", "left_anti").unionByName(changes.drop(ACTION.name))
+
+    store.replace(store.patch("tickets", store.read("tickets").join(changes, "ticket_id", "left_semi"), merge))
+    kinds = outcomes.selectExpr("ticket_id AS id", "kind AS stored_kind")
 
     def refused(feed: Feed, rows: DataFrame) -> DataFrame:
         other_kind = kinds.where(F.col("stored_kind") != feed.kind)
@@ -55,7 +62,8 @@ def upsert_tickets(store: Store, feeds: FeedRows, label: str) -> DataFrame:
         return refusals(compared.withColumn("reasons", reasons), feed)
 
     store.append({REFUSED_ROWS: union_all(refused(feed, rows) for feed, rows in judged.items())}, label)
-    return merged
+    actions = changes.select("ticket_id", ACTION.name)
+    return store.read("tickets").join(actions, "ticket_id", "left").fillna("unchanged", ACTION.name)
 
 
 def skill_changes(tracker: Tracker, engineer_rows: DataFrame) -> DataFrame:
@@ -82,6 +90,10 @@ def sync_engineer_skills(store: Store, engineer_rows: DataFrame) -> DataFrame:
     return changes
 
 
+def _records(judged: DataFrame, label: str) -> DataFrame:
+    return storable_records(judged).withColumn(LOAD_LABEL.name, F.lit(label))
+
+
 def _resolve_record(column: str, old: Column, new: Column) -> Column:
     """The delivered value, except that a stored row keeps its place in the order of loading."""
     is_provenance = column in (field.name for field in PROVENANCE)
@@ -93,6 +105,9 @@ def _resolve_ticket(column: str, old: Column, new: Column) -> Column:
     inserted = F.coalesce(*(new[feed.name] for feed in TICKET_FEEDS))
     value = F.when(old.isNull(), inserted[column])
     for feed in TICKET_FEEDS:
+        sent, of_its_kind = new[feed.name], old["kind"] == new[feed.name]["kind"]
         if column in feed.cells:
-            value = value.when(old["kind"] == new[feed.name]["kind"], new[feed.name][column])
+            value = value.when(of_its_kind, sent[column])
+        elif column in feed.optional_headers:
+            value = value.when(of_its_kind & sent[column].isNotNull(), sent[column])
     return value.otherwise(old[column])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import strip
-from ticketlens.model import LINK_TABLES, PARENT_TABLE, PROVENANCE, STATUSES, TABLES
+from ticketlens.model import LINK_TABLES, PARENT_TABLE, STATUSES, TABLES
 from ticketlens.operators.changes import update_where
 from ticketlens.operators.constraints import check, check_foreign_key, is_sound
 from ticketlens.operators.rows import union_all
@@ -46,7 +46,9 @@ def repair_statuses(store: Store) -> None:
     """Respell the statuses that differ from a listed one only in case or padding, which reports overlook."""
     listed = F.map_from_arrays(F.lit([status.lower() for status in STATUSES]), F.lit(list(STATUSES)))
     meant = F.try_element_at(listed, F.lower(strip("status")))
-    store.replace({"tickets": update_where(store.read("tickets", PROVENANCE), meant.isNotNull(), {"status": meant})})
+    misspelt = meant != F.col("status")
+    respelt = partial(update_where, condition=misspelt, values={"status": meant})
+    store.replace(store.patch("tickets", store.read("tickets").where(misspelt), respelt))
 
 
 def _judge_and_log(store: Store, table: str) -> DataFrame:

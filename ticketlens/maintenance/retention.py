@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.tickets import is_old_feature, is_stale_bug
-from ticketlens.model import ARCHIVE_FEATURES_AFTER_YEARS, ARCHIVED, BUGS_STALE_AFTER_YEARS, PROVENANCE, TABLES
+from ticketlens.model import ARCHIVE_FEATURES_AFTER_YEARS, ARCHIVED, BUGS_STALE_AFTER_YEARS, TABLES
 from ticketlens.operators.changes import update_where
 from ticketlens.operators.joins import lookup
 from ticketlens.session import run_together
@@ -24,12 +24,13 @@ def archive_old_features(
 ) -> DataFrame:
     """Mark every feature published more than some years ago as archived. Returns them as they were before.
 
-    The table is rewritten only if one of them is not archived yet.
+    Only the years that hold one which is not archived yet are rewritten.
     """
-    tickets, is_old = store.read("tickets", PROVENANCE), is_old_feature(today, years)
-    if not tickets.where(is_old & ~F.col("status").eqNullSafe(ARCHIVED)).isEmpty():
-        store.replace({"tickets": update_where(tickets, is_old, {"status": ARCHIVED})})
-    return tickets.where(is_old).select(*TABLES["tickets"].names)
+    tickets, is_old = store.read("tickets"), is_old_feature(today, years)
+    due = tickets.where(is_old & ~F.col("status").eqNullSafe(ARCHIVED))
+    if not due.isEmpty():
+        store.replace(store.patch("tickets", due, lambda rows: update_where(rows, is_old, {"status": ARCHIVED})))
+    return tickets.where(is_old)
 
 
 def purge_stale_bugs(store: Store, today: date | None = None, years: int = BUGS_STALE_AFTER_YEARS) -> None:
@@ -38,17 +39,17 @@ def purge_stale_bugs(store: Store, today: date | None = None, years: int = BUGS_
     Rows reach the archive before they leave a live table, and the tickets leave last, so a run that
     stopped in between finds the same stale bugs again and finishes their move.
     """
-    tickets, is_stale = store.read("tickets", PROVENANCE), is_stale_bug(today, years)
-    stale = tickets.where(is_stale).select(*TABLES["tickets"].names)
+    tickets, is_stale = store.read("tickets"), is_stale_bug(today, years)
+    stale = tickets.where(is_stale)
     if stale.isEmpty():
         return
     moving, staying = (
         {table: lookup(store.read(table), stale, "ticket_id", how) for table in _TICKET_LINKS}
         for how in ("left_semi", "left_anti")
     )
-    moving["tickets"], staying["tickets"] = stale, tickets.where(~is_stale)
+    moving["tickets"] = stale
     run_together(store.spark, (partial(_copy_to_archive, store, table, rows) for table, rows in moving.items()))
-    store.replace(staying)
+    store.replace(staying | store.patch("tickets", stale, lambda rows: rows.where(~is_stale)))
 
 
 def read_archive(store: Store, table: str, only: str = "*") -> DataFrame:

@@ -71,11 +71,18 @@ LINK_TABLES = ("ticket_authors", "ticket_engineers", "engineer_topics")
 # The table whose primary key each column of a link table points at.
 PARENT_TABLE = {"user_id": "users", "engineer_id": "engineers", "topic_id": "topics", "ticket_id": "tickets"}
 
+# The columns that may not be null. The first is the table's primary key.
+REQUIRED = {
+    **{table: TABLES[table].names for table in ("users", "engineers", "topics")},
+    "tickets": ["ticket_id", "topic_id", "kind"],
+}
+
 LINE_NO = StructField("line_no", LongType())
 SENT_AT = StructField("sent_at", TimestampType())
 
-# When and from which line a stored row was loaded. The files keep these beside the declared columns.
-PROVENANCE = (StructField("loaded_at", TimestampType()), LINE_NO)
+# Under which label, when and from which line a stored row was loaded. The files keep these beside the declared columns.
+LOAD_LABEL = StructField("load_label", StringType())
+PROVENANCE = (LOAD_LABEL, StructField("loaded_at", TimestampType()), LINE_NO)
 
 
 @dataclass(frozen=True, eq=False)
@@ -84,6 +91,7 @@ class Feed:
 
     ``headers`` maps each cell to its heading in a CSV file, the record's id first. ``kind`` is set
     for the feeds that deliver tickets. ``optional_headers`` names stored cells that a sender may add.
+    With ``lenient_dates``, a date may have a month's name, a two-digit year or a time of day.
     """
 
     name: str
@@ -91,6 +99,7 @@ class Feed:
     headers: Mapping[str, str]
     kind: str | None = None
     optional_headers: Mapping[str, str] = field(default_factory=dict)
+    lenient_dates: bool = False
 
     @property
     def cells(self) -> list[str]:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -29,8 +31,23 @@ class FileSystem:
 
     def names(self, folder: str, pattern: str) -> list[str]:
         """The last component of every path under a folder that matches a glob pattern, sorted."""
-        matches = self._fs.globStatus(self._path(f"{literal(folder)}/{pattern}"))
-        return sorted(status.getPath().getName() for status in matches or [])
+        return [path.rpartition("/")[2] for path in self.matches(folder, pattern)]
+
+    def matches(self, folder: str, pattern: str) -> list[str]:
+        """The paths under a folder that match a glob pattern, relative to it and sorted."""
+        found, depth = self._fs.globStatus(self._path(f"{literal(folder)}/{pattern}")), pattern.count("/") + 1
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found or [])
+
+    def read_lines(self, path: str) -> list[str]:
+        """The lines of a small text file; none if it is absent."""
+        if not self._fs.exists(self._path(path)):
+            return []
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes()).decode().splitlines()
+
+    def write_lines(self, path: str, lines: Iterable[str]) -> None:
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(bytearray("\n".join(lines).encode()))
 
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))

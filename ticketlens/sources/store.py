@@ -3,26 +3,47 @@
 The layout is ``<root>/<table>/<version>/<label>/*.parquet``. Replacing a table publishes a new
 version. Appending adds one labelled folder to the current version, and a label is written only
 once, which is what makes a repeated load or a replayed micro-batch harmless.
+
+Within each label, tickets lie in *parts* by kind and year. A version that rewrites only some parts
+lists the folders of the others in its file ``_carried``.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from fnmatch import fnmatchcase
 from functools import partial
+from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from ticketlens.model import PROVENANCE, TABLES, Tracker
+from ticketlens.model import KINDS, LOAD_LABEL, PROVENANCE, TABLES, Tracker
 from ticketlens.operators.rows import conform
 from ticketlens.session import run_together
 from ticketlens.sources.files import FileSystem, VersionedFolder, literal
 
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
+_CARRIED = "_carried"
+# The label of rewritten rows. Those of the model's tables remember in a column which label they came with.
+_REWRITTEN = "base"
+# The folders that a ticket lies in. Odd kinds and years share one, so the number of parts is bounded.
+_PART_OF_TICKET = {
+    "of_kind": f"if(kind IN {KINDS}, kind, 'other')",
+    "of_year": "if(year(published_on) BETWEEN 2000 AND 2099, string(year(published_on)), 'other')",
+}
+
+
+class Patch(NamedTuple):
+    """The ``rows`` that take the place of some ``parts`` of the tickets."""
+
+    parts: Collection[str]
+    rows: DataFrame
 
 
 class Store:
@@ -60,17 +81,27 @@ class Store:
         return self._folder(table).current().rpartition("/")[2]
 
     def labels(self, table: str, pattern: str = "*") -> list[str]:
-        """The labels that make up the current version."""
-        return self._files.names(self._folder(table).current(), pattern)
+        """The labels that were written into the current version."""
+        return [name for name in self._files.names(self._folder(table).current(), pattern) if _NAME.fullmatch(name)]
+
+    def history(self, table: str, pattern: str) -> list[str]:
+        """The labels that match a glob pattern among all that were ever appended."""
+        return self._files.names(self._folder(table).path, f"v*/{pattern}")
 
     def state(self, *tables: str) -> str:
         """A name for the tables' present content, fit for a label, that changes with every write to them."""
-        content = [(self.version(table), self.labels(table)) for table in tables]
-        return hashlib.sha256(repr(content).encode()).hexdigest()[:32]
+        return label_for([(self.version(table), self.labels(table)) for table in tables])
+
+    def mark(self, step: str) -> None:
+        """Record that a step which has no rows of its own to show for it is done."""
+        self._files.make_folder(f"{self.root}/_done/{_checked(step)}")
+
+    def is_marked(self, step: str) -> bool:
+        return bool(self._files.names(f"{self.root}/_done", step))
 
     def has(self, label: str, *tables: str) -> bool:
         """Whether the label was ever appended to each of the tables."""
-        return all(self._files.names(self._folder(table).path, f"v*/{label}") for table in tables)
+        return all(self.history(table, label) for table in tables)
 
     def read(
         self, table: str, extra: Sequence[StructField] = (), *, only: str = "*", without: str | None = None
@@ -79,16 +110,17 @@ class Store:
 
         A table of the model has its declared columns followed by ``extra``, such as the ``line_no``
         that a row was loaded from. A side table has the columns ``extra``, or else those of its
-        files. ``only`` keeps the labels that match a glob pattern, and ``without`` leaves one out.
+        files. ``only`` keeps the labels that match a pattern with ``*``, and ``without`` leaves one out.
         """
-        schema = StructType([*TABLES.get(table, []), *extra])
-        current = self._folder(table).current()
-        paths = [literal(f"{current}/{label}") for label in self._files.names(current, only) if label != without]
-        if paths:
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
-        if not schema:
-            raise LookupError(f"there is no table {table} under {self.root}")
-        return conform(self.spark.range(1).select(), schema).limit(0)
+        folders = self._data_folders(table)
+        if table in TABLES and self._was_rewritten(table, {only, without} - {"*", None}):
+            label = F.coalesce(LOAD_LABEL.name, F.lit(_REWRITTEN))
+            chosen = label.rlike(f"^{only.replace('*', '.*')}$") & ~label.eqNullSafe(without)
+            rows = self._scan(table, folders, list(dict.fromkeys([*extra, LOAD_LABEL])))
+            return rows.where(chosen).select(*(field.name for field in (*TABLES[table], *extra)))
+        labels = {folder: folder.split("/")[1] for folder in folders}
+        wanted = [folder for folder, label in labels.items() if fnmatchcase(label, only) and label != without]
+        return self._scan(table, wanted, extra)
 
     def append(self, tables: Mapping[str, DataFrame], label: str | None = None) -> None:
         """Add rows to each table that does not have the label yet. A table gets all of its rows or none.
@@ -100,51 +132,118 @@ class Store:
         def add(table: str) -> None:
             folder = self._folder(table)
             draft = folder.draft()
-            self._write(table, tables[table], draft)
+            rows = tables[table].withColumn(LOAD_LABEL.name, F.lit(label)) if table in TABLES else tables[table]
+            self._write(table, rows, draft)
             self._files.move(draft, f"{folder.current()}/{label}")
             self._register(table)
 
         run_together(self.spark, (partial(add, table) for table in tables if not self.has(label, table)))
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, tables: Mapping[str, DataFrame | Patch], label: str = _REWRITTEN) -> None:
         """Give each table new content. Once all of it is written, the tables switch over in the order given."""
         drafts = {table: self._folder(table).draft() for table in tables}
-        run_together(
-            self.spark, (partial(self._write, table, rows, f"{drafts[table]}/base") for table, rows in tables.items())
-        )
+
+        def write(table: str, content: DataFrame | Patch) -> None:
+            is_patch = isinstance(content, Patch)
+            self._write(table, content.rows if is_patch else content, f"{drafts[table]}/{_checked(label)}")
+            if is_patch:
+                carried = (folder for folder, part in self._part_folders(table).items() if part not in content.parts)
+                self._files.write_lines(f"{drafts[table]}/{_CARRIED}", carried)
+
+        run_together(self.spark, (partial(write, *item) for item in tables.items()))
         for table, draft in drafts.items():
             self._folder(table).publish(draft)
             self._register(table)
 
+    def patch(
+        self, table: str, affected: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> dict[str, DataFrame | Patch]:
+        """What ``replace`` needs to apply a change that alters or removes only the ``affected`` rows, or adds some.
+
+        ``change`` is given rows with their provenance: of tickets, just those of the affected parts.
+        """
+        if table != "tickets" or not self.exists(table):
+            return {table: change(self.read(table, PROVENANCE))}
+        folders = (F.concat(F.lit(f"{name}="), F.expr(value)) for name, value in _PART_OF_TICKET.items())
+        parts = {part for (part,) in affected.select(F.concat_ws("/", *folders)).distinct().collect()}
+        touched = [folder for folder, part in self._part_folders(table).items() if part in parts]
+        return {table: Patch(parts, change(self._scan(table, touched, PROVENANCE)))}
+
     def compact(self, table: str) -> None:
         """Rewrite the many small appends to a table of the model as a few large files, between two loads."""
         self.replace({table: self.read(table, PROVENANCE)})
 
     def superseded(self, table: str) -> list[str]:
-        """The paths of earlier versions, for a retention policy to remove once nobody reads them."""
-        folder = self._folder(table)
-        return [f"{folder.path}/{version}" for version in folder.versions()[:-1]]
+        """The folders that are no longer current, for a retention policy to remove once nobody reads them."""
+        folder, used = self._folder(table), set(self._data_folders(table))
+        unused = []
+        for version in folder.versions()[:-1]:
+            parts = {f"{version}/{part}" for part in self._files.matches(f"{folder.path}/{version}", "*/*=*/*=*")}
+            unused += sorted(parts - used) if parts & used else [version]
+        return [f"{folder.path}/{name}" for name in unused]
 
     def _folder(self, table: str) -> VersionedFolder:
         return VersionedFolder(self._files, f"{self.root}/{_checked(table)}")
 
+    def _data_folders(self, table: str) -> list[str]:
+        """The folders of the current version, as ``<version>/<label>`` or, if carried, ``<version>/<label>/<part>``."""
+        current = self._folder(table).current()
+        own = (f"{current.rpartition('/')[2]}/{name}" for name in self._files.names(current, "[A-Za-z0-9]*"))
+        return [*own, *(self._files.read_lines(f"{current}/{_CARRIED}") if table == "tickets" else [])]
+
+    def _part_folders(self, table: str) -> dict[str, str]:
+        """The part that each of the current version's innermost folders holds."""
+        folder = self._folder(table)
+        own = self._files.matches(folder.path, f"{self.version(table)}/*/*=*/*=*")
+        return {name: name.split("/", 2)[2] for name in own + self._files.read_lines(f"{folder.current()}/{_CARRIED}")}
+
+    def _was_rewritten(self, table: str, patterns: Collection[str]) -> bool:
+        """Whether some of these labels were appended before the table was last replaced."""
+        return any(self.history(table, pattern) != self.labels(table, pattern) for pattern in patterns)
+
+    def _scan(self, table: str, folders: Sequence[str], extra: Sequence[StructField]) -> DataFrame:
+        schema, root = StructType([*TABLES.get(table, []), *extra]), self._folder(table).path
+        paths = [literal(f"{root}/{folder}") for folder in folders]
+        if not paths:
+            if not schema:
+                raise LookupError(f"there is no table {table} under {self.root}")
+            return conform(self.spark.range(1).select(), schema).limit(0)
+        if table != "tickets":
+            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        with_parts = StructType([*schema, *(StructField(name, StringType()) for name in _PART_OF_TICKET)])
+        reader = self.spark.read.schema(with_parts).options(basePath=root, ignoreInvalidPartitionPaths=True)
+        # This holds for every row. Stating it lets Spark turn a condition on the kind into a choice of folders.
+        return reader.parquet(*paths).where(f"of_kind = {_PART_OF_TICKET['of_kind']}").drop(*_PART_OF_TICKET)
+
     @staticmethod
     def _write(table: str, rows: DataFrame, path: str) -> None:
-        (conform(rows, TABLES[table]) if table in TABLES else rows).write.parquet(path)
+        rows = conform(rows, TABLES[table]) if table in TABLES else rows
+        if table == "tickets":
+            rows = rows.withColumns({name: F.expr(value) for name, value in _PART_OF_TICKET.items()})
+            # In files that are ordered by id, a search for some ids skips most pages.
+            rows.sortWithinPartitions(*_PART_OF_TICKET, "ticket_id").write.partitionBy(*_PART_OF_TICKET).parquet(path)
+        else:
+            rows.write.parquet(path)
 
     def _register(self, table: str) -> None:
-        """Point the catalog's entry for a table of the model at its current version."""
+        """Point the catalog's entry for a table of the model at the folders of its current version."""
         if not self.namespace or table not in TABLES:
             return
         name, path = f"`{self.namespace}`.{table}", self._folder(table).current()
-        if self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
-        else:
+        if not self.spark.catalog.tableExists(name):
             self._files.make_folder(path)
             self.spark.sql(
                 f"CREATE TABLE {name} ({TABLES[table].toDDL()}) USING parquet "
                 f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(path)}"
             )
+        if carried := self._files.read_lines(f"{path}/{_CARRIED}"):
+            path = f"{self._folder(table).path}/{{{','.join([self.version(table), *carried])}}}"
+        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
+
+
+def label_for(content: object) -> str:
+    """A short name for some strings, or nested sequences of them."""
+    return hashlib.sha256(repr(content).encode()).hexdigest()[:32]
 
 
 def _checked(name: str) -> str:
