@@ -1,5 +1,6 @@
 """Building a tracker from CSV files. The people, ids and damaged records are made up for the tests."""
 
+import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -7,15 +8,16 @@ from pathlib import Path
 import pytest
 
 from tests.laws import assert_lawful_teams, members_by_key
-from tests.support import bag, frame, rows_of, run_duckdb
+from tests.support import bag, frame, rows_of, run_duckdb, write_data_dir
 from ticketlens import Store
 from ticketlens.analytics import reports
 from ticketlens.cli import main
 from ticketlens.ingest import loading
 from ticketlens.ingest.delivery import Delivery, build_tracker
 from ticketlens.maintenance.publishing import run_report_suite
+from ticketlens.maintenance.updates import update_table
 from ticketlens.model import BUG, BUG_FEED, FEATURE_FEED, TABLES, USER_FEED
-from ticketlens.plans import loads
+from ticketlens.plans import load_steps, loads
 from ticketlens.plans.shared_sql import JUDGED_FEEDS
 
 SKILLS = ["1;2", "2", "0;1", "1", "2", "1;2", "0;1", "1", "0", "2"]
@@ -93,13 +95,68 @@ def test_the_reports_of_a_small_office(built, tmp_path):
 
 
 def test_a_build_that_keeps_stopping_ends_like_an_uninterrupted_one(built, small_office, store, stopping_at):
-    for table, writes_allowed in (("refused_rows", 2), ("tickets", 0), ("skipped_tickets", 0)):
-        with stopping_at(table, writes_allowed):
+    for table in ("refused_rows", "tickets", "skipped_tickets"):
+        with stopping_at(table):
             build_tracker(store, small_office)
     build_tracker(store, small_office)
     assert contents(store, "skipped_tickets") == contents(built, "skipped_tickets")
 
 
+def test_a_build_finishes_once_a_bad_header_is_mended(built, small_office, store, tmp_path):
+    users = Path(shutil.copytree(small_office, tmp_path / "feeds")) / "user_feed.csv"
+    sound = users.read_bytes()
+    users.write_bytes(sound.replace(b"RUT", b"id"))
+    with pytest.raises(ValueError, match="lacks the column RUT"):
+        build_tracker(store, str(users.parent))
+    users.write_bytes(sound)
+    build_tracker(store, str(users.parent))
+    assert contents(store, "skipped_tickets", "refused_rows") == contents(built, "skipped_tickets", "refused_rows")
+
+
+@pytest.mark.parametrize("meanwhile", ["nothing", "compact", "update"])
+def test_a_build_finishes_from_a_copy_of_the_feeds_after_a_rewrite(built, small_office, store, tmp_path, meanwhile):
+    Delivery(store, small_office).load()
+    if meanwhile == "compact":
+        store.compact("tickets")
+    elif meanwhile == "update":
+        update_table(store, "tickets", {"status": "status"}, f"kind <> '{BUG}'")
+    for copy in ("one", "other"):
+        build_tracker(store, shutil.copytree(small_office, f"{tmp_path}/{copy}", copy_function=shutil.copyfile))
+    assert contents(store, "skipped_tickets", "refused_rows") == contents(built, "skipped_tickets", "refused_rows")
+
+
+def test_a_strict_build_stops_at_a_bad_engineer_and_finishes_once_mended(built, small_office, store, tmp_path):
+    engineers = Path(shutil.copytree(small_office, tmp_path / "feeds")) / "engineer_feed.csv"
+    engineers.write_bytes(engineers.read_bytes().replace(b"83.000.000-1", b""))
+    with pytest.raises(SystemExit, match="line 4 of engineer_feed"):
+        main(["build", store.root, str(engineers.parent), "--stop-on-error"])
+    assert [rows.total() for rows in contents(store).values()] == [10, 3, 0, 0, 0, 0, 0]
+    assert build_tracker(store, small_office, stop_on_error=True) is None
+    assert contents(store, "skipped_tickets") == contents(built, "skipped_tickets")
+
+
+def test_a_later_delivery_leaves_stored_tickets_and_linked_new_ones_alone(spark, tmp_path):
+    data_dir = write_data_dir(
+        tmp_path,
+        users=[("z", "Zoe", "z@example.test")],
+        engineers=[(name, name, "e@example.test") for name in "ab"],
+        topics=[(0, "Red")],
+        engineer_topics=[(0, "a"), (0, "b")],
+        tickets=[(number, 0, None, BUG) for number in range(100, 130)],
+        ticket_authors=[("z", number) for number in (1, *range(100, 123))],
+        ticket_engineers=[("a", number) for number in (2, *range(100, 117))],
+        user_feed=[(1, None, "n", "Nuria", "n@example.test")],
+        engineer_feed=[(1, None, "c", "Ce", "0", "c@example.test")],
+        bug_feed=[(line, None, str(n), "0", None, "t", "1-1-2026") for line, n in enumerate((100, 1, 2, 4, 3))],
+    )
+    assert sorted((row[0], *row[3:]) for row in rows_of(loads.build_tracker_second_delivery(spark, data_dir))) == [
+        (1, None, "a", "b", "c"),
+        (2, "z", None, None, None),
+        (3, "n", None, None, None),
+        (4, "n", "a", "b", "c"),
+    ]
+
+
 def test_a_second_delivery_adds_to_the_first_within_the_limits(store, tmp_path):
     def bugs(numbers: range) -> list[str]:
         return [f"{number},0,Abierto,Fallo,1-1-2020," for number in numbers]
@@ -110,7 +167,7 @@ def test_a_second_delivery_adds_to_the_first_within_the_limits(store, tmp_path):
         tmp_path / "first", user_feed=users[:2], engineer_feed=engineers, topic_feed=["0,Red"], bug_feed=bugs(range(15))
     )
     second = write_feeds(
-        tmp_path / "second", user_feed=users[2:], engineer_feed=engineers, bug_feed=bugs(range(14, 30))
+        tmp_path / "second", user_feed=users[2:], engineer_feed=engineers * 2, bug_feed=bugs(range(14, 30))
     )
     for folder in (first, second):
         build_tracker(store, folder)
@@ -145,6 +202,8 @@ def test_awkward_feeds_give_lawful_teams_and_first_fit_authors(spark, awkward_di
     assert staffed
     assert (drill.user_rows, drill.ticket_rows, drill.skill_links) == (len(users), len(tickets), len(skills))
     assert drill[-4:] == (len(tickets), 3 * staffed, 0, 0)
+    sizes = dict(rows_of(loads.built_tracker_inventory(spark, awkward_dir).select("table_name", "row_count")))
+    assert sorted(sizes.values()) == sorted(drill[:7])
 
 
 def test_refusals_keep_their_cells_and_repeats_vanish(spark, store):
@@ -166,7 +225,7 @@ def test_a_sender_may_date_its_features(store, tmp_path):
     records = [f"{n},0,,Un título de largo suficiente,Web,,{day}" for n, day in enumerate(["3-4-2020", "", "ayer"])]
     header = HEADERS["feature_feed"] + ",fechaPublicacion"
     (tmp_path / "feature_feed.csv").write_text("\n".join([header, *records]), encoding="utf-8")
-    Delivery(store, str(tmp_path), name="dated").load([FEATURE_FEED])
+    Delivery(store, str(tmp_path)).load([FEATURE_FEED])
     assert dict(rows_of(store.read("tickets").select("ticket_id", "published_on"))) == {0: date(2020, 4, 3), 1: None}
     assert rows_of(store.read("refused_rows").select("reasons", "cells.published_on")) == [("bad_date", "ayer")]
 
@@ -186,6 +245,13 @@ def test_each_skill_token_is_judged_alone(spark, store):
     ]
 
 
+def test_a_row_without_a_list_of_skills_breaks_no_foreign_key(spark, tmp_path):
+    rows = [{"line_no": line, "skills": skills} for line, skills in enumerate([None, "1;2;x"])]
+    data_dir = write_data_dir(tmp_path, topics=[(1, "Red")], engineer_feed=rows)
+    unusable = load_steps.unusable_skill_tokens(spark, data_dir)
+    assert sorted(rows_of(unusable)) == [(1, "2", 2, "unknown_topic"), (1, "x", None, "bad_skill")]
+
+
 @pytest.mark.parametrize(("third_id", "stop", "kept"), [("c", None, "abcd"), ("", 3, "ab"), (" a", 3, "ab")])
 def test_a_strict_load_keeps_what_came_before_the_first_bad_row(spark, store, third_id, stop, kept):
     rows = [(line, None, user, "NA", "u@example.test") for line, user in enumerate(["a", "a", "b", third_id, "d"])]

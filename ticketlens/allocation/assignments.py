@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.allocation.authors import first_fit, quota_stretches, quota_used
-from ticketlens.allocation.pools import topic_pools, with_load
+from ticketlens.allocation.pools import engineer_loads, topic_pools, with_spare
 from ticketlens.allocation.rebalancing import rebalance
 from ticketlens.allocation.sharing import plan_offers
 from ticketlens.allocation.teams import form_teams
-from ticketlens.model import ENGINEER_LIMIT
+from ticketlens.model import ENGINEER_LIMIT, TABLES
 from ticketlens.operators.joins import lookup
 from ticketlens.scratch import sized
 from ticketlens.sources.store import Store
 
 SKIPPED_TICKETS = "skipped_tickets"
+_SKIPPED_FIELDS = TABLES["tickets"].fields[:2]
 
 log = logging.getLogger(__name__)
 
@@ -26,16 +27,26 @@ log = logging.getLogger(__name__)
 def add_teams(store: Store, tickets: DataFrame, order: Sequence[str], label: str, seed: int = 0) -> None:
     """Staff tickets that have no engineer from the room that the stored assignments leave.
 
-    The pairs are appended to ``ticket_engineers``, and the tickets that got no team are appended to
-    ``skipped_tickets`` with their topic, each once under the label.
+    The pairs are appended to ``ticket_engineers``, once under the label. ``skipped_tickets`` then lists
+    those of the tickets that got no team, each once with its topic, and none of the others.
     """
+    skipped = append_teams(store, tickets, order, label, engineer_loads(store.read("ticket_engineers")), seed)
+    listed = store.read(SKIPPED_TICKETS, _SKIPPED_FIELDS)
+    if store.exists(SKIPPED_TICKETS) and not listed.join(tickets, "ticket_id", "left_semi").isEmpty():
+        store.replace({SKIPPED_TICKETS: listed.join(tickets, "ticket_id", "left_anti").union(skipped)})
+    else:
+        store.append({SKIPPED_TICKETS: skipped}, label)
+
+
+def append_teams(
+    store: Store, tickets: DataFrame, order: Sequence[str], label: str, loads: DataFrame, seed: int = 0
+) -> DataFrame:
+    """Append teams on top of the engineers' given loads, once under the label. Returns the tickets that got none."""
     if not store.has(label, "ticket_engineers"):
-        tracker = store.tracker()
-        pools = with_load(topic_pools(tracker), tracker.ticket_engineers)
+        pools = with_spare(topic_pools(store.tracker()), loads)
         store.append({"ticket_engineers": form_teams(tickets, pools, order, seed)}, label)
     staffed = store.read("ticket_engineers", only=label)
-    skipped = tickets.select("ticket_id", "topic_id").join(staffed, "ticket_id", "left_anti")
-    store.append({SKIPPED_TICKETS: skipped}, label)
+    return tickets.select("ticket_id", "topic_id").join(staffed, "ticket_id", "left_anti")
 
 
 def restaff_for_most_tickets(store: Store, seed: int = 0) -> None:
@@ -44,6 +55,8 @@ def restaff_for_most_tickets(store: Store, seed: int = 0) -> None:
     pools = sized(topic_pools(tracker).withColumn("spare", F.lit(ENGINEER_LIMIT)))
     plan = plan_offers(tracker.tickets, pools, seed)
     store.replace({"ticket_engineers": form_teams(tracker.tickets, pools, seed=seed, plan=plan)})
+    skipped = tracker.tickets.join(store.read("ticket_engineers"), "ticket_id", "left_anti")
+    store.replace({SKIPPED_TICKETS: skipped.select("ticket_id", "topic_id")})
 
 
 def relieve_overloaded_engineers(store: Store, seed: int = 0) -> DataFrame:

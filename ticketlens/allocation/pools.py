@@ -22,13 +22,23 @@ def topic_pools(tracker: Tracker) -> DataFrame:
     return distinct_links(tracker, "engineer_topics", "engineer_id")
 
 
-def with_load(engineers: DataFrame, assignments: DataFrame, limit: int = ENGINEER_LIMIT) -> DataFrame:
-    """Add each engineer's ``load`` of distinct tickets, whatever their status, and the ``spare`` room left."""
-    loads = assignments.dropna(subset="engineer_id").groupBy("engineer_id").agg(F.count_distinct("ticket_id"))
-    loaded = lookup(engineers, loads.toDF("engineer_id", "load"), "engineer_id", "left").fillna(0, "load")
+def engineer_loads(assignments: DataFrame) -> DataFrame:
+    """Each assigned engineer's ``load`` of distinct tickets, whatever their status."""
+    per_engineer = assignments.dropna(subset="engineer_id").groupBy("engineer_id")
+    return per_engineer.agg(F.count_distinct("ticket_id").alias("load"))
+
+
+def with_spare(engineers: DataFrame, loads: DataFrame, limit: int = ENGINEER_LIMIT) -> DataFrame:
+    """Add each engineer's ``load`` and the ``spare`` room that it leaves."""
+    loaded = lookup(engineers, loads, "engineer_id", "left").fillna(0, "load")
     return loaded.withColumn("spare", F.greatest(limit - F.col("load"), F.lit(0)))
 
 
+def with_load(engineers: DataFrame, assignments: DataFrame, limit: int = ENGINEER_LIMIT) -> DataFrame:
+    """``with_spare`` for the loads that some assignments amount to."""
+    return with_spare(engineers, engineer_loads(assignments), limit)
+
+
 def pending_tickets(tracker: Tracker) -> DataFrame:
     """The tickets on which no known engineer works."""
     staffed = lookup(tracker.ticket_engineers, tracker.engineers, "engineer_id", "left_semi")

@@ -59,6 +59,12 @@ def tidy_date(text: Column | str) -> Column:
     return F.regexp_replace(dashed, r"\A(?<head>[0-9]{1,2}-[^-]+-)(?<year>[0-9]{2})\z", "${head}20${year}")
 
 
+def parse_loose_date(text: Column | str) -> Column:
+    """What ``parse_date`` reads, and also a month's name, a two-digit year, spaces or a time of day."""
+    tidy = tidy_date(text)
+    return F.coalesce(parse_date(text), day_first(tidy), month_first(tidy), year_first(tidy), month_name(tidy))
+
+
 def years_before(today: date | None, years: int) -> Column:
     """The same day some calendar years before ``today``, which defaults to the session's date."""
     return F.add_months(F.current_date() if today is None else F.lit(today), -12 * years)

@@ -2,45 +2,61 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import partial
+from collections.abc import Callable, Iterable
+from dataclasses import replace
+from functools import cache, partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.allocation.assignments import add_authors, add_teams
+from ticketlens.allocation.authors import unauthored_tickets
+from ticketlens.allocation.pools import pending_tickets
 from ticketlens.ingest import loading
 from ticketlens.model import (
     BUG,
     DIRECTORY_FEEDS,
     ENGINEER_FEED,
     FEEDS,
-    LINE_NO,
     PROVENANCE,
     TICKET_FEEDS,
+    TOPIC_FEED,
     Feed,
     FeedRows,
+    Tracker,
 )
 from ticketlens.operators.rows import union_all
 from ticketlens.session import run_together
-from ticketlens.sources.csv_feeds import fingerprint, read_csv_feed, write_csv_feed
+from ticketlens.sources.csv_feeds import CsvFeed, write_csv_feed
 from ticketlens.sources.files import literal
-from ticketlens.sources.store import Store
+from ticketlens.sources.store import Store, label_for
+
+# The beginnings of the labels under which deliveries load their feeds and allocate their tickets.
+DELIVERED, TEAMS, AUTHORS = "delivered", "teams", "authors"
+
+
+class Stop(NamedTuple):
+    """The row at which a strict build ended. ``refused_rows`` has its cells and reasons."""
+
+    feed: Feed
+    line_no: int
 
 
 class Delivery:
     """One folder of feeds on its way into a store.
 
-    The folder holds a file ``<feed>.csv`` or a directory ``<feed>/`` for each feed. Every step
-    labels what it writes with the delivery's ``name``, by default a fingerprint of the files, and
-    reads its progress back from the store. So any step may be repeated, by any process, and a later
-    delivery adds to what earlier ones stored.
+    The folder holds a file ``<feed>.csv`` or a directory ``<feed>/`` for each feed. A feed is loaded
+    under a label that names its content, and all progress is read back from the store. So any step may
+    be repeated, by any process and from any copy of the files; mending one feed leaves the others as
+    they are; and a later delivery adds to what earlier ones stored.
     """
 
-    def __init__(self, store: Store, folder: str, name: str | None = None) -> None:
+    def __init__(self, store: Store, folder: str, lenient_dates: bool = False) -> None:
         self.store = store
+        self._lenient_dates = lenient_dates
         self.folder = folder
-        self.name = name or fingerprint(store.spark, literal(folder))
+        self._files = cache(self._survey)
 
     def load(self, feeds: Iterable[Feed] = FEEDS) -> None:
         """Load feeds into their tables. Tables load side by side, and the feeds of one table in the order given."""
@@ -48,48 +64,83 @@ class Delivery:
 
         def load_table(table: str) -> None:
             for feed in feeds:
-                label = self._label(feed.name)
-                if feed.table == table and not loading.is_loaded(self.store, table, label):
-                    loading.load_feed(self.store, feed, self._rows(feed), label)
+                if feed.table == table and not loading.is_loaded(self.store, table, label := self._label(feed)):
+                    rules = replace(feed, lenient_dates=self._lenient_dates)
+                    loading.load_feed(self.store, rules, self._files(feed).rows(), label)
 
         run_together(self.store.spark, (partial(load_table, table) for table in {feed.table for feed in feeds}))
 
+    def load_until_error(self, feeds: Iterable[Feed]) -> Stop | None:
+        """Load feeds one after another, up to the first row that is invalid or claims an id a second time."""
+        for feed in feeds:
+            stop = loading.load_until_error(self.store, feed, self._files(feed).rows(), f"{self._label(feed)}-strict")
+            if stop is not None:
+                return Stop(feed, stop)
+        return None
+
     def load_skills(self) -> None:
-        label = self._label("skills")
-        if not loading.is_loaded(self.store, "engineer_topics", label):
-            loading.load_skills(self.store, self._rows(ENGINEER_FEED), label)
+        """Link engineers and topics, and do so again whenever more of this delivery's have been loaded."""
+        loads = [self.store.history(feed.table, f"{self._label(feed)}*") for feed in (ENGINEER_FEED, TOPIC_FEED)]
+        if loads[0] and not loading.is_loaded(self.store, "engineer_topics", label := f"skills-{label_for(loads)}"):
+            loading.load_skills(self.store, self._files(ENGINEER_FEED).rows(), label)
+
+    def _survey(self, feed: Feed) -> CsvFeed:
+        return CsvFeed(self.store.spark, f"{literal(self.folder)}/{{{feed.name},{feed.name}.csv}}", feed)
 
-    def assign_engineers(self, seed: int = 0) -> None:
-        """Staff the delivered tickets in the order of loading, which puts bugs before features."""
-        tickets = self._tickets().withColumn("loaded_second", F.col("kind") != BUG)
-        add_teams(self.store, tickets, ["loaded_second", "line_no"], self._label("teams"), seed)
+    def _label(self, feed: Feed) -> str:
+        rules = "-lenient" if self._lenient_dates and feed in TICKET_FEEDS else ""
+        return f"{DELIVERED}-{feed.name}-{self._files(feed).fingerprint}{rules}"
 
-    def assign_authors(self) -> None:
-        """Give the delivered tickets to users, taking both in the order of loading."""
-        users, user_order = self.store.read("users", PROVENANCE), ["loaded_at", "line_no", "user_id"]
-        add_authors(self.store, self._tickets(), ["line_no"], users, user_order, self._label("authors"))
 
-    def _label(self, step: str) -> str:
-        return f"{self.name}-{step}"
+def allocate_delivered_tickets(store: Store, seed: int = 0) -> None:
+    """Give teams and authors to the tickets of every delivery that has not had its turn yet.
 
-    def _rows(self, feed: Feed) -> DataFrame:
-        return read_csv_feed(self.store.spark, f"{literal(self.folder)}/{{{feed.name},{feed.name}.csv}}", feed)
+    Tickets and users are taken in the order of loading, bugs before features.
+    """
 
-    def _tickets(self) -> DataFrame:
-        return union_all(self.store.read("tickets", [LINE_NO], only=self._label(feed.name)) for feed in TICKET_FEEDS)
+    def staff(tracker: Tracker, label: str) -> None:
+        tickets = pending_tickets(tracker).withColumn("loaded_second", F.col("kind") != BUG)
+        add_teams(store, tickets, ["loaded_second", "loaded_at", "line_no"], label, seed)
 
+    def author(tracker: Tracker, label: str) -> None:
+        users, order = store.read("users", PROVENANCE), ["loaded_at", "line_no"]
+        add_authors(store, unauthored_tickets(tracker), order, users, [*order, "user_id"], label)
 
-def build_tracker(store: Store, feed_folder: str, seed: int = 0) -> None:
-    """Create the store if it is absent, load the five feeds, and derive skills, teams and authors."""
+    run_together(store.spark, (partial(_once_per_load, store, *step) for step in ((TEAMS, staff), (AUTHORS, author))))
+
+
+def _once_per_load(store: Store, step: str, allocate: Callable[[Tracker, str], None]) -> None:
+    """Call ``allocate`` with a tracker that has only the tickets of the loads for which the step is not marked done."""
+    loads = [load for load in store.history("tickets", f"{DELIVERED}-*") if not store.is_marked(f"{step}-{load}")]
+    if loads:
+        tickets = union_all(store.read("tickets", PROVENANCE, only=load) for load in loads)
+        tracker = Tracker(lambda table: tickets if table == "tickets" else store.read(table))
+        allocate(tracker, f"{step}-{label_for(loads)}")
+    for load in loads:
+        store.mark(f"{step}-{load}")
+
+
+def build_tracker(
+    store: Store, feed_folder: str, seed: int = 0, *, lenient_dates: bool = False, stop_on_error: bool = False
+) -> Stop | None:
+    """Create the store if it is absent, load the five feeds, and derive skills, teams and authors.
+
+    With ``stop_on_error``, a bad user, engineer or topic ends all loading and is returned. The links of
+    what was stored are derived all the same, and a run on the mended feeds finishes the work.
+    """
     store.create()
-    delivery = Delivery(store, feed_folder)
+    delivery, stop = Delivery(store, feed_folder, lenient_dates), None
 
     def load_directory() -> None:
-        delivery.load(DIRECTORY_FEEDS)
+        if not stop_on_error:
+            delivery.load(DIRECTORY_FEEDS)
         delivery.load_skills()
 
-    run_together(store.spark, [load_directory, partial(delivery.load, TICKET_FEEDS)])
-    run_together(store.spark, [partial(delivery.assign_engineers, seed), delivery.assign_authors])
+    if stop_on_error:
+        stop = delivery.load_until_error(DIRECTORY_FEEDS)
+    run_together(store.spark, [load_directory, partial(delivery.load, () if stop else TICKET_FEEDS)])
+    allocate_delivered_tickets(store, seed)
+    return stop
 
 
 def write_delivery(spark: SparkSession, feeds: FeedRows, folder: str) -> str:

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import is_missing, parse_id, strip
 from ticketlens.ingest.validation import REFUSED_ROWS, refusals, storable_records, validate
 from ticketlens.model import ENGINEER_FEED, Feed
-from ticketlens.operators.constraints import check, check_foreign_key, check_primary_key, is_sound
+from ticketlens.operators.constraints import KEY_TAKEN, check, check_foreign_key, check_primary_key, is_sound
 from ticketlens.operators.rows import drop_repeats
 from ticketlens.scratch import materialize
 from ticketlens.sources.csv_feeds import RAGGED_RECORD
@@ -39,18 +39,25 @@ def is_loaded(store: Store, table: str, label: str) -> bool:
     return store.has(label, table, REFUSED_ROWS)
 
 
-def load_feed(store: Store, feed: Feed, rows: DataFrame, label: str) -> None:
-    """Append a feed's new records to its table, set the rest aside with reasons, and drop repeats silently."""
+def load_feed(store: Store, feed: Feed, rows: DataFrame, label: str, may_clash: Column | None = None) -> None:
+    """Append a feed's new records to its table, set the rest aside with reasons, and drop repeats silently.
+
+    ``may_clash`` narrows the search for ids that are taken to the stored rows that meet it.
+    """
     if not is_loaded(store, feed.table, label):
-        _write(store, feed, judge(rows, feed, store.read(feed.table, without=label)), label)
+        stored = store.read(feed.table, without=label)
+        _write(store, feed, judge(rows, feed, stored if may_clash is None else stored.where(may_clash)), label)
 
 
 def load_until_error(store: Store, feed: Feed, rows: DataFrame, label: str) -> int | None:
     """A strict load: keep the rows before the first refused one, record that one and ignore the rest.
 
-    Returns the ``line_no`` at which the load stopped, or None if the whole feed loaded.
+    Returns the ``line_no`` at which the load stopped, or None if the whole feed loaded. A record that
+    is stored already, cell for cell, is passed over, so the mended feed can be loaded as a whole.
     """
-    judged = materialize(judge(rows, feed, store.read(feed.table, without=label)))
+    stored = store.read(feed.table, without=label)
+    resent = stored.select(F.struct("*").alias("record"), F.lit(KEY_TAKEN).alias("reasons"))
+    judged = materialize(judge(rows, feed, stored).join(resent, resent.columns, "left_anti"))
     stop, reasons = judged.where(~is_sound()).select(F.min("line_no"), F.min_by("reasons", "line_no")).first()
     if stop is not None:
         log.warning("the load of %s stopped at line %d: %s", feed.name, stop, reasons)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.functions.dates import parse_date
+from ticketlens.functions.dates import parse_date, parse_loose_date
 from ticketlens.functions.text import is_missing, is_shorter_than, null_if_empty, overflows, parse_id, strip
 from ticketlens.model import FEATURE, MAX_LENGTH, MIN_FEATURE_TITLE, TABLES, Feed, FeedRows
 from ticketlens.operators.constraints import Rules, check, is_sound
@@ -68,7 +68,9 @@ def _text(feed: Feed, cell: str) -> Column:
 def _record(feed: Feed, cells: list[str]) -> Column:
     values = {"kind": F.lit(feed.kind)}
     for cell in cells:
-        if cell in _CONVERSIONS:
+        if cell == "published_on" and feed.lenient_dates:
+            values[cell] = parse_loose_date(cell)
+        elif cell in _CONVERSIONS:
             values[cell] = _CONVERSIONS[cell][0](cell)
         else:
             values[cell] = null_if_empty(F.substring(_text(feed, cell), 1, MAX_LENGTH[cell]))

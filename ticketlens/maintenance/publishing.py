@@ -11,12 +11,22 @@ from pyspark.sql import functions as F
 from ticketlens.analytics import reports
 from ticketlens.maintenance.retention import archive_old_features
 from ticketlens.model import TABLES, TICKET_FEEDS, Feed, Tracker
-from ticketlens.operators.rows import union_all
+from ticketlens.operators.rows import column_totals, union_all
 from ticketlens.session import run_together
 from ticketlens.sources.csv_feeds import write_csv_feed
 from ticketlens.sources.files import FileSystem, VersionedFolder
 from ticketlens.sources.store import Store
 
+_SIZE_NAMES = {
+    "users": "user_rows",
+    "engineers": "engineer_rows",
+    "topics": "topic_rows",
+    "tickets": "ticket_rows",
+    "engineer_topics": "skill_links",
+    "ticket_authors": "author_links",
+    "ticket_engineers": "staffing_links",
+}
+
 
 def run_report_suite(store: Store, today: date | None, output_folder: str) -> DataFrame:
     """Run five reports, archive the old features, and run four more on the updated tickets.
@@ -76,6 +86,11 @@ def import_tracker(store: Store, source: Tracker) -> None:
     store.append({table: source.table(table) for table in TABLES}, "import")
 
 
+def table_sizes(tracker: Tracker) -> DataFrame:
+    """One row with the number of rows of each of the seven tables."""
+    return column_totals(tracker.table(table).selectExpr(f"1 AS {name}") for table, name in _SIZE_NAMES.items())
+
+
 def inventory(tracker: Tracker) -> DataFrame:
     """Every column of the seven tables with its type, its table's rows and its nulls; one scan per table."""
 

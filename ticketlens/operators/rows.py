@@ -15,6 +15,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def column_totals(frames: Iterable[DataFrame]) -> DataFrame:
+    """One row with the sum of every column of some frames."""
+    rows = union_all(frames)
+    return rows.select(*(F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns))
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows the schema's columns and types, null where they lack one. Their other columns follow."""
     present = rows.columns

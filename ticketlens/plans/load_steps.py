@@ -141,12 +141,12 @@ def skill_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNUSABLE_SKILL_TOKENS_SQL = f"""
 SELECT *, if(topic_id IS NULL, 'bad_skill', 'unknown_topic') AS reasons
-FROM ({SKILL_TOKENS_SQL}) ANTI JOIN topics USING (topic_id)"""
+FROM ({SKILL_TOKENS_SQL}) ANTI JOIN topics USING (topic_id) WHERE token IS NOT NULL"""
 
 
 def unusable_skill_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered specialties that name no stored topic."""
-    tokens = check(skill_tokens(spark, data_dir), {"bad_skill": F.isnull("topic_id")})
+    """The delivered specialties that name no stored topic. A row without a list names none."""
+    tokens = check(skill_tokens(spark, data_dir).dropna(subset="token"), {"bad_skill": F.isnull("topic_id")})
     topics = read_table(spark, data_dir, "topics")
     return check_foreign_key(tokens, topics, "topic_id", "unknown_topic").where(~is_sound())
 

@@ -22,10 +22,12 @@ from ticketlens.model import (
     TOPIC_FEED,
     USER_FEED,
     Feed,
+    Tracker,
 )
 from ticketlens.operators.changes import differences
 from ticketlens.operators.constraints import DUPLICATE_KEY
-from ticketlens.operators.rows import union_all
+from ticketlens.operators.rows import column_totals
+from ticketlens.plans.feeds import PARSE_BUG_DATES_SQL
 from ticketlens.plans.shared_sql import JUDGED_FEEDS
 from ticketlens.scratch import new_folder
 from ticketlens.sources.store import Store
@@ -37,8 +39,8 @@ def _csv_folder(spark: SparkSession, data_dir: str, *feeds: Feed) -> str:
     return delivery.write_delivery(spark, read_feeds(spark, data_dir, feeds), new_folder(spark, "feeds"))
 
 
-def _load(store: Store, data_dir: str, *feeds: Feed) -> Delivery:
-    loaded = Delivery(store, _csv_folder(store.spark, data_dir, *feeds), name="recorded")
+def _load(store: Store, data_dir: str, *feeds: Feed, lenient_dates: bool = False) -> Delivery:
+    loaded = Delivery(store, _csv_folder(store.spark, data_dir, *feeds), lenient_dates)
     loaded.load(feeds)
     return loaded
 
@@ -53,11 +55,22 @@ def _built_store(spark: SparkSession, data_dir: str, seed: int) -> Store:
     return store
 
 
+def _delivered_tickets(store: Store) -> DataFrame:
+    tickets = store.read("tickets", only=f"{delivery.DELIVERED}-*").select("ticket_id", "kind", "topic_id")
+    authored = tickets.join(store.read("ticket_authors", only=f"{delivery.AUTHORS}-*"), "ticket_id", "left")
+    return with_team(authored, store.read("ticket_engineers", only=f"{delivery.TEAMS}-*"))
+
+
 def build_tracker(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Build a tracker from the five feeds; every stored ticket with its author and its team."""
-    tracker = _built_store(spark, data_dir, seed).tracker()
-    authored = tracker.tickets.select("ticket_id", "kind", "topic_id").join(tracker.ticket_authors, "ticket_id", "left")
-    return with_team(authored, tracker.ticket_engineers)
+    return _delivered_tickets(_built_store(spark, data_dir, seed))
+
+
+def build_tracker_second_delivery(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Deliver the five feeds on top of the stored tables; every new ticket with the author and the team that it got."""
+    store = WorkingCopy(spark, data_dir, copy=list(TABLES))
+    delivery.build_tracker(store, _csv_folder(spark, data_dir, *FEEDS), seed)
+    return _delivered_tickets(store)
 
 
 def built_tracker_inventory(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -81,24 +94,14 @@ def build_tracker_restart(spark: SparkSession, data_dir: str, seed: int = 0) ->
         return {table: reopened.read(table) for table in TABLES}
 
     finished, rerun = tables_after_a_fresh_run(), tables_after_a_fresh_run()
-    sizes = {
-        "user_rows": "users",
-        "engineer_rows": "engineers",
-        "topic_rows": "topics",
-        "ticket_rows": "tickets",
-        "skill_links": "engineer_topics",
-        "author_links": "ticket_authors",
-        "staffing_links": "ticket_engineers",
-    }
     pairs = (rerun[table].groupBy(*TABLES[table].names).count() for table in LINK_TABLES)
-    counts = union_all(
+    return column_totals(
         [
-            *(rerun[table].selectExpr(f"1 AS {name}") for name, table in sizes.items()),
+            publishing.table_sizes(Tracker.of(**rerun)),
             *(copies.selectExpr("count - 1 AS repeated_links") for copies in pairs),
             *(differences(finished[table], rerun[table]).selectExpr("abs(added) AS rerun_changes") for table in TABLES),
         ]
     )
-    return counts.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in counts.columns))
 
 
 CREATE_STORE_SQL = " UNION ALL ".join(
@@ -149,6 +152,19 @@ def load_bugs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_table(spark, data_dir, BUG_FEED).drop("environment", "summary")
 
 
+LOAD_BUGS_LENIENT_SQL = f"""
+WITH respelt AS (
+    SELECT bug_feed.* REPLACE (parsed_on::VARCHAR AS published_on)
+    FROM bug_feed JOIN ({PARSE_BUG_DATES_SQL}) USING (line_no))
+FROM (WITH bug_feed AS (FROM respelt) FROM ({LOAD_BUGS_SQL}))"""
+
+
+def load_bugs_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tickets that the bug feed loads if dates may have month names, two-digit years or a time of day."""
+    store = _load(new_store(spark), data_dir, BUG_FEED, lenient_dates=True).store
+    return store.read("tickets").drop("environment", "summary")
+
+
 LOAD_FEATURES_SQL = f"""
 WITH {JUDGED_FEEDS} SELECT * EXCLUDE (published_on, description, line_no, sent_at) FROM loaded_features"""
 
