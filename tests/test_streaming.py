@@ -2,15 +2,17 @@
 
 from dataclasses import replace
 from functools import partial
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
 
 from tests.awkward import awkward_tables
 from tests.laws import assert_lawful_teams, pools_in
-from tests.support import arrow_table, assert_matches_sql, bag, frame, rows_of
+from tests.support import arrow_table, assert_matches_sql, bag, frame, rows_of, run_duckdb, sample_dir, tracker_of
 from ticketlens.allocation.pools import with_team
-from ticketlens.model import BUG_FEED, FEATURE_FEED, LINE_NO, TICKET_FEEDS
+from ticketlens.maintenance.publishing import import_tracker
+from ticketlens.model import BUG, BUG_FEED, FEATURE_FEED, LINE_NO, TICKET_FEEDS
 from ticketlens.plans import streams
 from ticketlens.sources.working_copy import WorkingCopy
 from ticketlens.streaming import intake, monitors
@@ -91,6 +93,52 @@ def test_teams_and_authors_are_lawful_after_every_batch_and_never_change(spark,
     assert_matches_sql(store.read("ticket_authors"), awkward_dir, expected)
 
 
+def bug_rows(numbers: range) -> list[tuple]:
+    return [(number, None, str(number), "0", None, "t", "1-1-2020") for number in numbers]
+
+
+def test_a_stream_heeds_the_users_and_links_that_other_jobs_add(spark, store, tmp_path):
+    pool = {"engineers": list(zip("abc")), "engineer_topics": [(0, member) for member in "abc"]}
+    import_tracker(store, tracker_of(spark, users=[("m",)], tickets=[(n, 0, None, BUG) for n in range(90, 99)], **pool))
+
+    def job(rows):
+        return intake.load_bugs(rows, store, intake.author_assigner(store), intake.team_assigner(store))
+
+    sender = Sender(spark, tmp_path, job, BUG_FEED)
+    sender.send(bug_rows(range(10)))
+    sender.run()
+    added = {"users": [("z",)], "ticket_authors": [("m", n) for n in range(90, 99)], "ticket_engineers": [("a", 90)]}
+    store.append({table: frame(spark, rows, table) for table, rows in added.items()})
+    for numbers in (range(10, 14), range(14, 30)):
+        sender.send(bug_rows(numbers))
+        sender.run()
+    assert bag(store.read("ticket_authors", only="stream-*")) == bag(("m" if n < 16 else "z", n) for n in range(30))
+    assert bag(store.read("ticket_engineers", only="stream-*")) == bag(product("abc", range(19)))
+
+
+def test_a_late_batch_reads_about_as_much_as_an_early_one(spark, store, tmp_path, configure):
+    # Vectored reads would bypass the file system's count of bytes.
+    configure({"parquet.hadoop.vectored.io.enabled": "false"})
+    statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getGlobalStorageStatistics()
+    sender = Sender(spark, tmp_path, lambda rows: intake.load_bugs(rows, store, intake.team_assigner(store)), BUG_FEED)
+
+    def bytes_read(action) -> int:
+        before = statistics.get("file").getLong("bytesRead")
+        action()
+        return statistics.get("file").getLong("bytesRead") - before
+
+    def batch(number: int) -> int:
+        sender.send(bug_rows(range(10 * number, 10 * number + 2)))
+        return bytes_read(sender.run)
+
+    import_tracker(store, tracker_of(spark, engineers=list(zip("abc")), engineer_topics=[(0, name) for name in "abc"]))
+    early = [batch(0), batch(1)][-1]
+    history = spark.range(500_000).selectExpr("-abs(xxhash64(id)) AS ticket_id", "string(id % 50) AS engineer_id")
+    store.append({"tickets": history.select("ticket_id"), "ticket_engineers": history})
+    late = [batch(2), batch(3)][-1]
+    assert late < 2 * early < bytes_read(store.read("tickets").selectExpr("max(ticket_id)").collect) / 2
+
+
 def test_the_latest_version_wins_in_any_order_of_arrival(spark, awkward_dir, store, tmp_path, stopping_at):
     sender = Sender(spark, tmp_path, partial(monitors.keep_latest_features, store=store), FEATURE_FEED)
     sender.play(in_any_order(FEATURE_FEED), stopping_at("latest_features"))
@@ -98,6 +146,12 @@ def test_the_latest_version_wins_in_any_order_of_arrival(spark, awkward_dir, sto
     assert_matches_sql(latest, awkward_dir, f"SELECT ticket_id, line_no FROM ({streams.STREAM_LATEST_FEATURES_SQL})")
 
 
+def test_the_replayed_sample_is_staffed_lawfully(spark):
+    teams = sorted(rows_of(streams.stream_assign_engineers(spark, sample_dir("sf0.001"))), key=lambda row: row[2])
+    assert len(teams) == run_duckdb(sample_dir("sf0.001"), streams.STREAM_ASSIGN_AUTHORS_SQL).num_rows
+    assert_lawful_teams([(row[1], *row[3:]) for row in teams], pools_in(sample_dir("sf0.001")))
+
+
 def test_late_rows_correct_their_utc_hour(spark, awkward_dir, store, tmp_path, stopping_at, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     sender = Sender(spark, tmp_path, partial(monitors.count_hourly_intake, store=store), *TICKET_FEEDS)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROUTE = "_route"
+_MAX_ID_BLOCKS = 2000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +25,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def near_ids_of(rows: DataFrame, key: str, ranges: int = 32) -> Column:
+    """A condition on an integer key that all ids of ``rows`` meet: a few ranges, parted by their widest gaps.
+
+    Parquet skips whatever lies outside them, so a small batch can look its ids up in a large table.
+    """
+    widths = range(0, 64, 7)
+    counts = rows.agg(*(F.approx_count_distinct(F.shiftright(key, bits)) for bits in widths)).first()
+    bits = next(bits for bits, count in zip(widths, counts, strict=True) if count <= _MAX_ID_BLOCKS)
+    blocks = rows.dropna(subset=key).groupBy(F.shiftright(key, bits))
+    spans = sorted(blocks.agg(F.min(key).alias("low"), F.max(key).alias("high")).collect())
+    cuts = sorted(range(1, len(spans)), key=lambda cut: spans[cut - 1].high - spans[cut].low)[: ranges - 1]
+    bounds = pairwise(sorted({0, *cuts, len(spans)}))
+    return F.expr(" OR ".join(f"{key} BETWEEN {spans[a].low}L AND {spans[b - 1].high}L" for a, b in bounds) or "false")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile: int = 500) -> DataFrame:
     """Inner join for results that consist of the matching pairs, where both sides of a key may be large.
 

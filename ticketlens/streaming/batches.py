@@ -11,6 +11,7 @@ from pyspark.sql.types import StructField
 
 from ticketlens.model import Feed
 from ticketlens.operators.rows import latest_per_key
+from ticketlens.scratch import temporary_results
 from ticketlens.sources.store import Store
 
 
@@ -32,7 +33,8 @@ def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> D
 
     def labelled(batch: DataFrame, number: int) -> None:
         query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"stream-{query}-{number:010d}")
+        with temporary_results():
+            handle(batch, f"stream-{query}-{number:010d}")
 
     return stream.writeStream.foreachBatch(labelled)
 
@@ -42,6 +44,24 @@ def catch_up(job: DataStreamWriter, checkpoint: str) -> None:
     job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
+@dataclass(frozen=True)
+class Summary:
+    """A side table that a stream carries from batch to batch, so that it need not read the ``sources`` again.
+
+    It is labelled with the state of the sources. Any write that the stream did not account for, by another job or
+    by a batch that stopped halfway, makes it stale.
+    """
+
+    name: str
+    sources: Sequence[str]
+
+    def is_stale(self, store: Store) -> bool:
+        return store.labels(self.name) != [store.state(*self.sources)]
+
+    def save(self, store: Store, rows: DataFrame) -> None:
+        store.replace({self.name: rows}, store.state(*self.sources))
+
+
 @dataclass(frozen=True)
 class LatestTable:
     """A side table with one current row per key: the one with the highest ``order``.

@@ -9,19 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StringType, StructField
 
-from ticketlens.allocation.assignments import add_teams
+from ticketlens.allocation.assignments import SKIPPED_TICKETS, append_teams
 from ticketlens.allocation.authors import first_fit, quota_stretches, quota_used
+from ticketlens.allocation.pools import engineer_loads
+from ticketlens.functions.text import parse_id
 from ticketlens.functions.tickets import is_bug
 from ticketlens.ingest.loading import load_feed
 from ticketlens.model import BUG_FEED, LINE_NO
+from ticketlens.operators.joins import near_ids_of
 from ticketlens.sources.store import Store
-from ticketlens.streaming.batches import each_batch
+from ticketlens.streaming.batches import Summary, each_batch
 
 BUG_HEAVY_TOPICS = "bug_heavy_topics"
 
 _BEFORE_STREAM = "before-stream"
 _TOPIC_COUNTS = [StructField(name, LongType()) for name in ("topic_id", "total_bugs", "new_bugs")]
-_BATCH_SIZES = [StructField("bugs", LongType())]
+_LOADS = Summary("engineer_loads", ["ticket_engineers"])
+_QUOTA_TAKEN = Summary("bug_quota_taken", ["users", "ticket_authors"])
 _STRETCHES = [
     *(StructField(name, StringType()) for name in ("user_id", "kind")),
     *(StructField(name, LongType()) for name in ("first", "last")),
@@ -32,10 +36,14 @@ Follower = Callable[[DataFrame, str], None]
 
 
 def load_bugs(bug_rows: DataFrame, store: Store, *followers: Follower) -> DataStreamWriter:
-    """Validate each batch, append the bugs whose id is new to the tickets, and record the refused rows."""
+    """Validate each batch, append the bugs whose id is new to the tickets, and record the refused rows.
+
+    Of the stored tickets, a batch reads only the ids near its own.
+    """
 
     def handle(batch: DataFrame, label: str) -> None:
-        load_feed(store, BUG_FEED, batch, label)
+        ids = batch.select(parse_id("ticket_id").alias("ticket_id"))
+        load_feed(store, BUG_FEED, batch, label, near_ids_of(ids, "ticket_id"))
         for follow in followers:
             follow(store.read("tickets", [LINE_NO], only=label), label)
 
@@ -44,25 +52,42 @@ def load_bugs(bug_rows: DataFrame, store: Store, *followers: Follower) -> DataSt
 
 def team_assigner(store: Store, seed: int = 0) -> Follower:
     """Staff the new bugs in their order of arrival, from the room that all earlier assignments leave."""
-    return lambda bugs, label: add_teams(store, bugs, ["line_no"], label, seed)
+
+    def follow(bugs: DataFrame, label: str) -> None:
+        if _LOADS.is_stale(store):
+            _LOADS.save(store, engineer_loads(store.read("ticket_engineers")))
+        loads = store.read(_LOADS.name)
+        skipped = append_teams(store, bugs, ["line_no"], label, loads, seed)
+        if _LOADS.is_stale(store):
+            both = loads.union(engineer_loads(store.read("ticket_engineers", only=label)))
+            _LOADS.save(store, both.groupBy("engineer_id").agg(F.sum("load").alias("load")))
+        store.append({SKIPPED_TICKETS: skipped}, label)
+
+    return follow
 
 
 def author_assigner(store: Store) -> Follower:
     """Give the new bugs, in their order of arrival, to the first user by id who has quota left.
 
-    The users' quota is laid out once, when the stream first starts. After that all there is to
-    remember is how many bugs each batch brought.
+    The users' quota is laid out, and all there is to remember after that is how much of it was taken.
+    It is laid out again when another job has changed the users or the author links.
     """
-    if not store.has(_BEFORE_STREAM, "bug_quota"):
-        tracker = store.tracker()
-        stretches = quota_stretches(tracker.users, quota_used(tracker.tickets, tracker.ticket_authors))
-        store.append({"bug_quota": stretches.where(is_bug())}, _BEFORE_STREAM)
+
+    def remember(taken: int) -> None:
+        _QUOTA_TAKEN.save(store, store.spark.range(taken, taken + 1, numPartitions=1))
 
     def follow(bugs: DataFrame, label: str) -> None:
-        earlier = store.read("bug_batches", _BATCH_SIZES, without=label).select(F.sum("bugs")).first()[0] or 0
-        unused = store.read("bug_quota", _STRETCHES).where(F.col("last") >= earlier)
-        pairs = first_fit(bugs, unused, ["line_no"], skip=earlier)
-        store.append({"ticket_authors": pairs, "bug_batches": bugs.selectExpr("count(*) AS bugs")}, label)
+        if store.has(label, "ticket_authors"):
+            return
+        if _QUOTA_TAKEN.is_stale(store):
+            tracker = store.tracker()
+            stretches = quota_stretches(tracker.users, quota_used(tracker.tickets, tracker.ticket_authors))
+            store.replace({"bug_quota": stretches.where(is_bug())})
+            remember(0)
+        taken, wanted = store.read(_QUOTA_TAKEN.name).first()[0], bugs.count()
+        next_up = store.read("bug_quota", _STRETCHES).where(f"last >= {taken} AND first < {taken + wanted}")
+        store.append({"ticket_authors": first_fit(bugs, next_up, ["line_no"], skip=taken)}, label)
+        remember(taken + wanted)
 
     return follow
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, Ti
 from ticketlens.functions.text import parse_id
 from ticketlens.ingest.validation import valid_records, validate
 from ticketlens.model import BUG_FEED, FEATURE_FEED, LINE_NO, SENT_AT, TABLES
-from ticketlens.operators.joins import lookup, tiled_join
+from ticketlens.operators.joins import lookup, near_ids_of, tiled_join
 from ticketlens.operators.rows import union_all
 from ticketlens.scratch import materialize
 from ticketlens.sources.store import Store
@@ -72,9 +72,9 @@ def alert_on_id_clashes(
     """Write one alert for every bug row and feature row that use the same id within some time of each other."""
 
     def handle(batch: DataFrame, label: str) -> None:
-        store.append({"id_sightings": batch}, label)
+        store.append({"id_sightings": batch.sortWithinPartitions("ticket_id")}, label)
         new = store.read("id_sightings", _SIGHTINGS, only=label)
-        earlier = store.read("id_sightings", _SIGHTINGS, without=label)
+        earlier = store.read("id_sightings", _SIGHTINGS, without=label).where(near_ids_of(new, "ticket_id"))
         earlier = lookup(earlier, new.select("ticket_id").distinct(), "ticket_id", "left_semi")
         sightings = union_all([new.withColumn("new", F.lit(True)), earlier.withColumn("new", F.lit(False))])
         store.append({"id_clashes": _new_clashes(materialize(sightings), within)}, label)
