@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import assert_matches_sql, bag, sample_dir, tracker_of
+from tests.support import assert_matches_sql, bag, frame, sample_dir, tracker_of
 from ticketlens import read_tracker
 from ticketlens.cli import main
 from ticketlens.maintenance.publishing import import_tracker
@@ -28,6 +28,25 @@ def test_a_store_is_assigned_and_queried(spark, store, capsys):
     assert "Ana" in capsys.readouterr().out
 
 
+def test_skipped_tickets_are_listed_once_and_leave_when_staffed(spark, store):
+    pool = {"engineers": list(zip("abc")), "engineer_topics": [(0, "a"), (0, "b")]}
+    import_tracker(store, tracker_of(spark, tickets=[(1, 0, None, BUG), (2, 5, None, BUG)], **pool))
+    for _ in range(2):
+        main(["assign", store.root])
+    assert bag(store.read("skipped_tickets")) == bag([(1, 0), (2, 5)])
+    store.append({"engineer_topics": frame(spark, [(0, "c")], "engineer_topics")})
+    main(["assign", store.root])
+    assert bag(store.read("skipped_tickets")) == bag([(2, 5)])
+
+
+def test_an_update_is_applied_or_refused(spark, store):
+    import_tracker(store, tracker_of(spark, topics=[(1, "a"), (2, "b")]))
+    main(["update", store.root, "topics", "topic_name = topic_name || '=x'", "--where", "topic_id = 2"])
+    with pytest.raises(SystemExit, match="missing_topic_name"):
+        main(["update", store.root, "topics", "topic_name=NULL", "--where", "true"])
+    assert bag(store.read("topics")) == bag([(1, "a"), (2, "b=x")])
+
+
 def test_a_database_with_spanish_names_migrates_unchanged(spark, store, awkward_dir, configure):
     source = read_tracker(spark, awkward_dir)
     with configured_or_private_database(spark) as database:

@@ -6,11 +6,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import bag, frame, rows_of, run_duckdb
+from tests.support import bag, frame, rows_of, run_duckdb, tracker_of
 from ticketlens import Store
 from ticketlens.ingest.validation import quarantine
-from ticketlens.maintenance import corrections, publishing, repair, retention
-from ticketlens.model import BUG, BUG_FEED, ENGINEER_FEED, FEATURE, LINK_TABLES, TICKET_FEEDS, USER_FEED
+from ticketlens.maintenance import corrections, publishing, relational, repair, retention
+from ticketlens.maintenance.comparison import compare_trackers
+from ticketlens.maintenance.updates import update_table
+from ticketlens.model import BUG, BUG_FEED, ENGINEER_FEED, FEATURE, FEATURE_FEED, LINK_TABLES, TICKET_FEEDS, USER_FEED
 from ticketlens.plans import upkeep
 from ticketlens.sources.jdbc import SETTING_PREFIX, Database, configured_or_private_database
 from ticketlens.sources.tables import read_feed, read_feeds
@@ -91,6 +93,41 @@ def test_a_correction_cannot_change_a_kind(spark, store):
     assert sorted(rows_of(refused)) == [("bug_feed", 1), ("bug_feed", 2), ("feature_feed", 2), ("feature_feed", 3)]
 
 
+def test_a_correction_dates_a_feature_and_an_undated_one_keeps_the_date(spark, store):
+    stored = [(n, 5, None, FEATURE, "x" * 20, None, None, date(2020, 1, 1)) for n in (1, 2)]
+    store.append({"tickets": frame(spark, stored, "tickets")})
+    rows = frame(spark, [(n, None, str(n), "5", None, "x" * 20) for n in (1, 2)], "feature_feed")
+    dated = rows.selectExpr("*", "if(line_no = 1, '3-4-2021', NULL) AS published_on")
+    merged = corrections.upsert_tickets(store, {FEATURE_FEED: dated}, "label").select("published_on", "action")
+    assert bag(merged) == bag([(date(2021, 4, 3), "updated"), (date(2020, 1, 1), "unchanged")])
+
+
+def test_an_update_sees_the_old_row_and_checks_only_what_it_writes(spark, store, stopping_at):
+    store.append({"tickets": frame(spark, [(1, 0, "a", BUG, "b"), (2, 0, "far too long", FEATURE, "c")], "tickets")})
+    refused = update_table(store, "tickets", {"status": "status", "kind": "NULL"})
+    assert refused == (2, {"long_status": 1, "missing_kind": 2})
+    assert update_table(store, "tickets", {"ticket_id": "2"}, "ticket_id = 1") == (1, {"duplicate_key": 1})
+    swap = {"status": "rpad(title, 30)", "title": "status", "kind": f"'{FEATURE}'"}
+    with stopping_at("tickets"):
+        update_table(store, "tickets", swap, "status = 'a'")
+    assert update_table(store, "tickets", swap, "status = 'a' OR NULL") == (1, {})
+    updated = [row[:5] for row in sorted(rows_of(store.read("tickets").where(f"kind = '{FEATURE}'")))]
+    assert updated == [(1, 0, "b".ljust(10), FEATURE, "a"), (2, 0, "far too long", FEATURE, "c")]
+
+
+def test_a_comparison_tells_null_from_empty_and_counts_repeated_links(spark):
+    old = tracker_of(spark, users=[("a", None, "x"), ("b", "B"), ("c", "C")], ticket_authors=[(None, 1), ("a", 2)] * 2)
+    new = tracker_of(spark, users=[("a", "", "y"), ("b", "B"), ("d", "D")], ticket_authors=[(None, 1), *[("a", 2)] * 2])
+    assert bag(compare_trackers(old, new)) == bag(
+        [
+            ("users", "a", None, "changed", 1, 1, "user_name,email"),
+            ("users", "c", None, "removed", 1, 0, None),
+            ("users", "d", None, "added", 0, 1, None),
+            ("ticket_authors", None, "1", "changed", 2, 1, None),
+        ]
+    )
+
+
 def test_quarantine_puts_every_row_on_exactly_one_side(spark, awkward_dir, store):
     feeds = read_feeds(spark, awkward_dir, TICKET_FEEDS)
     quarantine(store, feeds)
@@ -130,7 +167,46 @@ def test_publishing_replaces_the_rows_even_if_a_task_writes_twice(spark, monkeyp
 
         monkeypatch.setattr(Database, "_write", write_twice_once)
         database.publish(frame(spark, rows, "topics").select("topic_name", "topic_id"), "topics")
-        assert doubled and bag(database.read("topics", key="topic_id")) == bag(rows)
+        assert doubled and bag(database.read("topics", ["topic_id"]).select("topic_id", "topic_name")) == bag(rows)
+
+
+def test_a_table_with_keys_keeps_them_and_is_read_in_even_ranges(spark):
+    rows = [(2 ** (n % 60) + n * 2**61 // 1000, f"it's {n:03}") for n in range(160)]
+    with configured_or_private_database(spark) as database:
+        with database.transaction() as statement:
+            statement.executeUpdate('CREATE TABLE topics ("topic_id" BIGINT PRIMARY KEY, "topic_name" VARCHAR(20))')
+        database.publish(frame(spark, rows, "topics"), "topics")
+        with pytest.raises(Exception, match="duplicate key"):
+            database.publish(frame(spark, rows[:1] * 2, "topics"), "topics")
+        for keys in (["topic_id"], ["topic_name", "topic_id"]):
+            ranges = database.read("topics", keys).selectExpr("spark_partition_id()")
+            assert list(bag(ranges).values()) == [20] * 8
+
+
+def test_a_published_tracker_migrates_back_without_what_the_database_would_refuse(spark, store, tmp_path):
+    sound = {
+        "users": [("a", "\N{BEETLE}" * 35, "")],
+        "engineers": [("e", "x ", "y")],
+        "topics": [(0, "Red")],
+        "tickets": [(2**40, 9, None, BUG, "a\nb", "", None, date(2020, 2, 29))],
+        "ticket_authors": [("a", 2**40), ("a", 2**40), (None, 2**40), (None, None)],
+        "engineer_topics": [(0, "e")],
+    }
+    faulty = {"users": [("a ", "n", "m"), ("b", "n" * 36, "m")], "ticket_authors": [("a ",), ("b",), ("a", 1)]}
+    publishing.import_tracker(store, tracker_of(spark, **{name: sound[name] + faulty.get(name, []) for name in sound}))
+    migrated = Store(spark, f"{tmp_path}/migrated")
+    with configured_or_private_database(spark) as database:
+        for _ in range(2):
+            relational.publish_tracker(store, database)
+        for _ in range(2):
+            relational.migrate_tracker(database, migrated)
+        columns = {row[:2]: row[2:] for row in rows_of(relational.describe_database(database))}
+        assert database.query("SELECT COUNT(*) FROM sys.systables WHERE tabletype = 'T'") == [(7,)]
+    assert compare_trackers(tracker_of(spark, **sound), migrated.tracker()).isEmpty()
+    assert len(columns) == 23 and columns["USUARIO", "RUT"] == (True, True, None, 24, 1, 0)
+    assert columns["DETALLE_SOLICITUD", "IDSOLICITUD"] == (False, False, "SOLICITUD", None, 4, 1)
+    reasons = ["duplicate_key", "long_user_name", "unknown_user_id", "unknown_user_id", "unknown_ticket_id"]
+    assert bag(store.read(relational.UNPUBLISHED_ROWS).select("reasons")) == bag(zip(reasons))
 
 
 def test_the_database_comes_from_the_settings_and_hides_its_password(spark, configure):

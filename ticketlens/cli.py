@@ -14,13 +14,14 @@ from ticketlens.allocation.authors import unauthored_tickets
 from ticketlens.allocation.pools import pending_tickets
 from ticketlens.analytics.adhoc import run_sql
 from ticketlens.ingest.delivery import build_tracker
-from ticketlens.maintenance import publishing, retention
+from ticketlens.maintenance import publishing, relational, retention
+from ticketlens.maintenance.comparison import compare_trackers
 from ticketlens.maintenance.repair import repair_link_tables
+from ticketlens.maintenance.updates import update_table
 from ticketlens.model import TABLES
 from ticketlens.plans import all_jobs
 from ticketlens.session import build_session
 from ticketlens.sources.jdbc import Database
-from ticketlens.sources.spanish import from_spanish
 from ticketlens.sources.store import Store
 
 _ARGUMENTS = {
@@ -28,10 +29,16 @@ _ARGUMENTS = {
     "feeds": {"help": "folder with <feed>.csv or <feed>/ for each of the five feeds"},
     "folder": {"help": "folder to publish to"},
     "statement": {"help": "Spark SQL over the seven tables"},
+    "table": {"choices": list(TABLES), "metavar": "table", "help": "one of the seven tables"},
+    "assignments": {"nargs": "+", "metavar": "column=expression", "help": "what to write, in Spark SQL"},
+    "other": {"help": "root folder of the newer store"},
     "name": {"help": "a job that the command 'jobs' lists"},
     "data_dir": {"help": "folder with one <name>.parquet per table and recorded feed"},
     "--namespace": {"help": "the store's namespace in the catalog, if it has one"},
     "--seed": {"type": int, "default": 0, "help": "settles which specialists are chosen"},
+    "--lenient-dates": {"action": "store_true", "help": "also read month names, two-digit years and times of day"},
+    "--stop-on-error": {"action": "store_true", "help": "end all loading at the first bad user, engineer or topic"},
+    "--where": {"required": True, "help": "the rows to change, as a condition in Spark SQL"},
     "--today": {"type": date.fromisoformat, "help": "the day to measure ages from (default: today)"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
 }
@@ -44,7 +51,9 @@ def _store(args: Namespace) -> Store:
 def build(args: Namespace) -> DataFrame:
     """Load a folder of CSV feeds, and derive skills, teams and authors."""
     store = _store(args)
-    build_tracker(store, args.feeds, args.seed)
+    options = {"lenient_dates": args.lenient_dates, "stop_on_error": args.stop_on_error}
+    if stop := build_tracker(store, args.feeds, args.seed, **options):
+        raise SystemExit(f"stopped at line {stop.line_no} of {stop.feed.name}; mend it and build again")
     return publishing.inventory(store.tracker())
 
 
@@ -58,6 +67,19 @@ def sql(args: Namespace) -> DataFrame:
     return run_sql(_store(args).tracker(), args.statement)
 
 
+def update(args: Namespace) -> None:
+    """Apply a hand-typed update, unless it would break the schema."""
+    values = {name.strip(): value for name, _, value in (typed.partition("=") for typed in args.assignments)}
+    if faults := update_table(_store(args), args.table, values, args.where).faults:
+        raise SystemExit(f"nothing was changed: {faults}")
+
+
+def compare(args: Namespace) -> DataFrame:
+    """List the rows in which another store differs."""
+    store = _store(args)
+    return compare_trackers(store.tracker(), Store(store.spark, args.other).tracker())
+
+
 def assign(args: Namespace) -> None:
     """Give teams and authors to the stored tickets that lack them."""
     store = _store(args)
@@ -89,16 +111,14 @@ def export(args: Namespace) -> None:
 def migrate(args: Namespace) -> DataFrame:
     """Fill a new store from the Spanish-named tables of the database named in spark.ticketlens.jdbc.url."""
     store = _store(args)
-    publishing.import_tracker(store, from_spanish(Database.from_settings(store.spark).read))
+    relational.migrate_tracker(Database.from_settings(store.spark), store)
     return publishing.inventory(store.tracker())
 
 
 def publish(args: Namespace) -> None:
-    """Copy the seven tables to the database named in spark.ticketlens.jdbc.url."""
+    """Replace the rows of the Spanish-named tables of the database named in spark.ticketlens.jdbc.url."""
     store = _store(args)
-    database = Database.from_settings(store.spark)
-    for table in TABLES:
-        database.publish(store.read(table), table)
+    relational.publish_tracker(store, Database.from_settings(store.spark))
 
 
 def jobs(args: Namespace) -> None:
@@ -125,9 +145,11 @@ def _parser() -> ArgumentParser:
             subparser.add_argument(name, **_ARGUMENTS[name])
 
     on_store = ("store", "--namespace")
-    add(build, *on_store, "feeds", "--seed", "--output")
+    add(build, *on_store, "feeds", "--seed", "--lenient-dates", "--stop-on-error", "--output")
     add(reports, *on_store, "folder", "--today", "--output")
     add(sql, *on_store, "statement", "--output")
+    add(update, *on_store, "table", "assignments", "--where")
+    add(compare, *on_store, "other", "--output")
     add(assign, *on_store, "--seed")
     add(rebalance, *on_store, "--seed", "--output")
     add(repair, *on_store, "--output")

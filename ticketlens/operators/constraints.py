@@ -5,11 +5,13 @@ A verdict is a column ``reasons``: the names of the rules that a row breaks, or
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlens.functions.text import overflows
+from ticketlens.model import MAX_LENGTH, REQUIRED
 from ticketlens.operators.joins import lookup
 from ticketlens.scratch import sized
 
@@ -29,6 +31,21 @@ def is_sound() -> Column:
     return F.col("reasons").isNull()
 
 
+def cell_rules(table: str, columns: Iterable[str]) -> Rules:
+    """Some columns of a table must have a value where one is required, and text that fits but for trailing spaces."""
+    rules = {}
+    for column in columns:
+        if column in REQUIRED.get(table, ()):
+            rules[f"missing_{column}"] = F.isnull(column)
+        if column in MAX_LENGTH:
+            rules[f"long_{column}"] = overflows(column, MAX_LENGTH[column])
+    return rules
+
+
+def cut_to_fit(column: str, value: Column) -> Column:
+    return F.substring(value, 1, MAX_LENGTH[column]) if column in MAX_LENGTH else value
+
+
 def check_primary_key(rows: DataFrame, key: Column, order: str, stored_keys: DataFrame | None = None) -> DataFrame:
     """Extend a verdict so that only the first sound row per key stays sound, unless its key is stored.
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -17,7 +18,6 @@ SETTING_PREFIX = "spark.ticketlens.jdbc"
 _TABLE_NAME = re.compile(r"\w+(\.\w+)?")
 _ROWS_PER_CALL = "5000"
 _ATTEMPTS = 3
-_PRIME = 1009
 
 
 @dataclass(frozen=True)
@@ -41,58 +41,78 @@ class Database:
         return cls(spark, url, credentials, connections)
 
     def publish(self, rows: DataFrame, table: str) -> None:
-        """Replace a table's rows in one transaction, first creating it with the rows' types if it is absent.
+        """Replace a table's rows in one transaction, creating it with the rows' types if it is absent.
 
-        Executors fill a staging table. One that is lost just after committing has its rows written
-        again, so the staging table is counted, and filled afresh unless it is exact.
+        A table without keys or indexes is swapped for the staged one; any other is emptied and filled from it.
+        """
+        with self.staged(rows, table) as staging, self.transaction() as statement:
+            catalog = Catalog(statement)
+            if catalog.has_table(table) and catalog.has_indexes(table):
+                columns = catalog.quoted(*rows.columns)
+                statement.executeUpdate(f"DELETE FROM {table}")
+                statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+                return
+            if catalog.has_table(table):
+                statement.executeUpdate(f"DROP TABLE {table}")
+            rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
+            statement.executeUpdate(rename.format(staging, table.rpartition(".")[2]))
+
+    @contextmanager
+    def staged(self, rows: DataFrame, table: str) -> Iterator[str]:
+        """The name of a new table beside the given one that holds exactly the rows, for the length of the block.
+
+        Executors fill it. One that is lost just after committing has its rows written again, so the
+        table is counted, and filled afresh unless it is exact.
         """
         if not _TABLE_NAME.fullmatch(table):
             raise ValueError(f"{table!r} is not a plain table name")
-        self._write(rows.limit(0), table)
-        expected, columns = rows.count(), self._quoted(*rows.columns)
+        expected = rows.count()
         for _ in range(_ATTEMPTS):
             staging = f"{table}_{uuid4().hex[:12]}"
-            self._write(rows.limit(0), staging)
             try:
                 self._write(rows, staging)
-                with self._transaction() as statement:
-                    counted = statement.executeQuery(f"SELECT COUNT(*) FROM {staging}")
-                    if counted.next() and counted.getLong(1) == expected:
-                        statement.executeUpdate(f"DELETE FROM {table}")
-                        statement.executeUpdate(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
-                        return
+                if self.query(f"SELECT COUNT(*) FROM {staging}") == [(expected,)]:
+                    yield staging
+                    return
             finally:
-                with self._transaction() as statement:
-                    statement.executeUpdate(f"DROP TABLE {staging}")
+                with self.transaction() as statement:
+                    if Catalog(statement).has_table(staging):
+                        statement.executeUpdate(f"DROP TABLE {staging}")
         raise RuntimeError(f"{table} was left unchanged: {_ATTEMPTS} attempts failed to stage exactly {expected} rows")
 
-    def read(self, table: str, key: str | None = None) -> DataFrame:
-        """Read a whole table, over all connections at once if it has a numeric ``key``.
+    def read(self, table: str, keys: Sequence[str] = ()) -> DataFrame:
+        """Read a whole table, over all connections at once if it has ``keys`` of numbers or text to order it by.
 
-        Ids come in clusters far apart, which equal ranges would leave to one or two connections. So
-        the rows are dealt out by a simple hash of the key instead, each to exactly one connection.
+        Each connection reads one range of that order, which an index can serve. The ranges are cut at the
+        quantiles, so they hold equally many rows however the ids cluster.
         """
         properties = {**self.credentials, "fetchsize": _ROWS_PER_CALL}
         whole = self.spark.read.jdbc(self.url, table, properties=properties)
-        if key is None:
+        if not keys:
             return whole
-        column = self._quoted({name.lower(): name for name in whole.columns}[key.lower()])
-        hashed = f"MOD(ABS(MOD(COALESCE({column}, 0), {_PRIME})), {self.connections})"
-        shares = [f"{hashed} = {number}" for number in range(self.connections)]
-        return self.spark.read.jdbc(self.url, table, predicates=shares, properties=properties)
+        with self.transaction() as statement:
+            columns = [Catalog(statement).sortable(table, key) for key in keys]
+        filled, order = " AND ".join(f"{column} IS NOT NULL" for column in columns), ", ".join(columns)
+        ((count,),), cuts = self.query(f"SELECT COUNT(*) FROM {table} WHERE {filled}"), []
+        for part in range(1, self.connections):
+            place = f"OFFSET {count * part // self.connections} ROWS FETCH NEXT 1 ROWS ONLY"
+            cuts += self.query(f"SELECT {order} FROM {table} WHERE {filled} ORDER BY {order} {place}")
+        bounds = ["1 = 1", *(_not_before(columns, cut) for cut in dict.fromkeys(cuts)), "1 = 0"]
+        ranges = [f"{filled} AND {low} AND NOT ({high})" for low, high in pairwise(bounds)]
+        return self.spark.read.jdbc(self.url, table, predicates=[*ranges, f"NOT ({filled})"], properties=properties)
+
+    def query(self, statement: str) -> list[tuple]:
+        """The result of a statement that returns a few rows."""
+        with self.transaction() as connected:
+            results = connected.executeQuery(statement)
+            return _rows(results, *range(1, results.getMetaData().getColumnCount() + 1))
 
     def _write(self, rows: DataFrame, table: str) -> None:
         options = {**self.credentials, "batchsize": _ROWS_PER_CALL, "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, "append", options)
 
-    def _quoted(self, *columns: str) -> str:
-        """A column list quoted in the database's manner, as Spark quotes the columns that it creates."""
-        with self._transaction() as statement:
-            quote = statement.getConnection().getMetaData().getIdentifierQuoteString()
-        return ", ".join(quote + column.replace(quote, 2 * quote) + quote for column in columns)
-
     @contextmanager
-    def _transaction(self) -> Iterator[JavaObject]:
+    def transaction(self) -> Iterator[JavaObject]:
         """A statement whose work is committed as a whole, or undone on an error."""
         java = self.spark.sparkContext._jvm.java
         properties = java.util.Properties()
@@ -108,6 +128,69 @@ class Database:
             connection.close()
 
 
+class Catalog:
+    """What a database says about its tables, which go by unquoted names. Column names come in capitals."""
+
+    def __init__(self, statement: JavaObject) -> None:
+        self._connection = statement.getConnection()
+        self._about = self._connection.getMetaData()
+
+    def quoted(self, *columns: str) -> str:
+        """A column list quoted in the database's manner, as Spark quotes the columns that it creates."""
+        quote = self._about.getIdentifierQuoteString()
+        return ", ".join(quote + column.replace(quote, 2 * quote) + quote for column in columns)
+
+    def sortable(self, table: str, column: str) -> str:
+        """A column, whatever the case of its name, in a form that can be compared; large objects cannot."""
+        found = _rows(self._about.getColumns(*self._place(table), None), "COLUMN_NAME", "TYPE_NAME")
+        name, kind = {name.lower(): (name, kind) for name, kind in found}[column.lower()]
+        return f"CAST({self.quoted(name)} AS VARCHAR(255))" if kind.upper() == "CLOB" else self.quoted(name)
+
+    def has_table(self, table: str) -> bool:
+        place = self._place(table)
+        return place[-1:] in _rows(self._about.getTables(*place, None), "TABLE_NAME")
+
+    def has_indexes(self, table: str) -> bool:
+        return any(name for (name,) in _rows(self._about.getIndexInfo(*self._place(table), False, True), "INDEX_NAME"))
+
+    def columns(self, table: str) -> list[tuple[str, bool, bool, str | None, int | None]]:
+        """Each column's name, whether it is required and in the primary key, its parent table and its text length."""
+        place = self._place(table)
+        keys = _rows(self._about.getPrimaryKeys(*place), "COLUMN_NAME")
+        parents = dict(_rows(self._about.getImportedKeys(*place), "FKCOLUMN_NAME", "PKTABLE_NAME"))
+        found = _rows(self._about.getColumns(*place, None), "COLUMN_NAME", "IS_NULLABLE", "TYPE_NAME", "COLUMN_SIZE")
+        return [
+            (
+                name.upper(),
+                nullable == "NO",
+                (name,) in keys,
+                parents[name].upper() if name in parents else None,
+                size if "CHAR" in kind.upper() else None,
+            )
+            for name, nullable, kind, size in found
+        ]
+
+    def _place(self, table: str) -> tuple[None, str, str]:
+        stored = table.upper() if self._about.storesUpperCaseIdentifiers() else table
+        schema, _, name = (stored.lower() if self._about.storesLowerCaseIdentifiers() else stored).rpartition(".")
+        return None, schema or self._connection.getSchema(), name
+
+
+def _rows(results: JavaObject, *columns: str | int) -> list[tuple]:
+    rows = []
+    while results.next():
+        rows.append(tuple(map(results.getObject, columns)))
+    results.close()
+    return rows
+
+
+def _not_before(columns: Sequence[str], values: Sequence[str | int]) -> str:
+    """The condition that some columns, compared in turn, are at or after the values."""
+    value = "'" + values[0].replace("'", "''") + "'" if isinstance(values[0], str) else values[0]
+    rest = f" AND ({columns[0]} > {value} OR {_not_before(columns[1:], values[1:])})" if columns[1:] else ""
+    return f"{columns[0]} >= {value}{rest}"
+
+
 @contextmanager
 def configured_or_private_database(spark: SparkSession) -> Iterator[Database]:
     """The configured database or, for a local session without one, a new one that lasts as long as the block.
