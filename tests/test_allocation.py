@@ -84,24 +84,24 @@ def test_staffing_the_sample_from_scratch(spark):
     assert staffed_count(most) > staffed_count(plain)
 
 
-@pytest.mark.parametrize("copies", [1, 40])
-def test_sharing_finds_the_tickets_that_need_a_chain_of_moves(spark, many_partitions, copies):
+@pytest.mark.parametrize(("links", "copies"), [(3, 1), (3, 40), (12, 8)])
+def test_sharing_finds_the_tickets_that_need_a_chain_of_moves(spark, many_partitions, links, copies):
     # Topic 0 can only be served by those who also know topic 1, and so on down the chain.
-    skills = [(topic + n, f"{topic}-{m}") for topic in range(3) for m in range(3 * copies) for n in (0, 1)]
-    queue = frame(spark, enumerate([0, 1, 2] * 20 * copies), "ticket_id bigint, topic_id bigint")
+    skills = [(topic + n, f"{topic}-{m}") for topic in range(links) for m in range(3 * copies) for n in (0, 1)]
+    queue = frame(spark, enumerate([*range(links)] * 20 * copies), "ticket_id bigint, topic_id bigint")
     pools = frame(spark, skills, "engineer_topics").withColumn("spare", F.lit(20))
     plan = plan_offers(queue, pools)
     teams = queue_of(with_team(queue, form_teams(queue, pools, plan=plan)))
     assert_lawful_teams(teams, members_by_key(skills))
-    assert staffed_count(teams) >= 0.999 * len(teams) - 3
+    assert staffed_count(teams) >= 0.999 * len(teams) - links
 
 
-def test_a_group_too_large_for_one_program_loses_little_by_being_sliced(spark):
+def test_engineers_with_many_different_sets_of_skills_are_used_to_the_full(spark):
     rng = random.Random(4)
     skills = [(topic, str(member)) for member in range(1500) for topic in rng.sample(range(10), 3)]
     queue = spark.range(10_000).selectExpr("id AS ticket_id", "id % 10 AS topic_id")
     pools = frame(spark, skills, "engineer_topics").withColumn("spare", F.lit(20))
-    plan = plan_offers(queue, pools, program_rows=350)
+    plan = plan_offers(queue, pools)
     teams = queue_of(with_team(queue, form_teams(queue, pools, plan=plan)))
     assert_lawful_teams(teams, members_by_key(skills))
     assert staffed_count(teams) >= 0.995 * len(teams) - 10
@@ -120,7 +120,7 @@ def test_the_backlog_is_staffed_around_the_existing_links_and_only_once(spark):
     teams = queue_of(with_team(waiting, added))
     assert len(teams) == run_duckdb(data_dir, f"WITH {POOLS} FROM pending").num_rows
     assert_lawful_teams(teams, pools_in(data_dir), dict(rows_of(run_duckdb(data_dir, f"WITH {POOLS} FROM loads"))))
-    assert store.read("skipped_tickets", only="first").count() == len(teams) - staffed_count(teams)
+    assert store.read("skipped_tickets").count() == len(teams) - staffed_count(teams)
 
 
 def test_rebalancing_is_lawful_in_crowded_offices(spark, many_partitions, tmp_path):
@@ -166,6 +166,18 @@ def test_every_team_is_drawn_equally_often_and_independently_of_other_tickets(sp
     assert sorted(rows_of(draw_teams(tickets.where("ticket_id < 100"), pools.repartition(3)))) == draws[:50]
 
 
+@pytest.mark.parametrize(
+    ("job", "tickets", "size"),
+    [(staffing.sample_engineers_per_ticket, "tickets", 3), (staffing.sample_triage_pairs, "pending", 2)],
+)
+def test_every_sample_ticket_with_a_large_enough_pool_gets_a_draw(spark, job, tickets, size):
+    data_dir = sample_dir("sf0.001")
+    pools, draws = pools_in(data_dir), rows_of(job(spark, data_dir))
+    wanted = rows_of(run_duckdb(data_dir, f"WITH {POOLS} SELECT ticket_id, topic_id FROM {tickets}"))
+    assert bag(row[:3] for row in draws) == bag((*row, n) for row in wanted if (n := len(pools[row[1]])) >= size)
+    assert all(len(team) == size and team == sorted(pools[topic] & set(team)) for _, topic, _, *team in draws)
+
+
 def test_authors_fill_up_in_order_and_each_kind_has_its_own_quota(spark, store):
     tickets = [{"ticket_id": n, "kind": kind} for n, kind in enumerate([BUG] * 51 + [FEATURE, "consulta"])]
     store.append({"tickets": frame(spark, tickets, "tickets"), "users": frame(spark, [("a",), ("B",)], "users")})

@@ -8,13 +8,13 @@ its demand, and nobody takes more seats in a topic than the topic staffs tickets
 from __future__ import annotations
 
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pandas as pd
 
 _GAP = 1e-3
 _CHECK_EVERY = 100
-_MAX_ITERATIONS = 200_000
 _NOISE = 1e-6
 
 
@@ -57,7 +57,7 @@ class _Program:
         seats, crowding = np.zeros((2, len(topic)))
         ceiling, glut, shortage = np.zeros((3, len(pool)))
         price = np.zeros(len(skills))
-        for iteration in range(1, _MAX_ITERATIONS + 1):
+        for iteration in count(1):
             gain = 1 - price[profile] - (glut - shortage)[topic] - crowding
             next_seats = np.maximum(seats + pace / 4 * gain, 0)
             next_ceiling = np.maximum(ceiling + pace / 2 * (self.per_topic(crowding) - size * shortage) / pool, 0)
@@ -73,7 +73,6 @@ class _Program:
                 allowed = seats / np.maximum(np.bincount(profile, seats) / self.limit, 1)[profile]
                 if self.tickets(allowed).sum() + _GAP >= (1 - _GAP) * self.upper_bound(price):
                     return allowed
-        raise ArithmeticError(f"the seat program did not converge in {_MAX_ITERATIONS} iterations")
 
     def tickets(self, seats: np.ndarray) -> np.ndarray:
         """The tickets that each topic can staff with these seats, nobody sitting twice on one."""

@@ -22,40 +22,31 @@ from ticketlens.scratch import materialize, sized
 # The solver travels inside its tasks, so executors need numpy and pandas but not this package.
 cloudpickle.register_pickle_by_value(seat_program)
 
-_PROGRAM = ["component", "slice"]
-_PROFILE = [*_PROGRAM, "profile"]
+_PROFILE = ["component", "profile"]
 
 
 def plan_offers(
-    tickets: DataFrame,
-    pools: DataFrame,
-    seed: int = 0,
-    *,
-    size: int = TEAM_SIZE,
-    limit: int = ENGINEER_LIMIT,
-    program_rows: int = 100_000,
+    tickets: DataFrame, pools: DataFrame, seed: int = 0, *, size: int = TEAM_SIZE, limit: int = ENGINEER_LIMIT
 ) -> DataFrame:
     """The ``plan`` for ``form_teams``: how many seats each engineer, starting idle, offers to each topic.
 
-    It falls short of the best by at most 0.1 percent plus one ticket per topic. A group of topics with
-    more than ``program_rows`` pairs of profile and topic is dealt into random slices of that size,
-    each with its share of the tickets; the bound then holds for each slice.
+    It falls short of the best by at most 0.1 percent plus one ticket per topic.
     """
     demand = tickets.groupBy("topic_id").agg(F.count("*").alias("waiting"))
     supply = pools.groupBy("topic_id").agg(F.count("*").alias("pool_size")).where(F.col("pool_size") >= size)
     topics = sized(demand.join(supply, "topic_id"))
     skills = materialize(lookup(pools.select("topic_id", "engineer_id"), topics, "topic_id", "left_semi"))
     groups = with_component(topics.select("topic_id"), skills, "topic_id", "engineer_id")
-    engineers = sized(_in_slices(_profiles(skills, groups), seed, program_rows))
+    engineers = sized(with_random_position(_profiles(skills, groups), _PROFILE, "engineer_id", seed))
 
     members = lookup(skills, engineers, "engineer_id")
     rows = members.groupBy(*_PROFILE, "topic_id").agg(F.count("*").alias("members"))
     stretches = (
         lookup(rows, topics, "topic_id")
-        .groupBy(*_PROGRAM)
+        .groupBy("component")
         .applyInPandas(
             lambda program: seat_program.solve(program, size, limit),
-            "component bigint, slice bigint, profile string, topic_id bigint, members bigint, start bigint, end bigint",
+            "component bigint, profile string, topic_id bigint, members bigint, start bigint, end bigint",
         )
     )
     # A profile's seats are dealt to its members in turn, which keeps every member within the limit.
@@ -72,17 +63,3 @@ def _profiles(skills: DataFrame, groups: DataFrame) -> DataFrame:
         .groupBy("engineer_id", "component")
         .agg(F.concat_ws("-", *halves).alias("profile"), F.count("*").alias("skills"))
     )
-
-
-def _in_slices(engineers: DataFrame, seed: int, program_rows: int) -> DataFrame:
-    """Add each engineer's ``slice``, 0 wherever one program suffices, and their ``position`` in their profile."""
-    slices = (
-        engineers.groupBy("component", "profile", "skills")
-        .count()
-        .groupBy("component")
-        .agg(F.expr(f"if(sum(skills) <= {program_rows}, 1, ceil(sum(skills * count) / {program_rows})) AS slices"))
-    )
-    sliced = lookup(engineers, slices, "component").selectExpr(
-        "engineer_id", "component", "profile", f"pmod(xxhash64({seed}, engineer_id), slices) AS slice"
-    )
-    return with_random_position(sliced, _PROFILE, "engineer_id", seed)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from ticketlens.model import ENGINEER_LIMIT, TEAM_SIZE
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.ranking import random_chunks, totals_before, with_position
 from ticketlens.operators.rows import union_all
-from ticketlens.scratch import materialize, sized
+from ticketlens.scratch import materialize, sized, sized_and_counted
 from ticketlens.session import run_together
 
 # A member of a pool: the engineer's room, and how many of the topic's tickets still wait and are staffed.
@@ -47,13 +48,14 @@ def form_teams(
     tickets = tickets.select(*dict.fromkeys(["ticket_id", "topic_id", *order]))
     demand = tickets.groupBy("topic_id").agg(F.count("*").alias("waiting"), F.lit(0).cast("bigint").alias("staffed"))
     members = lookup(pools.select("topic_id", "engineer_id", "spare"), demand, "topic_id")
-    queue, grants = run_together(
-        tickets.sparkSession,
-        [
-            lambda: with_position(tickets, ["topic_id"], order),
-            lambda: _grant_until_done(members, plan, seed, size, limit),
-        ],
-    )
+    members = _in_open_topics(sized(members), size)
+
+    def line_up() -> DataFrame:
+        staffable = lookup(tickets, sized(members.select("topic_id").distinct()), "topic_id", "left_semi")
+        return with_position(staffable, ["topic_id"], order)
+
+    grant = partial(_grant_until_done, members, plan, seed, size, limit)
+    queue, grants = run_together(tickets.sparkSession, [line_up, grant])
     seats = grants.selectExpr("*", "explode(sequence(first_seat, first_seat + seats - 1)) AS seat").selectExpr(
         "topic_id", "engineer_id", "staffed + seat % tickets AS position"
     )
@@ -66,15 +68,14 @@ def _grant_until_done(members: DataFrame, plan: DataFrame | None, seed: int, siz
     The most overbooked topic of all gets an offer from each of its members, so every step staffs some
     ticket. In practice the first step does nearly all of the work, and a few small ones finish it.
     """
-    members = _in_open_topics(materialize(members), size)
     if plan is None:
         offers = sized(_with_offers(members))
     else:
         offers = sized(members.join(plan, ["topic_id", "engineer_id"], "left").fillna(0, "offer"))
-    steps = []
-    while not steps or not offers.isEmpty():
+    steps, open_offers = [], True
+    while open_offers:
         grants = materialize(_with_seats(offers, seed + len(steps), size, limit))
-        offers = sized(_with_offers(_in_open_topics(_after(grants), size)))
+        offers, open_offers = sized_and_counted(_with_offers(_in_open_topics(_after(grants), size)))
         steps.append(grants.where("seats > 0"))
     log.debug("seats were granted in %d steps", len(steps))
     return union_all(steps)
