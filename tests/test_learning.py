@@ -8,14 +8,15 @@ from math import log
 import numpy as np
 import pytest
 
-from tests.laws import members_by_key
-from tests.support import frame, rows_of, sample_dir, tracker_of
+from tests.laws import members_by_key, pools_in
+from tests.support import bag, frame, rows_of, run_duckdb, sample_dir, tracker_of
 from ticketlens.learning import predictions
 from ticketlens.learning.forecast import forecast_topic_bugs
 from ticketlens.learning.recommendations import recommend_engineers
 from ticketlens.learning.themes import cluster_bug_themes
 from ticketlens.model import BUG, FEATURE
 from ticketlens.plans import models
+from ticketlens.plans.shared_sql import POOLS
 from ticketlens.sources.working_copy import WorkingCopy
 
 CUTOFF = date(2025, 1, 1)
@@ -83,6 +84,36 @@ def test_the_forecast_follows_growth_but_neither_an_incident_nor_the_future(spar
     assert [row[2:] for row in june] == [(0, 512, pytest.approx(18, rel=0.25)), (7, 0, 0.0)]
 
 
+@pytest.mark.parametrize("years", [(2013, 2014), (1, 2024)])
+def test_the_forecast_uses_history_of_any_age(spark, years):
+    days = [date(year, n % 12 + 1, 1) for year in years for n in range(60)]
+    tickets = [{"topic_id": 0, "kind": BUG, "published_on": day} for day in days]
+    months = rows_of(forecast_topic_bugs(tracker_of(spark, tickets=tickets, topics=[(0,)]), 2025))
+    assert all(0 < row[-1] < 100 for row in months)
+
+
+def test_a_word_of_very_few_bugs_still_counts_towards_their_theme(spark):
+    tickets = [(number, 0, None, BUG, "atasco papel" if number > 1 else "factura doble") for number in range(600)]
+    themes = cluster_bug_themes(frame(spark, tickets, "tickets"))
+    assert bag(themes.select("theme_label")) == {("atasco, papel",): 598, ("doble, factura",): 2}
+
+
+def test_every_sample_bug_gets_one_row_and_every_waiting_ticket_its_specialists(spark):
+    data_dir = sample_dir("sf0.001")
+    themes = models.cluster_bug_themes(spark, data_dir).toArrow().to_pandas()
+    bugs = run_duckdb(data_dir, f"SELECT ticket_id FROM tickets WHERE kind = '{BUG}'")
+    assert bag(zip(themes.ticket_id)) == bag(bugs)
+    themed = themes.dropna()
+    assert len(themed) > 0.9 * len(themes)
+    assert (themed.groupby(["topic_id", "theme_no"]).ticket_id.transform("size") == themed.theme_size).all()
+
+    pools = pools_in(data_dir)
+    waiting = dict(rows_of(run_duckdb(data_dir, f"WITH {POOLS} SELECT ticket_id, topic_id FROM pending")))
+    picks = members_by_key(rows_of(models.recommend_engineers(spark, data_dir).select("ticket_id", "engineer_id")))
+    assert picks.keys() <= waiting.keys()
+    assert all(len(picks[ticket] & pools[topic]) == min(3, len(pools[topic])) for ticket, topic in waiting.items())
+
+
 def test_themes_recover_planted_subjects_within_each_topic(spark):
     rng = random.Random(0)
     subjects = ["impresora atasco papel bandeja", "clave sesión bloqueo acceso", "factura monto duplicado cobro"]

@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, write_data_dir
 from ticketlens.ingest.salvage import assign_serial_ids, split_fused_records
 from ticketlens.model import BUG_FEED, FEATURE_FEED
+from ticketlens.plans.feeds import recover_fused_records
 
 HOST = ("12", "0", "Cerrado", "Restaurar copias", "Web")
 
@@ -37,6 +38,14 @@ def test_swallowed_records_come_back_with_the_cells_that_survived(spark):
     assert parts_of(spark, list(cases)) == cases
 
 
+def test_the_job_recovers_records_of_both_ticket_feeds(spark, tmp_path):
+    rows = [(1, None, *HOST, "sano"), (2, None, *HOST, "fin,4,Cerrado,Otro título")]
+    parts = recover_fused_records(spark, write_data_dir(tmp_path, bug_feed=rows, feature_feed=rows))
+    assert sorted(rows_of(parts.select("feed", "line_no", "part", "title"))) == [
+        (feed, 2, *part) for feed in ("bug_feed", "feature_feed") for part in ((1, HOST[3]), (2, "Otro título"))
+    ]
+
+
 def test_ordinary_text_is_left_alone_and_a_seam_is_found_however_late(spark):
     innocent = [None, "", 'dice "ups", y falla', 'columnas 1,2,3,4,"cinco"', "caso 7, Abierto, sin más", "1,5, 2,5, 3"]
     log = "línea 1, paso 2\n" * 3000

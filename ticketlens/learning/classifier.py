@@ -14,10 +14,9 @@ from ticketlens.operators.rows import spread
 from ticketlens.scratch import materialize
 from ticketlens.sources.files import FileSystem, VersionedFolder
 
-# Every task gets a copy of the model, which has a weight per class and word. The vocabulary is the
-# most frequent words that fit this budget, so the model does not grow with the tickets.
-_MAX_WEIGHTS = 1 << 22
-_MAX_WORDS = 1 << 18
+# Every task gets a copy of the model, so it must not grow with the tickets. Every token is hashed into one of
+# these buckets, and each bucket that occurs in training gets a weight per class.
+_BUCKETS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -33,8 +32,7 @@ class TextClassifier:
         if examples.isEmpty():
             return
         indexer = StringIndexer(inputCol="target", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-        vocabulary = min(_MAX_WORDS, _MAX_WEIGHTS // len(indexer.labels) + 1)
-        vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocabulary, binary=True)
+        vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_BUCKETS, binary=True)
         versions = self._versions(examples)
         draft = versions.draft()
         Pipeline(stages=[indexer, vectorizer, learner]).fit(examples).save(draft)
@@ -65,4 +63,5 @@ class TextClassifier:
 
     def _with_terms(self, rows: DataFrame) -> DataFrame:
         """One term that every row has keeps the vocabulary from being empty when no ticket has text."""
-        return spread(rows).withColumn("terms", F.array_append(self.tokens, "*"))
+        buckets = F.transform(F.array_append(self.tokens, "*"), lambda token: F.pmod(F.hash(token), _BUCKETS))
+        return spread(rows).withColumn("terms", buckets.cast("array<string>"))

@@ -17,7 +17,6 @@ from ticketlens.analytics.trends import daily_bugs
 from ticketlens.model import Tracker
 from ticketlens.scratch import materialize
 
-_YEARS_OF_HISTORY = 10
 _INCIDENT_FACTOR = 5
 _WEIGHT_PER_YEAR_OF_AGE = 0.8
 _SLOWEST_GROWTH, _FASTEST_GROWTH = 0.5, 2.0
@@ -29,7 +28,7 @@ def forecast_topic_bugs(tracker: Tracker, year: int) -> DataFrame:
     daily = daily.selectExpr("*", f"{year} - year(published_on) AS age", "month(published_on) AS month")
     usual = F.median("bugs").over(Window.partitionBy("topic_id", "age"))
     history = materialize(
-        daily.where(F.col("age").between(1, _YEARS_OF_HISTORY))
+        daily.where("age > 0")
         .withColumn("bugs", F.when(F.col("bugs") > _INCIDENT_FACTOR * usual, usual).otherwise(F.col("bugs")))
         .groupBy("topic_id", "age", "month")
         .agg(F.sum("bugs").alias("bugs"))
@@ -68,14 +67,17 @@ def _project(pooled: Mapping[tuple[int, int], float]) -> list[float]:
     """
     if not pooled:
         return [0.0] * 12
-    totals = np.zeros((_YEARS_OF_HISTORY, 12))
+    totals = np.zeros((max(age for age, _ in pooled), 12))
     for (age, month), bugs in pooled.items():
         totals[-age, month - 1] = bugs
-    ages = np.arange(_YEARS_OF_HISTORY, 0, -1)[:, None]
+    ages = np.arange(len(totals), 0, -1)[:, None]
     since_first_bug = totals.cumsum().reshape(totals.shape) > 0
     weights = _WEIGHT_PER_YEAR_OF_AGE**ages * since_first_bug
 
     earlier, a_year_later = (weights[:-1] * totals[:-1]).sum(), (weights[:-1] * totals[1:]).sum()
     growth = np.clip(a_year_later / earlier, _SLOWEST_GROWTH, _FASTEST_GROWTH) if earlier else 1.0
-    expected = np.ma.divide((weights * totals).sum(axis=0), (weights / growth**ages).sum(axis=0))
+    # A history that is centuries long, by a mistyped year, may overflow to the right limit.
+    with np.errstate(over="ignore"):
+        exposure = np.where(since_first_bug, (_WEIGHT_PER_YEAR_OF_AGE / growth) ** ages, 0)
+    expected = np.ma.divide((weights * totals).sum(axis=0), exposure.sum(axis=0))
     return expected.filled(expected.mean()).tolist()

@@ -76,7 +76,8 @@ def predict_closure(store: Store, cutoff: date) -> DataFrame:
 
 
 def _logistic() -> Estimator:
-    return LogisticRegression(maxIter=15, regParam=0.002, standardization=False, tol=1e-4)
+    """Only the tolerance ends the fit."""
+    return LogisticRegression(maxIter=2**31 - 1, regParam=0.002, standardization=False, tol=1e-4)
 
 
 def _role(labelled: Column, cutoff: date, without_label: str | None = None) -> Column:

@@ -6,6 +6,8 @@ is an aggregation, so a topic of any size is spread over the cluster.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,20 +18,21 @@ from ticketlens.operators.ranking import top_per_group
 from ticketlens.operators.rows import spread
 from ticketlens.scratch import materialize, sized
 
-# A word recurs if it is in this share of a topic's bugs. That also bounds a topic's vocabulary.
-_RECURRING_SHARE = 0.01
 _ALIKE = 0.6
 _THEME = ["topic_id", "theme"]
 
 
 def cluster_bug_themes(
-    tickets: DataFrame, max_themes: int = 24, steps: int = 4, label_words: int = 4, seed: int = 0
+    tickets: DataFrame, max_themes: int = 24, tolerance: float = 0.002, label_words: int = 4, seed: int = 0
 ) -> DataFrame:
     """Every bug with its theme in its topic, and the cosine ``similarity`` between the two.
 
     A topic with n bugs starts with the square root of n themes, up to ``max_themes``, and themes that
     turn out alike are merged. They are numbered by falling size and labelled with the words that weigh
     most in them. A bug that shares no word with any theme has none.
+
+    Every word counts that is in two bugs of its topic. Steps go on until one neither merges themes nor raises
+    the mean similarity by ``tolerance``.
     """
     bugs = spread(tickets.where(is_bug()))
     bugs = materialize(bugs.select("ticket_id", "topic_id", F.array_distinct(content_words("title", "description"))))
@@ -37,18 +40,24 @@ def cluster_bug_themes(
     sizes = sized(bugs.groupBy("topic_id").agg(F.count("*").alias("bugs")))
     vocabulary = sized(
         lookup(_mentions(bugs).groupBy("topic_id", "word").count(), sizes, "topic_id")
-        .where(f"count >= greatest(2, {_RECURRING_SHARE} * bugs)")
+        .where("count >= 2")
         .selectExpr("topic_id", "word", "ln((bugs + 1) / count) AS rarity")
     )
 
     # Random bugs found the themes from 1 on; theme 0 gathers the bugs that resemble none of them.
     founders = top_per_group(bugs, ["topic_id"], [F.xxhash64(F.lit(seed), "ticket_id")], max_themes - 1, "theme")
     members = lookup(founders, sizes, "topic_id").where("theme * theme <= bugs")
-    for step in range(steps):
+    fewest_themes, best_fit = math.inf, None
+    while True:
         themes = sized(_themes_of(members, vocabulary))
-        if step:
+        if best_fit is not None:
             themes = sized(_without_lookalikes(themes))
-        members = bugs.join(_nearest(bugs, themes, max_themes), "ticket_id", "left").fillna(0, "theme")
+        nearest = sized(_nearest(bugs, themes, max_themes))
+        members = bugs.join(nearest.drop("topic_id"), "ticket_id", "left").fillna(0, "theme")
+        in_use, fit = nearest.agg(F.count_distinct(*_THEME), F.zeroifnull(F.avg("similarity"))).first()
+        if in_use >= fewest_themes and fit < best_fit + tolerance:
+            break
+        fewest_themes, best_fit = min(in_use, fewest_themes), fit
     members = materialize(members.drop("words").withColumn("theme", F.expr("if(similarity > 0, theme, NULL)")))
 
     largest_first = Window.partitionBy("topic_id").orderBy(F.desc("theme_size"), "theme")
@@ -70,8 +79,8 @@ def _themes_of(members: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each theme's words with their ``rarity`` in the topic and their ``weight`` in the theme's unit vector."""
     counts = _mentions(members).groupBy(*_THEME, "word").count().join(vocabulary, ["topic_id", "word"])
     mass = F.col("count") * F.col("rarity")
-    length = F.sqrt(F.sum(mass * mass).over(Window.partitionBy(*_THEME)))
-    return counts.select(*_THEME, "word", "rarity", (mass / length).alias("weight"))
+    lengths = counts.groupBy(*_THEME).agg(F.sqrt(F.sum(mass * mass)).alias("length"))
+    return lookup(counts, lengths, _THEME).select(*_THEME, "word", "rarity", (mass / F.col("length")).alias("weight"))
 
 
 def _without_lookalikes(themes: DataFrame) -> DataFrame:
@@ -97,10 +106,11 @@ def _nearest(bugs: DataFrame, themes: DataFrame, max_themes: int) -> DataFrame:
     pulls = ", ".join(f"rint(1e9 * sum(pull_{number}))" for number in numbers)
     return (
         lookup(_mentions(bugs), by_word, ["topic_id", "word"])
-        .groupBy("ticket_id")
+        .groupBy("ticket_id", "topic_id")
         .agg(F.expr(f"array({pulls}) AS pulls"), F.expr("1e9 * sqrt(sum(rarity * rarity)) AS length"))
         .selectExpr(
             "ticket_id",
+            "topic_id",
             "int(array_position(pulls, array_max(pulls))) - 1 AS theme",
             "least(array_max(pulls) / length, 1) AS similarity",
         )
