@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.laws import members_by_key
 from tests.support import bag, frame, rows_of
 from ticketlens.operators.changes import differences, update_where, upsert
-from ticketlens.operators.components import with_component
+from ticketlens.operators.components import components, with_component
 from ticketlens.operators.constraints import check, check_foreign_key, check_primary_key
-from ticketlens.operators.joins import lookup, tiled_join
+from ticketlens.operators.joins import lookup, near_ids_of, tiled_join
 from ticketlens.operators.periods import validity_periods
 from ticketlens.operators.ranking import CHUNK, range_chunks, with_position, with_random_position
 from ticketlens.operators.rows import latest_per_key, repeat
@@ -108,6 +108,22 @@ def test_components_span_a_long_chain_and_a_hub(spark):
     assert sorted(found, key=min) == [set(range(300)), set(range(300, 400)), {400}, {401}]
 
 
+@pytest.mark.parametrize("task_edges", [0, 40])
+def test_contraction_finds_the_same_components_wherever_a_task_takes_over(spark, task_edges):
+    links = [*pairwise(random.Random(3).sample(range(200), 200)), *((node, 200) for node in range(200, 300)), (7, 7)]
+    labelled = components(frame(spark, links, "one bigint, other bigint"), "one", "other", task_edges)
+    found = members_by_key((component, node) for node, component in rows_of(labelled)).values()
+    assert sorted(found, key=min) == [set(range(200)), set(range(200, 300))]
+
+
+def test_ranges_of_ids_hold_them_all_and_leave_out_the_widest_gaps(spark):
+    ids = frame(spark, zip([-(2**63), None, *range(1000, 1300), 9000, 2**63 - 1]), "id bigint")
+    others = frame(spark, zip([-5, 999, 5000, 9001]), "id bigint")
+    assert ids.where(near_ids_of(ids, "id", ranges=3)).count() == 303
+    assert rows_of(others.where(near_ids_of(ids, "id", ranges=3))) == [(5000,)]
+    assert others.where(near_ids_of(ids.limit(0), "id")).isEmpty()
+
+
 def test_an_invalid_row_does_not_block_its_key(spark):
     delivered = [(1, 7, "long"), (2, 7, "a"), (3, 7, "b"), (4, 8, "c"), (5, 8, "d")]
     rows = frame(spark, delivered, "line int, key int, text string")

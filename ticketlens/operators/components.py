@@ -4,6 +4,7 @@ In each step every node joins the neighbour with the lowest hash, and the edges
 the merged nodes. The graph shrinks by a constant share in expectation, so a chain of any length
 takes a logarithmic number of ever cheaper steps (Bögeholz, Brand and Todor, "In-database connected
 component analysis", 2020). Neighbours are only ever aggregated, so a hub costs no more than its edges.
+The last steps would be all overhead, so one task finishes the graph once it has shrunk to a fixed size.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlens.operators.forest import leaders_of
 from ticketlens.operators.joins import lookup
-from ticketlens.scratch import materialize, sized
+from ticketlens.scratch import materialize, sized, sized_and_counted
 
 
 def with_component(nodes: DataFrame, memberships: DataFrame, node: str, shared: str) -> DataFrame:
@@ -28,16 +30,17 @@ def with_component(nodes: DataFrame, memberships: DataFrame, node: str, shared:
     return materialize(nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node)))
 
 
-def components(links: DataFrame, one: str, other: str) -> DataFrame:
+def components(links: DataFrame, one: str, other: str, task_edges: int = 500_000) -> DataFrame:
     """``(node, component)`` for every node that is linked to another; the label is an arbitrary member."""
-    edges = sized(_simple_edges(links, one, other))
+    edges, count = sized_and_counted(_simple_edges(links, one, other))
     merges = []
-    while not edges.isEmpty():
+    while count > task_edges:
         leaders = sized(_leaders(edges, step=len(merges)))
         merges.append(leaders)
         redrawn = lookup(lookup(edges, leaders.toDF("a", "new_a"), "a"), leaders.toDF("b", "new_b"), "b")
-        edges = sized(_simple_edges(redrawn, "new_a", "new_b"))
-    return (reduce(_follow, reversed(merges)) if merges else edges).toDF("node", "component")
+        edges, count = sized_and_counted(_simple_edges(redrawn, "new_a", "new_b"))
+    merges.append(sized(edges.coalesce(1).groupBy().applyInArrow(leaders_of, edges.toDF("node", "leader").schema)))
+    return reduce(_follow, reversed(merges)).toDF("node", "component")
 
 
 def _simple_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
