@@ -7,7 +7,7 @@ from dataclasses import replace
 from functools import cache, partial
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlens.allocation.assignments import add_authors, add_teams
@@ -27,6 +27,7 @@ from ticketlens.model import (
     Tracker,
 )
 from ticketlens.operators.rows import union_all
+from ticketlens.scratch import materialize
 from ticketlens.session import run_together
 from ticketlens.sources.csv_feeds import CsvFeed, write_csv_feed
 from ticketlens.sources.files import literal
@@ -59,14 +60,20 @@ class Delivery:
         self._files = cache(self._survey)
 
     def load(self, feeds: Iterable[Feed] = FEEDS) -> None:
-        """Load feeds into their tables. Tables load side by side, and the feeds of one table in the order given."""
+        """Load feeds into their tables, side by side. The feeds of one table claim their ids in the order given."""
         feeds = list(feeds)
 
+        def screen(feed: Feed) -> DataFrame | None:
+            if loading.is_loaded(self.store, feed.table, self._label(feed)):
+                return None
+            rules = replace(feed, lenient_dates=self._lenient_dates)
+            return materialize(loading.screen(self._files(feed).rows(), rules))
+
         def load_table(table: str) -> None:
-            for feed in feeds:
-                if feed.table == table and not loading.is_loaded(self.store, table, label := self._label(feed)):
-                    rules = replace(feed, lenient_dates=self._lenient_dates)
-                    loading.load_feed(self.store, rules, self._files(feed).rows(), label)
+            own = [feed for feed in feeds if feed.table == table]
+            for feed, screened in zip(own, run_together(self.store.spark, (partial(screen, feed) for feed in own))):
+                if screened is not None:
+                    loading.load_screened(self.store, feed, screened, self._label(feed))
 
         run_together(self.store.spark, (partial(load_table, table) for table in {feed.table for feed in feeds}))
 

@@ -31,8 +31,7 @@ def screen(rows: DataFrame, feed: Feed) -> DataFrame:
 
 def judge(rows: DataFrame, feed: Feed, stored: DataFrame | None = None) -> DataFrame:
     """The verdict on each distinct row: per id the first valid one is sound, unless ``stored`` has the id."""
-    stored_keys = None if stored is None else stored.select(feed.key)
-    return check_primary_key(materialize(screen(rows, feed)), F.col(f"record.{feed.key}"), "line_no", stored_keys)
+    return _with_key_verdict(materialize(screen(rows, feed)), feed, stored)
 
 
 def is_loaded(store: Store, table: str, label: str) -> bool:
@@ -45,8 +44,14 @@ def load_feed(store: Store, feed: Feed, rows: DataFrame, label: str, may_clash:
     ``may_clash`` narrows the search for ids that are taken to the stored rows that meet it.
     """
     if not is_loaded(store, feed.table, label):
-        stored = store.read(feed.table, without=label)
-        _write(store, feed, judge(rows, feed, stored if may_clash is None else stored.where(may_clash)), label)
+        load_screened(store, feed, materialize(screen(rows, feed)), label, may_clash)
+
+
+def load_screened(store: Store, feed: Feed, screened: DataFrame, label: str, may_clash: Column | None = None) -> None:
+    """The part of ``load_feed`` that depends on the store, for rows whose ``screen`` has been computed."""
+    stored = store.read(feed.table, without=label)
+    stored = stored if may_clash is None else stored.where(may_clash)
+    _write(store, feed, _with_key_verdict(screened, feed, stored), label)
 
 
 def load_until_error(store: Store, feed: Feed, rows: DataFrame, label: str) -> int | None:
@@ -97,5 +102,10 @@ def load_skills(store: Store, engineer_rows: DataFrame, label: str) -> None:
     store.append({"engineer_topics": links, REFUSED_ROWS: refusals(delivered, ENGINEER_FEED)}, label)
 
 
+def _with_key_verdict(screened: DataFrame, feed: Feed, stored: DataFrame | None) -> DataFrame:
+    stored_keys = None if stored is None else stored.select(feed.key)
+    return check_primary_key(screened, F.col(f"record.{feed.key}"), "line_no", stored_keys)
+
+
 def _write(store: Store, feed: Feed, judged: DataFrame, label: str) -> None:
     store.append({feed.table: storable_records(judged), REFUSED_ROWS: refusals(judged, feed)}, label)

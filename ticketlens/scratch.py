@@ -11,7 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlens.sources.files import FileSystem
+from ticketlens.sources.files import UNMARKED, FileSystem
 
 # The folders that ``sized`` has made within the innermost ``temporary_results``, by the rows that they hold.
 _temporary: ContextVar[dict[DataFrame, str] | None] = ContextVar("temporary", default=None)
@@ -48,7 +48,7 @@ def sized(rows: DataFrame) -> DataFrame:
     estimate, every join multiplies it, and after some steps the number is too long to plan with.
     """
     path = new_folder(rows.sparkSession, "sized")
-    rows.write.parquet(path)
+    rows.write.options(**UNMARKED).parquet(path)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     if (folders := _temporary.get()) is not None:
         folders[stored] = path

@@ -9,6 +9,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A writer's option for folders whose completion is known without a ``_SUCCESS`` file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _VERSION = re.compile(r"v\d{8}")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ticketlens.model import KINDS, LOAD_LABEL, PROVENANCE, TABLES, Tracker
 from ticketlens.operators.rows import conform
 from ticketlens.session import run_together
-from ticketlens.sources.files import FileSystem, VersionedFolder, literal
+from ticketlens.sources.files import UNMARKED, FileSystem, VersionedFolder, literal
 
 _NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_-]*")
 _CARRIED = "_carried"
@@ -218,12 +218,12 @@ class Store:
     @staticmethod
     def _write(table: str, rows: DataFrame, path: str) -> None:
         rows = conform(rows, TABLES[table]) if table in TABLES else rows
+        writer = rows.write
         if table == "tickets":
             rows = rows.withColumns({name: F.expr(value) for name, value in _PART_OF_TICKET.items()})
             # In files that are ordered by id, a search for some ids skips most pages.
-            rows.sortWithinPartitions(*_PART_OF_TICKET, "ticket_id").write.partitionBy(*_PART_OF_TICKET).parquet(path)
-        else:
-            rows.write.parquet(path)
+            writer = rows.sortWithinPartitions(*_PART_OF_TICKET, "ticket_id").write.partitionBy(*_PART_OF_TICKET)
+        writer.options(**UNMARKED).parquet(path)
 
     def _register(self, table: str) -> None:
         """Point the catalog's entry for a table of the model at the folders of its current version."""
