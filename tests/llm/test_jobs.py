@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -95,7 +96,8 @@ def test_embedding_groups_match_their_sql(spark, tmp_path):
 
 
 def test_pieces_carry_the_checksum_of_their_ids(results):
-    tokenizer, docs, pieces = Tokenizer.from_file(jobs.tokenizer_path()), sample("documents"), results[jobs.packed_pieces]
+    tokenizer = Tokenizer.from_file(jobs.tokenizer_path())
+    docs, pieces = sample("documents"), results[jobs.packed_pieces]
     ids = {row.doc_id: [*tokenizer.encode(row.text, add_special_tokens=False).ids, 0] for row in docs.itertuples()}
     for piece in pieces.to_pandas().itertuples():
         own = ids[piece.doc_id][piece.start : piece.start + piece.length]
@@ -156,4 +158,5 @@ def test_the_pipeline_packs_exactly_the_clean_documents(spark, tmp_path):
         for token in enumerate([*tokenizer.encode(text, add_special_tokens=False).ids, 0])
     ]
     pieces = corpus_pipeline.run(spark, data_dir).collect()
-    assert bag((piece.doc_id, *token) for piece in pieces for token in enumerate(piece.ids, piece.start)) == bag(expected)
+    placed = ((row.doc_id, *token) for row in pieces for token in enumerate(np.frombuffer(row.ids, "<u4"), row.start))
+    assert bag(placed) == bag(expected)

@@ -1,9 +1,9 @@
 import random
 from collections import Counter, defaultdict
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,16 +12,21 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_ROWS, corpus, prose, vocabulary
 from ticketlens.llm.jobs import tokenizer_path
 from ticketlens.llm.packing import OpenWindows, Piece, pack_sequences, pack_stream, pieces_of
+from ticketlens.llm.support.texts import Texts
 from ticketlens.llm.support.tokens import Encoder
 
 quick = settings(max_examples=300, deadline=None, derandomize=True, database=None)
-HARD_PARTS = [*"a Z 1  '\n\t.é\x00\x1c\x85\N{NO-BREAK SPACE}\N{BEETLE}\N{ZERO WIDTH SPACE}", "'s", "the", "<|endoftext|>"]
+HARD_PARTS = [*"a Z 1  '\n\t.é\x00\x1c\x85\xa0\N{BEETLE}\N{ZERO WIDTH SPACE}", "'s", "the", "<|endoftext|>"]
 
 
 def documents(lengths: list[int]) -> list[Piece]:
     return [Piece(number, length, 0, np.arange(length)) for number, length in enumerate(lengths)]
 
 
+def unpacked(ids: bytes) -> list[int]:
+    return np.frombuffer(ids, "<u4").tolist()
+
+
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request) -> tuple[Encoder, Tokenizer]:
     path = str(Path(tokenizer_path()).with_name(request.param))
@@ -32,7 +37,7 @@ def encoders(request) -> tuple[Encoder, Tokenizer]:
 @given(texts=st.lists(st.lists(st.sampled_from(HARD_PARTS), max_size=14).map("".join) | st.text(), max_size=6))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoders, texts):
     encoder, tokenizer = encoders
-    encoded = encoder.encode(pa.array(texts, pa.string()).cast(pa.binary()))
+    encoded = encoder.encode(map(Texts, batched(texts, 2)))
     assert [ids.tolist() for ids in encoded] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
@@ -75,14 +80,14 @@ def test_packed_documents_can_be_put_together_again(spark):
     sequences = pack_sequences(corpus(spark, rows), tokenizer_path(), window=256, end_id=7, pad_id=9)
     tokenizer, placed, layouts = Tokenizer.from_file(tokenizer_path()), Counter(), defaultdict(list)
     for piece in pieces_of(sequences).collect():
-        placed.update((piece.doc_id, piece.doc_tokens, *token) for token in enumerate(piece.ids, piece.start))
+        placed.update((piece.doc_id, piece.doc_tokens, *token) for token in enumerate(unpacked(piece.ids), piece.start))
         assert piece.offset == len(layouts[piece.sequence_id])
-        layouts[piece.sequence_id] += piece.ids
+        layouts[piece.sequence_id] += unpacked(piece.ids)
     encoded = [(doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 7]) for doc_id, text in rows]
     assert placed == Counter((doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids))
     for sequence in sequences.collect():
         padding = 0 if sequence.n_tokens.bit_count() == 1 else 256 - sequence.n_tokens
-        assert sequence.input_ids == layouts[sequence.sequence_id] + [9] * padding
+        assert unpacked(sequence.input_ids) == layouts[sequence.sequence_id] + [9] * padding
     assert sum(len(ids) < 256 for ids in layouts.values()) <= 3
 
 

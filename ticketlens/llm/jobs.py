@@ -8,9 +8,7 @@ documents out by a checksum of their ids, and mark them, so that the result can
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,12 +100,8 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
-
-    def checksums(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(piece.values.to_numpy().astype("<u4")) for piece in ids], pa.int64())
-
     pieces = pieces_of(pack_sequences(read_table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir)))
-    ids_crc32 = F.arrow_udf(checksums, "long")("ids").alias("ids_crc32")
+    ids_crc32 = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", ids_crc32, "doc_tokens", "sequence_id", "offset")
 
 

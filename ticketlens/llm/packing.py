@@ -10,24 +10,24 @@ Every input partition is packed as a stream of its own, so nothing is shuffled.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from ticketlens.llm.support.arrays import offsets_of
-from ticketlens.llm.support.texts import utf8
+from ticketlens.llm.support.texts import Texts, chunks, utf8
 from ticketlens.llm.support.tokens import Encoder
 
-SEQUENCE_SCHEMA = (
-    "sequence_id long, n_tokens long, input_ids array<int>, "
-    "pieces array<struct<doc_id: long, doc_tokens: long, start: long, length: long, offset: long>>"
+_PIECE = pa.struct(dict.fromkeys(("doc_id", "doc_tokens", "start", "length", "offset"), pa.int64()))
+SEQUENCE_SCHEMA = pa.schema(
+    {"sequence_id": pa.int64(), "n_tokens": pa.int64(), "input_ids": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
-_PIECE_TYPE = pa.struct({name: pa.int64() for name in ("doc_id", "doc_tokens", "start", "length", "offset")})
 _SEQUENCES_PER_BATCH = 500
 
 
@@ -58,9 +58,10 @@ def pack_sequences(
     """Pack ``(doc_id, text)`` into one row per sequence; see ``SEQUENCE_SCHEMA``.
 
     A document is its token ids followed by ``end_id``; a null or empty text is that id alone. Every id lies in
-    exactly one of the ``pieces``, which fill the first ``n_tokens`` of ``input_ids`` without gaps. ``input_ids`` is
-    padded to ``window`` unless ``n_tokens`` is a power of two. Repeated rows are packed as often as they occur, a
-    null ``doc_id`` is carried along, and no rows give no sequences.
+    exactly one of the ``pieces``, which fill the first ``n_tokens`` of ``input_ids`` without gaps. ``input_ids`` holds
+    little-endian 32-bit integers, as a data loader maps them, and is padded to ``window`` unless ``n_tokens`` is a
+    power of two. Repeated rows are packed as often as they occur, a null ``doc_id`` is carried along, and no rows
+    give no sequences.
 
     When a stream ends, or holds more than ``max_open`` open windows, these are closed. With ``top_up`` the
     emptiest are cut up to fill the others, so that one window at most is padded. Without it, no document shorter
@@ -70,28 +71,29 @@ def pack_sequences(
     encoder = Encoder(tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stream = 0
+        if (first := next(batches, None)) is None:
+            return
+        stream, doc_ids = first["stream"][0].as_py(), deque()
 
-        def documents() -> Iterator[Piece]:
-            nonlocal stream
-            for batch in batches:
-                stream = batch["stream"][0].as_py()
-                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
-                    yield Piece(doc_id, len(ids) + 1, 0, np.append(ids, np.int32(end_id)))
+        def texts() -> Iterator[Texts]:
+            for rows, chunk in chunks(chain([first], batches)):
+                doc_ids.extend(rows["doc_id"].to_pylist())
+                yield chunk
 
-        windows = pack_stream(documents(), window, top_up, max_open)
+        ended = (np.append(ids, np.int32(end_id)) for ids in encoder.encode(texts()))
+        windows = pack_stream((Piece(doc_ids.popleft(), len(ids), 0, ids) for ids in ended), window, top_up, max_open)
         for number, group in enumerate(batched(windows, _SEQUENCES_PER_BATCH)):
             yield _sequence_rows(group, (stream << 32) + number * _SEQUENCES_PER_BATCH, window, pad_id)
 
     rows = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
     streams = rows.sortWithinPartitions(F.xxhash64("doc_id"), "text").withColumn("stream", F.spark_partition_id())
-    return streams.mapInArrow(pack, SEQUENCE_SCHEMA)
+    return streams.mapInArrow(pack, from_arrow_schema(SEQUENCE_SCHEMA))
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
     """One row per piece of the packed sequences, with its ``sequence_id`` and its ``ids``."""
     pieces = sequences.select("sequence_id", "input_ids", F.inline("pieces"))
-    return pieces.withColumn("ids", F.expr("slice(input_ids, int(offset) + 1, int(length))")).drop("input_ids")
+    return pieces.withColumn("ids", F.expr("substring(input_ids, 4 * offset + 1, 4 * length)")).drop("input_ids")
 
 
 def pack_stream(documents: Iterable[Piece], size: int, top_up: bool, max_open: int) -> Iterator[Window]:
@@ -162,22 +164,12 @@ def _topped_up(emptiest_first: list[Window], size: int) -> Iterator[Window]:
 
 
 def _sequence_rows(windows: tuple[Window, ...], first_id: int, size: int, pad_id: int) -> pa.RecordBatch:
-    ids, layouts, fills, lengths = [], [], [], []
-    for window in windows:
-        layout, fill = [], 0
+    rows = []
+    for sequence_id, window in enumerate(windows, first_id):
+        ids, layout, fill = np.full(size, pad_id, "<u4"), [], 0
         for piece in window:
             layout.append((piece.doc_id, piece.doc_tokens, piece.start, len(piece.ids), fill))
+            ids[fill : fill + len(piece.ids)] = piece.ids
             fill += len(piece.ids)
-        length = fill if fill.bit_count() == 1 else size
-        ids += [*(piece.ids for piece in window), np.full(length - fill, pad_id, np.int32)]
-        layouts.append(layout)
-        fills.append(fill)
-        lengths.append(length)
-    return pa.record_batch(
-        {
-            "sequence_id": np.arange(len(windows)) + first_id,
-            "n_tokens": fills,
-            "input_ids": pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), np.concatenate(ids)),
-            "pieces": pa.array(layouts, pa.list_(_PIECE_TYPE)),
-        }
-    )
+        rows.append((sequence_id, fill, ids[: fill if fill.bit_count() == 1 else size].tobytes(), layout))
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(SEQUENCE_SCHEMA)))

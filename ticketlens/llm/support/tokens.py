@@ -1,4 +1,4 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word of a batch encoded only once.
+"""Token ids from a ``tokenizers`` file, with each distinct word of a block encoded only once.
 
 A byte-level BPE tokenizer never lets a token run across the place between a visible character and a space. So a
 text can be cut at those places, and its ids are those of its parts, most of which recur.
@@ -7,7 +7,7 @@ text can be cut at those places, and its ids are those of its parts, most of whi
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property
 from itertools import batched, pairwise
 from pathlib import Path
@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ticketlens.llm.support.arrays import offsets_of, ranges
-from ticketlens.llm.support.texts import CHUNK_BYTES, Texts, decoded, slices
+from ticketlens.llm.support.texts import Texts
 
-_BLOCK_BYTES = 32 << 20
+_CHUNKS_PER_BLOCK = 40
 _WORDS_PER_CALL = 200
 
 
@@ -46,39 +46,43 @@ class Encoder:
         lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
         return lengths
 
-    def encode(self, values: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each UTF-8 text, with no special tokens added."""
+    def encode(self, chunks: Iterable[Texts]) -> Iterator[np.ndarray]:
+        """The ids of each text, with no special tokens added."""
         if self._by_word:
-            for block in slices(values, _BLOCK_BYTES):
-                yield from self._encode_by_word(values[block])
+            for block in batched(map(_cut_before_spaces, chunks), _CHUNKS_PER_BLOCK):
+                yield from self._encode_by_word(*zip(*block))
         else:
-            yield from map(self._ids, decoded(values))
+            yield from (self._ids(text) for texts in chunks for text in texts.strings)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
 
-    def _encode_by_word(self, values: pa.Array) -> Iterator[np.ndarray]:
-        cut = [_cut_before_spaces(Texts(decoded(values[part]))) for part in slices(values, CHUNK_BYTES)]
-        coded = pc.dictionary_encode(pa.chunked_array([words for words, _ in cut]))
+    def _encode_by_word(self, chunks: Sequence[pa.Array], firsts: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        coded = pc.dictionary_encode(pa.chunked_array([chunk.dictionary for chunk in chunks]))
+        pa.default_memory_pool().release_unused()
         ids, starts, lengths = self._encode_words(coded.chunks[-1].dictionary)
-        for chunk, (_, first_words) in zip(coded.chunks, cut):
-            words = chunk.indices.to_numpy()
+        for shared, own, first_words in zip(coded.chunks, chunks, firsts, strict=True):
+            words = shared.indices.take(own.indices).to_numpy()
             chunk_ids = ids[ranges(starts[words], lengths[words])]
             for start, end in pairwise(offsets_of(lengths[words])[first_words].tolist()):
                 yield chunk_ids[start:end]
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids, and the start and length of each word's. Words that cannot fuse are encoded in one string."""
-        alone = pc.invert(pc.match_substring_regex(words, r"(?s)^ .*[\pL\pN\pP\pS]$")).to_numpy(zero_copy_only=False)
-        order = np.argsort(alone, kind="stable")
-        joined = map("".join, batched(words.filter(~alone).to_pylist(), _WORDS_PER_CALL))
-        ids = np.concatenate([self._ids(text) for text in (*joined, *words.filter(alone).to_pylist())])
-        byte_ends = offsets_of(pc.binary_length(words).to_numpy()[order])
-        bounds, places = np.searchsorted(offsets_of(self._token_bytes[ids]), byte_ends), np.argsort(order)
-        return ids, bounds[places], np.diff(bounds)[places]
-
-
-def _cut_before_spaces(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        plain = pc.match_substring_regex(words, r"(?s)^ .*[\pL\pN\pP\pS]$").to_numpy(zero_copy_only=False)
+        order = np.argsort(~plain, kind="stable")
+        calls = [*range(0, plain.sum(), _WORDS_PER_CALL), *range(plain.sum(), len(words) + 1)]
+        words, ids, lengths = words.take(order), [], []
+        byte_ends = offsets_of(pc.binary_length(words).to_numpy())
+        for first, end in pairwise(calls):
+            ids.append(self._ids("".join(words[first:end].to_pylist())))
+            token_ends = offsets_of(self._token_bytes[ids[-1]]) + byte_ends[first]
+            lengths.append(np.diff(np.searchsorted(token_ends, byte_ends[first : end + 1])))
+        lengths, places = np.concatenate(lengths), np.argsort(order)
+        return np.concatenate(ids), offsets_of(lengths)[places], lengths[places]
+
+
+def _cut_before_spaces(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The parts of all texts, at least one each, and the number of each text's first part, then their count."""
     visible = texts.translate(lambda character: not character.isspace(), bool)
     is_space = texts.codes[1:] == ord(" ")
@@ -88,7 +92,8 @@ def _cut_before_spaces(texts: Texts) -> tuple[pa.Array, np.ndarray]:
     spaces = np.flatnonzero(np.frombuffer(data, np.uint8, bounds[-1]) == ord(" "))[visible[:-1][is_space]]
     earlier = np.searchsorted(spaces, bounds)
     cuts = np.insert(spaces, earlier, bounds).astype(np.int32)
-    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data), earlier + np.arange(len(bounds))
+    parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
+    return parts.dictionary_encode(), earlier + np.arange(len(bounds))
 
 
 def _splits_before_spaces(definition: dict) -> bool:
