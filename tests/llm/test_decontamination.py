@@ -68,7 +68,7 @@ def test_the_score_is_bm25_over_pairs_of_words(spark):
 
 
 def test_odd_items_and_odd_documents(spark):
-    items = [(1, None, None), (2, "", "123"), (None, "the very same row", "twice"), (None, "the very same row", "twice")]
+    items = [(1, None, None), (2, "", "123"), *[(None, "the very same row", "twice")] * 2]
     docs = corpus(spark, ODD_ROWS)
     kept = drop_contaminated(docs, build_index(items_of(spark, items)))
     assert bag(kept) == bag(docs.where("NOT text <=> 'the very same row twice'"))

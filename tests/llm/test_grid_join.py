@@ -19,7 +19,7 @@ def all_pairs(matrix: np.ndarray) -> list[tuple]:
     norms = np.linalg.norm(matrix, axis=1)
     linked = (matrix @ matrix.T / np.outer(norms, norms) >= 0.95) & ~np.eye(len(matrix), dtype=bool)
     labels = groups_of(len(matrix), zip(*np.nonzero(np.triu(linked))))
-    return [(row, linked[row].sum(), labels.index(label), labels.index(label) == row) for row, label in enumerate(labels)]
+    return [(row, linked[row].sum(), first, first == row) for row, first in enumerate(map(labels.index, labels))]
 
 
 @pytest.mark.parametrize(("dimensions", "block_rows"), [(6, 25), (48, 600)])

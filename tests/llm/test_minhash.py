@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pytest
@@ -48,9 +48,9 @@ def test_classes_equal_the_chains_of_similar_pairs(spark, many_partitions):
     texts = [rng.choices(WORDS, k=rng.randint(60, 200)) for _ in range(25)]
     texts += [edited(rng, texts[number % 20], rng.randint(1, 6)) for number in range(50)]
     texts += [edited(rng, texts[0], rng.randint(1, 5)) for _ in range(60)] + [texts[1]] * 30
-    texts += [texts[2] + rng.choices(WORDS, k=60) for _ in range(10)] + [texts[3][:6] * 30 + texts[4], texts[3][:6] * 30]
-    for _ in range(12):
-        texts.append(edited(rng, texts[-1] if len(texts) > 177 else texts[24], 1))
+    texts += [texts[2] + rng.choices(WORDS, k=60) for _ in range(10)]
+    texts += [texts[3][:6] * 30 + texts[4], texts[3][:6] * 30]
+    texts += accumulate(range(12), lambda words, _: edited(rng, words, 1), initial=texts[24])
     labels = groups_of(len(texts), similar_pairs(texts))
     classes = near_duplicate_classes(corpus(spark, enumerate(map(" ".join, texts))), tile_shingles=3000)
     expected = [(row, labels.index(at), labels.count(at), labels.index(at) == row) for row, at in enumerate(labels)]

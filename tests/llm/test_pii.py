@@ -19,7 +19,7 @@ from ticketlens.llm.pii.training import train_tagger
 from ticketlens.llm.support.texts import Texts
 
 WORDS = vocabulary(3000, "abcdefghijklmnopqrstuvwxyzé")
-PARTS = [*"a@.+- (9\N{ARABIC-INDIC DIGIT ONE}", "b.c", "1.", "255", "256", "007", "4111", "111111111111", "+1 555", "@d.e"]
+PARTS = [*"a@.+- (9\N{ARABIC-INDIC DIGIT ONE}", "b.c", "1.", "255", "256", "007", "4111", "1" * 12, "+1 555", "@d.e"]
 
 
 def digits(text: str) -> list[int]:
@@ -73,7 +73,8 @@ def test_the_gradients_equal_finite_differences():
     _, gradients = network.gradients(symbols, tags, margin=1.0)
     for name, values, gradient in zip(network._fields, network, gradients):
         nudge = 1e-6 * rng.normal(size=values.shape)
-        up, down = (network._replace(**{name: values + step}).gradients(symbols, tags, 1.0)[0] for step in (nudge, -nudge))
+        nudged = (network._replace(**{name: values + step}) for step in (nudge, -nudge))
+        up, down = (each.gradients(symbols, tags, margin=1.0)[0] for each in nudged)
         assert (up - down) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4), name
 
 
@@ -81,7 +82,8 @@ def test_the_gradients_equal_finite_differences():
 def test_decoding_finds_the_best_path_and_skips_only_what_is_outside_on_it(seed):
     network, emissions = random_network(seed), np.random.default_rng(seed).normal(0, 2, (8, 3)) + [2, 0, 0]
     paths = np.pad(list(product(range(3), repeat=8)), ((0, 0), (1, 1)))
-    totals = emissions[range(8), paths[:, 1:-1]].sum(axis=1) + network.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+    totals = emissions[range(8), paths[:, 1:-1]].sum(axis=1)
+    totals += network.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
     best = paths[totals.argmax(), 1:-1]
     assert network.best_tags(np.tile(emissions, (2, 1)), np.array([0, 8])).tolist() == best.tolist() * 2
     assert not best[network.surely_outside(emissions[:, :, None])[:, 0]].any()

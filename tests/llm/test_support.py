@@ -5,13 +5,12 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import ODD_ROWS, corpus, groups_of, prose, vocabulary
+from tests.llm.support import ODD_ROWS, corpus, prose, vocabulary
 from tests.support import rows_of
 from ticketlens.llm.support.arrays import mix
-from ticketlens.llm.support.counting import count_keys
-from ticketlens.llm.support.forest import connect
+from ticketlens.llm.support.counting import KeyCounter
 from ticketlens.llm.support.logistic import SparseRows, fit_logistic, logistic
-from ticketlens.llm.support.lookups import split_table
+from ticketlens.llm.support.lookups import split_table, tail_sums
 from ticketlens.llm.support.texts import Texts, character_ngrams, letters_and_digits
 
 quick = settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -41,16 +40,6 @@ def test_character_ngrams_mark_the_ends_of_a_word_and_never_cross_them():
     assert found == [["a", "b", "c"], ["\na", "ab", "b ", " c", "c\n"], ["\nab", "ab ", " c\n"], ["\nab "]]
 
 
-@quick
-@given(st.lists(st.lists(st.tuples(st.integers(0, 14), st.integers(0, 14)), min_size=1, max_size=8), max_size=3))
-def test_a_forest_names_the_lowest_row_of_each_group(batches):
-    roots = np.arange(15)
-    for links in batches:
-        connect(roots, *np.array(links).T)
-    labels = groups_of(15, sum(batches, []))
-    assert roots.tolist() == [labels.index(label) for label in labels]
-
-
 def test_the_logistic_fit_ends_where_the_gradient_vanishes():
     rng = np.random.default_rng(0)
     dense = rng.normal(size=(300, 12)) * (rng.random((300, 12)) < 0.3)
@@ -63,7 +52,7 @@ def test_the_logistic_fit_ends_where_the_gradient_vanishes():
 def test_keys_are_counted_exactly_across_chunks_and_partitions(spark, many_partitions):
     rng, words = random.Random(0), vocabulary(3000)
     rows = [*((number, prose(rng, words, 400_000 if number == 0 else 50)) for number in range(40)), *ODD_ROWS]
-    counted = count_keys(corpus(spark, rows), "text", lambda texts: [texts.words(letters_and_digits).hashes], ["key"])
+    counted = KeyCounter(corpus(spark, rows)).count(lambda texts: [texts.words(letters_and_digits).hashes], ["key"])
     expected = Counter(Texts([text or "" for _, text in rows]).words(letters_and_digits).hashes.tolist())
     assert sorted(rows_of(counted)) == sorted(expected.items())
 
@@ -75,3 +64,10 @@ def test_a_split_table_keeps_its_bound_and_loses_no_key(spark):
     assert 50 < (places >= 0).sum() <= 100 and places[0] >= 0
     assert ((places >= 0) ^ in_tail).all() and in_tail.sum() == tail.count()
     assert head.find(mix(np.arange(10_000)))[1].mean() < 0.01
+
+
+def test_the_tail_answers_every_question_once_even_if_one_key_is_hot(spark, many_partitions):
+    tail = spark.range(-50, 50).selectExpr("id AS key", "id + 100 AS value")
+    questions = spark.range(2000).selectExpr("id AS row", "array(-7, -7, id % 100 - 50, 999) AS keys")
+    sums = tail_sums(questions, tail, ["value"], shard_keys=200)
+    assert sorted(rows_of(sums)) == [(row, 2 * 93 + row % 100 + 50) for row in range(2000)]

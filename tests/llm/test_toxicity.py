@@ -26,7 +26,7 @@ def labels_of(spark, rows):
 
 def trained(spark, rows, **options):
     docs = corpus(spark, [*(row[:2] for row in rows), *ODD_ROWS])
-    labels = [*((number, toxic) for number, _, toxic in rows), (-1, 0), (-2, None), (None, 1), (-6, 0), (-6, 0), (-99, 1)]
+    labels = [*(row[::2] for row in rows), (-1, 0), (-2, None), (None, 1), (-6, 0), (-6, 0), (-99, 1)]
     return train_toxicity(docs, labels_of(spark, labels), **options)
 
 

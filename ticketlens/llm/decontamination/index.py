@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.decontamination.wand import PostingLists
 from ticketlens.llm.support.arrays import ngram_hashes, run_starts
-from ticketlens.llm.support.counting import settled
+from ticketlens.llm.support.tables import settled
 from ticketlens.llm.support.texts import Texts, Words, decoded, letters_and_digits, map_texts, utf8
 from ticketlens.operators.joins import lookup
 
@@ -88,7 +88,7 @@ def build_index(
     texts = settled(texts.distinct().withColumn("item", F.monotonically_increasing_id()))
     whole = F.concat_ws(" ", F.col("question").cast("string"), F.col("answer").cast("string"))
     parts = map_texts(whole, lambda chunk: _entry_terms(chunk, min_item_words), "array<array<long>>")
-    entries = settled(texts.select("item", parts.alias("parts")).selectExpr("item", "posexplode(parts) AS (part, terms)"))
+    entries = settled(texts.withColumn("parts", parts).selectExpr("item", "posexplode(parts) AS (part, terms)"))
     count, mean_length = entries.agg(F.count("*"), F.avg(F.size("terms"))).first()
 
     terms = entries.select("item", "part", F.size("terms").alias("length"), F.explode("terms").alias("term"))

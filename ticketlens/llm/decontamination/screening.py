@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.decontamination.index import ENTRY_TERMS, THRESHOLD, BenchmarkIndex, IndexShard
 from ticketlens.llm.support.arrays import ngram_hashes, offsets_of, true_spans
-from ticketlens.llm.support.counting import settled
+from ticketlens.llm.support.tables import settled
 from ticketlens.llm.support.texts import Texts, Words, letters_and_digits, map_texts
 
 MATCHES_TYPE = "array<struct<item_id: long, bm25: double, question_overlap: double, answer_overlap: double>>"

@@ -22,9 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.support.counting import settled
-from ticketlens.llm.support.forest import connect
+from ticketlens.llm.support.tables import settled
 from ticketlens.operators.components import components
+from ticketlens.operators.forest import connect
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.ranking import with_position
 from ticketlens.operators.rows import union_all

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.html.dom import CONTAINERS, HEADINGS, Block, Node, Page, parse_page
 from ticketlens.llm.html.wrapper import PROSE, Slot, Wrapper
-from ticketlens.llm.support.counting import settled
+from ticketlens.llm.support.tables import settled
 from ticketlens.llm.support.texts import decoded, utf8
 from ticketlens.operators.joins import lookup
 

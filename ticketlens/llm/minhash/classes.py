@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ticketlens.llm.minhash.sketches import Sampler, Shingles, inverse_frequency, term_frequency
 from ticketlens.llm.minhash.verification import TILE_SHINGLES, similar_components
 from ticketlens.llm.support.arrays import lists_by_row, offsets_of, structs
-from ticketlens.llm.support.counting import count_keys, settled
+from ticketlens.llm.support.counting import KeyCounter
 from ticketlens.llm.support.lookups import Sieve
+from ticketlens.llm.support.tables import settled
 from ticketlens.llm.support.texts import Texts, map_texts, utf8
 from ticketlens.operators.joins import lookup
 
@@ -43,14 +44,14 @@ def near_duplicate_classes(
     of their own to reach the threshold with any other; those need no samples.
     """
     texts = docs.select("doc_id", "text", _digest().alias("digest"))
-    frequencies = count_keys(texts, "text", lambda chunk: [Shingles.of(chunk, shingle_words).keys], ["key"])
-    shared = settled(frequencies.where("count > 1"))
+    counter = KeyCounter(docs)
+    shared = settled(counter.count(lambda chunk: [Shingles.of(chunk, shingle_words).keys], ["key"], at_least=2))
     share = map_texts("text", partial(_shared_weight, Sieve(shared), shingle_words), "double")
     copies = texts.where(share >= threshold - _SLACK).groupBy("digest")
     suspects = copies.agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     suspects = settled(suspects.withColumn("node", F.monotonically_increasing_id()))
 
-    sketch = partial(_profiles, sampler or Sampler(), threshold, docs.count())
+    sketch = partial(_profiles, sampler or Sampler(), threshold, counter.documents)
     profiles = settled(_with_frequencies(suspects, shared, shingle_words).mapInArrow(sketch, _PROFILE))
     groups = suspects.select("node", "digest").join(similar_components(profiles, threshold, tile_shingles), "node")
     return _classes(texts.drop("text"), settled(groups.drop("node")))
@@ -119,6 +120,5 @@ def _classes(rows: DataFrame, groups: DataFrame) -> DataFrame:
     members = settled(lookup(rows, groups, "digest", "left").select("doc_id", "digest", label.alias("label")))
     rank = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "digest")
     classes = members.groupBy("label").agg(F.min(rank).alias("first"), F.count("*").alias("class_size"))
-    return lookup(members, classes, "label").select(
-        "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", (rank == F.col("first")).alias("kept"), "digest"
-    )
+    class_id, kept = F.col("first.doc_id").alias("class_id"), (rank == F.col("first")).alias("kept")
+    return lookup(members, classes, "label").select("doc_id", class_id, "class_size", kept, "digest")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.pii.rules import SPANS_TYPE, Span, candidate_spans
-from ticketlens.llm.support.counting import settled
+from ticketlens.llm.support.tables import settled
 from ticketlens.llm.support.texts import Texts, map_texts
 
 # Spellings by kind, with None for what is not personal. In them, # is a digit, X a hexadecimal digit, O a number
@@ -34,7 +34,13 @@ SPELLINGS = {
         "W @ W.T",
     ),
     "ip": ("O.O.O.O", "O.O.O.O", "O[.]O[.]O[.]O", "XXXX:XXXX:XXXX:XXXX:XXXX:XXXX:XXXX:XXXX", "2001:db8::XXXX:XXX:XXXX"),
-    "card": ("################", "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#### ###### #####"),
+    "card": (
+        "################",
+        "#### #### #### ####",
+        "####-####-####-####",
+        "####.####.####.####",
+        "#### ###### #####",
+    ),
     "phone": (
         "+# (###) ###-####",
         "+## ## #### ####",
@@ -79,6 +85,8 @@ SPELLINGS = {
     ),
 }
 _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es", "co.uk")
+# What stands before and after a value, mostly a space.
+_OPENINGS, _CLOSINGS = (*" " * 5, "\n", ": ", " ("), (*" " * 5, "\n", ". ", ", ", ") ", "!! ")
 _EXCERPT_WORDS = 30
 _WORD_AND_GAP = re.compile(r"\S{1,80}\s{0,3}")
 _EXAMPLE_TYPE = pa.struct(
@@ -107,8 +115,8 @@ def _examples(text: str, count: int, seed: int) -> list[tuple[str, list[Span]]]:
     draw, words, examples = random.Random(f"{seed}{text}"), _WORD_AND_GAP.findall(text), []
     for _ in range(count):
         middle = draw.randint(0, len(words))
-        before = "".join(words[max(middle - _EXCERPT_WORDS, 0) : middle]).rstrip() + draw.choice([*"     \n", ": ", " ("])
-        after = draw.choice([*"     \n", ". ", ", ", ") ", "!! "]) + "".join(words[middle : middle + _EXCERPT_WORDS])
+        before = "".join(words[max(middle - _EXCERPT_WORDS, 0) : middle]).rstrip() + draw.choice(_OPENINGS)
+        after = draw.choice(_CLOSINGS) + "".join(words[middle : middle + _EXCERPT_WORDS])
         kind = draw.choice([*SPELLINGS, None, None])
         value = "".join(_fill(mark, words, draw) for mark in draw.choice(SPELLINGS[kind]))
         start, end = len(before), len(before + value)

@@ -13,33 +13,33 @@ root is the empty context. Each token is predicted by the state that is the long
 The tree is a table with a row per n-gram, and grows with the corpus. A row holds how much the log probability
 changes where that n-gram occurs, as a state or as a state and its successor. Walking from the root to the longest
 suffix and adding the rows on the way gives that state's prediction. So the rows of a text can be added in any order,
-and the rare ones can be fetched by a join. N-grams are known by their 64-bit hashes.
+and the rare ones can be fetched afterwards. N-grams are known by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.support.arrays import chain, lists_by_row, structs
-from ticketlens.llm.support.counting import count_keys, settled
-from ticketlens.llm.support.lookups import HEAD_ROWS, Head, Sieve, split_table
+from ticketlens.llm.support.arrays import chain, lists_by_row, run_starts, structs
+from ticketlens.llm.support.counting import KeyCounter
+from ticketlens.llm.support.lookups import HEAD_ROWS, Head, Sieve, split_table, tail_sums
+from ticketlens.llm.support.tables import settled
 from ticketlens.llm.support.texts import Texts, map_texts
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.rows import union_all
 from ticketlens.scratch import temporary_results
 
 _END = 0
-_SUMS = ("known", "root_weight", "weight")
-_WALK_TYPE = "n_tokens long, known double, root_weight double, weight double, pending array<long>"
+_SUMS = ["known", "root_weight", "weight"]
+_WALK_TYPE = "n_tokens long, known double, root_weight double, weight double, keys array<long>"
 
 
 @dataclass(frozen=True)
@@ -65,9 +65,10 @@ def train_tree(
     Each length of n-gram takes one pass, which counts only those whose two shorter parts were frequent.
     """
     with temporary_results() as keep:
-        words = settled(count_keys(docs, "text", lambda texts: [_Grams.of(texts).keys[1:]], ["key"]))
+        counter = KeyCounter(docs)
+        words = settled(counter.count(lambda texts: [_tokens(texts)[1:]], ["key"]))
         vocabulary, train_tokens = words.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-        levels = _frequent_ngrams(docs, words, max_depth, min_count)
+        levels = _frequent_ngrams(counter, words, max_depth, min_count)
         successors = settled(_successors(levels, discount, train_tokens + vocabulary + 1))
         states = keep(settled(_kept_states(settled(_contexts(successors)), max_depth, strictness)))
         weights = keep(settled(_weights(words, successors, states)))
@@ -80,14 +81,13 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_rows: int = HEAD_ROWS) -
     ``score`` is the log10 probability of the whole text, ``base_score`` that under the root alone, and ``n_known``
     the number of its tokens that occurred in training. A null text is empty and has the end mark as its only
     token. Rows are scored one by one, so ids may be null or repeated. ``head_rows`` of the tree are sent to every
-    task and the others joined; it does not affect the result.
+    task and the others asked for; it does not affect the result.
     """
     head, tail = split_table(tree.weights, head_rows)
     walk = map_texts("text", partial(_walk, head, tree.max_depth), _WALK_TYPE)
     numbered = docs.select("doc_id", walk.alias("walk"), F.monotonically_increasing_id().alias("row"))
     walked = settled(numbered.select("doc_id", "row", "walk.*"))
-    fetched = lookup(walked.select("row", F.explode("pending").alias("key")), tail, "key")
-    rest = fetched.groupBy("row").agg(*(F.sum(name).alias(f"tail_{name}") for name in _SUMS))
+    rest = tail_sums(walked.select("row", "keys"), tail, _SUMS).toDF("row", *(f"tail_{name}" for name in _SUMS))
     known, root_weight, weight = (F.col(name) + F.zeroifnull(f"tail_{name}") for name in _SUMS)
     all_unknown = -F.col("n_tokens") * math.log10(tree.train_tokens + tree.vocabulary + 1)
     return walked.join(rest, "row", "left").select(
@@ -99,33 +99,19 @@ def score_texts(docs: DataFrame, tree: SuffixTree, head_rows: int = HEAD_ROWS) -
     )
 
 
-class _Grams(NamedTuple):
-    """Equally long n-grams of some texts: their hashes, and where in ``tokens`` they end."""
+def _tokens(texts: Texts) -> np.ndarray:
+    """The first is the end mark that only serves as the first text's context."""
+    words = texts.words(_token_symbol)
+    return np.insert(words.hashes, words.offsets, _END)
 
-    tokens: np.ndarray
-    ends: np.ndarray
-    keys: np.ndarray
-    length: int
 
-    @staticmethod
-    def of(texts: Texts) -> _Grams:
-        """The single tokens. The first is the end mark that only serves as the first text's context."""
-        words = texts.words(_token_symbol)
-        tokens = np.insert(words.hashes, words.offsets, _END)
-        return _Grams(tokens, np.arange(len(tokens)), tokens, 1)
+def _extendable(usable: np.ndarray, tokens: np.ndarray, depth: int) -> np.ndarray:
+    """Given where usable n-grams end: where one of them follows another that is a context.
 
-    def open_ended(self) -> np.ndarray:
-        """Which are contexts: an end mark closes every n-gram but the one that it makes up alone."""
-        return (self.tokens[self.ends] != _END) | (self.length == 1)
-
-    def extended(self, firsts: np.ndarray) -> _Grams:
-        """The longer n-grams that those numbered ``firsts`` form with the ones right after them."""
-        keys = chain(self.keys[firsts], self.keys[firsts + 1])
-        return _Grams(self.tokens, self.ends[firsts + 1], keys, self.length + 1)
-
-    def neighbours(self, usable: np.ndarray) -> np.ndarray:
-        """The usable contexts that overlap with a usable n-gram ending one token later."""
-        return np.flatnonzero((usable & self.open_ended())[:-1] & usable[1:] & (np.diff(self.ends) == 1))
+    An end mark closes every n-gram but the one that it makes up alone.
+    """
+    contexts = usable & (tokens != _END) if depth > 1 else usable
+    return usable & np.append(False, contexts[:-1])
 
 
 def _token_symbol(character: str) -> int:
@@ -134,42 +120,39 @@ def _token_symbol(character: str) -> int:
     return 1 + ord(character.lower() if character.isascii() else character)
 
 
-def _chained(context: str, parent: str) -> Column:
-    def chained(first: pa.Array, second: pa.Array) -> pa.Array:
-        return pa.array(chain(first.to_numpy(), second.to_numpy()))
-
-    return F.arrow_udf(chained, "long")(context, parent)
-
-
-def _frequent_ngrams(docs: DataFrame, words: DataFrame, max_depth: int, min_count: int) -> list[DataFrame]:
+def _frequent_ngrams(counter: KeyCounter, words: DataFrame, max_depth: int, min_count: int) -> list[DataFrame]:
     """By the depth of their context, from single words on."""
     levels, sieves = [words.where(F.col("count") >= min_count).withColumn("depth", F.lit(0))], []
     for depth in range(1, max_depth + 1):
         sieves.append(Sieve(levels[-1]))
-        counted = count_keys(docs, "text", partial(_candidates, tuple(sieves)), ["context", "parent"])
-        frequent = counted.where(F.col("count") >= min_count)
-        levels.append(settled(frequent.withColumns({"key": _chained("context", "parent"), "depth": F.lit(depth)})))
+        frequent = counter.count(partial(_candidates, tuple(sieves)), ["context", "parent"], min_count)
+        levels.append(settled(frequent.withColumn("depth", F.lit(depth))))
     return levels
 
 
 def _candidates(sieves: Sequence[Sieve], texts: Texts) -> list[np.ndarray]:
     """The n-grams that may be frequent, each as its hashes without the last and without the first token."""
-    grams = _Grams.of(texts)
-    for sieve in sieves[:-1]:
-        grams = grams.extended(grams.neighbours(sieve.passes(grams.keys)))
-    firsts = grams.neighbours(sieves[-1].passes(grams.keys))
-    return [grams.keys[firsts], grams.keys[firsts + 1]]
+    keys = tokens = _tokens(texts)
+    usable = np.ones(len(tokens), bool)
+    for depth, sieve in enumerate(sieves, start=1):
+        if depth > 1:
+            keys = chain(np.roll(keys, 1), keys)
+        ends = np.flatnonzero(usable)
+        usable[ends] = sieve.passes(keys[ends])
+        usable = _extendable(usable, tokens, depth)
+    ends = np.flatnonzero(usable)
+    return [keys[ends - 1], keys[ends]]
 
 
 def _successors(levels: list[DataFrame], discount: float, root_total: int) -> DataFrame:
     """Each frequent successor's probability ``p`` after its context, and ``q`` after that context's parent."""
     words, *longer = levels
     occurrences = union_all(levels[:-1]).select(F.col("key").alias("context"), F.col("count").alias("occurrences"))
-    shares = lookup(union_all(longer), occurrences, "context")
-    shares = settled(shares.withColumn("p", (F.col("count") - discount) / F.col("occurrences")))
+    shares = settled(lookup(union_all(longer), occurrences, "context"))
+    share = ((F.col("count") - discount) / F.col("occurrences")).alias("p")
     at_root = words.select("key", ((F.col("count") + 1) / root_total).alias("p"))
-    parents = union_all([at_root, shares.select("key", "p", "context")]).toDF("parent", "q", "parent_context")
-    return lookup(shares, parents, "parent")
+    parents = union_all([at_root, shares.select("key", share, "context")]).toDF("parent", "q", "parent_context")
+    return lookup(shares, parents, "parent").select("*", share).drop("parent")
 
 
 def _contexts(successors: DataFrame) -> DataFrame:
@@ -212,24 +195,24 @@ def _weights(words: DataFrame, successors: DataFrame, states: DataFrame) -> Data
 
 def _walk(head: Head, max_depth: int, texts: Texts) -> pa.Array:
     """Descend from the root for all tokens at once. Add up the head's rows, and list the keys for the tail."""
-    grams = _Grams.of(texts)
-    row_of = np.cumsum(grams.tokens == _END) - (grams.tokens == _END) - 1
-    descending = row_of >= 0
-    n_tokens = np.bincount(row_of[1:], minlength=len(texts))
+    keys = tokens = _tokens(texts)
+    n_tokens = np.diff(np.flatnonzero(tokens == _END))
+    row_of = np.append(-1, np.repeat(np.arange(len(texts)), n_tokens))
+    in_one_text, ends = np.ones(len(tokens), bool), np.arange(1, len(tokens))
     sums, pending_rows, pending_keys = {name: np.zeros(len(texts)) for name in _SUMS}, [], []
     for depth in range(max_depth + 1):
         if depth:
-            grams = grams.extended(grams.neighbours(np.ones(len(grams.keys), bool)))
-        reached = descending[grams.ends]
-        ends, keys = grams.ends[reached], grams.keys[reached]
-        places, in_tail = head.find(keys)
-        found = places >= 0
-        rows, places = row_of[ends[found]], places[found]
+            keys, in_one_text = chain(np.roll(keys, 1), keys), _extendable(in_one_text, tokens, depth)
+            ends = ends[in_one_text[ends]]
+        places, in_tail = head.find(keys[ends])
+        found, pending = np.flatnonzero(places >= 0), ends[np.flatnonzero(in_tail)]
+        rows, rows_of_head = row_of[ends[found]], places[found]
+        firsts = run_starts(rows)
         for name, total in sums.items():
-            total += np.bincount(rows, head.columns[name][places], len(texts))
-        pending_rows.append(row_of[ends[in_tail]])
-        pending_keys.append(keys[in_tail])
-        descending[ends] = found | in_tail
+            total[rows[firsts]] += np.add.reduceat(head.columns[name].take(rows_of_head), firsts, dtype=np.float64)
+        pending_rows.append(row_of[pending])
+        pending_keys.append(keys[pending])
+        ends = ends[np.flatnonzero((places >= 0) | in_tail)]
     rows, keys = np.concatenate(pending_rows), np.concatenate(pending_keys)
     order = np.argsort(rows, kind="stable")
-    return structs(n_tokens=n_tokens, **sums, pending=lists_by_row(keys[order], rows[order], len(texts)))
+    return structs(n_tokens=n_tokens, **sums, keys=lists_by_row(keys[order], rows[order], len(texts)))

@@ -44,12 +44,21 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
-def run_hashes(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The hash of each of consecutive, non-empty runs of non-zero integers."""
-    multipliers = mix(np.arange(lengths.max(initial=0))) | 1
-    terms = multipliers[ranges(0, lengths)]
-    terms *= values
-    return mix(np.add.reduceat(terms, offsets_of(lengths)[:-1]))
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each span of some unsigned integers. No span may start at 0 or end in a zero.
+
+    It is a polynomial in the values, found as a difference of running sums and shifted back to the span's start.
+    """
+    sums = np.outer(*_powers(_GOLDEN, len(values))).ravel()[: len(values)]
+    sums *= values
+    np.cumsum(sums, out=sums)
+    coarse, fine = _powers(np.uint64(pow(int(_GOLDEN), -1, 2**64)), len(values))
+    return mix((sums[ends - 1] - sums[starts - 1]) * coarse[starts >> 10] * fine[starts & 1023])
+
+
+def _powers(base: np.uint64, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Two short tables in place of a long one: ``base ** n`` is ``coarse[n // 1024] * fine[n % 1024]``."""
+    return base ** np.arange(0, count, 1024, dtype=np.uint64), base ** np.arange(1024, dtype=np.uint64)
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

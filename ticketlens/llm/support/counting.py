@@ -7,68 +7,77 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.support.arrays import chain, run_starts
 from ticketlens.llm.support.texts import Texts, chunks, utf8
-from ticketlens.scratch import sized
 
 _BLOCK_KEYS = 1_000_000
+_TEXT_BYTES_PER_SHARD = 16 << 20
 _MIN_SHARDS = 1024
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-Keys = Sequence[np.ndarray]
 
+class KeyCounter:
+    """Exact counts over the whole ``text`` of some rows.
 
-def count_keys(docs: DataFrame, text: Column | str, keys_of: Callable[[Texts], Keys], names: list[str]) -> DataFrame:
-    """Each distinct key that ``keys_of`` finds in the texts, with its exact ``count``.
-
-    A key consists of one hash for each of ``names``. Tasks count block by block, so a frequent key is sent once
-    per block, and they send a block's keys as a few arrays per shard, which takes half the room of as many rows.
+    Tasks count block by block, so a frequent key is sent once per block. They send a block's keys as a few arrays
+    per *shard* of the hashes, which takes half the room of as many rows. The shards grow in number with the text,
+    so that the distinct keys of one always fit in a task.
     """
-    shards = max(_MIN_SHARDS, 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    columns = [*names, "count"]
 
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(keys_of(texts) for _, texts in chunks(batches)):
-            yield pa.record_batch(_counted_by_shard(block, shards), ["shard", *columns])
+    def __init__(self, docs: DataFrame) -> None:
+        self._texts = docs.select(utf8("text").alias("text"))
+        self.documents, size = self._texts.agg(F.count("*"), F.zeroifnull(F.sum(F.length("text")))).first()
+        self._shards = max(_MIN_SHARDS, size // _TEXT_BYTES_PER_SHARD)
+
+    def count(self, keys_of: Callable[[Texts], Sequence[np.ndarray]], names: list[str], at_least: int = 1) -> DataFrame:
+        """Each ``key`` that ``keys_of`` finds so often, with its ``count``.
+
+        It finds one array of hashes for each of ``names``. If there are several, the key is their chained hash.
+        """
+        columns, shards = [*names, "count"], self._shards
+
+        def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for keys in _blocks(keys_of(texts) for _, texts in chunks(batches)):
+                tally = _tallied(np.pad(keys, ((0, 1), (0, 0)), constant_values=1))
+                yield by_shard(((reduce(chain, tally[:-1]) >> 32) * shards) >> 32, dict(zip(columns, tally)))
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tally = np.zeros((len(columns), 0), np.int64)
+            for block in _blocks([batch[name].flatten().to_numpy() for name in columns] for batch in batches):
+                tally = _tallied(np.hstack([tally, block]))
+            tally = tally.compress(tally[-1] >= at_least, axis=1)
+            yield pa.record_batch({"key": reduce(chain, tally[:-1]), **dict(zip(columns, tally))})
 
-    schema = ", ".join(["shard long", *(f"{name} array<long>" for name in names), "count array<int>"])
-    packed = docs.select(utf8(text).alias("text")).mapInArrow(partial_counts, schema)
-    unpacked = packed.repartition("shard").select("shard", F.inline(F.arrays_zip(*columns)))
-    return unpacked.groupBy("shard", *names).agg(F.sum("count").alias("count")).drop("shard")
+        packed = self._texts.mapInArrow(count_blocks, ", ".join(["shard long", *(f"{n} array<long>" for n in columns)]))
+        schema = ", ".join(f"{name} long" for name in dict.fromkeys(["key", *columns]))
+        return packed.groupBy("shard").applyInArrow(add_up, schema)
 
 
-def settled(rows: DataFrame) -> DataFrame:
-    """Store rows in the shared folder, and free the shuffle files behind them as soon as that is done."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
-        return sized(rows)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
+def by_shard(shards: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row per run of equal shards, with a list of each column's values in it."""
+    cuts = run_starts(shards)
+    offsets = np.append(cuts, len(shards)).astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
+    return pa.record_batch({"shard": shards[cuts], **lists})
 
 
-def _blocks(parts: Iterable[Keys]) -> Iterator[np.ndarray]:
+def _blocks(parts: Iterable[Sequence[np.ndarray]]) -> Iterator[np.ndarray]:
     waiting, size = [], 0
     for part in parts:
         waiting.append(part)
         size += len(part[0])
         if size >= _BLOCK_KEYS:
-            yield np.concatenate(waiting, axis=1)
+            yield np.hstack(waiting)
             waiting, size = [], 0
     if size:
-        yield np.concatenate(waiting, axis=1)
+        yield np.hstack(waiting)
 
 
-def _counted_by_shard(keys: np.ndarray, shards: int) -> list[pa.Array]:
-    digests = reduce(chain, keys)
+def _tallied(counted: np.ndarray) -> np.ndarray:
+    """Add up the last row over the columns that agree in all others, and order these by their hash."""
+    digests = reduce(chain, counted[:-1])
     order = np.argsort(digests)
     firsts = run_starts(digests[order])
-    counts, distinct = np.diff(firsts, append=len(order)).astype(np.int32), order[firsts]
-    shard = ((digests[distinct] >> 32) * shards) >> 32
-    cuts = run_starts(shard)
-    offsets = np.append(cuts, len(shard)).astype(np.int32)
-    return [pa.array(shard[cuts]), *(pa.ListArray.from_arrays(offsets, each) for each in (*keys[:, distinct], counts))]
+    return np.vstack([counted[:-1].take(order[firsts], axis=1), np.add.reduceat(counted[-1][order], firsts)])

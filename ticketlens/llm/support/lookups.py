@@ -2,7 +2,7 @@
 
 Tasks carry the table's most frequent rows, the *head*, and a Bloom filter over the keys of the others, the *tail*.
 Both have a fixed greatest size. The head answers for the hot keys, the filter turns away most absent ones, and the
-remaining keys are joined with the tail. So the sizes decide what a lookup costs, but never what it finds.
+remaining keys are sent to the tail. So the sizes decide what a lookup costs, but never what it finds.
 """
 
 from __future__ import annotations
@@ -14,10 +14,18 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HEAD_ROWS = 1_000_000
+from ticketlens.llm.support.arrays import run_starts
+from ticketlens.llm.support.counting import by_shard
+from ticketlens.llm.support.tables import fetch_columns, settled
+from ticketlens.operators.joins import lookup
+
+HEAD_ROWS = 1 << 18
+SHARD_KEYS = 1_500_000
+_MIN_SHARDS = 32
 _MAX_SIEVE_WORDS = 1 << 21
 _KEYS_PER_WORD = 2
 # A key sets three bits of one 64-bit word. These are the places in the key of their numbers and of the word's.
@@ -33,9 +41,9 @@ class Sieve:
         words = rows.select(F.coalesce(key).alias("key")).groupBy(
             F.expr(f"int(shiftright(key, {_WORD_FIELD}) & {size - 1}) AS word")
         )
-        filled = words.agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+        filled = fetch_columns(words.agg(F.bit_or(F.expr(bits)).alias("bits")))
         self._words = np.zeros(size, np.int64)
-        self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+        self._words[filled["word"]] = filled["bits"]
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         words = self._words.take((keys >> _WORD_FIELD) & (len(self._words) - 1))
@@ -56,8 +64,8 @@ class Sieve:
 class Head:
     """The part of a table that tasks carry; ``columns`` holds its values by column name."""
 
-    def __init__(self, rows: pa.Table, tail_keys: Sieve) -> None:
-        self.columns = {name: rows[name].to_numpy() for name in rows.column_names}
+    def __init__(self, columns: dict[str, np.ndarray], tail_keys: Sieve) -> None:
+        self.columns = columns
         self._tail_keys = tail_keys
 
     @cached_property
@@ -86,4 +94,54 @@ def split_table(table: DataFrame, head_rows: int = HEAD_ROWS) -> SplitTable:
             break
         room, lowest = room - size, value
     tail = table.where(grade < lowest)
-    return SplitTable(Head(table.where(grade >= lowest).toArrow(), Sieve(tail)), tail)
+    return SplitTable(Head(fetch_columns(table.where(grade >= lowest).drop("count")), Sieve(tail)), tail)
+
+
+def tail_sums(questions: DataFrame, tail: DataFrame, names: list[str], shard_keys: int = SHARD_KEYS) -> DataFrame:
+    """For the stored ``questions (row, keys)``: by ``row``, the sums of the tail's named columns over its keys.
+
+    The tail is cut by key into shards, and the questions travel to them as arrays. A task has about ``shard_keys``
+    of both together. A shard that is asked far more often than that is copied, and its questions are dealt out.
+    """
+    asked = questions.agg(F.zeroifnull(F.sum(F.size("keys")))).first()[0]
+    shards = max(_MIN_SHARDS, (asked + tail.count()) // shard_keys)
+
+    def pack(columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+        count = len(columns["key"])
+        shard, order = np.divmod(np.sort(columns["key"] % shards * count + np.arange(count)), count)
+        return by_shard(shard, {name: values[order] for name, values in columns.items()})
+
+    def pack_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch["row"].take(batch["keys"].value_parent_indices())
+            yield pack({"key": batch["keys"].flatten().to_numpy(), "row": rows.to_numpy()})
+
+    def pack_tail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pack({name: batch[name].to_numpy() for name in batch.column_names}) for batch in batches)
+
+    def answer(asking: pa.Table, known: pa.Table) -> pa.Table:
+        places = pd.Index(_flat(known["key"])).get_indexer(_flat(asking["key"]))
+        rows, places = _flat(asking["row"])[places >= 0], places[places >= 0]
+        firsts = run_starts(rows)
+        sums = {name: np.add.reduceat(_flat(known[name])[places], firsts) for name in names}
+        return pa.table({"row": rows[firsts], **sums})
+
+    def schema(head: str, value_type: str) -> str:
+        return ", ".join([head, *(f"{name} {value_type}" for name in names)])
+
+    asking = questions.mapInArrow(pack_questions, "shard long, key array<long>, row array<long>")
+    known = tail.select("key", *(F.col(name).cast("double") for name in names))
+    known = known.mapInArrow(pack_tail, schema("shard long, key array<long>", "array<double>"))
+    loads = asking.groupBy("shard").agg(F.floor(F.sum(F.size("key")) / shard_keys).alias("copies"))
+    hot, copies = settled(loads.where("copies > 1")), F.coalesce("copies", F.lit(1))
+    one_copy, every_copy = F.pmod(F.xxhash64(F.get("row", 0)), copies), F.explode(F.sequence(F.lit(0), copies - 1))
+    asking, known = (
+        lookup(side, hot, "shard", "left").withColumn("copy", copy).drop("copies").groupBy("shard", "copy")
+        for side, copy in ((asking, one_copy), (known, every_copy))
+    )
+    partial_sums = asking.cogroup(known).applyInArrow(answer, schema("row long", "double"))
+    return settled(partial_sums.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)))
+
+
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ticketlens.llm.support.arrays import offsets_of, run_hashes, run_starts, true_spans
+from ticketlens.llm.support.arrays import offsets_of, run_starts, span_hashes, true_spans
 
 CHUNK_BYTES = 1 << 20
 
@@ -52,20 +52,18 @@ class Texts:
         return np.searchsorted(self.starts, positions + 1, side="right") - 1
 
     def translate(self, rule: Callable[[str], int], dtype: type = np.uint32) -> np.ndarray:
-        """Replace every character by its number under ``rule``, which is called once per distinct character."""
-        counts = np.bincount(self.codes)
-        present = np.flatnonzero(counts)
-        table = np.zeros(len(counts), dtype)
+        """Replace every character by its number under ``rule``, which is called at most once for each."""
+        present = np.append(np.arange(128), np.flatnonzero(np.bincount(self.codes[self.codes >= 128])))
+        table = np.zeros(present[-1] + 1, dtype)
         table[present] = [rule(chr(code)) for code in present.tolist()]
         return table.take(self.codes)
 
     def words(self, rule: Callable[[str], int]) -> Words:
         """The runs of characters that ``rule`` does not send to 0. It must do so with the line feed."""
         symbols = self.translate(rule)
-        inside = symbols != 0
-        starts, ends = true_spans(inside)
+        starts, ends = true_spans(symbols != 0)
         offsets = np.append(np.searchsorted(starts, self.starts), len(starts))
-        return Words(run_hashes(symbols[inside], ends - starts), offsets)
+        return Words(span_hashes(symbols, starts, ends), offsets)
 
 
 def letters_and_digits(character: str) -> int:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.support.arrays import lists_by_row, offsets_of, ranges
-from ticketlens.llm.support.counting import settled
+from ticketlens.llm.support.tables import settled
 from ticketlens.llm.support.logistic import SparseRows, fit_logistic, logistic
 from ticketlens.llm.support.lookups import Sieve
 from ticketlens.llm.support.texts import Texts, character_ngrams, chunks, letters_and_digits, map_texts, utf8

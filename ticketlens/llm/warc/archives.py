@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ticketlens.llm.support.counting import settled
+from ticketlens.llm.support.tables import settled
 from ticketlens.llm.support.texts import CHUNK_BYTES, slices, utf8
 from ticketlens.llm.warc.records import RESPONSE, REVISIT, Record, decode_records, encode_record
 from ticketlens.operators.joins import lookup

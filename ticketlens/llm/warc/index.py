@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketlens.llm.support.arrays import offsets_of, run_starts
-from ticketlens.llm.support.counting import settled
+from ticketlens.llm.support.tables import settled
 from ticketlens.llm.warc.archives import CAPTURE_FIELDS, archive_contents, archive_files
 from ticketlens.llm.warc.records import decode_records
 from ticketlens.operators.joins import lookup
