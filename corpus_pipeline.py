@@ -19,8 +19,9 @@ from ticketlens.llm.packing import pack_sequences, pieces_of
 from ticketlens.llm.pii.detection import redacted
 from ticketlens.llm.pii.labelling import labelled_excerpts
 from ticketlens.llm.pii.training import train_tagger
-from ticketlens.llm.support.counting import settled
+from ticketlens.llm.support.tables import settled
 from ticketlens.llm.toxicity import drop_toxic, train_toxicity
+from ticketlens.scratch import temporary_results
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,5 +65,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read from there."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir))
+        with temporary_results() as keep:
+            docs = keep(settled(stage(spark, docs, sf_dir)))
     return docs
