@@ -81,13 +81,16 @@ def test_copies_of_a_story_do_not_make_it_template():
         ("<article><p><b>one<br><p>two<p>two<ul><li>x<li>y</ul>end</article>out", "one\ntwo\ntwo\nx\ny\nend"),
         ("<p>a<!-- b --><span hidden>c</span><style>d</style><button><div>e</div></button> f</i>", "a f"),
         ("<article><p><a href=x>only a link</a></article>", "only a link"),
+        ("<form><article class=tag-social>the story</article><aside><article>teaser</aside></form>", "the story"),
+        ("<p>short<div id=comments><article>a much longer comment</article></div>", "short"),
+        ("<div class=x1><p>a rather long word from us</div><div class=story><p>the story</div>", "the story"),
         ("<nav>menu</nav><footer>end</footer>", ""),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>x</div><h2>y</h2>" * 20_000, "\n".join(["x", "y"] * 20_000)),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_blocks_of_a_single_page(html, text):
     assert articles_of([html]) == [text]

@@ -36,6 +36,7 @@ _FURNITURE = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
+_DISCUSSION = frozenset("comment comments disqus replies reply".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -85,17 +86,21 @@ def parse_page(html: str) -> Page:
 
 
 def _furniture(nodes: list[Node], blocks: list[Block]) -> set[Node]:
-    """A hint is overruled for an article's own header, and for a frame around the headline and most of the text."""
-    sizes, landmarks = Counter(), set()
+    """A hint is overruled for an article's own header, and for a frame around a landmark and most of the text."""
+    sizes, landmarks = Counter(), {node for node in nodes if node.tag in ("h1", "main")}
+    first_article = next((node for node in nodes if node.tag == "article"), None)
+    if first_article and all(node.hints.isdisjoint(_DISCUSSION) for node in first_article.lineage()):
+        landmarks.add(first_article)
     for block in blocks:
         sizes[block.node] += 0 if block.node.tag == "h1" else len(block.text) - block.linked
     for node in reversed(nodes[1:]):
         sizes[node.parent] += sizes[node]
-        if node.tag in ("h1", "main") or node in landmarks:
-            landmarks |= {node, node.parent}
+        if node in landmarks:
+            landmarks.add(node.parent)
     furniture = set()
     for node in nodes:
-        overruled = node in landmarks and (2 * sizes[node] > sizes[nodes[0]] or node.article and node.hints == {"header"})
+        is_frame = node.tag in CONTAINERS and 2 * sizes[node] > sizes[nodes[0]]
+        overruled = node in landmarks and (is_frame or node.article and node.hints == {"header"})
         if node.parent in furniture or node.hints and not overruled:
             furniture.add(node)
     return furniture

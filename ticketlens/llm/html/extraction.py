@@ -17,8 +17,10 @@ from ticketlens.operators.joins import lookup
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 # What a parsed page costs in memory besides its bytes.
 _PAGE_OVERHEAD = 1000
-# The share of the varying text that makes one part of a layout the article, without and with the headline in it.
-_DOMINANT_SHARE, _HEADLINED_SHARE = 0.6, 0.2
+# The share of the varying text that makes one part of a layout the article, without and with a sign of that:
+# the headline, or one of these words in a name.
+_DOMINANT_SHARE, _SIGNED_SHARE = 0.6, 0.15
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 
 
 def extract_articles(pages: DataFrame, group_bytes: int = 1 << 20) -> DataFrame:
@@ -115,10 +117,13 @@ def _main_part(paths: list[list[Node]], depth: int, wrapper: Wrapper, yields: di
     parts = {path[depth]: yields[wrapper.slots[path[depth]]] for path in paths if len(path) > depth}
     if not parts or any(part.tag in PROSE for part in parts):
         return None
-    total = max(sum(parts.values()), yields[wrapper.slots[paths[0][depth - 1]]] * any(len(p) == depth for p in paths))
-    headlined = [path[depth] for path in paths if len(path) > depth + 1 and path[-1].tag == "h1"]
-    if headlined and parts[headlined[0]] >= _HEADLINED_SHARE * total:
-        best = headlined[0]
+    total = sum(parts.values())
+    if any(len(path) == depth for path in paths):
+        total = max(total, yields[wrapper.slots[paths[0][depth - 1]]])
+    signed = [path[depth] for path in paths if len(path) > depth + 1 and path[-1].tag == "h1"]
+    signed += (path[depth] for path in paths if any(_CONTENT_WORDS.intersection(node.label) for node in path[depth:]))
+    if signed := [part for part in signed if parts[part] >= _SIGNED_SHARE * total]:
+        best = signed[0]
     elif parts[best := max(parts, key=parts.get)] < _DOMINANT_SHARE * total:
         return None
     has_twin = any(part is not best and part.label == best.label for part in parts)
