@@ -33,6 +33,8 @@ _RUN = pa.schema({"entries": pa.list_(pa.struct(_ENTRY_FIELDS))})
 _SLICE = _RUN.append(pa.field("range", pa.int64()))
 _MERGED = pa.schema({**_ENTRY_FIELDS, "range": pa.int64(), "rank": pa.int64()}).remove(0)
 _SAMPLES_PER_RANGE = 16
+# This bounds the sample and the cuts. Beyond it, ranges grow instead.
+_MAX_RANGES = 1 << 16
 _URL = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(:\d+)?([^?#]*)\??([^#]*)")
 
 
@@ -41,7 +43,7 @@ def capture_index(spark: SparkSession, path: str, range_captures: int = 200_000)
 
     ``position`` is its place in the order of all captures by URL key and time, and ``capture_no`` its place in the
     history of its URL key. Ties go by page id, null first, and then by place in the archives. A task merges about
-    ``range_captures`` at most; a folder without records gives no rows.
+    ``range_captures``; a folder without records gives no rows.
     """
     runs = settled(archive_files(spark, path).mapInArrow(_sorted_runs, from_arrow_schema(_RUN)))
     slices = runs.mapInArrow(partial(_slices, _cut_keys(runs, range_captures)), from_arrow_schema(_SLICE))
@@ -102,7 +104,8 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cut_keys(runs: DataFrame, range_captures: int) -> list[str]:
     """The first key of every range but the first. There are no fewer ranges than cores."""
     keys = runs.select(F.explode("entries.sort_key").alias("key"))
-    per_range = min(range_captures, keys.count() // runs.sparkSession.sparkContext.defaultParallelism)
+    captures, cores = keys.count(), runs.sparkSession.sparkContext.defaultParallelism
+    per_range = max(min(range_captures, captures // cores), captures // _MAX_RANGES)
     sample = keys.where(F.pmod(F.xxhash64("key"), max(per_range // _SAMPLES_PER_RANGE, 1)) == 0)
     return sample.toArrow().sort_by("key")["key"].to_pylist()[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]
 
