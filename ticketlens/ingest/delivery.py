@@ -57,7 +57,7 @@ class Delivery:
         self.store = store
         self._lenient_dates = lenient_dates
         self.folder = folder
-        self._files = cache(self._survey)
+        self._files = cache(self._open)
 
     def load(self, feeds: Iterable[Feed] = FEEDS) -> None:
         """Load feeds into their tables, side by side. The feeds of one table claim their ids in the order given."""
@@ -91,7 +91,7 @@ class Delivery:
         if loads[0] and not loading.is_loaded(self.store, "engineer_topics", label := f"skills-{label_for(loads)}"):
             loading.load_skills(self.store, self._files(ENGINEER_FEED).rows(), label)
 
-    def _survey(self, feed: Feed) -> CsvFeed:
+    def _open(self, feed: Feed) -> CsvFeed:
         return CsvFeed(self.store.spark, f"{literal(self.folder)}/{{{feed.name},{feed.name}.csv}}", feed)
 
     def _label(self, feed: Feed) -> str:

@@ -4,7 +4,7 @@ There is one rule. A quote at the start of a cell opens it, and the next quote t
 other quote is an ordinary character. A line break outside quotes ends the record. A quote that is still open at the
 end of its file spoils only the record of the line that it is on.
 
-So a line starts either inside a quoted cell or outside, and a task cannot know which for its first line. A survey
+So a line starts either inside a quoted cell or outside, and a task cannot know which for its first line. A first pass
 finds where each block of a file ends in either case. Chaining these gives every block its true start.
 """
 
@@ -45,7 +45,7 @@ _BLANK = rb"\A(?:" + b"|".join(space.encode() for space in WHITE_SPACE) + rb")*\
 _MAX_HEADER_BYTES = 1 << 16
 _MIN_TASKS = "spark.sql.files.minPartitionNum"
 
-_SURVEY = "path string, block long, header string, checksum long, last_quote long, ends_inside array<boolean>"
+_OUTLINES = "path string, block long, header string, checksum long, last_quote long, ends_inside array<boolean>"
 _PIECES = (
     "file int, layout int, block long, row long, record binary, unclosed boolean, continues boolean, whole boolean"
 )
@@ -61,7 +61,7 @@ class _Start(NamedTuple):
 
 
 class CsvFiles:
-    """The surveyed files under a path. ``headers`` has each one's first line that is not blank, in order of name.
+    """The files under a path. ``headers`` has each one's first line that is not blank, in order of name.
 
     ``checksum`` depends on the lines alone: not on the files' names, times or blocks.
     """
@@ -74,8 +74,8 @@ class CsvFiles:
             "_metadata.file_path AS path", "_metadata.file_block_start AS block", "binary(value) AS line"
         )
         telling = """if(block = 0 OR contains(string(line), '"'), line, binary('')) AS line"""
-        surveyed = self._lines.selectExpr("path", "block", telling, "xxhash64(line) AS hash")
-        self._blocks = sorted(surveyed.mapInArrow(_survey, _SURVEY).collect())
+        hashed = self._lines.selectExpr("path", "block", telling, "xxhash64(line) AS hash")
+        self._blocks = sorted(hashed.mapInArrow(_outlines, _OUTLINES).collect())
         self.headers = {block.path: block.header for block in self._blocks if block.header}
         self.checksum = sum(block.checksum for block in self._blocks) % 2**64
 
@@ -132,7 +132,7 @@ def _first_record(lines: Iterable[pa.Scalar]) -> str:
     return next((part for text in texts for part in text.split("\r") if part.strip(WHITE_SPACE)), "")
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (path, block), parts in _by_block(batches):
         header, checksum, last_quote, seen, ends_inside = "", np.zeros(1, np.int64), -1, 0, [False, True]
         for part in parts:
