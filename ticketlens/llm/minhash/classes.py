@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.minhash.sketches import Sampler, Shingles, inverse_frequency, term_frequency
 from ticketlens.llm.minhash.verification import TILE_SHINGLES, similar_components
-from ticketlens.llm.support.arrays import lists_by_row, offsets_of, structs
+from ticketlens.llm.support.arrays import lists_by_row, offsets_of, run_starts, structs
 from ticketlens.llm.support.counting import KeyCounter
 from ticketlens.llm.support.lookups import Sieve
 from ticketlens.llm.support.tables import settled
@@ -24,6 +24,9 @@ from ticketlens.operators.joins import lookup
 _PROFILE = "node long, keys array<long>, weights array<float>, buckets array<long>, rarity double"
 # Bounds are widened by this much, so that rounding never hides a pair from the exact test.
 _SLACK = 1e-6
+# Without their inverse frequencies, texts at a similarity of 0.8 are still at 2/3 or more. Even then they agree in
+# one of these short bands all but once in 10**6 times.
+_ROUGH_SAMPLER = Sampler(bands=40, samples_per_band=3)
 
 
 def near_duplicate_classes(
@@ -40,8 +43,8 @@ def near_duplicate_classes(
     marks the row with that id and all its exact repeats; null ids rank last, and among texts under one id the
     lowest ``digest`` wins. A null text is empty, and texts without words are linked only to equal ones.
 
-    Document frequencies are exact and cover all rows. They also tell which texts have too much weight on shingles
-    of their own to reach the threshold with any other; those need no samples.
+    Document frequencies are exact and cover all rows. Fetching them for a text is the costly step, so it is spared
+    the texts that have too much weight on shingles of their own, and those that resemble no other even roughly.
     """
     texts = docs.select("doc_id", "text", _digest().alias("digest"))
     counter = KeyCounter(docs)
@@ -52,7 +55,8 @@ def near_duplicate_classes(
     suspects = settled(suspects.withColumn("node", F.monotonically_increasing_id()))
 
     sketch = partial(_profiles, sampler or Sampler(), threshold, counter.documents)
-    profiles = settled(_with_frequencies(suspects, shared, shingle_words).mapInArrow(sketch, _PROFILE))
+    weighed = _with_frequencies(_in_company(suspects, shingle_words), shared, shingle_words)
+    profiles = settled(weighed.mapInArrow(sketch, _PROFILE))
     groups = suspects.select("node", "digest").join(similar_components(profiles, threshold, tile_shingles), "node")
     return _classes(texts.drop("text"), settled(groups.drop("node")))
 
@@ -77,6 +81,21 @@ def _shared_weight(shared: Sieve, size: int, texts: Texts) -> pa.Array:
     return pa.array(np.bincount(shingles.rows, weights * shared.passes(shingles.keys), len(texts)) / total.clip(1))
 
 
+def _in_company(suspects: DataFrame, size: int) -> DataFrame:
+    """The texts that roughly resemble another. Unlike the sieve, this test stays as sharp however large the corpus."""
+
+    def rough_buckets(texts: Texts) -> pa.Array:
+        shingles = Shingles.of(texts, size)
+        cuts = run_starts(shingles.rows)[1:]
+        each_text = (np.split(column, cuts) for column in (shingles.keys, term_frequency(shingles.counts)))
+        return pa.array(map(_ROUGH_SAMPLER.buckets, *each_text))
+
+    sketches = settled(suspects.select("node", map_texts("text", rough_buckets, "array<long>").alias("buckets")))
+    members = sketches.select("node", F.explode("buckets").alias("bucket"))
+    accompanied = lookup(members, members.groupBy("bucket").count().where("count > 1"), "bucket", "left_semi")
+    return suspects.join(settled(accompanied.select("node").distinct()), "node", "left_semi")
+
+
 def _with_frequencies(suspects: DataFrame, shared: DataFrame, size: int) -> DataFrame:
     """Each text's shingles in the order of their hashes, with their counts in the text and in the corpus."""
 
