@@ -85,12 +85,13 @@ def test_copies_of_a_story_do_not_make_it_template():
         ("<p>short<div id=comments><article>a much longer comment</article></div>", "short"),
         ("<div class=x1><p>a rather long word from us</div><div class=story><p>the story</div>", "the story"),
         ("<nav>menu</nav><footer>end</footer>", ""),
+        ('<p>cut <a href="/o', "cut"),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<div>" * 5000 + "deep", "deep"),
         ("<div>x</div><h2>y</h2>" * 20_000, "\n".join(["x", "y"] * 20_000)),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_blocks_of_a_single_page(html, text):
     assert articles_of([html]) == [text]

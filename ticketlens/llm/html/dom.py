@@ -39,6 +39,7 @@ _FURNITURE = frozenset(
 _DISCUSSION = frozenset("comment comments disqus replies reply".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_CUT_OFF_TAG = re.compile(r"<[A-Za-z/!?][^>]*")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 # As in browsers, elements below a certain depth are not nested any further; their text stays.
 _MAX_DEPTH = 100
@@ -80,7 +81,6 @@ def parse_page(html: str) -> Page:
     parser = _Parser()
     parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
     parser.close()
-    parser.end_block()
     furniture = _furniture(parser.nodes, parser.blocks)
     return Page(parser.nodes[0], [block for block in parser.blocks if block.node not in furniture])
 
@@ -125,11 +125,11 @@ class _Parser(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _EMPTY:
             if tag in ("br", "hr") and not self._stack[-1].hidden:
-                self.end_block()
+                self._end_block()
             return
         words, hidden = _describe(tag, dict(attrs)) if attrs else ((), False)
         if tag in _BLOCKS and not (self._stack[-1].hidden and self._stack[-1].tag in _INVISIBLE):
-            self.end_block()
+            self._end_block()
             while self._stack[-1].node.tag in _IMPLIED_ENDS.get(tag, ("p",)):
                 self._close(self._stack[-1].node.tag)
         outer = self._stack[-1]
@@ -147,7 +147,7 @@ class _Parser(HTMLParser):
         if self._open_tags[tag]:
             self._close(tag)
         elif tag in ("p", "br") and not self._stack[-1].hidden:
-            self.end_block()
+            self._end_block()
 
     def handle_data(self, data: str) -> None:
         element = self._stack[-1]
@@ -159,7 +159,14 @@ class _Parser(HTMLParser):
         """Browsers take ``<![...>`` for a comment, where the base class would raise at an unknown keyword."""
         return self.parse_bogus_comment(start, report)
 
-    def end_block(self) -> None:
+    def close(self) -> None:
+        """A page that was cut off inside a tag loses that tag, where the base class would take it for text."""
+        if _CUT_OFF_TAG.fullmatch(self.rawdata):
+            self.rawdata = ""
+        super().close()
+        self._end_block()
+
+    def _end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 self.blocks.append(Block(self._stack[-1].node, text, min(self._linked, len(text))))
@@ -170,7 +177,7 @@ class _Parser(HTMLParser):
         closed = None
         while closed != tag:
             if self._stack[-1].tag in _BLOCKS and not self._stack[-1].hidden:
-                self.end_block()
+                self._end_block()
             closed = self._stack.pop().tag
             self._open_tags[closed] -= 1
 
