@@ -49,18 +49,18 @@ def cut_to_fit(column: str, value: Column) -> Column:
 def check_primary_key(rows: DataFrame, key: Column, order: str, stored_keys: DataFrame | None = None) -> DataFrame:
     """Extend a verdict so that only the first sound row per key stays sound, unless its key is stored.
 
-    The winners are found by aggregation and joined back on key and ``order``, which must tell a key's
-    rows apart, so the rows of a much repeated key never meet in one task.
+    ``order`` must tell a key's rows apart. The winners are found by aggregation, and only the contested
+    keys are joined back, which are mostly few enough to leave the rows where they are.
     """
     keyed = rows.withColumn("_key", key)
-    claims = keyed.where(is_sound()).groupBy("_key").agg(F.min(order).alias(order), F.lit(True).alias("_first"))
-    clash = F.when(F.isnull("_first"), DUPLICATE_KEY)
+    claims = keyed.where(is_sound()).groupBy("_key").agg(F.min(order).alias("_first"), F.count("*").alias("_claims"))
+    clash, contested = F.when(F.col(order) > F.col("_first"), DUPLICATE_KEY), F.col("_claims") > 1
     if stored_keys is not None:
         # The semi join comes first so that a small delivery filters a large table without shuffling it.
         taken = stored_keys.toDF("_key").join(claims, "_key", "left_semi").withColumn("_taken", F.lit(True))
         claims = claims.join(taken, "_key", "left")
-        clash = clash.when(F.col("_taken"), KEY_TAKEN)
-    matched = lookup(keyed, sized(claims), [order, "_key"], "left")
+        clash, contested = clash.when(F.col("_taken"), KEY_TAKEN), contested | F.col("_taken")
+    matched = lookup(keyed, sized(claims.where(contested)), "_key", "left")
     return matched.withColumn("reasons", F.coalesce("reasons", clash)).select(*rows.columns)
 
 
