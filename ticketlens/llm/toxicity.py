@@ -15,16 +15,16 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.support.arrays import lists_by_row, offsets_of, ranges
-from ticketlens.llm.support.tables import settled
 from ticketlens.llm.support.logistic import SparseRows, fit_logistic, logistic
 from ticketlens.llm.support.lookups import Sieve
+from ticketlens.llm.support.tables import fetch_columns, settled
 from ticketlens.llm.support.texts import Texts, character_ngrams, chunks, letters_and_digits, map_texts, utf8
 from ticketlens.operators.joins import lookup
+from ticketlens.operators.rows import union_all
 
 _NGRAM_SIZES = range(3, 8)
 _BUCKET_BITS = 22
@@ -104,12 +104,13 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    verdicts = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna().distinct()
-    texts, key = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")), F.xxhash64("doc_id")
-    # Most of a corpus has no label, and should not be shuffled to find that out.
-    joined = lookup(texts.where(Sieve(verdicts, key).condition(key)), verdicts, "doc_id")
-    once = joined.groupBy(F.md5("text")).agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
-    return once.select("text", "toxic")
+    """Labels meet digests first, so that only the labelled texts are shuffled, and those only once."""
+    given = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna().distinct()
+    texts = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text")).withColumn("digest", F.md5("text"))
+    verdicts, key = settled(lookup(texts.drop("text"), given, "doc_id").drop("doc_id")), F.xxhash64("digest")
+    both = union_all([texts.where(Sieve(verdicts, key).condition(key)), verdicts])
+    once = both.groupBy("digest").agg(F.first("text", ignorenulls=True).alias("text"), F.max("toxic").alias("toxic"))
+    return once.select("text", "toxic").dropna()
 
 
 def _ngram_counts(texts: Texts, starts: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -152,13 +153,15 @@ def _training_sample(examples: DataFrame, features: Features, max_values: int) -
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in chunks(batches):
             matrix = features.of(texts, texts.starts)
-            columns, values = (lists_by_row(each, matrix.rows, len(texts)) for each in (matrix.columns, matrix.values))
+            cells = np.int32(matrix.columns), np.float32(matrix.values)
+            columns, values = (lists_by_row(each, matrix.rows, len(texts)) for each in cells)
             yield batch.drop_columns("text").append_column("columns", columns).append_column("values", values)
 
     ranked = examples.withColumn("rank", F.xxhash64("text"))
-    rows = settled(ranked.mapInArrow(vectors, "toxic boolean, rank long, columns array<long>, values array<double>"))
-    total = rows.agg(F.sum(F.size("columns") + 1)).first()[0]
-    sample = rows.where(F.pmod("rank", total) < max_values).toArrow().sort_by("rank")
-    columns, values = (pc.list_flatten(sample[name]).to_numpy() for name in ("columns", "values"))
-    owners = pc.list_parent_indices(sample["columns"]).to_numpy()
-    return SparseRows(owners, columns, values, len(sample), len(features.buckets)), sample["toxic"].to_numpy()
+    rows = ranked.mapInArrow(vectors, "toxic boolean, rank long, columns array<int>, values array<float>")
+    rows = settled(rows.withColumn("size", F.size("columns")))
+    total = rows.agg(F.sum(F.col("size") + 1)).first()[0]
+    sample = fetch_columns(rows.where(F.pmod("rank", total) < max_values).orderBy("rank"))
+    height, width = len(sample["toxic"]), len(features.buckets)
+    owners = np.repeat(np.arange(height), sample["size"])
+    return SparseRows(owners, sample["columns"], sample["values"], height, width), sample["toxic"]
