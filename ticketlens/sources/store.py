@@ -144,11 +144,13 @@ class Store:
         drafts = {table: self._folder(table).draft() for table in tables}
 
         def write(table: str, content: DataFrame | Patch) -> None:
-            is_patch = isinstance(content, Patch)
-            self._write(table, content.rows if is_patch else content, f"{drafts[table]}/{_checked(label)}")
-            if is_patch:
-                carried = (folder for folder, part in self._part_folders(table).items() if part not in content.parts)
-                self._files.write_lines(f"{drafts[table]}/{_CARRIED}", carried)
+            path = f"{drafts[table]}/{_checked(label)}"
+            if not isinstance(content, Patch):
+                self._write(table, content, path, whole=True)
+                return
+            self._write(table, content.rows, path)
+            carried = (folder for folder, part in self._part_folders(table).items() if part not in content.parts)
+            self._files.write_lines(f"{drafts[table]}/{_CARRIED}", carried)
 
         run_together(self.spark, (partial(write, *item) for item in tables.items()))
         for table, draft in drafts.items():
@@ -216,11 +218,13 @@ class Store:
         return reader.parquet(*paths).where(f"of_kind = {_PART_OF_TICKET['of_kind']}").drop(*_PART_OF_TICKET)
 
     @staticmethod
-    def _write(table: str, rows: DataFrame, path: str) -> None:
+    def _write(table: str, rows: DataFrame, path: str, whole: bool = False) -> None:
         rows = conform(rows, TABLES[table]) if table in TABLES else rows
         writer = rows.write
         if table == "tickets":
             rows = rows.withColumns({name: F.expr(value) for name, value in _PART_OF_TICKET.items()})
+            # A whole table is gathered by part first, or every task would leave a small file in each.
+            rows = rows.hint("rebalance", *_PART_OF_TICKET) if whole else rows
             # In files that are ordered by id, a search for some ids skips most pages.
             writer = rows.sortWithinPartitions(*_PART_OF_TICKET, "ticket_id").write.partitionBy(*_PART_OF_TICKET)
         writer.options(**UNMARKED).parquet(path)
@@ -230,7 +234,7 @@ class Store:
         if not self.namespace or table not in TABLES:
             return
         name, path = f"`{self.namespace}`.{table}", self._folder(table).current()
-        if not self.spark.catalog.tableExists(name):
+        if is_new := not self.spark.catalog.tableExists(name):
             self._files.make_folder(path)
             self.spark.sql(
                 f"CREATE TABLE {name} ({TABLES[table].toDDL()}) USING parquet "
@@ -238,7 +242,8 @@ class Store:
             )
         if carried := self._files.read_lines(f"{path}/{_CARRIED}"):
             path = f"{self._folder(table).path}/{{{','.join([self.version(table), *carried])}}}"
-        self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
+        if carried or not is_new:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
 
 
 def label_for(content: object) -> str:
