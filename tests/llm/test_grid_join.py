@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import cluttered, groups_of
@@ -29,12 +30,38 @@ def test_links_and_components_equal_those_of_all_pairs(spark, many_partitions, d
     borderline = scattered[:150] + 0.33 * rng.normal(size=(150, dimensions))
     crowd = scattered[0] + 0.2 * rng.normal(size=(200, dimensions))
     matrix = rng.permutation(np.concatenate([scattered, borderline, crowd, [scattered[1]] * 250, 3 * scattered[:5]]))
-    result = near_duplicate_vectors(vectors(spark, enumerate(matrix.tolist())), block_rows=block_rows, sample_rows=100)
+    rows = vectors(spark, enumerate(matrix.tolist()))
+    result = near_duplicate_vectors(rows, block_bytes=8 * dimensions * block_rows, sample_rows=100)
     assert bag(result) == bag(all_pairs(matrix))
 
 
+@pytest.mark.parametrize("dimensions", [3, 64, 300])
+def test_blocks_of_many_intervals_lose_no_pair_at_the_threshold(dimensions):
+    rng = np.random.default_rng(dimensions)
+    frames = np.linalg.qr(rng.normal(size=(700, dimensions, 2))).Q
+    cosines = 0.95 + rng.choice([-1e-10, 1e-10], (700, 1))
+    matrix = np.concatenate([frames[..., 0], cosines * frames[..., 0] + np.sqrt(1 - cosines**2) * frames[..., 1]])
+    matrix, numbers = matrix[np.argsort(matrix[:, 0])], np.arange(1400)
+    rows = pa.table(
+        {"node": numbers, "position": numbers, "block": numbers // 800, "copies": [1] * 1400, "embedding": list(matrix)}
+    )
+    grid, links = grid_join._Grid.fitted(rows["embedding"], dimensions, 0.95, 12), np.zeros(1400, int)
+    for blocks in ((0, 0), (0, 1), (1, 1)):
+        found = grid.join_blocks(tuple(map(pa.scalar, blocks)), rows.filter(np.isin(numbers // 800, blocks)))
+        links[found["node"]] += found["links"].to_numpy()
+    assert links.tolist() == [n_links for _, n_links, _, _ in all_pairs(matrix)]
+
+
+def test_short_outlines_rule_out_evenly_spread_vectors():
+    matrix = np.random.default_rng(0).normal(size=(2000, 64))
+    grid = grid_join._Grid.fitted(pa.array(list(matrix)), 64, 0.95, 12)
+    outlines = grid.outlines(matrix / np.linalg.norm(matrix, axis=1, keepdims=True))
+    assert outlines.shape[1] < 32
+    assert np.triu(outlines @ outlines.T >= grid.least_bound, 1).sum() < 10
+
+
 def test_distant_intervals_are_skipped():
-    grid, points = grid_join._Grid(np.eye(1), 0.95), np.linspace(-1, 1, 8192)[:, None]
+    grid, points = grid_join._Grid(np.eye(1), np.eye(1), 0.95), np.linspace(-1, 1, 8192)[:, None]
     visited = list(grid.close_intervals(points, slice(0, 8192), slice(0, 8192)))
     assert len(visited) < 0.4 * 32 * 33 / 2
     assert sum(left == right for left, right in visited) == 32

@@ -4,7 +4,8 @@ Unit vectors with a cosine of ``t`` or more lie within ``epsilon = sqrt(2 - 2 t)
 moves them further apart. The vectors are sorted by their cells in a grid of that width on the leading principal
 axes, and the sequence is joined with itself by recursion over its intervals. Two intervals whose bounding boxes are
 more than epsilon apart are skipped. Spark runs the recursion down to pairs of blocks, and a task continues it for
-each such pair. The result is exact.
+each such pair. Within the shortest intervals, a bound from the leading axes rules out nearly all pairs before a
+cosine is computed. The result is exact.
 
 How much is skipped depends on the data. If the vectors spread evenly over many dimensions, few boxes are that far
 apart and the work is quadratic, though still spread evenly over tasks of bounded size.
@@ -15,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,9 @@ _FAN_OUT = 32
 _LEAF_ROWS = 256
 # Bounds are widened by this much, so that rounding never hides a pair from the exact test.
 _SLACK = 1e-6
+# Pairs are screened on the leading axes whose variances add up to this many times the square of epsilon.
+_SCREENED_VARIANCE = 4
+_TILES_PER_CORE = 2
 _FINDINGS = "node long, root long, links long"
 
 
@@ -40,7 +45,7 @@ def near_duplicate_vectors(
     vectors: DataFrame,
     threshold: float = 0.95,
     grid_dimensions: int = 12,
-    block_rows: int = 4096,
+    block_bytes: int = 32 << 20,
     sample_rows: int = 4096,
 ) -> DataFrame:
     """For each row of ``(vec_id, embedding)``: ``vec_id, n_links, component_id, kept``.
@@ -51,8 +56,8 @@ def near_duplicate_vectors(
     links, and vectors of different lengths are never linked. Repeated rows are linked like any other copies. A row
     with a null id is linked as usual, and kept only if its component has no id at all.
 
-    Equal vectors are compared once. The axes are fitted on at most ``sample_rows`` vectors of each length; they,
-    ``grid_dimensions`` and ``block_rows`` affect the cost alone.
+    Equal vectors are compared once. A task holds two blocks of at most ``block_bytes``. The axes are fitted on at
+    most ``sample_rows`` vectors of each length; they, ``grid_dimensions`` and the blocks affect the cost alone.
     """
     usable = F.expr("forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)")
     rows = vectors.select("vec_id", "embedding", F.when(usable, F.expr("md5(string(embedding))")).alias("digest"))
@@ -64,8 +69,8 @@ def near_duplicate_vectors(
     for length, count in distinct.groupBy(F.size("embedding")).count().where("count > 1").collect():
         alike = distinct.where(F.size("embedding") == length)
         sample = alike.where(F.pmod(F.xxhash64("digest"), count) < 2 * sample_rows).orderBy("digest").limit(sample_rows)
-        grid = _Grid(_principal_axes(sample.select("embedding").toArrow()[0], length, grid_dimensions), threshold)
-        findings.append(_self_join(alike.select("node", "copies", "embedding"), count, grid, block_rows))
+        grid = _Grid.fitted(sample.select("embedding").toArrow()[0], length, threshold, grid_dimensions)
+        findings.append(_self_join(alike.select("node", "copies", "embedding"), count, grid, block_bytes))
     groups = _groups(distinct, settled(union_all(findings)))
 
     component_id = F.coalesce("component_id", F.col("vec_id").cast("long"))
@@ -79,15 +84,31 @@ def near_duplicate_vectors(
 
 @dataclass(frozen=True)
 class _Grid:
-    """``axes`` has orthonormal columns."""
+    """The ``axes`` of the cells and the ``screening_axes`` are each a set of orthonormal columns."""
 
     axes: np.ndarray
+    screening_axes: np.ndarray
     threshold: float
 
+    @staticmethod
+    def fitted(sample: pa.Array | pa.ChunkedArray, length: int, threshold: float, dimensions: int) -> _Grid:
+        if len(sample) < 2:
+            return _Grid(np.eye(length, 1), np.eye(length, 1), threshold)
+        matrix, norms = _matrix(sample, length)
+        units = matrix / norms[:, None]
+        _, spreads, axes = np.linalg.svd(units - units.mean(axis=0), full_matrices=False)
+        screened = 1 + np.searchsorted(np.cumsum(spreads**2) / len(units), _SCREENED_VARIANCE * (2 - 2 * threshold))
+        return _Grid(axes[:dimensions].T, axes[:screened].T, threshold)
+
     @property
     def epsilon(self) -> float:
         return math.sqrt(max(2 - 2 * self.threshold, 0)) + _SLACK
 
+    @property
+    def least_bound(self) -> float:
+        """The threshold, less what rounding can take from a product of two ``outlines``."""
+        return self.threshold - _SLACK * (1 + self.screening_axes.shape[1])
+
     def coordinates(self, embeddings: pa.Array) -> pa.Array:
         matrix, norms = _matrix(embeddings, len(self.axes))
         projected = (matrix @ self.axes / norms[:, None]).ravel()
@@ -95,17 +116,34 @@ class _Grid:
 
     def close_intervals(self, points: np.ndarray, left: slice, right: slice) -> Iterator[tuple[slice, slice]]:
         """The pairs of short intervals that may hold links, within two intervals that are equal or disjoint."""
-        one, other = points[left], points[right]
-        gaps = np.maximum(one.min(axis=0) - other.max(axis=0), other.min(axis=0) - one.max(axis=0))
-        if np.linalg.norm(np.maximum(gaps, 0)) > self.epsilon:
-            return
-        if max(len(one), len(other)) <= _LEAF_ROWS:
-            yield left, right
-            return
-        for first in _halves(left):
-            for second in _halves(right):
-                if first.start <= second.start:
-                    yield from self.close_intervals(points, first, second)
+
+        @cache
+        def box(interval: slice) -> tuple[np.ndarray, np.ndarray]:
+            return points[interval].min(axis=0), points[interval].max(axis=0)
+
+        def descend(left: slice, right: slice) -> Iterator[tuple[slice, slice]]:
+            (low, high), (other_low, other_high) = box(left), box(right)
+            gaps = np.maximum(np.maximum(low - other_high, other_low - high), 0)
+            if gaps @ gaps > self.epsilon**2:
+                return
+            if max(left.stop - left.start, right.stop - right.start) <= _LEAF_ROWS:
+                yield left, right
+                return
+            for first in _halves(left):
+                for second in _halves(right):
+                    if first.start <= second.start:
+                        yield from descend(first, second)
+
+        return descend(left, right)
+
+    def outlines(self, units: np.ndarray) -> np.ndarray:
+        """Short vectors in single precision whose products are no less than the cosines of the whole ones.
+
+        Each is the coordinates on the screening axes and the length of the rest, as if all rests were parallel.
+        """
+        leading = units @ self.screening_axes
+        rest = np.linalg.norm(units - leading @ self.screening_axes.T, axis=1)
+        return np.column_stack([leading, rest]).astype(np.float32)
 
     def join_blocks(self, blocks: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         """For each linked vector of one block or two: its ``links`` here, and the ``root`` of its group here."""
@@ -116,11 +154,11 @@ class _Grid:
         middle = int(np.searchsorted(rows["block"].to_numpy(), blocks[1].as_py()))
         links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
         whole = slice(0, middle or len(rows)), slice(middle, len(rows))
+        outlines = self.outlines(units)
         for left, right in self.close_intervals(np.asfortranarray(units @ self.axes), *whole):
-            one, other = np.divmod(
-                np.flatnonzero(units[left] @ units[right].T >= self.threshold - _SLACK), right.stop - right.start
-            )
-            if len(one):
+            bounds = outlines[left] @ outlines[right].T
+            if bounds.max() >= self.least_bound:
+                one, other = np.divmod(np.flatnonzero(bounds >= self.least_bound), bounds.shape[1])
                 products = (matrix[left] @ matrix[right].T)[one, other]
                 one, other = one + left.start, other + right.start
                 linked = (one < other) & (products / (norms[one] * norms[other]) >= self.threshold)
@@ -138,14 +176,6 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, length: int) -> tuple[np.nda
     return matrix, np.linalg.norm(matrix, axis=1)
 
 
-def _principal_axes(sample: pa.ChunkedArray, length: int, count: int) -> np.ndarray:
-    if len(sample) < 2:
-        return np.eye(length, 1)
-    matrix, norms = _matrix(sample, length)
-    units = matrix / norms[:, None]
-    return np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[:count].T
-
-
 def _halves(interval: slice) -> list[slice]:
     if interval.stop - interval.start <= _LEAF_ROWS:
         return [interval]
@@ -153,10 +183,17 @@ def _halves(interval: slice) -> list[slice]:
     return [slice(interval.start, middle), slice(middle, interval.stop)]
 
 
-def _self_join(vectors: DataFrame, count: int, grid: _Grid, block_rows: int) -> DataFrame:
+def _block_rows(count: int, length: int, block_bytes: int, cores: int) -> int:
+    """A block is shuffled once per partner, so blocks are as large as they can be while every core has work."""
+    fewest_blocks = math.sqrt(2 * _TILES_PER_CORE * cores)
+    return max(1, min(block_bytes // (8 * length), math.ceil(count / fewest_blocks)))
+
+
+def _self_join(vectors: DataFrame, count: int, grid: _Grid, block_bytes: int) -> DataFrame:
     def coordinates(embeddings: pa.Array) -> pa.Array:
         return grid.coordinates(embeddings)
 
+    block_rows = _block_rows(count, len(grid.axes), block_bytes, vectors.sparkSession.sparkContext.defaultParallelism)
     placed = vectors.withColumn("point", F.arrow_udf(coordinates, "array<double>")("embedding"))
     placed = placed.withColumn("cell", F.transform("point", lambda x: F.floor(x / grid.epsilon)))
     ordered = with_position(placed, [], ["cell", "point", "node"]).drop("cell")
