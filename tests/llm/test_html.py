@@ -122,3 +122,30 @@ def test_a_large_host_is_split_and_odd_rows_keep_their_place(spark, many_partiti
     pages = frame(spark, [row[:3] for row in rows], "page_id bigint, url string, html string")
     articles = extract_articles(cluttered(pages).selectExpr("*", "1 AS text", "2 AS host"), group_bytes=100_000)
     assert bag(articles) == bag((page_id, url, text) for page_id, url, _, text in rows)
+
+
+def extracted(spark, sites: dict[str, list[str]], partitions: int = 4, **options) -> dict[str, list[str]]:
+    rows = [(n, host, html) for host, htmls in sites.items() for n, html in enumerate(htmls)]
+    pages = frame(spark, rows, "page_id bigint, url string, html string").repartition(partitions)
+    articles = sorted(extract_articles(pages, **options).collect())
+    return {host: [row.text for row in articles if row.url == host] for host in sites}
+
+
+def test_large_pages_and_many_copies_do_not_hide_the_template(spark):
+    htmls, articles = map(list, zip(*(page("flat", seed) for seed in range(6))))
+    large = [f"{html}<!--{'x' * (1 << 20)}-->" for html in htmls]
+    sites = {"large.example": large, "copied.example": htmls + large[:1] * 12}
+    assert extracted(spark, sites) == {"large.example": articles, "copied.example": articles + articles[:1] * 12}
+
+
+@pytest.mark.parametrize(("partitions", "group_bytes"), [(1, 1 << 20), (7, 1)])
+def test_the_split_into_tasks_changes_no_text(spark, many_partitions, partitions, group_bytes):
+    rng = random.Random(0)
+    pieces = [f"<{end}{tag}>" for tag in "p div div h1 a article".split() for end in ("", "/")] + ["x", "y z"] * 2
+    sites = {f"{n}.example": [page(layout, seed)[0] for seed in range(4)] for n, layout in enumerate(LAYOUTS)}
+    sites["mixed.example"] = [page(layout, seed)[0] for layout in LAYOUTS for seed in range(5)]
+    sites["deep.example"] = ["<div>" * 5000 + "deep", ""]
+    for n in range(60):
+        sites[f"jumbled{n}.example"] = ["".join(rng.choices(pieces, k=14)) for _ in range(2 + n % 9)]
+    expected = {host: articles_of(htmls) for host, htmls in sites.items()}
+    assert extracted(spark, sites, partitions, group_bytes=group_bytes) == expected

@@ -1,5 +1,5 @@
 """Extract the article from web pages by wrapper induction.
 
-``dom`` parses a page, ``wrapper`` aligns the pages of a host and learns what is constant in them, and ``extraction``
-brings those pages together in Spark and reads each one's article out of the slots that vary.
+``dom`` parses a page, ``wrapper`` aligns the pages of a host and learns what is constant in them, ``induction`` does
+that in Spark for hosts of any size, and ``extraction`` reads each page's article out of the slots that vary.
 """

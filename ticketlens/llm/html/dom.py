@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from html.parser import HTMLParser
@@ -75,6 +76,28 @@ class Page(NamedTuple):
     root: Node
     blocks: list[Block]
 
+    def lines(self) -> str:
+        """The text, with one line for each block."""
+        return "\n".join(block.text for block in self.blocks)
+
+    def markup(self) -> str:
+        """All but the text, as JSON."""
+        nodes = [self.root]
+        for node in nodes:
+            nodes.extend(node.children)
+        numbers = {node: number for number, node in enumerate(nodes)}
+        tree = [(numbers[node.parent], *node.label) for node in nodes[1:]]
+        return json.dumps([tree, [(numbers[block.node], block.linked) for block in self.blocks]])
+
+
+def restore_page(lines: str, markup: str) -> Page:
+    """The page that has these ``lines`` and this ``markup``."""
+    (tree, blocks), nodes = json.loads(markup), [Node("body", (), None)]
+    for parent, tag, *words in tree:
+        nodes.append(Node(tag, tuple(words), nodes[parent]))
+        nodes[parent].children.append(nodes[-1])
+    return Page(nodes[0], [Block(nodes[node], text, linked) for (node, linked), text in zip(blocks, lines.split("\n"))])
+
 
 def parse_page(html: str) -> Page:
     """The tree, and its text in page order without what the markup itself declares to be furniture."""

@@ -1,27 +1,36 @@
-"""Bring the pages of each host together, induce their wrapper, and read out their articles."""
+"""Induce each host's wrapper from all of its pages, and read out their articles."""
 
 from __future__ import annotations
 
 from collections import Counter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.html.dom import CONTAINERS, HEADINGS, Block, Node, Page, parse_page
+from ticketlens.llm.html.dom import CONTAINERS, HEADINGS, Block, Node, Page, parse_page, restore_page
+from ticketlens.llm.html.induction import (
+    LAYOUT,
+    PageWrapper,
+    align_layouts,
+    layout_parts,
+    layout_wrappers,
+    map_pages,
+    parse_pages,
+)
 from ticketlens.llm.html.wrapper import PROSE, Slot, Wrapper
 from ticketlens.llm.support.tables import settled
-from ticketlens.llm.support.texts import decoded, utf8
+from ticketlens.llm.support.texts import utf8
 from ticketlens.operators.joins import lookup
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-# What a parsed page costs in memory besides its bytes.
-_PAGE_OVERHEAD = 1000
 # The share of the varying text that makes one part of a layout the article, without and with a sign of that:
 # the headline, or one of these words in a name.
 _DOMINANT_SHARE, _SIGNED_SHARE = 0.6, 0.15
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+AnyWrapper = Wrapper | PageWrapper
+Yields = dict[Slot | int, float]
+
 
 def extract_articles(pages: DataFrame, group_bytes: int = 1 << 20) -> DataFrame:
     """For each row of ``(page_id, url, html)``: ``page_id, url, text``.
@@ -31,42 +40,59 @@ def extract_articles(pages: DataFrame, group_bytes: int = 1 << 20) -> DataFrame:
     host count as one host, and ids may be null or repeated. A host's only page has nothing to be compared with, and
     loses just what its markup or its links give away.
 
-    A host is dealt by a hash of the pages into groups of about ``group_bytes``, each with a wrapper of its own. So
-    every page takes part in an alignment, and no task holds a large host.
+    A host has one wrapper, counted over all of its distinct pages. A task works on about ``group_bytes`` of pages at
+    a time; neither that nor the split into tasks changes any text.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), _HOST, 1))
     rows = pages.select("page_id", "url", host.alias("host"), utf8("html").alias("html"))
-    sizes = rows.groupBy("host").agg(F.ceil(F.sum(F.length("html") + _PAGE_OVERHEAD) / group_bytes).alias("parts"))
-    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("parts", F.lit(1)))
-    dealt = lookup(rows, settled(sizes.where("parts > 1")), "host", "left").withColumn("part", part)
-    schema = pages.select("page_id", "url", F.lit(None).cast("string").alias("text")).schema
-    return dealt.groupBy("host", "part").applyInArrow(_extract_group, schema)
+    parsed = parse_pages(rows, group_bytes)
+    layouts = align_layouts(parsed)
+    wrappers = layout_wrappers(parsed, layouts)
+    wrappers = settled(wrappers.join(_layout_yields(parsed, layouts, wrappers, group_bytes), LAYOUT, "left"))
+    inputs = ["lines", "markup", "wrapper", "yields"]
+    wrapped = lookup(parsed, wrappers, LAYOUT).select("page_id", "url", *inputs)
+    return map_pages(wrapped, inputs, _stored_article, "text string", group_bytes)
 
 
 def articles_of(htmls: list[str]) -> list[str]:
     """The article of each of some pages of one host."""
     pages = [parse_page(html) for html in htmls]
     wrapper = Wrapper(pages)
-    declared = [_declared_article(page, wrapper) for page in pages]
-    varying = [[] if blocks else _varying_blocks(page, wrapper) for page, blocks in zip(pages, declared)]
-    yields = _mean_yields(varying, wrapper)
-    chosen = (known or _main_region(blocks, wrapper, yields) for known, blocks in zip(declared, varying))
-    return ["\n".join(block.text for block in blocks) for blocks in chosen]
+    yields = _mean_yields(pages, wrapper)
+    return [_article(page, wrapper, yields) for page in pages]
+
+
+def _layout_yields(parsed: DataFrame, layouts: DataFrame, wrappers: DataFrame, group_bytes: int) -> DataFrame:
+    """``(host, layout, yields)``: the ``_mean_yields`` of the host for the slots of each layout."""
+    inputs, version = ["lines", "markup", "wrapper"], F.xxhash64("content", "markup").alias("version")
+    wrapped = lookup(parsed, wrappers, LAYOUT).select("host", version, *inputs)
+    sizes = map_pages(wrapped, inputs, _stored_sizes, "sizes array<struct<slot: int, size: long>>", group_bytes)
+    slots = sizes.selectExpr("host", "version", "inline(sizes)").distinct()
+    means = slots.groupBy("host", "slot").agg((F.sum("size") / F.count("*")).alias("mean"))
+    parts = lookup(layout_parts(layouts), means, ["host", "slot"])
+    return parts.groupBy(*LAYOUT).agg(F.collect_list(F.struct("slot", "mean")).alias("yields"))
+
+
+def _stored_sizes(lines: str, markup: str, wrapper: str) -> dict:
+    page = restore_page(lines, markup)
+    return {"sizes": list(_slot_sizes(page, PageWrapper(page, wrapper)).items())}
+
 
+def _stored_article(lines: str, markup: str, wrapper: str, yields: list[dict] | None) -> dict:
+    page = restore_page(lines, markup)
+    return {"text": _article(page, PageWrapper(page, wrapper), {row["slot"]: row["mean"] for row in yields or ()})}
 
-def _extract_group(pages: pa.Table) -> pa.Table:
-    htmls = decoded(pages["html"])
-    # A fixed order gives the same wrapper whenever the task is run.
-    distinct = sorted(set(htmls))
-    texts = dict(zip(distinct, articles_of(distinct)))
-    return pages.select(["page_id", "url"]).append_column("text", pa.array(map(texts.get, htmls), pa.string()))
+
+def _article(page: Page, wrapper: AnyWrapper, yields: Yields) -> str:
+    blocks = _declared_article(page, wrapper) or _main_region(_varying_blocks(page, wrapper), wrapper, yields)
+    return "\n".join(block.text for block in blocks)
 
 
 def _size(blocks: list[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
 
-def _declared_article(page: Page, wrapper: Wrapper) -> list[Block]:
+def _declared_article(page: Page, wrapper: AnyWrapper) -> list[Block]:
     """The content of the page's main ``article`` element, if it has one; teasers are marked up that way too."""
     articles: dict[Node, list[Block]] = {}
     for block in page.blocks:
@@ -81,7 +107,7 @@ def _declared_article(page: Page, wrapper: Wrapper) -> list[Block]:
     return varying if 2 * _size(varying) > _size(blocks) else blocks
 
 
-def _varying_blocks(page: Page, wrapper: Wrapper) -> list[Block]:
+def _varying_blocks(page: Page, wrapper: AnyWrapper) -> list[Block]:
     return [
         block
         for block in page.blocks
@@ -89,20 +115,27 @@ def _varying_blocks(page: Page, wrapper: Wrapper) -> list[Block]:
     ]
 
 
-def _mean_yields(pages: list[list[Block]], wrapper: Wrapper) -> dict[Slot, float]:
-    """How much varying text lies in or below each slot, on average over the pages that have any there."""
-    totals, filled = Counter(), Counter()
-    for blocks in pages:
-        sizes = Counter()
-        for block in blocks:
+def _slot_sizes(page: Page, wrapper: AnyWrapper) -> Counter:
+    """How much varying text lies in or below each slot, for a page that does not declare its article."""
+    sizes = Counter()
+    if not _declared_article(page, wrapper):
+        for block in _varying_blocks(page, wrapper):
             for node in block.node.lineage():
                 sizes[wrapper.slots[node]] += len(block.text)
+    return sizes
+
+
+def _mean_yields(pages: list[Page], wrapper: Wrapper) -> Yields:
+    """How much varying text lies in or below each slot, on average over the distinct pages that have any there."""
+    totals, filled = Counter(), Counter()
+    for page in {(page.lines(), page.markup()): page for page in pages}.values():
+        sizes = _slot_sizes(page, wrapper)
         totals.update(sizes)
         filled.update(sizes.keys())
     return {slot: total / filled[slot] for slot, total in totals.items()}
 
 
-def _main_region(blocks: list[Block], wrapper: Wrapper, yields: dict[Slot, float]) -> list[Block]:
+def _main_region(blocks: list[Block], wrapper: AnyWrapper, yields: Yields) -> list[Block]:
     """Narrow the page to the part of its layout that yields the most, again and again. The headline always stays."""
     paths = {block.node: block.node.lineage()[::-1] for block in blocks}
     region, depth = list(paths.values()), 1
@@ -112,7 +145,7 @@ def _main_region(blocks: list[Block], wrapper: Wrapper, yields: dict[Slot, float
     return [block for block in blocks if block.node in inside or block.node.tag == "h1"]
 
 
-def _main_part(paths: list[list[Node]], depth: int, wrapper: Wrapper, yields: dict[Slot, float]) -> Node | None:
+def _main_part(paths: list[list[Node]], depth: int, wrapper: AnyWrapper, yields: Yields) -> Node | None:
     """The one container at a depth that holds the article, unless the article's own prose or sections lie there."""
     parts = {path[depth]: yields[wrapper.slots[path[depth]]] for path in paths if len(path) > depth}
     if not parts or any(part.tag in PROSE for part in parts):

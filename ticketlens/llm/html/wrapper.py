@@ -7,6 +7,7 @@ nearly all pages is template; the others vary, and may be content.
 
 from __future__ import annotations
 
+import json
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from operator import attrgetter
@@ -18,7 +19,7 @@ PROSE = HEADINGS - {"h1"} | {"blockquote", "dd", "dt", "li", "p", "pre"}
 # More siblings of one label than this are the records of a list, not the parts of a layout.
 _MAX_LAYOUT_SIBLINGS = 8
 # A text is constant if this share of the pages that fill its slot show it, and this share of all pages.
-_SLOT_SHARE, _HOST_SHARE = 0.9, 0.4
+SLOT_SHARE, HOST_SHARE = 0.9, 0.4
 
 
 class Shape(NamedTuple):
@@ -75,26 +76,34 @@ def match_children(slot: Slot | Shape, shape: Shape) -> Matching:
     return row[-1]
 
 
+class Alignment:
+    """A tree of slots that grows with each shape. It depends on their order, so they come sorted as JSON."""
+
+    def __init__(self) -> None:
+        self._root = Slot(("body",), Sightings())
+
+    def add(self, shape: Shape) -> list[Slot]:
+        """The slot of each part of the shape, in preorder."""
+        return _absorb(self._root, shape, match_children(self._root, shape))
+
+
 class Wrapper:
     """The wrapper of some pages. Pages with the same text count once, so that copies do not pass for template."""
 
     def __init__(self, pages: list[Page]) -> None:
-        self._root, self._aligned = Slot(("body",), Sightings()), {}
+        shaped, alignment = [page_shape(page) for page in pages], Alignment()
+        aligned = {shape: alignment.add(shape) for shape in sorted({shape for shape, _ in shaped}, key=json.dumps)}
         self.slots: dict[Node, Slot] = {}
-        for page in pages:
-            groups = []
-            shape = _shape_of([page.root], groups)
-            if shape not in self._aligned:
-                self._aligned[shape] = _absorb(self._root, shape, match_children(self._root, shape))
-            self.slots.update((node, slot) for nodes, slot in zip(groups, self._aligned[shape]) for node in nodes)
-        distinct = {tuple(block.text for block in page.blocks): page for page in pages}
+        for shape, groups in shaped:
+            self.slots.update((node, slot) for nodes, slot in zip(groups, aligned[shape]) for node in nodes)
+        distinct = {page.lines(): page for page in sorted(pages, key=Page.markup)}
         self._page_count = len(distinct)
         for page in distinct.values():
             self._observe(page)
 
     def is_template(self, block: Block, min_pages: int) -> bool:
         sightings = self.slots[block.node].sightings
-        needed = max(min_pages, _SLOT_SHARE * sightings.pages, _HOST_SHARE * self._page_count)
+        needed = max(min_pages, SLOT_SHARE * sightings.pages, HOST_SHARE * self._page_count)
         return sightings.texts[block.text] >= needed
 
     def is_menu(self, block: Block) -> bool:
@@ -114,6 +123,12 @@ class Wrapper:
             sightings.texts.update(texts)
 
 
+def page_shape(page: Page) -> tuple[Shape, list[list[Node]]]:
+    """The shape of a page, and the nodes of each of its parts in preorder."""
+    groups = []
+    return _shape_of([page.root], groups), groups
+
+
 def _shape_of(nodes: list[Node], groups: list[list[Node]]) -> Shape:
     """The joint shape of nodes that share a slot. ``groups`` receives the nodes of each of its parts, in preorder."""
     groups.append(nodes)
