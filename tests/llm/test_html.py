@@ -67,6 +67,17 @@ def test_the_template_is_learnt_from_the_other_pages():
     assert articles_of([html, page("flat", 1)[0]])[0] == article
 
 
+@pytest.mark.parametrize(("heading", "teaser_words"), [("h3", 10), ("h3", 150), ("h1", 10)])
+def test_a_single_teaser_does_not_replace_the_story(heading, teaser_words):
+    rng, htmls, stories = random.Random(0), [], []
+    for _ in range(3):
+        title, story, other_title, teaser = (prose(rng, WORDS, words) for words in (5, 200, 5, teaser_words))
+        teaser = f"<article><{heading}>{other_title}</{heading}><p>{teaser}</article>"
+        htmls.append(f"<div><h1>{title}</h1><p>{story}</div>{teaser}")
+        stories.append(f"{title}\n{story}")
+    assert articles_of(htmls) == stories
+
+
 def test_copies_of_a_story_do_not_make_it_template():
     story = "<h1>Title</h1><p>One long paragraph of the story.<p>And one more of them."
     text = "Title\nOne long paragraph of the story.\nAnd one more of them."

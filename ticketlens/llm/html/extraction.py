@@ -92,15 +92,28 @@ def _size(blocks: list[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
 
+def _has_headline(blocks: list[Block]) -> bool:
+    return any(block.node.tag == "h1" for block in blocks)
+
+
+def _is_teaser(article: list[Block], varying: list[Block]) -> bool:
+    """Whether the page's varying text outweighs an ``article`` element, whose tag is then just one more sign."""
+    outside = [block for block in varying if not block.node.article]
+    is_small = 3 * _size(article) < _size(varying)
+    if _has_headline(article):
+        return is_small and _has_headline(outside) and _size(article) < _size(outside)
+    return is_small or _has_headline(outside) and _size(article) < _size(outside)
+
+
 def _declared_article(page: Page, wrapper: AnyWrapper) -> list[Block]:
     """The content of the page's main ``article`` element, if it has one; teasers are marked up that way too."""
     articles: dict[Node, list[Block]] = {}
     for block in page.blocks:
         if block.node.article and (block.node.tag in ("p", *HEADINGS) or not wrapper.is_menu(block)):
             articles.setdefault(block.node.article, []).append(block)
-    headlined = [blocks for blocks in articles.values() if any(block.node.tag == "h1" for block in blocks)]
+    headlined = [blocks for blocks in articles.values() if _has_headline(blocks)]
     blocks = max(headlined or articles.values(), key=_size, default=[])
-    if not headlined and len(articles) > 1 and 3 * _size(blocks) < _size(_varying_blocks(page, wrapper)):
+    if not blocks or _is_teaser(blocks, _varying_blocks(page, wrapper)):
         return []
     # Inside an article, two pages may agree by chance, and pages that mostly agree are versions of one story.
     varying = [block for block in blocks if block.node.tag == "h1" or not wrapper.is_template(block, min_pages=3)]
@@ -142,7 +155,8 @@ def _main_region(blocks: list[Block], wrapper: AnyWrapper, yields: Yields) -> li
     while part := _main_part(region, depth, wrapper, yields):
         region, depth = [path for path in region if path[depth : depth + 1] == [part]], depth + 1
     inside = {path[-1] for path in region}
-    return [block for block in blocks if block.node in inside or block.node.tag == "h1"]
+    # A headline in an article outside the region is a teaser's.
+    return [block for block in blocks if block.node in inside or block.node.tag == "h1" and not block.node.article]
 
 
 def _main_part(paths: list[list[Node]], depth: int, wrapper: AnyWrapper, yields: Yields) -> Node | None:
