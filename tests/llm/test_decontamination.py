@@ -60,6 +60,24 @@ def test_quotations_are_found_wherever_they_start_and_clean_texts_are_left(spark
     assert (index.shard_count > 1) == (shard_bytes == 3000)
 
 
+def test_the_shortest_quotes_that_the_rule_accepts_are_retrieved(spark):
+    def words(letter: str, start: int, end: int) -> str:
+        return " ".join(f"{letter}{number}" for number in range(start, end))
+
+    common, repetitive = words("c", 0, 8), "la di la di la di la di"
+    items = [(n, common, words(f"a{n}x", 0, 20)) for n in range(5)] + [
+        (5, words("q", 0, 150), words("r", 0, 3)),
+        (6, words("s", 0, 20), words("t", 0, 3)),
+        (7, repetitive, words("u", 0, 20)),
+    ]
+    quotes = [common, repetitive, f"{words('s', 4, 9)} so {words('t', 0, 3)}"]
+    quotes += [words("q", start, start + 13) for start in range(138)]
+    quotes += [f"{words('q', start, start + 5)} so {words('r', 0, 3)}" for start in range(146)]
+    clean = [words("c", 0, 7), words("q", 45, 57)]
+    kept = drop_contaminated(corpus(spark, enumerate(quotes + clean)), build_index(items_of(spark, items)))
+    assert sorted(row.text for row in kept.collect()) == clean
+
+
 def test_the_score_is_bm25_over_pairs_of_words(spark):
     index = build_index(items_of(spark, [(1, "a b c d", "e"), (2, "a b x y z", "v w")]))
     (match,) = with_matches(corpus(spark, [(1, "a b c d e")]), index).first().matches

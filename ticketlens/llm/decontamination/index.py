@@ -2,6 +2,7 @@
 
 The terms are pairs of consecutive words, regardless of case and punctuation. An item is indexed as *entries* of at
 most ``ENTRY_TERMS`` terms, so that a passage of twice that length can hold a whole entry wherever it starts.
+Consecutive entries overlap, so that a short quote lies whole in one of them.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from ticketlens.llm.support.texts import Texts, Words, decoded, letters_and_digi
 from ticketlens.operators.joins import lookup
 
 ENTRY_TERMS = 64
+# The shortest run of words that counts towards a quote, and the run that is a quote by itself.
+RUN_WORDS, LONG_QUOTE = 5, 13
 # Impacts are scaled entry by entry, so that this is the threshold for all of them.
 THRESHOLD = 1 << 20
 
@@ -79,43 +82,64 @@ def build_index(
 ) -> BenchmarkIndex:
     """Index ``(item_id, question, answer)``. Null texts are empty, repeated rows count once, and ids may be null.
 
-    A passage retrieves an entry if it scores as much as ``min_terms`` of the entry's terms do on average, or half
-    of what the whole entry does if that is less. Items of fewer than ``min_item_words`` words occur in any corpus
-    by chance, and are not indexed. Statistics cover all items, so sharding does not affect what is found; each
-    shard holds about ``shard_bytes`` of text and costs one pass over the corpus.
+    A passage retrieves an entry if it scores as much as the lightest quote of ``min_terms + 1`` words could, or half
+    of what the whole entry does if that is less. Such a quote lacks one term if it has the question and the answer
+    apart, and it may leave only a run of ``RUN_WORDS`` in each entry of an item that has several.
+
+    Items of fewer than ``min_item_words`` words occur in any corpus by chance, and are not indexed. Statistics cover
+    all items, so sharding does not affect what is found; each shard holds about ``shard_bytes`` of text and costs
+    one pass over the corpus.
     """
     texts = items.select(F.col("item_id").cast("long"), *(utf8(name).alias(name) for name in ("question", "answer")))
     texts = settled(texts.distinct().withColumn("item", F.monotonically_increasing_id()))
     whole = F.concat_ws(" ", F.col("question").cast("string"), F.col("answer").cast("string"))
     parts = map_texts(whole, lambda chunk: _entry_terms(chunk, min_item_words), "array<array<long>>")
-    entries = settled(texts.withColumn("parts", parts).selectExpr("item", "posexplode(parts) AS (part, terms)"))
+    entries = texts.withColumn("parts", parts)
+    entries = settled(entries.selectExpr("item", "size(parts) > 1 AS split", "posexplode(parts) AS (part, terms)"))
     count, mean_length = entries.agg(F.count("*"), F.avg(F.size("terms"))).first()
 
-    terms = entries.select("item", "part", F.size("terms").alias("length"), F.explode("terms").alias("term"))
+    terms = entries.select("item", "part", "split", F.size("terms").alias("length"), F.explode("terms").alias("term"))
     terms = terms.groupBy(terms.columns).agg(F.count("*").alias("tf"))
     frequencies = terms.groupBy("term").agg(F.count("*").alias("df"))
     tf, df, length = F.col("tf"), F.col("df"), F.col("length")
     saturation = tf * (k1 + 1) / (tf + k1 * (1 - b + b * length / (mean_length or 1)))
     bm25 = F.log1p((count - df + 0.5) / (df + 0.5)) * saturation
-    threshold = F.sum(bm25).over(Window.partitionBy("item", "part")) * F.least(F.lit(0.5), min_terms / length)
-    postings = lookup(terms, frequencies, "term").select(
-        "item", "part", "term", threshold.alias("threshold"), F.ceil(bm25 / threshold * THRESHOLD).alias("impact")
-    )
+    scored = _with_thresholds(lookup(terms, frequencies, "term").withColumn("bm25", bm25), min_terms)
+    impact = F.ceil(F.col("bm25") / F.col("threshold") * THRESHOLD)
+    postings = scored.select("item", "part", "term", "threshold", impact.alias("impact"))
 
     size = texts.agg(F.sum(F.length("question") + F.length("answer"))).first()[0] or 1
     shard = F.pmod(F.xxhash64("item"), shard_count := math.ceil(size / shard_bytes))
     return BenchmarkIndex(texts.withColumn("shard", shard), settled(postings.withColumn("shard", shard)), shard_count)
 
 
+def _with_thresholds(terms: DataFrame, min_terms: float) -> DataFrame:
+    """Add each entry's ``threshold``. A repeated term scores once, so each of its occurrences has a share of that."""
+    bm25, tf, entry = F.col("bm25"), F.col("tf"), Window.partitionBy("item", "part")
+    fewest = F.when(F.col("split"), RUN_WORDS - 1).otherwise(F.col("length") - 1)
+    quoted = F.greatest(F.least(fewest, F.lit(min_terms - 1)), F.lit(1))
+    lighter = F.sum(tf).over(entry.orderBy(bm25 / tf, "term")) - tf
+    terms = terms.withColumn("lightest", bm25 / tf * F.greatest(F.least(tf, quoted - lighter), F.lit(0)))
+    return terms.withColumn("threshold", F.least(F.sum("lightest").over(entry), F.sum(bm25).over(entry) / 2))
+
+
 def _entry_terms(texts: Texts, min_words: int) -> pa.Array:
     words, entries = texts.words(letters_and_digits), []
     for hashes in np.split(words.hashes, words.offsets[1:-1]):
         terms = ngram_hashes(hashes, 2)
         indexed = len(hashes) >= max(min_words, 2)
-        entries.append(np.array_split(terms, math.ceil(len(terms) / ENTRY_TERMS)) if indexed else [])
+        entries.append(_overlapping_entries(terms) if indexed else [])
     return pa.array(entries, pa.list_(pa.list_(pa.int64())))
 
 
+def _overlapping_entries(terms: np.ndarray) -> list[np.ndarray]:
+    """Stretches of about equal length, each of which shares ``LONG_QUOTE`` words with the next."""
+    shared = LONG_QUOTE - 1
+    own = max(len(terms) - shared, 1)
+    count = math.ceil(own / (ENTRY_TERMS - shared))
+    return [terms[own * number // count : own * (number + 1) // count + shared] for number in range(count)]
+
+
 def _assemble(items: pa.Table, postings: pa.Table) -> IndexShard:
     item, part, term, threshold, impact = (
         postings[name].to_numpy() for name in ("item", "part", "term", "threshold", "impact")

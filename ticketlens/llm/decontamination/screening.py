@@ -16,7 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlens.llm.decontamination.index import ENTRY_TERMS, THRESHOLD, BenchmarkIndex, IndexShard
+from ticketlens.llm.decontamination.index import (
+    ENTRY_TERMS,
+    LONG_QUOTE,
+    RUN_WORDS,
+    THRESHOLD,
+    BenchmarkIndex,
+    IndexShard,
+)
 from ticketlens.llm.support.arrays import ngram_hashes, offsets_of, true_spans
 from ticketlens.llm.support.tables import settled
 from ticketlens.llm.support.texts import Texts, Words, letters_and_digits, map_texts
@@ -37,10 +44,10 @@ class OverlapRule:
     ``long_quote`` consecutive words are covered.
     """
 
-    run_words: int = 5
+    run_words: int = RUN_WORDS
     min_words: int = 8
     min_share: float = 0.5
-    long_quote: int = 13
+    long_quote: int = LONG_QUOTE
 
     def overlaps(self, question: np.ndarray, answer: np.ndarray, passages: np.ndarray) -> tuple[float, float] | None:
         """The covered shares of the question and the answer, or nothing if the item is not quoted."""
