@@ -59,7 +59,8 @@ def form_teams(
     seats = grants.selectExpr("*", "explode(sequence(first_seat, first_seat + seats - 1)) AS seat").selectExpr(
         "topic_id", "engineer_id", "staffed + seat % tickets AS position"
     )
-    return seats.join(queue, ["topic_id", "position"]).select("engineer_id", "ticket_id")
+    # Spark takes the seats to be no more than the grants that they come from, and would broadcast them all.
+    return seats.hint("merge").join(queue, ["topic_id", "position"]).select("engineer_id", "ticket_id")
 
 
 def _grant_until_done(members: DataFrame, plan: DataFrame | None, seed: int, size: int, limit: int) -> DataFrame:
