@@ -1,29 +1,44 @@
 """Recurring themes in each topic's bug reports: spherical k-means over TF-IDF, for all topics at once.
 
-A theme is a table of word counts. Assigning bugs is a join on topic and word, and updating the themes
-is an aggregation, so a topic of any size is spread over the cluster.
+A theme is a table of word counts. The bugs are packed into blocks once. Each step joins the themes to the words of
+every block, assigns its bugs and counts their words anew, so a topic of any size is spread over the cluster.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.text import content_words
 from ticketlens.functions.tickets import is_bug
+from ticketlens.learning.blocks import BLOCK_TICKETS, block_terms, declared, map_blocks, pack_blocks
 from ticketlens.operators.joins import lookup
 from ticketlens.operators.ranking import top_per_group
 from ticketlens.operators.rows import spread
 from ticketlens.scratch import materialize, sized
 
+# The functions that tasks run travel with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _ALIKE = 0.6
 _THEME = ["topic_id", "theme"]
+_TALLY = "theme int, word string, count long, fit double"
 
 
 def cluster_bug_themes(
-    tickets: DataFrame, max_themes: int = 24, tolerance: float = 0.002, label_words: int = 4, seed: int = 0
+    tickets: DataFrame,
+    max_themes: int = 24,
+    tolerance: float = 0.002,
+    label_words: int = 4,
+    seed: int = 0,
+    block_bugs: int = BLOCK_TICKETS,
 ) -> DataFrame:
     """Every bug with its theme in its topic, and the cosine ``similarity`` between the two.
 
@@ -32,7 +47,7 @@ def cluster_bug_themes(
     most in them. A bug that shares no word with any theme has none.
 
     Every word counts that is in two bugs of its topic. Steps go on until one neither merges themes nor raises
-    the mean similarity by ``tolerance``.
+    the mean similarity by ``tolerance``. A task has about ``block_bugs`` at a time, which does not affect the result.
     """
     bugs = spread(tickets.where(is_bug()))
     bugs = materialize(bugs.select("ticket_id", "topic_id", F.array_distinct(content_words("title", "description"))))
@@ -43,22 +58,31 @@ def cluster_bug_themes(
         .where("count >= 2")
         .selectExpr("topic_id", "word", "ln((bugs + 1) / count) AS rarity")
     )
+    topics = sizes.select("topic_id", F.ceil(F.col("bugs") / block_bugs).alias("blocks"))
+    blocks = pack_blocks(bugs.where("size(words) > 0"), topics, _words_of, "string")
+    lexicon = sized(block_terms(blocks, "word"))
+    without_ids = blocks.withColumn("has_id", F.transform("ticket_ids", F.isnotnull)).drop("ticket_ids")
 
     # Random bugs found the themes from 1 on; theme 0 gathers the bugs that resemble none of them.
     founders = top_per_group(bugs, ["topic_id"], [F.xxhash64(F.lit(seed), "ticket_id")], max_themes - 1, "theme")
-    members = lookup(founders, sizes, "topic_id").where("theme * theme <= bugs")
+    founders = lookup(founders, sizes, "topic_id").where("theme * theme <= bugs")
+    tallies = _mentions(founders).withColumn("count", F.lit(1))
     fewest_themes, best_fit = math.inf, None
     while True:
-        themes = sized(_themes_of(members, vocabulary))
+        themes = sized(_themes_of(tallies, vocabulary))
         if best_fit is not None:
             themes = sized(_without_lookalikes(themes))
-        nearest = sized(_nearest(bugs, themes, max_themes))
-        members = bugs.join(nearest.drop("topic_id"), "ticket_id", "left").fillna(0, "theme")
-        in_use, fit = nearest.agg(F.count_distinct(*_THEME), F.zeroifnull(F.avg("similarity"))).first()
+        weights = lookup(lexicon, themes, ["topic_id", "word"]).drop("word")
+        tallies = sized(map_blocks(without_ids, weights, _tally, _TALLY))
+        mean_fit = F.zeroifnull(F.sum("fit") / F.sum("count"))
+        in_use, fit = tallies.where("word IS NULL").agg(F.count_distinct(*_THEME), mean_fit).first()
         if in_use >= fewest_themes and fit < best_fit + tolerance:
             break
         fewest_themes, best_fit = min(in_use, fewest_themes), fit
-    members = materialize(members.drop("words").withColumn("theme", F.expr("if(similarity > 0, theme, NULL)")))
+    schema = f"{declared(bugs, 'ticket_id')}, theme int, similarity double"
+    nearest = sized(map_blocks(blocks.drop("terms"), weights, _nearest, schema).drop("topic_id"))
+    members = bugs.drop("words").join(nearest, "ticket_id", "left")
+    members = materialize(members.withColumn("theme", F.expr("if(similarity > 0, theme, NULL)")))
 
     largest_first = Window.partitionBy("topic_id").orderBy(F.desc("theme_size"), "theme")
     summaries = sized(
@@ -75,9 +99,14 @@ def _mentions(bugs: DataFrame) -> DataFrame:
     return bugs.withColumn("word", F.explode("words")).drop("words")
 
 
-def _themes_of(members: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _words_of(bugs: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    words = bugs["words"].combine_chunks()
+    return words.value_parent_indices().to_numpy(), words.flatten()
+
+
+def _themes_of(tallies: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Each theme's words with their ``rarity`` in the topic and their ``weight`` in the theme's unit vector."""
-    counts = _mentions(members).groupBy(*_THEME, "word").count().join(vocabulary, ["topic_id", "word"])
+    counts = tallies.groupBy(*_THEME, "word").agg(F.sum("count").alias("count")).join(vocabulary, ["topic_id", "word"])
     mass = F.col("count") * F.col("rarity")
     lengths = counts.groupBy(*_THEME).agg(F.sqrt(F.sum(mass * mass)).alias("length"))
     return lookup(counts, lengths, _THEME).select(*_THEME, "word", "rarity", (mass / F.col("length")).alias("weight"))
@@ -96,27 +125,45 @@ def _without_lookalikes(themes: DataFrame) -> DataFrame:
     return themes.join(lookalikes, _THEME, "left_anti")
 
 
-def _nearest(bugs: DataFrame, themes: DataFrame, max_themes: int) -> DataFrame:
-    """The closest theme of each bug that shares a word with one."""
-    numbers = range(max_themes)
-    by_word = themes.groupBy("topic_id", "word", "rarity").agg(
-        *(F.expr(f"sum(if(theme = {number}, rarity * weight, 0)) AS pull_{number}") for number in numbers)
-    )
-    # Rounding keeps the order in which partitions are summed from deciding a tie.
-    pulls = ", ".join(f"rint(1e9 * sum(pull_{number}))" for number in numbers)
-    return (
-        lookup(_mentions(bugs), by_word, ["topic_id", "word"])
-        .groupBy("ticket_id", "topic_id")
-        .agg(F.expr(f"array({pulls}) AS pulls"), F.expr("1e9 * sqrt(sum(rarity * rarity)) AS length"))
-        .selectExpr(
-            "ticket_id",
-            "topic_id",
-            "int(array_position(pulls, array_max(pulls))) - 1 AS theme",
-            "least(array_max(pulls) / length, 1) AS similarity",
-        )
+def _assign(block: Mapping[str, pa.Array], weights: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each bug's closest theme and its similarity, or theme 0 and NaN if it shares no word with any."""
+    codes, lengths = block["codes"].to_numpy().astype(np.intp), block["lengths"].to_numpy()
+    theme, code, rarity, weight = (weights[name].to_numpy() for name in ("theme", "code", "rarity", "weight"))
+    pulls, squares = np.zeros((theme.max(initial=0) + 1, codes.max() + 1)), np.zeros(codes.max() + 1)
+    pulls[theme, code], squares[code] = rarity * weight, rarity * rarity
+    starts = np.cumsum(lengths) - lengths
+    # Rounding keeps the order in which words are summed from deciding a tie.
+    sums = np.rint([1e9 * np.add.reduceat(pull[codes], starts) for pull in pulls])
+    length = 1e9 * np.sqrt(np.add.reduceat(squares[codes], starts))
+    return sums.argmax(axis=0), np.minimum(sums.max(axis=0) / np.where(length > 0, length, np.nan), 1)
+
+
+def _tally(block: Mapping[str, pa.Array], weights: pa.Table) -> pa.Table:
+    """The ``count`` of each word in each theme. A row without a word counts the theme's bugs and sums their ``fit``."""
+    themes, similarity = _assign(block, weights)
+    # A bug without an id is a member of no theme, so its words go to theme 0.
+    joined = np.repeat(themes * block["has_id"].to_numpy(zero_copy_only=False), block["lengths"].to_numpy())
+    counts = np.bincount(joined * len(block["terms"]) + block["codes"].to_numpy())
+    theme, code = np.divmod(np.flatnonzero(counts), len(block["terms"]))
+    alike = ~np.isnan(similarity)
+    used, places, sizes = np.unique(themes[alike], return_inverse=True, return_counts=True)
+    return pa.table(
+        {
+            "theme": np.append(theme, used).astype(np.int32),
+            "word": pa.concat_arrays([block["terms"].take(code), pa.nulls(len(used), block["terms"].type)]),
+            "count": np.append(counts[counts > 0], sizes),
+            "fit": np.append(np.zeros(len(code)), np.bincount(places, similarity[alike])),
+        }
     )
 
 
+def _nearest(block: Mapping[str, pa.Array], weights: pa.Table) -> pa.Table:
+    """The closest theme of each bug that shares a word with one."""
+    themes, similarity = _assign(block, weights)
+    bugs = pa.table({"ticket_id": block["ticket_ids"], "theme": themes.astype(np.int32), "similarity": similarity})
+    return bugs.filter(~np.isnan(similarity))
+
+
 def _labels(themes: DataFrame, count: int) -> DataFrame:
     telling = top_per_group(themes, _THEME, [F.desc("weight"), "word"], count)
     return telling.groupBy(*_THEME).agg(F.expr("listagg(word, ', ') WITHIN GROUP (ORDER BY place) AS theme_label"))
