@@ -4,81 +4,182 @@ A specialist scores the strongest *phrase* that their tickets share with the wai
 run of words or the whole text. A phrase is stronger the longer it is, the less often the topic's
 pool has met it, and the more often this specialist has. Because the score is a maximum, a ticket's
 best specialists are among the best of one of its phrases. Ranking every phrase once therefore gives
-the exact result without ever pairing a ticket with its whole pool.
+the exact result without ever pairing a ticket with its whole pool. Phrases are counted and
+looked up once for a whole block of tickets, and are known by their 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Mapping
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pandas.util import hash_array
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.allocation.pools import distinct_links, pending_tickets, topic_pools, with_load
-from ticketlens.functions.text import content_words
+from ticketlens.functions.text import content_words, null_if_empty
+from ticketlens.learning.blocks import BLOCK, BLOCK_TICKETS, block_terms, declared, map_blocks, pack_blocks
 from ticketlens.model import TEAM_SIZE, Tracker
 from ticketlens.operators.joins import lookup
-from ticketlens.operators.ranking import top_per_group, with_position
+from ticketlens.operators.ranking import with_position
 from ticketlens.operators.rows import spread
-from ticketlens.scratch import materialize, sized
+from ticketlens.scratch import sized
+
+# The functions that tasks run travel with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _RUN = 3
 _PHRASE = ["topic_id", "phrase"]
+# Every ticket has the phrase of no words. Its experts are the least loaded members, who score 0.
+_EMPTY_PHRASE = 0
 
 
-def recommend_engineers(tracker: Tracker, count: int = TEAM_SIZE, only_with_room: bool = False) -> DataFrame:
+def recommend_engineers(
+    tracker: Tracker, count: int = TEAM_SIZE, only_with_room: bool = False, block_tickets: int = BLOCK_TICKETS
+) -> DataFrame:
     """The best ``count`` members of each unstaffed ticket's pool, with their score and their present load.
 
     Members who share nothing with the ticket score 0, and ties go to the lower load, then the lower id.
+    A task has about ``block_tickets`` at a time, which does not affect the result.
     """
     members = with_load(topic_pools(tracker), tracker.ticket_engineers)
     members = members.where("spare > 0") if only_with_room else members
-    # From here on a member is their number in the order that breaks ties, and a phrase is its hash.
+    # From here on a member is their number in the order that breaks ties.
     members = sized(with_position(members, ["topic_id"], ["load", "engineer_id"], "member"))
-    texts = materialize(_phrases(spread(tracker.tickets)))
-
-    waiting = pending_tickets(tracker).select("ticket_id", "topic_id")
-    asked = texts.join(waiting, "ticket_id").select("ticket_id", "topic_id", F.explode("phrases").alias("phrase"))
-    matches = lookup(asked, _experts(tracker, texts, members, count), _PHRASE).drop("phrase")
-    least_loaded = members.where(F.col("member") < count).selectExpr("topic_id", "member", "0D AS score")
-    # A ticket has only a few matches per word, so one shuffle by ticket serves both steps.
-    scores = (
-        matches.unionByName(lookup(waiting, least_loaded, "topic_id"))
-        .repartition("ticket_id")
-        .groupBy("ticket_id", "topic_id", "member")
-        .agg(F.max("score").alias("score"))
+    text = null_if_empty(F.array_join(content_words("title", "summary", "description"), " "))
+    texts = sized(spread(tracker.tickets).select("ticket_id", text.alias("text")))
+
+    waiting = sized(pending_tickets(tracker).select("ticket_id", "topic_id"))
+    # Each phrase brings up to ``count`` candidates, so longer lists take smaller blocks.
+    shares = F.ceil(F.count("*") * max(count / TEAM_SIZE, 1) / block_tickets).alias("blocks")
+    topics = sized(waiting.groupBy("topic_id").agg(shares))
+    blocks = pack_blocks(waiting.join(texts, "ticket_id", "left"), topics, _asked_phrases, "bigint")
+
+    least_loaded = members.where(F.col("member") < count)
+    experts = _experts(tracker, texts, members, count, block_tickets).unionByName(
+        least_loaded.selectExpr("topic_id", f"{_EMPTY_PHRASE}L AS phrase", "member", "0D AS score")
     )
-    best = top_per_group(scores, ["ticket_id"], [F.desc("score"), "member"], count)
+    # Spark's estimates miss that either side has many rows for each ticket, so neither may be broadcast.
+    matches = block_terms(blocks, "phrase").join(experts.hint("merge"), _PHRASE)
+    matches = matches.select(*(F.col(name).alias(name) for name in BLOCK), "code", "member", "score")
+    schema = f"{declared(waiting, 'ticket_id')}, place int, member long, score double"
+    best = map_blocks(blocks.drop("terms"), matches, partial(_best_members, count), schema)
     named = lookup(best, members, ["topic_id", "member"])
     return named.select("ticket_id", "topic_id", "place", "engineer_id", "score", "load")
 
 
-def _phrases(tickets: DataFrame) -> DataFrame:
-    """Each ticket's distinct ``phrases`` (its words, its runs of words and its whole text) and their ``lengths``."""
-    starts = f"slice(words, 1, greatest(size(words) - {_RUN - 1}, 0))"
-    return (
-        tickets.select("ticket_id", content_words("title", "summary", "description").alias("words"))
-        .selectExpr(
-            "ticket_id",
-            "size(words) AS total",
-            "array_distinct(transform(words, word -> xxhash64(word))) AS singles",
-            f"array_distinct(transform({starts}, (word, i) -> xxhash64(slice(words, i + 1, {_RUN})))) AS runs",
-            f"if(size(words) IN (0, 1, {_RUN}), array(), array(xxhash64(words))) AS whole",
-        )
-        .selectExpr(
-            "ticket_id",
-            "singles || runs || whole AS phrases",
-            f"array_repeat(1, size(singles)) || array_repeat({_RUN}, size(runs)) || array_repeat(total, size(whole))"
-            " AS lengths",
-        )
-    )
+def _experts(tracker: Tracker, texts: DataFrame, members: DataFrame, count: int, block_tickets: int) -> DataFrame:
+    """For each phrase, the members of each pool who met it most often, on tickets of any topic, and their scores.
 
+    A block has all tickets of its members, so only its best for a phrase can be among the pool's. A member with
+    too many tickets for that has several blocks alone, whose counts are added up.
+    """
+    links = sized(distinct_links(tracker, "ticket_engineers"))
+    pools = sized(members.groupBy("topic_id").agg(F.count("*").alias("pool_size"), F.sum("load").alias("links")))
+    schema = f"{declared(members, 'topic_id')}, phrase long, length int, member long, count long, mentions long"
+
+    def met_by(chosen: DataFrame, *block: str) -> DataFrame:
+        handled = lookup(lookup(links, chosen, "engineer_id"), texts.dropna(), "ticket_id")
+        keys = {f"block_{place}": F.expr(value) for place, value in enumerate(block)}
+        dealt = handled.withColumns(keys).select("topic_id", *keys, "member", "text").groupBy("topic_id", *keys)
+        return dealt.applyInArrow(lambda rows: _most_met(count, rows), schema)
 
-def _experts(tracker: Tracker, texts: DataFrame, members: DataFrame, count: int) -> DataFrame:
-    """For each phrase, the members of each pool who met it most often, on tickets of any topic, and their scores."""
-    handled = lookup(lookup(distinct_links(tracker, "ticket_engineers"), members, "engineer_id"), texts, "ticket_id")
-    met = handled.selectExpr("topic_id", "member", "inline(arrays_zip(phrases, lengths)) AS (phrase, length)")
-    met = met.groupBy(*_PHRASE, "length", "member").count()
-    mentions = met.groupBy(*_PHRASE).agg(F.sum("count").alias("mentions"))
-    best = top_per_group(met, _PHRASE, [F.desc("count"), "member"], count).join(mentions, _PHRASE)
-    pools = sized(members.groupBy("topic_id").agg(F.count("*").alias("pool_size")))
+    is_busy = F.col("load") > block_tickets
+    together = met_by(lookup(members.where(~is_busy), pools, "topic_id"), f"member % (links DIV {block_tickets} + 1)")
+    alone = met_by(members.where(is_busy), "member", f"pmod(xxhash64(ticket_id), load DIV {block_tickets} + 1)")
+    alone = alone.groupBy(*_PHRASE, "length", "member").agg(*(F.sum(n).alias(n) for n in ("count", "mentions")))
+    most_first = Window.partitionBy(*_PHRASE).orderBy(F.desc("count"), "member")
+    whole_pool = most_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = together.unionByName(alone).withColumns(
+        {"place": F.row_number().over(most_first), "mentions": F.sum("mentions").over(whole_pool)}
+    )
+    best = ranked.where(F.col("place") <= count)
     score = "length * ln(1 + pool_size / mentions) * count / (count + 0.5D)"
     return lookup(best, pools, "topic_id").selectExpr(*_PHRASE, "member", f"{score} AS score")
+
+
+def _phrases(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words, the runs of words and the whole of some texts, each with its row, its hash and its length."""
+    words = pc.split_pattern(texts.combine_chunks(), " ")
+    rows, coded = words.value_parent_indices().to_numpy(), words.flatten().dictionary_encode()
+    singles = hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)[coded.indices.to_numpy()]
+    starts, totals = _runs(rows)
+    places = _places(totals)
+    ends = np.flatnonzero(places >= _RUN - 1)
+    runs = np.zeros(len(ends), np.uint64)
+    for back in range(_RUN):
+        runs = hash_array(runs + singles[ends - back])
+    wholes = np.add.reduceat(hash_array(singles + places.astype(np.uint64)), starts)
+    is_new = ~np.isin(totals, (1, _RUN))
+    return (
+        np.concatenate([rows, rows[ends], rows[starts[is_new]]]),
+        np.concatenate([singles, runs, wholes[is_new]]).view(np.int64),
+        np.concatenate([np.full(len(rows), 1), np.full(len(ends), _RUN), totals[is_new]], dtype=np.int32),
+    )
+
+
+def _asked_phrases(tickets: pa.Table) -> tuple[np.ndarray, pa.Array]:
+    rows, phrases, _ = _phrases(tickets["text"])
+    return np.append(rows, np.arange(len(tickets))), pa.array(np.append(phrases, np.full(len(tickets), _EMPTY_PHRASE)))
+
+
+def _most_met(count: int, handled: pa.Table) -> pa.Table:
+    """Per phrase, the ``count`` members with the most tickets that have it. The first has the ``mentions`` of all."""
+    handled = handled.sort_by("member")
+    rows, phrases, lengths = _phrases(handled["text"])
+    coded = pa.array(phrases).dictionary_encode()
+    codes, length_of = coded.indices.to_numpy().astype(np.int64), np.zeros(len(coded.dictionary), np.int32)
+    length_of[codes] = lengths
+    pairs = np.sort(codes * len(handled) + rows)
+    codes, rows = np.divmod(pairs[_runs(pairs)[0]], len(handled))
+    members = handled["member"].to_numpy()[rows]
+    firsts, met = _runs(codes * (members.max() + 1) + members)
+    places = _places(np.bincount(codes[firsts]))
+    best = np.argsort(codes[firsts] * len(handled) - met, kind="stable")[places < count]
+    code = codes[firsts[best]]
+    return pa.table(
+        {
+            "topic_id": pa.repeat(handled["topic_id"][0], len(best)),
+            "phrase": coded.dictionary.take(code),
+            "length": length_of[code],
+            "member": members[firsts[best]],
+            "count": met[best],
+            "mentions": np.bincount(codes)[code] * (places[places < count] == 0),
+        }
+    )
+
+
+def _best_members(count: int, block: Mapping[str, pa.Array], matches: pa.Table) -> pa.Table:
+    """Take each ticket's best candidate, strike out that member's other matches, and so on ``count`` times."""
+    matches = matches.sort_by([("score", "descending"), ("member", "ascending")])
+    codes, matched, members = block["codes"].to_numpy(), matches["code"].to_numpy(), matches["member"].to_numpy()
+    experts = np.bincount(matched, minlength=codes.max() + 1)
+    found = np.repeat((np.cumsum(experts) - experts)[codes], experts[codes]) + _places(experts[codes])
+    ranks = np.argsort(matched).astype(np.int32)[found]
+    tickets = np.arange(len(block["lengths"]), dtype=np.int32).repeat(block["lengths"].to_numpy())
+    tickets, picks = tickets.repeat(experts[codes]), [np.zeros((3, 0), np.int32)]
+    (starts, sizes), candidates = _runs(tickets), members[ranks]
+    for place in range(1, count + 1):
+        best = np.minimum.reduceat(ranks, starts)
+        picks.append(np.array([tickets[starts], np.full_like(best, place), best])[:, best < len(matches)])
+        ranks[candidates == members.take(best, mode="clip").repeat(sizes)] = len(matches)
+    ticket, place, rank = np.hstack(picks)
+    chosen = {name: matches[name].take(rank) for name in ("member", "score")}
+    return pa.table({"ticket_id": block["ticket_ids"].take(ticket), "place": place, **chosen})
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the size of each run of equal values, which are not negative."""
+    starts = np.flatnonzero(np.diff(values, prepend=values.dtype.type(-1)) != 0)
+    return starts, np.diff(starts, append=len(values))
+
+
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """Count from 0 within each of consecutive runs."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
