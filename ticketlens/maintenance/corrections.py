@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from ticketlens.allocation.pools import distinct_links
 from ticketlens.functions.text import strip
@@ -11,11 +14,14 @@ from ticketlens.ingest.loading import skill_tokens
 from ticketlens.ingest.validation import REFUSED_ROWS, refusals, storable_records, validate
 from ticketlens.model import LOAD_LABEL, PROVENANCE, TICKET_FEEDS, Feed, FeedRows, Tracker
 from ticketlens.operators.changes import ACTION, upsert
-from ticketlens.operators.joins import lookup
+from ticketlens.operators.joins import lookup, split_by_keys
 from ticketlens.operators.rows import latest_per_key, union_all
 from ticketlens.scratch import materialize, sized
 from ticketlens.sources.store import Store
 
+# The merge that a stored ``action`` is from. A part that is not rewritten still has those of an earlier one.
+_MERGE_ID = StructField("merge_id", StringType())
+
 
 def upsert_records(store: Store, feed: Feed, rows: DataFrame, label: str) -> DataFrame:
     """Merge a feed of users, engineers or topics into its table. Returns the table with each row's ``action``.
@@ -34,7 +40,8 @@ def upsert_tickets(store: Store, feeds: FeedRows, label: str) -> DataFrame:
 
     A correction overwrites the columns that its feed has, and the optional ones that it fills in. A ticket
     never changes its kind, so rows of the other feed are refused as ``wrong_kind``; a new id that both feeds
-    deliver becomes a bug. Only the parts of the table that hold an updated ticket are rewritten.
+    deliver becomes a bug. Only the parts of the table that hold an updated ticket are rewritten, and the tickets
+    that were not sent again pass by the joins.
     """
     judged = {feed: validate(rows, feed) for feed, rows in feeds.items()}
     records = union_all(_records(rows, label) for rows in judged.values())
@@ -42,28 +49,36 @@ def upsert_tickets(store: Store, feeds: FeedRows, label: str) -> DataFrame:
         *(
             F.max_by(F.struct(*records.columns), F.when(F.col("kind") == feed.kind, F.col("line_no"))).alias(feed.name)
             for feed in TICKET_FEEDS
-        )
+        ),
+        *(F.bool_or(F.col("kind") == feed.kind).alias(f"in_{feed.name}") for feed in TICKET_FEEDS),
     )
-    latest = sized(latest)
-    resent = store.read("tickets", PROVENANCE).join(latest, "ticket_id", "left_semi")
-    outcomes = sized(upsert(resent, latest, "ticket_id", _resolve_ticket))
-    changes = outcomes.where(F.col(ACTION.name) != "unchanged")
+    latest, stored, merge_id = sized(latest), store.read("tickets", PROVENANCE), uuid4().hex
+    known = sized(stored.select("ticket_id").join(latest, "ticket_id", "left_semi"))
+    resent = sized(split_by_keys(stored, known, "ticket_id")[0].join(known, "ticket_id", "left_semi"))
+    maybe_known, new = split_by_keys(latest, known, "ticket_id")
+    outcomes = sized(upsert(resent, maybe_known, "ticket_id", _resolve_ticket))
+    updated = outcomes.where(F.col(ACTION.name) == "updated").select("ticket_id")
+    outcomes = outcomes.unionByName(upsert(resent.limit(0), new, "ticket_id", _resolve_ticket))
+    changes = outcomes.where(F.col(ACTION.name) != "unchanged").withColumn(_MERGE_ID.name, F.lit(merge_id))
 
     def merge(rows: DataFrame) -> DataFrame:
-        return rows.join(changes, "ticket_id", "left_anti").unionByName(changes.drop(ACTION.name))
+        maybe_updated, untouched = split_by_keys(rows, updated, "ticket_id")
+        return union_all([untouched, maybe_updated.join(updated, "ticket_id", "left_anti"), changes])
 
-    store.replace(store.patch("tickets", store.read("tickets").join(changes, "ticket_id", "left_semi"), merge))
-    kinds = outcomes.selectExpr("ticket_id AS id", "kind AS stored_kind")
+    store.replace(store.patch("tickets", resent.join(updated, "ticket_id", "left_semi"), merge))
 
     def refused(feed: Feed, rows: DataFrame) -> DataFrame:
-        other_kind = kinds.where(F.col("stored_kind") != feed.kind)
-        compared = lookup(rows.withColumn("id", F.col("record.ticket_id")), other_kind, "id", "left")
+        sent = latest.where(f"in_{feed.name}").selectExpr("ticket_id AS id")
+        other_kind = outcomes.where(F.col("kind") != feed.kind).selectExpr("ticket_id AS id", "kind AS stored_kind")
+        other_kind = sized(other_kind.join(sent, "id", "left_semi"))
+        suspect, clear = split_by_keys(rows.withColumn("id", F.col("record.ticket_id")), other_kind, "id")
+        compared = union_all([lookup(suspect, other_kind, "id", "left"), clear])
         reasons = F.coalesce("reasons", F.when(F.isnotnull("stored_kind"), "wrong_kind"))
         return refusals(compared.withColumn("reasons", reasons), feed)
 
     store.append({REFUSED_ROWS: union_all(refused(feed, rows) for feed, rows in judged.items())}, label)
-    actions = changes.select("ticket_id", ACTION.name)
-    return store.read("tickets").join(actions, "ticket_id", "left").fillna("unchanged", ACTION.name)
+    action = F.when(F.col(_MERGE_ID.name) == merge_id, F.col(ACTION.name)).otherwise("unchanged")
+    return store.read("tickets", [ACTION, _MERGE_ID]).withColumn(ACTION.name, action).drop(_MERGE_ID.name)
 
 
 def skill_changes(tracker: Tracker, engineer_rows: DataFrame) -> DataFrame:

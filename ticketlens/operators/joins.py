@@ -8,8 +8,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlens.scratch import sized
+
 _ROUTE = "_route"
 _MAX_ID_BLOCKS = 2000
+_FILTER_WORD_BITS = 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,6 +28,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: st
     return rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def split_by_keys(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key ``table`` may have, and those whose key it certainly lacks, without shuffling ``rows``.
+
+    Only the first need to take part in a join, which pays where wide rows seldom match. They are told apart by a
+    Bloom filter of 8 MiB, which lets few others in up to some ten million keys. All rows of a key, null included,
+    are on the same side. The key must have the same type in both.
+    """
+    word = F.shiftrightunsigned(F.xxhash64(key), 64 - _FILTER_WORD_BITS)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {field}) & 63))" for field in (0, 6, 12)))
+    words = sized(table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
 def near_ids_of(rows: DataFrame, key: str, ranges: int = 32) -> Column:
     """A condition on an integer key that all ids of ``rows`` meet: a few ranges, parted by their widest gaps.
 
