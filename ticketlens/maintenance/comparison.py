@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.model import LINK_TABLES, TABLES, Tracker
+from ticketlens.operators.joins import split_by_keys
 from ticketlens.operators.rows import union_all
+from ticketlens.scratch import sized
+
+_ROW_COUNTS = ("count_if(is_old) AS old_rows", "count_if(NOT is_old) AS new_rows")
+_IN_BOTH = "old_rows > 0 AND new_rows > 0"
 
 
 def compare_trackers(old: Tracker, new: Tracker) -> DataFrame:
     """One row per table and key whose rows differ in number or in values; null equals null and nothing else.
 
     A link's key is both its columns. ``change`` is added, removed or changed, and ``changed_columns`` names the
-    differing columns of a changed row. Each table takes one aggregation, so a much repeated link costs no more.
+    differing columns of a changed row. Keys are only ever aggregated, so a much repeated link costs no more.
     """
     return union_all(_differences(table, old.table(table), new.table(table)) for table in TABLES)
 
@@ -22,17 +27,34 @@ def _differences(table: str, old: DataFrame, new: DataFrame) -> DataFrame:
     width = 2 if table in LINK_TABLES else 1
     keys, others = TABLES[table].names[:width], TABLES[table].names[width:]
     both = union_all([old.withColumn("is_old", F.lit(True)), new.withColumn("is_old", F.lit(False))])
-    name_if_changed = "if(max(if(is_old, {0}, NULL)) <=> max(if(is_old, NULL, {0})), NULL, '{0}')"
-    compared = both.groupBy(*keys).agg(
-        F.expr("count_if(is_old) AS old_rows"),
-        F.expr("count_if(NOT is_old) AS new_rows"),
-        F.concat_ws(",", *(F.expr(name_if_changed.format(name)) for name in others)).alias("differing"),
-    )
+    if others:
+        compared = _compare_records(both, keys[0], others)
+    else:
+        compared = both.groupBy(*keys).agg(*map(F.expr, _ROW_COUNTS), F.lit("").alias("differing"))
     return compared.where("old_rows <> new_rows OR differing <> ''").selectExpr(
         f"'{table}' AS table_name",
         *(f"string({key}) AS key_{place}" for place, key in zip((1, 2), (*keys, "NULL"))),
         "CASE WHEN old_rows = 0 THEN 'added' WHEN new_rows = 0 THEN 'removed' ELSE 'changed' END AS change",
         "old_rows",
         "new_rows",
-        "if(old_rows > 0 AND new_rows > 0, nullif(differing, ''), NULL) AS changed_columns",
+        f"if({_IN_BOTH}, nullif(differing, ''), NULL) AS changed_columns",
     )
+
+
+def _compare_records(both: DataFrame, key: str, others: list[str]) -> DataFrame:
+    """The row counts and the ``differing`` columns of at least those keys that differ.
+
+    Most records are the same in both copies, so at first only 120 bits of each one's SHA-256 are shuffled. The
+    values follow for the keys that are in both copies, unless they have one row in each and these digests agree.
+    """
+    cells = (f"coalesce(octet_length(string({name})) || ':' || string({name}), '-')" for name in others)
+    digests = both.selectExpr(key, "is_old", f"sha2({' || '.join(cells)}, 256) AS digest")
+    agree = " AND ".join(f"bit_xor(bigint(conv(substr(digest, {start}, 15), 16, 10))) = 0" for start in (1, 16))
+    counted = digests.groupBy(key).agg(*map(F.expr, _ROW_COUNTS), F.expr(agree).alias("agree"))
+    unsettled = sized(counted.where("NOT (old_rows = 1 AND new_rows = 1 AND agree)").drop("agree"))
+
+    name_if_changed = "if(max(if(is_old, {0}, NULL)) <=> max(if(is_old, NULL, {0})), NULL, '{0}')"
+    differing = F.concat_ws(",", *(F.expr(name_if_changed.format(name)) for name in others)).alias("differing")
+    suspect, _ = split_by_keys(both, unsettled.where(_IN_BOTH), key)
+    compared = suspect.groupBy(key).agg(*map(F.expr, _ROW_COUNTS), differing)
+    return union_all([compared.where(_IN_BOTH), unsettled.where(f"NOT ({_IN_BOTH})")])
