@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -17,6 +18,7 @@ from ticketlens.sources.files import FileSystem, VersionedFolder
 # Every task gets a copy of the model, so it must not grow with the tickets. Every token is hashed into one of
 # these buckets, and each bucket that occurs in training gets a weight per class.
 _BUCKETS = 1 << 17
+_TASK_EXAMPLES = 200_000
 
 
 @dataclass(frozen=True)
@@ -26,11 +28,18 @@ class TextClassifier:
     folder: str
     tokens: Column
 
-    def train(self, examples: DataFrame, learner: Estimator) -> None:
-        """Learn the text column ``target``. Without examples nothing is saved."""
-        examples = materialize(self._with_terms(examples).select("terms", "target"))
-        if examples.isEmpty():
+    def train(self, examples: DataFrame, learner: Estimator, task_examples: int = _TASK_EXAMPLES) -> None:
+        """Learn the text column ``target``. Without examples nothing is saved.
+
+        The learner caches its vectors and reads them in every step, and they take far more room than the files that
+        they come from. So beyond ``task_examples`` for each core, the examples are dealt out to tasks of that many.
+        """
+        tasks = math.ceil(examples.count() / task_examples)
+        if not tasks:
             return
+        cores = examples.sparkSession.sparkContext.defaultParallelism
+        examples = self._with_terms(examples).select("terms", "target")
+        examples = materialize(examples.repartition(tasks) if tasks > cores else examples)
         indexer = StringIndexer(inputCol="target", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
         vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_BUCKETS, binary=True)
         versions = self._versions(examples)
