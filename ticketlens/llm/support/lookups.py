@@ -26,24 +26,30 @@ from ticketlens.operators.joins import lookup
 HEAD_ROWS = 1 << 18
 SHARD_KEYS = 1_500_000
 _MIN_SHARDS = 32
-_MAX_SIEVE_WORDS = 1 << 21
-_KEYS_PER_WORD = 2
+_ANSWER_ROWS = 4096
+# A filter is roomy up to 16 MiB. From there it grows only as far as it must to pass under one in twenty absent keys.
+_ROOMY_SIEVE_WORDS, _MAX_SIEVE_WORDS = 1 << 21, 1 << 24
+_KEYS_PER_WORD, _MAX_KEYS_PER_WORD = 2, 8
 # A key sets three bits of one 64-bit word. These are the places in the key of their numbers and of the word's.
 _BIT_FIELDS, _WORD_FIELD = (0, 6, 12), 18
 
 
 class Sieve:
-    """A Bloom filter of at most 16 MiB over hashes. It passes all of its keys, and few others until it fills up."""
+    """A Bloom filter of at most 128 MiB over hashes. It passes all of its keys, and few others until it fills up."""
 
     def __init__(self, rows: DataFrame, key: Column | str = "key") -> None:
-        size = min(1 << (rows.count() // _KEYS_PER_WORD).bit_length(), _MAX_SIEVE_WORDS)
+        count = rows.count()
+        roomy, needed = (1 << (count // keys).bit_length() for keys in (_KEYS_PER_WORD, _MAX_KEYS_PER_WORD))
+        size = min(roomy, max(needed, _ROOMY_SIEVE_WORDS), _MAX_SIEVE_WORDS)
         bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {field}) & 63))" for field in _BIT_FIELDS)
         words = rows.select(F.coalesce(key).alias("key")).groupBy(
             F.expr(f"int(shiftright(key, {_WORD_FIELD}) & {size - 1}) AS word")
         )
-        filled = fetch_columns(words.agg(F.bit_or(F.expr(bits)).alias("bits")))
+        words = words.agg(F.bit_or(F.expr(bits)).alias("bits"))
         self._words = np.zeros(size, np.int64)
-        self._words[filled["word"]] = filled["bits"]
+        for first in range(0, size, _ROOMY_SIEVE_WORDS):
+            filled = fetch_columns(words.where(F.col("word").between(first, first + _ROOMY_SIEVE_WORDS - 1)))
+            self._words[filled["word"]] = filled["bits"]
 
     def passes(self, keys: np.ndarray) -> np.ndarray:
         words = self._words.take((keys >> _WORD_FIELD) & (len(self._words) - 1))
@@ -102,6 +108,8 @@ def tail_sums(questions: DataFrame, tail: DataFrame, names: list[str], shard_key
 
     The tail is cut by key into shards, and the questions travel to them as arrays. A task has about ``shard_keys``
     of both together. A shard that is asked far more often than that is copied, and its questions are dealt out.
+    The more shards there are, the fewer of a row's keys meet in one, until there is an answer for every key. So the
+    answers travel back as arrays too, one for each range of rows.
     """
     asked = questions.agg(F.zeroifnull(F.sum(F.size("keys")))).first()[0]
     shards = max(_MIN_SHARDS, (asked + tail.count()) // shard_keys)
@@ -116,6 +124,12 @@ def tail_sums(questions: DataFrame, tail: DataFrame, names: list[str], shard_key
             rows = batch["row"].take(batch["keys"].value_parent_indices())
             yield pack({"key": batch["keys"].flatten().to_numpy(), "row": rows.to_numpy()})
 
+    def count_questions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shards, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch["keys"].flatten().to_numpy() % shards, minlength=shards)
+        yield pa.record_batch({"shard": np.arange(shards), "asked": counts})
+
     def pack_tail(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pack({name: batch[name].to_numpy() for name in batch.column_names}) for batch in batches)
 
@@ -124,7 +138,16 @@ def tail_sums(questions: DataFrame, tail: DataFrame, names: list[str], shard_key
         rows, places = _flat(asking["row"])[places >= 0], places[places >= 0]
         firsts = run_starts(rows)
         sums = {name: np.add.reduceat(_flat(known[name])[places], firsts) for name in names}
-        return pa.table({"row": rows[firsts], **sums})
+        return pa.table(by_shard(rows[firsts] // _ANSWER_ROWS, {"row": rows[firsts], **sums}))
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = key[0].as_py() * _ANSWER_ROWS
+        answered, totals = np.zeros(_ANSWER_ROWS, bool), np.zeros((len(names), _ANSWER_ROWS))
+        for batch in batches:
+            places = batch["row"].flatten().to_numpy() - first
+            answered[places] = True
+            totals += [np.bincount(places, batch[name].flatten().to_numpy(), _ANSWER_ROWS) for name in names]
+        yield pa.record_batch({"row": first + np.flatnonzero(answered), **dict(zip(names, totals[:, answered]))})
 
     def schema(head: str, value_type: str) -> str:
         return ", ".join([head, *(f"{name} {value_type}" for name in names)])
@@ -132,15 +155,16 @@ def tail_sums(questions: DataFrame, tail: DataFrame, names: list[str], shard_key
     asking = questions.mapInArrow(pack_questions, "shard long, key array<long>, row array<long>")
     known = tail.select("key", *(F.col(name).cast("double") for name in names))
     known = known.mapInArrow(pack_tail, schema("shard long, key array<long>", "array<double>"))
-    loads = asking.groupBy("shard").agg(F.floor(F.sum(F.size("key")) / shard_keys).alias("copies"))
+    loads = questions.select("keys").mapInArrow(count_questions, "shard long, asked long")
+    loads = loads.groupBy("shard").agg(F.floor(F.sum("asked") / shard_keys).alias("copies"))
     hot, copies = settled(loads.where("copies > 1")), F.coalesce("copies", F.lit(1))
     one_copy, every_copy = F.pmod(F.xxhash64(F.get("row", 0)), copies), F.explode(F.sequence(F.lit(0), copies - 1))
     asking, known = (
         lookup(side, hot, "shard", "left").withColumn("copy", copy).drop("copies").groupBy("shard", "copy")
         for side, copy in ((asking, one_copy), (known, every_copy))
     )
-    partial_sums = asking.cogroup(known).applyInArrow(answer, schema("row long", "double"))
-    return settled(partial_sums.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)))
+    answers = asking.cogroup(known).applyInArrow(answer, schema("shard long, row array<long>", "array<double>"))
+    return settled(answers.groupBy("shard").applyInArrow(add_up, schema("row long", "double")))
 
 
 def _flat(lists: pa.ChunkedArray) -> np.ndarray:
