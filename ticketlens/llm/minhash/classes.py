@@ -17,6 +17,7 @@ from ticketlens.llm.minhash.verification import TILE_SHINGLES, similar_component
 from ticketlens.llm.support.arrays import lists_by_row, offsets_of, run_starts, structs
 from ticketlens.llm.support.counting import KeyCounter
 from ticketlens.llm.support.lookups import Sieve
+from ticketlens.llm.support.memory import releasing
 from ticketlens.llm.support.tables import settled
 from ticketlens.llm.support.texts import Texts, map_texts, utf8
 from ticketlens.operators.joins import lookup
@@ -56,7 +57,7 @@ def near_duplicate_classes(
 
     sketch = partial(_profiles, sampler or Sampler(), threshold, counter.documents)
     weighed = _with_frequencies(_in_company(suspects, shingle_words), shared, shingle_words)
-    profiles = settled(weighed.mapInArrow(sketch, _PROFILE))
+    profiles = settled(weighed.mapInArrow(releasing(sketch), _PROFILE))
     groups = suspects.select("node", "digest").join(similar_components(profiles, threshold, tile_shingles), "node")
     return _classes(texts.drop("text"), settled(groups.drop("node")))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable, Iterator
+from copy import copy
 from itertools import batched, chain
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from ticketlens.llm.support.memory import releasing
 from ticketlens.llm.support.texts import Texts, chunks, utf8
 from ticketlens.llm.support.tokens import Encoder
 
@@ -70,6 +72,7 @@ def pack_sequences(
     """
     encoder = Encoder(tokenizer_path)
 
+    @releasing
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
@@ -80,7 +83,8 @@ def pack_sequences(
                 doc_ids.extend(rows["doc_id"].to_pylist())
                 yield chunk
 
-        ended = (np.append(ids, np.int32(end_id)) for ids in encoder.encode(texts()))
+        # The copy builds the tokenizer, which is thus freed with the stream.
+        ended = (np.append(ids, np.int32(end_id)) for ids in copy(encoder).encode(texts()))
         windows = pack_stream((Piece(doc_ids.popleft(), len(ids), 0, ids) for ids in ended), window, top_up, max_open)
         for number, group in enumerate(batched(windows, _SEQUENCES_PER_BATCH)):
             yield _sequence_rows(group, (stream << 32) + number * _SEQUENCES_PER_BATCH, window, pad_id)

@@ -108,7 +108,8 @@ def labelled_excerpts(docs: DataFrame, max_texts: int = 4_000, examples: int = 1
         return pa.array([_examples(text, per_text, seed) for text in texts.strings], pa.list_(_EXAMPLE_TYPE))
 
     made = map_texts("text", excerpts, f"array<struct<text: string, spans: {SPANS_TYPE}>>")
-    return sample.select(made.alias("examples")).select(F.inline("examples"))
+    # Unless stored, the excerpts would be made in the tasks that read them, each of which would need a second worker.
+    return settled(sample.select(made.alias("examples")).select(F.inline("examples")))
 
 
 def _examples(text: str, count: int, seed: int) -> list[tuple[str, list[Span]]]:

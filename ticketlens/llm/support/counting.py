@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.support.arrays import chain, run_starts
+from ticketlens.llm.support.memory import releasing
 from ticketlens.llm.support.texts import Texts, chunks, utf8
 
 _BLOCK_KEYS = 1_000_000
@@ -38,6 +39,7 @@ class KeyCounter:
         """
         columns, shards = [*names, "count"], self._shards
 
+        @releasing
         def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for keys in _blocks(keys_of(texts) for _, texts in chunks(batches)):
                 tally = _tallied(np.pad(keys, ((0, 1), (0, 0)), constant_values=1))

@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ticketlens.llm.support.arrays import offsets_of, run_starts, span_hashes, true_spans
+from ticketlens.llm.support.memory import releasing
 
 CHUNK_BYTES = 1 << 20
 
@@ -120,6 +121,7 @@ def map_texts(
 ) -> Column:
     """The column that ``function`` computes from chunks of a text column, with one value for each text."""
 
+    @releasing
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in columns:
             yield pa.concat_arrays([function(Texts(decoded(values[part]))) for part in slices(values, size)])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ticketlens.llm.support.arrays import lists_by_row, offsets_of, ranges
 from ticketlens.llm.support.logistic import SparseRows, fit_logistic, logistic
 from ticketlens.llm.support.lookups import Sieve
+from ticketlens.llm.support.memory import releasing
 from ticketlens.llm.support.tables import fetch_columns, settled
 from ticketlens.llm.support.texts import Texts, character_ngrams, chunks, letters_and_digits, map_texts, utf8
 from ticketlens.operators.joins import lookup
@@ -29,6 +30,9 @@ from ticketlens.operators.rows import union_all
 _NGRAM_SIZES = range(3, 8)
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
+_BUCKETS_PER_BATCH = 1 << 18
+# Sorting the n-grams of a text takes over a hundred times the room of the text itself.
+_CHUNK_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -95,7 +99,7 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text", passage_ch
         margins = model.features.of(texts, starts).times(model.weights) + model.intercept
         return pa.array(logistic(np.maximum.reduceat(margins, offsets_of(counts)[:-1])))
 
-    return map_texts(text, score, "double")
+    return map_texts(text, score, "double", _CHUNK_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -125,16 +129,22 @@ def _ngram_counts(texts: Texts, starts: np.ndarray, wanted: np.ndarray | None =
     return cells >> _BUCKET_BITS, cells & (_BUCKETS - 1), counts
 
 
+@releasing
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket that occurs in a partition, the number of clean and of toxic texts that have it."""
+    counts = np.zeros(2 * _BUCKETS, np.int32)
+    for batch, texts in chunks(batches, _CHUNK_BYTES):
+        rows, buckets, _ = _ngram_counts(texts, texts.starts)
+        np.add.at(counts, 2 * buckets + batch["toxic"].to_numpy(zero_copy_only=False)[rows], np.int32(1))
+    clean, toxic = counts[::2], counts[1::2]
+    for first in range(0, _BUCKETS, _BUCKETS_PER_BATCH):
+        part = slice(first, first + _BUCKETS_PER_BATCH)
+        seen = first + np.flatnonzero(clean[part] | toxic[part])
+        yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
+
+
 def _log_count_ratios(examples: DataFrame, smoothing: float, shrinkage: float) -> Features:
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * _BUCKETS, np.int32)
-        for batch, texts in chunks(batches):
-            rows, buckets, _ = _ngram_counts(texts, texts.starts)
-            np.add.at(counts, 2 * buckets + batch["toxic"].to_numpy(zero_copy_only=False)[rows], np.int32(1))
-        seen = np.flatnonzero(counts[::2] | counts[1::2])
-        yield pa.record_batch({"bucket": seen, "clean": counts[2 * seen], "toxic": counts[2 * seen + 1]})
-
-    partial_counts = examples.mapInArrow(count_texts, "bucket long, clean int, toxic int")
+    partial_counts = examples.mapInArrow(_count_texts, "bucket long, clean int, toxic int")
     counts = settled(partial_counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     all_clean, all_toxic = counts.agg(F.sum("clean"), F.sum("toxic")).first()
     if not all_clean or not all_toxic:
@@ -151,7 +161,7 @@ def _log_count_ratios(examples: DataFrame, smoothing: float, shrinkage: float) -
 
 def _training_sample(examples: DataFrame, features: Features, max_values: int) -> tuple[SparseRows, np.ndarray]:
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in chunks(batches):
+        for batch, texts in chunks(batches, _CHUNK_BYTES):
             matrix = features.of(texts, texts.starts)
             cells = np.int32(matrix.columns), np.float32(matrix.values)
             columns, values = (lists_by_row(each, matrix.rows, len(texts)) for each in cells)
