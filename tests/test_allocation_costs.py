@@ -1,6 +1,8 @@
 """Staffing keeps whatever grows with the tickets in the tasks."""
 
+from ticketlens.allocation.authors import first_fit
 from ticketlens.allocation.teams import form_teams
+from ticketlens.model import BUG
 from ticketlens.scratch import sized
 
 
@@ -12,3 +14,13 @@ def test_the_seats_of_a_small_pool_are_not_broadcast(spark, configure):
     plan = pairs._jdf.queryExecution().executedPlan().toString().splitlines()
     assert "Broadcast" not in next(line for line in plan if "Join" in line)
     assert pairs.count() == 3000 * 20
+
+
+def test_the_quota_blocks_of_a_few_users_are_not_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "200k"})
+    tickets = spark.range(60_000).selectExpr("id AS ticket_id", f"'{BUG}' AS kind")
+    users = spark.range(2000).selectExpr("string(id) AS user_id", f"'{BUG}' AS kind", "24 * id AS first")
+    pairs = first_fit(tickets, sized(users.selectExpr("*", "first + 23 AS last")))
+    plan = pairs._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert "Broadcast" not in next(line for line in plan if "Join" in line)
+    assert pairs.count() == pairs.where("bigint(user_id) = ticket_id DIV 24").count() == 2000 * 24

@@ -54,4 +54,6 @@ def first_fit(
         "ticket_id", "kind", f"position + {skip} AS position", f"(position + {skip}) DIV {AUTHOR_QUOTA} AS block"
     )
     blocks = stretches.selectExpr("*", f"explode(sequence(first DIV {AUTHOR_QUOTA}, last DIV {AUTHOR_QUOTA})) AS block")
-    return queue.join(blocks, ["kind", "block"]).where("position BETWEEN first AND last").select("user_id", "ticket_id")
+    # Spark takes the blocks to be no more than the users that they come from, and would broadcast them all.
+    matched = queue.join(blocks.hint("merge"), ["kind", "block"])
+    return matched.where("position BETWEEN first AND last").select("user_id", "ticket_id")
