@@ -12,7 +12,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """After the block: its ``shuffled_rows`` and ``shuffled_bytes``, and the ``most_tasks`` of one stage."""
+    """After the block: its ``shuffled_rows`` and ``shuffled_bytes``, and the ``most_tasks`` of one stage.
+
+    ``task_memory`` is the most bytes that one task held for its sorts, aggregations and joins.
+    """
     context, group, totals = spark.sparkContext, uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -21,8 +24,13 @@ def measured(spark: SparkSession) -> Iterator[Counter]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
+    highest = context._gateway.new_array(context._jvm.double, 1)
+    highest[0] = 1.0
     for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
         if tracker.getStageInfo(number):
             stage = context._jsc.sc().statusStore().lastStageAttempt(number)
             totals.update(shuffled_rows=stage.shuffleWriteRecords(), shuffled_bytes=stage.shuffleWriteBytes())
             totals["most_tasks"] = max(totals["most_tasks"], stage.numCompleteTasks())
+            tasks = context._jsc.sc().statusStore().taskSummary(number, stage.attemptId(), highest)
+            if tasks.isDefined():
+                totals["task_memory"] = max(totals["task_memory"], tasks.get().peakExecutionMemory().apply(0))

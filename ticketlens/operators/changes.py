@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from ticketlens.operators.rows import count_copies
+
 ACTION = StructField("action", StringType())
 
 Resolver = Callable[[str, Column, Column], Column]
@@ -43,4 +45,4 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str, resolve: Resolver =
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows whose number of copies changed, with how many were ``added``, negative if removed."""
     signed = before.withColumn("added", F.lit(-1)).unionByName(after.withColumn("added", F.lit(1)))
-    return signed.groupBy(*before.columns).agg(F.sum("added").alias("added")).where("added <> 0")
+    return count_copies(signed, "added").toDF(*before.columns, "added").where("added <> 0")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,18 @@ def drop_repeats(rows: DataFrame, columns: Sequence[str], order: str) -> DataFra
     return rows.groupBy(*columns).agg(F.min(order).alias(order), F.count("*").alias("copies"))
 
 
+def count_copies(rows: DataFrame, weight: str | None = None, rows_per_task: int = 200_000) -> DataFrame:
+    """Each distinct row with its number of ``copies``; given a ``weight`` column, a row counts that many times.
+
+    Meant for rows that seldom repeat, of which a plain aggregation would hold a whole file split, or millions where
+    they compress well. Here they are dealt to tasks by their number first, and a row's copies are added as they pass.
+    """
+    columns = [name for name in rows.columns if name != weight]
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(rows.count() / rows_per_task))
+    copies = F.sum(weight) if weight else F.count("*")
+    return rows.repartition(tasks, *columns).groupBy(*columns).agg(copies.alias("copies"))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the highest ``order``, null being lowest. Reduces before it shuffles."""
     latest = F.max_by(F.struct(*rows.columns), F.struct(*order))

@@ -26,7 +26,7 @@ from ticketlens.model import (
 )
 from ticketlens.operators.changes import differences
 from ticketlens.operators.constraints import DUPLICATE_KEY
-from ticketlens.operators.rows import column_totals
+from ticketlens.operators.rows import column_totals, count_copies
 from ticketlens.plans.feeds import PARSE_BUG_DATES_SQL
 from ticketlens.plans.shared_sql import JUDGED_FEEDS
 from ticketlens.scratch import new_folder
@@ -94,11 +94,11 @@ def build_tracker_restart(spark: SparkSession, data_dir: str, seed: int = 0) ->
         return {table: reopened.read(table) for table in TABLES}
 
     finished, rerun = tables_after_a_fresh_run(), tables_after_a_fresh_run()
-    pairs = (rerun[table].groupBy(*TABLES[table].names).count() for table in LINK_TABLES)
+    pairs = (count_copies(rerun[table]) for table in LINK_TABLES)
     return column_totals(
         [
             publishing.table_sizes(Tracker.of(**rerun)),
-            *(copies.selectExpr("count - 1 AS repeated_links") for copies in pairs),
+            *(copies.selectExpr("copies - 1 AS repeated_links") for copies in pairs),
             *(differences(finished[table], rerun[table]).selectExpr("abs(added) AS rerun_changes") for table in TABLES),
         ]
     )
