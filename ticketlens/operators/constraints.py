@@ -54,13 +54,13 @@ def check_primary_key(rows: DataFrame, key: Column, order: str, stored_keys: Dat
     """
     keyed = rows.withColumn("_key", key)
     claims = keyed.where(is_sound()).groupBy("_key").agg(F.min(order).alias("_first"), F.count("*").alias("_claims"))
-    clash, contested = F.when(F.col(order) > F.col("_first"), DUPLICATE_KEY), F.col("_claims") > 1
+    clash, contested = F.when(F.col(order) > F.col("_first"), DUPLICATE_KEY), claims.where("_claims > 1")
     if stored_keys is not None:
         # The semi join comes first so that a small delivery filters a large table without shuffling it.
         taken = stored_keys.toDF("_key").join(claims, "_key", "left_semi").withColumn("_taken", F.lit(True))
-        claims = claims.join(taken, "_key", "left")
-        clash, contested = clash.when(F.col("_taken"), KEY_TAKEN), contested | F.col("_taken")
-    matched = lookup(keyed, sized(claims.where(contested)), "_key", "left")
+        # A plain join would reuse the partitioning, and one task would hold the buffers of both searches at once.
+        clash, contested = clash.when(F.col("_taken"), KEY_TAKEN), lookup(contested, taken, "_key", "full")
+    matched = lookup(keyed, sized(contested), "_key", "left")
     return matched.withColumn("reasons", F.coalesce("reasons", clash)).select(*rows.columns)
 
 
