@@ -62,7 +62,8 @@ def load_until_error(store: Store, feed: Feed, rows: DataFrame, label: str) -> i
     """
     stored = store.read(feed.table, without=label)
     resent = stored.select(F.struct("*").alias("record"), F.lit(KEY_TAKEN).alias("reasons"))
-    judged = materialize(judge(rows, feed, stored).join(resent, resent.columns, "left_anti"))
+    # Spark takes the records to be no larger than their compressed files, and would send them all to every task.
+    judged = materialize(judge(rows, feed, stored).join(resent.hint("merge"), resent.columns, "left_anti"))
     stop, reasons = judged.where(~is_sound()).select(F.min("line_no"), F.min_by("reasons", "line_no")).first()
     if stop is not None:
         log.warning("the load of %s stopped at line %d: %s", feed.name, stop, reasons)
@@ -97,7 +98,8 @@ def load_skills(store: Store, engineer_rows: DataFrame, label: str) -> None:
 
     pair = ["topic_id", "engineer_id"]
     stored = store.read("engineer_topics", without=label)
-    links = judged.where(is_sound()).select(*pair).distinct().join(stored, pair, "left_anti")
+    # Links compress so well that Spark would broadcast all that an earlier run has stored.
+    links = judged.where(is_sound()).select(*pair).distinct().join(stored.hint("merge"), pair, "left_anti")
     delivered = judged.selectExpr("line_no", "reasons", "delivered_id AS engineer_id", "token AS skills")
     store.append({"engineer_topics": links, REFUSED_ROWS: refusals(delivered, ENGINEER_FEED)}, label)
 
